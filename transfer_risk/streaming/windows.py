@@ -1,0 +1,76 @@
+"""Totals over spans of event time, revised whenever a late transfer arrives.
+
+Without a watermark the state of a span is never released. On a cluster, keep it on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transfer_risk.features.history import dated
+from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
+from transfer_risk.functions.aggregates import AMOUNT_SUM, FRAUD_COUNT, FRAUD_RATE
+from transfer_risk.functions.values import named
+from transfer_risk.operators.joins import stack
+from transfer_risk.sources.batch_tables import KeyedTable
+from transfer_risk.streaming.job import StreamingJob
+
+
+class AggregatingJob(StreamingJob):
+    """A streaming aggregation whose changed groups are upserted into ``table``."""
+
+    output_mode = "update"
+    table: KeyedTable
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        if batch in self.table.batches():
+            # The rows are already stored, but Spark saves its state only while they are being read.
+            rows.write.format("noop").mode("append").save()
+        self.table.upsert(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class HourlyFraudRate(AggregatingJob):
+    """Rows, fraud and amount per clock hour of a stream of transfers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        schema = "hour_start timestamp, row_count bigint, fraud_count bigint, fraud_rate double, amount_sum double"
+        self.table = KeyedTable(spark, f"{path}/hours", schema, ["hour_start"])
+
+    def transform(self, transfers: DataFrame) -> DataFrame:
+        return (
+            dated(transfers)
+            .groupBy(F.window("event_time", "1 hour"))
+            .agg(*named(row_count="count(*)", fraud_count=FRAUD_COUNT, fraud_rate=FRAUD_RATE, amount_sum=AMOUNT_SUM))
+            .selectExpr("window.start AS hour_start", "*")
+        )
+
+
+class RecipientFanIn(AggregatingJob):
+    """Sliding spans in which a recipient is paid by at least ``min_senders`` different accounts."""
+
+    def __init__(self, spark: SparkSession, path: str, min_senders: int = 5, span: str = "1 hour", slide: str = "15 minutes"):
+        super().__init__(spark, path)
+        self.min_senders, self.span, self.slide = min_senders, span, slide
+        schema = "recipient_id string, span_start timestamp, sender_count bigint, transfer_count bigint, amount_sum double"
+        self.table = KeyedTable(spark, f"{path}/spans", schema, ["recipient_id", "span_start"])
+
+    def transform(self, transfers: DataFrame) -> DataFrame:
+        payments = (
+            dated(transfers)
+            .where(BOTH_PARTIES_KNOWN)
+            .withColumn("span_start", F.window("event_time", self.span, self.slide).start)
+        )
+        # Each sender of a span is its own small entry of state, so no recipient's senders pile up in one set.
+        new_senders = payments.select(*self.table.keys, "user_id").dropDuplicates().selectExpr("*", "true AS is_new_sender")
+        return (
+            stack([payments, new_senders])
+            .groupBy(*self.table.keys)
+            .agg(*named(sender_count="count(is_new_sender)", transfer_count="count(event_time)", amount_sum=AMOUNT_SUM))
+            .where(f"sender_count >= {self.min_senders}")
+        )
