@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from transfer_risk.evaluation.sweep import CLASS_COUNTS, usable
-from transfer_risk.functions.values import is_finite, named
+from transfer_risk.evaluation.sweep import class_counts
+from transfer_risk.functions.values import is_finite
 from transfer_risk.operators.joins import as_of_join
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import Slicing
@@ -22,9 +22,8 @@ def fit_isotonic(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     neighbours that are out of order gives the same steps in whatever order it is done, so each score
     range of a large group is pooled in its own task and only the few steps left are pooled again.
     """
-    rows = usable(scored).selectExpr(*groups, "score", "is_fraud")
-    slicing = Slicing.plan(rows, groups, ["score"])
-    steps = rows.groupBy(*groups, "score").agg(*named(**CLASS_COUNTS))
+    steps = class_counts(scored, groups)
+    slicing = Slicing.plan(steps, groups, ["score"])
     if slicing.cuts:
         steps = _pool_violators(slicing.assign(steps), slicing.partition)
     return _pool_violators(steps, groups).selectExpr(*groups, "score", "pos / (pos + neg) AS probability")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from transfer_risk.functions.values import LABELLED, is_finite, named
 from transfer_risk.operators.running import after, before, overall, running
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import Slicing
 
 CLASS_COUNTS = {"pos": "count_if(is_fraud = 1)", "neg": "count_if(is_fraud = 0)"}
@@ -21,6 +22,11 @@ def usable(scored: DataFrame) -> DataFrame:
     return scored.where(f"{is_finite('score')} AND {LABELLED}")
 
 
+def class_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The ``CLASS_COUNTS`` of the usable rows at each distinct score, ready to be read several times."""
+    return reusable(usable(scored).groupBy(*groups, "score").agg(*named(**CLASS_COUNTS)))
+
+
 def sweep(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, taken as a ``threshold``.
 
@@ -29,10 +35,10 @@ def sweep(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``next_neg`` belong to the next lower score. A large group is cut into score ranges, which are
     summed in parallel; nothing is binned or rounded.
     """
-    rows = usable(scored).selectExpr(*groups, "-score AS descending", "is_fraud")
+    counts = class_counts(scored, groups).selectExpr("* EXCEPT (score)", "-score AS descending")
     points = running(
-        rows.groupBy(*groups, "descending").agg(*named(**CLASS_COUNTS)),
-        Slicing.plan(rows, groups, ["descending"]),
+        counts,
+        Slicing.plan(counts, groups, ["descending"]),
         pos_above=before("sum", "pos"),
         neg_above=before("sum", "neg"),
         total_pos=overall("sum", "pos"),

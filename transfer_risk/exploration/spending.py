@@ -18,18 +18,15 @@ def category_totals(cards: DataFrame, zone: str = Periods.zone) -> DataFrame:
 
     Medians and account counts are exact at every grain. The overall row exists even for an empty log.
     """
+    # Until the end, a rolled-up key holds a blank in place of null, so that it can be joined on.
     keys = ["grain", "merchant_type", "week_start"]
+    grains = f"""stack(3, 'type_week', merchant_type, {local_week_start("event_time", zone)},
+                          'type', merchant_type, DATE '1970-01-01',
+                          'all', '', DATE '1970-01-01') AS ({", ".join(keys)})"""
     rows = (
         with_finite_amount(cards)
         .where("merchant_type IS NOT NULL AND event_time IS NOT NULL")
-        .selectExpr(
-            f"""stack(3, 'type_week', merchant_type, {local_week_start("event_time", zone)},
-                         'type', merchant_type, NULL,
-                         'all', NULL, NULL) AS ({", ".join(keys)})""",
-            "user_id",
-            "amount",
-            "transaction_successful",
-        )
+        .selectExpr(grains, "user_id", "amount", "transaction_successful")
     )
     totals = rows.groupBy(*keys).agg(
         *named(
@@ -39,7 +36,14 @@ def category_totals(cards: DataFrame, zone: str = Periods.zone) -> DataFrame:
     medians = exact_median(rows, keys, "amount", "median_amount")
     nothing = cards.sparkSession.sql("SELECT 'all' AS grain, 0L AS txn_count, 0D AS amount_sum, 0L AS user_count")
     measures = ["txn_count", "amount_sum", "median_amount", "user_count", "success_rate"]
-    return stack([totals, medians, nothing]).groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in measures}))
+    unblanked = named(
+        merchant_type="IF(grain = 'all', NULL, merchant_type)", week_start="IF(grain = 'type_week', week_start, NULL)"
+    )
+    return (
+        stack([totals, medians, nothing])
+        .groupBy("grain", *unblanked)
+        .agg(*named(**{name: f"sum({name})" for name in measures}))
+    )
 
 
 def fraud_party_spending(transfers: DataFrame, cards: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ from transfer_risk.features.table import FEATURES
 from transfer_risk.functions.aggregates import FRAUD_COUNT
 from transfer_risk.functions.calendar import MODELLED_SPLITS, after_warmup, split_of
 from transfer_risk.functions.values import LABELLED, double, named
+from transfer_risk.operators.ranks import coarsen
 from transfer_risk.operators.running import before, overall, running
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import Slicing
 from transfer_risk.session import small_table
 from transfer_risk.settings import Periods
@@ -61,6 +63,11 @@ def _one_row_per_value(table: DataFrame, features: Sequence[str], *kept: str) ->
     return table.selectExpr(*kept, f"posexplode(array({values})) AS (feature_no, value)")
 
 
+def _rounded(value: str) -> str:
+    """Rounding in floating point, which is many times faster than Spark's decimal ``round``."""
+    return f"IF(abs({value}) < 1e15, rint({value} * 1e{DECIMALS}) / 1e{DECIMALS}, {value})"
+
+
 def _names(features: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, features))})"
 
@@ -71,13 +78,15 @@ def drift(table: DataFrame, features: Sequence[str] = FEATURES, bins: int = 10)
     Bins are cut at the exact quantiles of the training values, and nulls form one more bin. A value's
     bin follows from the number of training values below it, so the quantiles are never looked up.
     """
-    values = _one_row_per_value(table, features, "split").withColumn("value", F.round("value", DECIMALS))
-    counted = values.groupBy("feature_no", "value").agg(
-        *named(**{split: f"count_if(split = '{split}')" for split in MODELLED_SPLITS})
+    values = _one_row_per_value(table, features, "split").withColumn("value", F.expr(_rounded("value")))
+    counted = reusable(
+        coarsen(values, ["feature_no"], "value", [edge / bins for edge in range(1, bins)], among="split = 'train'")
+        .groupBy("feature_no", "value")
+        .agg(*named(**{split: f"count_if(split = '{split}')" for split in MODELLED_SPLITS}))
     )
     ranked = running(
         counted,
-        Slicing.plan(values, ["feature_no"], ["value"]),
+        Slicing.plan(counted, ["feature_no"], ["value"]),
         train_below=before("sum", "train"),
         train_values=overall("sum", "IF(value IS NULL, 0, train)"),
     )
@@ -120,7 +129,7 @@ def separation(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
             legit_mean="avg(IF(is_fraud = 0, coalesce(value, 0D), NULL))",
         )
     )
-    scored = values.selectExpr("feature_no", "is_fraud", f"round(coalesce(value, 0D), {DECIMALS}) AS score")
+    scored = values.selectExpr("feature_no", "is_fraud", f"coalesce({_rounded('value')}, 0D) AS score")
     ranking = ranking_metrics(sweep(scored, ["feature_no"]), ["feature_no"])
     return (
         table.sparkSession.sql(f"SELECT posexplode({_names(features)}) AS (feature_no, feature)")

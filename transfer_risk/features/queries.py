@@ -3,28 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.features import attempts, diagnostics, point_in_time, profiles, scaling, table, velocity
+from transfer_risk.features.prepared import features_through
 from transfer_risk.features.profiles import warmup_rows
 from transfer_risk.features.roles import RECIPIENT, SENDER
-from transfer_risk.functions.calendar import instant
 from transfer_risk.functions.values import LABELLED
-from transfer_risk.settings import Periods
-from transfer_risk.sources.scratch import materialize, new_folder
+from transfer_risk.sources.scratch import new_folder
 from transfer_risk.sources.tables import read_cards, read_transfers
 from transfer_risk.sources.versions import Versions
 
 
-def features_through(spark: SparkSession, data_dir: str, last_split: str = "test") -> DataFrame:
-    """The feature rows up to the end of ``last_split``, stored for repeated reading.
-
-    Features never look ahead, so later transfers are not even read.
-    """
-    transfers = read_transfers(spark, data_dir)
-    if end := {"train": Periods.train_end, "val": Periods.val_end, "test": None}[last_split]:
-        transfers = transfers.where(f"event_time < {instant(end)}")
-    features = table.build_features(transfers, read_cards(spark, data_dir))
-    return materialize(features)
-
-
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the 30 model inputs of every transfer after the warm-up."""
     features = table.build_features(read_transfers(spark, data_dir), read_cards(spark, data_dir))

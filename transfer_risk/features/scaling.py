@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from transfer_risk.functions.aggregates import FRAUD_COUNT
 from transfer_risk.functions.values import double, named
 from transfer_risk.sources.files import read_json, write_json
 
@@ -66,38 +66,43 @@ class Scaling:
 def fit_scalings(
     table: DataFrame, features: Sequence[str], conditions: Sequence[str], fill_value: float = 0.0
 ) -> list[Scaling]:
-    """The scaling of the rows that meet each SQL condition, all from one scan. Statistics are unweighted."""
-    statistics = (
-        table.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (_condition, _is_met)")
-        .where("_is_met")
-        .selectExpr(
-            "_condition AS condition",
-            "is_fraud",
-            f"posexplode(array({', '.join(filled(name, fill_value) for name in features)})) AS (feature_no, value)",
-        )
-        .groupBy("condition", "feature_no")
-        .agg(
-            *named(
-                rows="count(*)",
-                fraud_rows=FRAUD_COUNT,
-                # Rounding can leave a constant feature with a tiny deviation, so the extremes decide.
-                is_constant="min(value) = max(value)",
-                mean="IF(min(value) = max(value), min(value), avg(value))",
-                scale="IF(min(value) = max(value) OR stddev_pop(value) = 0, 1D, stddev_pop(value))",
-            )
-        )
+    """The scaling of the rows that meet each SQL condition. Statistics are unweighted.
+
+    Every row is aggregated once, with the rows that meet the same conditions; these few parts are then pooled.
+    """
+    met = f"concat({', '.join(f'IF({condition}, 1, 0)' for condition in conditions)})"
+    values = f"array({', '.join(f'double({name})' for name in features)})"
+    parts = (
+        table.selectExpr(f"{met} AS met", "is_fraud <=> 1 AS is_fraud", f"{values} AS values")
+        .selectExpr("met", "is_fraud", "posexplode_outer(values) AS (feature_no, raw)")
+        .selectExpr("*", f"{filled('raw', fill_value)} AS value")
+        .groupBy("met", "is_fraud", "feature_no")
+        .agg(*named(rows="count(*)", mean="avg(value)", variance="var_pop(value)", low="min(value)", high="max(value)"))
         .collect()
     )
     scalings = []
     for condition in range(len(conditions)):
-        found = [row for row in statistics if row.condition == condition]
-        scales = dict.fromkeys(features, FeatureScale(0.0, 1.0, True))
-        scales.update((features[row.feature_no], FeatureScale(row.mean, row.scale, row.is_constant)) for row in found)
-        rows, fraud_rows = (found[0].rows, found[0].fraud_rows) if found else (0, 0)
-        scalings.append(Scaling(scales, fill_value, rows, fraud_rows))
+        found = {name: [] for name in features}
+        for part in sorted(parts):
+            if part.met[condition] == "1":
+                found[features[part.feature_no]].append(part)
+        counted = found[features[0]]
+        rows, fraud_rows = sum(part.rows for part in counted), sum(part.rows for part in counted if part.is_fraud)
+        scalings.append(Scaling({name: _pooled(found[name]) for name in features}, fill_value, rows, fraud_rows))
     return scalings
 
 
+def _pooled(parts: list[Row]) -> FeatureScale:
+    # Rounding can leave a constant feature with a tiny deviation, so the extremes decide.
+    low, high = min((part.low for part in parts), default=0.0), max((part.high for part in parts), default=0.0)
+    if low == high:
+        return FeatureScale(low, 1.0, is_constant=True)
+    rows, means, variances = np.array([(part.rows, part.mean, part.variance) for part in parts]).T
+    mean = np.average(means, weights=rows)
+    deviation = np.sqrt(np.average(variances + (means - mean) ** 2, weights=rows))
+    return FeatureScale(float(mean), float(deviation) or 1.0, is_constant=False)
+
+
 def fit_scaling(table: DataFrame, features: Sequence[str], fill_value: float = 0.0) -> Scaling:
     return fit_scalings(table, features, ["true"], fill_value)[0]
 

@@ -10,6 +10,7 @@ from transfer_risk.features.history import dated, history_features, history_slic
 from transfer_risk.features.profiles import CARD_PROFILE, card_profile, warmup_rows
 from transfer_risk.features.roles import ROLES, Role
 from transfer_risk.functions.calendar import after_warmup, local_date, local_hour, local_weekday, split_of
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import SLICE, Slicing
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods
@@ -71,8 +72,11 @@ def build_features(transfers: DataFrame, cards: DataFrame, periods: Periods = Pe
     profile lookup. Warm-up transfers are dropped only at the end, so they still count as history.
     """
     log = dated(transfers)
-    profile = card_profile(warmup_rows(cards, periods))
-    slicings = concurrently(log.sparkSession, *[partial(history_slicing, log, role) for role in ROLES])
+    profile, *slicings = concurrently(
+        log.sparkSession,
+        lambda: reusable(card_profile(warmup_rows(cards, periods))),
+        *[partial(history_slicing, log, role) for role in ROLES],
+    )
     rows = log
     for role, slicing in zip(ROLES, slicings):
         rows = with_card_profile(with_history(rows, log, role, slicing), profile, role, slicing)

@@ -18,6 +18,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A literal that holds exactly this string. It is written in hex, so no character needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def is_finite(value: str) -> str:
     """False for infinities and for NaN, which Spark sorts above every other number."""
     return f"abs({value}) < double('inf')"

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transfer_risk.features.prepared import features_through
 from transfer_risk.features.profiles import behaviour_table, warmup_rows
-from transfer_risk.features.queries import features_through
 from transfer_risk.features.table import build_features
 from transfer_risk.functions.values import double
 from transfer_risk.models import card_anomalies, experiments, forest, segments, training

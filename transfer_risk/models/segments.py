@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_risk.features.profiles import merchant_type_mix
-from transfer_risk.functions.values import named
+from transfer_risk.functions.values import named, text
 from transfer_risk.operators.joins import lookup
 from transfer_risk.sources.scratch import materialize
 
-# Cluster centres are dense, so past this many merchant types the rarer ones share dimensions.
-# The reported distances always treat every type on its own.
+# Cluster centres are dense, so only this many of the most widely used merchant types steer the clustering.
+# The reported distances always cover every type.
 MAX_DIMENSIONS = 1024
 
 # Distances below this are rounding noise: the account sits on its segment's mean.
@@ -50,13 +50,9 @@ def _cluster(accounts: DataFrame, segments: int, max_iterations: int, seed: int)
     if len(common) < 2 or segments < 2:
         return accounts.selectExpr("*", "0 AS segment")
 
-    dimension = f"coalesce(nullif(array_position(common, m.merchant_type), 0), 1 + pmod(hash(m.merchant_type), {len(common)}))"
-    shares = f"""transform(sequence(1, {len(common)}),
-                           d -> aggregate(placed, 0D, (total, p) -> total + IF(p.dimension = d, p.share, 0D)))"""
-    vectors = (
-        accounts.withColumn("common", F.lit(common))
-        .withColumn("placed", F.expr(f"transform(mix, m -> struct({dimension} AS dimension, m.share AS share))"))
-        .select(*accounts.columns, array_to_vector(F.expr(shares)).alias("features"))
+    shares = F.expr(f"array({', '.join(f'coalesce(shares[{text(name)}], 0D)' for name in common)})")
+    vectors = accounts.selectExpr("*", "map_from_entries(mix) AS shares").select(
+        *accounts.columns, array_to_vector(shares).alias("features")
     )
     model = KMeans(k=segments, maxIter=max_iterations, seed=seed, predictionCol="segment").fit(vectors)
     return model.transform(vectors).drop("features")

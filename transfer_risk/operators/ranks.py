@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_risk.functions.values import named
+from transfer_risk.functions.values import double, named
+from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.running import before, overall, running
+from transfer_risk.operators.sizes import is_small, reusable
 from transfer_risk.operators.slicing import Slicing
 
+# A bracket reaches this share of the rows to either side of its quantile: ten times the sketch's worst error.
+BRACKET_MARGIN = 0.002
+BRACKET_ACCURACY = 5000
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in ascending ``order`` with nulls last."""
@@ -26,15 +32,35 @@ def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank_no", "*")
 
 
+def coarsen(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float], among: str = "true") -> DataFrame:
+    """Merge the values that are far from all ``quantiles``, so that counting by value shuffles very little.
+
+    A sketch of each group's rows that meet ``among`` puts a narrow bracket around every quantile, and a
+    value outside the brackets is raised to the start of the next one. That moves neither the exact
+    quantiles nor any value past one of them.
+    """
+    if is_small(rows):
+        return rows
+    levels = ", ".join(double(quantile + side * BRACKET_MARGIN) for quantile in sorted(quantiles) for side in (-1, 1))
+    sketch = f"percentile_approx({value}, array({levels}), {BRACKET_ACCURACY})"
+    brackets = rows.where(among).groupBy(*keys).agg(*named(_ends=sketch))
+    if keys:
+        bracketed = lookup(rows, brackets, keys, [value])
+    else:
+        bracketed = rows.withColumn("_ends", F.lit(brackets.first()[0]).cast("array<double>"))
+    raised = " ".join(f"WHEN {value} <= _ends[{i + 1}] THEN greatest({value}, _ends[{i}])" for i in range(0, 2 * len(quantiles), 2))
+    return bracketed.withColumn(value, F.expr(f"CASE {raised} WHEN {value} IS NOT NULL THEN double('inf') END")).drop("_ends")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of the non-null ``value`` per group; for an even count, the mean of the middle two.
+    """The median of the non-null ``value`` per group of non-null keys; for an even count, the mean of the middle two.
 
     Groups without values give no row, except that no ``keys`` always gives one.
     """
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value)
-    counted = values.groupBy(*keys, value).agg(*named(copies="count(*)"))
+    values = coarsen(rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value), keys, value, [0.5])
+    counted = reusable(values.groupBy(*keys, value).agg(*named(copies="count(*)")))
     ranked = running(
-        counted, Slicing.plan(values, keys, [value]), below=before("sum", "copies"), total=overall("sum", "copies")
+        counted, Slicing.plan(counted, keys, [value]), below=before("sum", "copies"), total=overall("sum", "copies")
     )
     middle = ranked.where("2 * below <= total AND total <= 2 * (below + copies)")
     return middle.groupBy(*keys).agg(*named(**{name: f"min({value}) / 2 + max({value}) / 2"}))

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_risk.functions.values import named
-from transfer_risk.operators.slicing import SLICE, Slicing
+from transfer_risk.operators.slicing import SLICE, WHOLE_KEY, Slicing
 
-_MARKER = "_first_occurrence_of"
+_MARKER = "_new_in_slice"
 
 # How a value from inside the slice combines with the one carried in from the other slices.
 _MERGES = {
-    "sum": "coalesce({local}, 0) + coalesce({carried}, 0)",
-    "min": "least({local}, {carried})",
-    "max": "greatest({local}, {carried})",
-    "nearest": "coalesce({local}, {carried})",
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
+    "nearest": "coalesce({}, {})",
 }
 
 
@@ -57,50 +57,38 @@ def running(rows: DataFrame, slicing: Slicing, **measures: Measure) -> DataFrame
     return running_in_slices(rows, rows, slicing, measures).drop(SLICE)
 
 
-def running_in_slices(
-    rows: DataFrame, source: DataFrame, slicing: Slicing, measures: dict[str, Measure]
-) -> DataFrame:
+def running_in_slices(rows: DataFrame, source: DataFrame, slicing: Slicing, measures: dict[str, Measure]) -> DataFrame:
     """``running`` for chains of steps: the result stays partitioned by ``slicing.partition``.
 
     ``source`` has the same rows as ``rows`` but needs only the columns that the measures read. Slice
     totals come from it, so that whatever work widened ``rows`` is not repeated for them.
     """
-    kept = [*rows.columns, SLICE] if slicing.cuts else rows.columns
-    distinct = {name: measure.value for name, measure in measures.items() if measure.function == "count_distinct"}
+    distinct = {name: value for name, (_, function, value) in measures.items() if function == "count_distinct"}
     measures = {**measures, **{name: before("sum", f"_new_{name}") for name in distinct}}
+    local = {name: _windowed(measure, slicing.partition, slicing.order) for name, measure in measures.items()}
     if not slicing.cuts:
-        flagged = _flag_first_occurrences(rows, slicing, distinct)
-        return flagged.selectExpr(
-            *kept,
-            *[
-                _merged(name, measure, _windowed(measure, slicing.keys, slicing.order), "NULL")
-                for name, measure in measures.items()
-            ],
-        )
+        results = [_merged(name, measure, local[name], "NULL") for name, measure in measures.items()]
+        return _flag_new_values(rows, slicing, distinct).selectExpr(*rows.columns, *results)
+
+    marked, source = slicing.assign(rows), slicing.assign(source)
+    totalled = source
+    for name, column in distinct.items():
+        firsts = _first_slices(source, slicing, column)
+        marked = marked.unionByName(firsts.selectExpr("*", f"true AS {_MARKER}"), allowMissingColumns=True)
+        totalled = totalled.unionByName(firsts.selectExpr("*", f"1 AS _new_{name}"), allowMissingColumns=True)
 
-    hot_rows = source.where(slicing.is_hot)
-    rows, hot_rows = (_with_markers(side, hot_rows, slicing, distinct) for side in (rows, hot_rows))
-    measures = {
-        name: measure if name in distinct else measure._replace(value=f"IF(isnull({_MARKER}), {measure.value}, NULL)")
-        for name, measure in measures.items()
-    }
-    markers_last = [*slicing.order, f"isnotnull({_MARKER})"]
-    local = _flag_first_occurrences(slicing.assign(rows), slicing, distinct).selectExpr(
-        "*", *[f"{_windowed(m, slicing.partition, markers_last)} AS _local_{name}" for name, m in measures.items()]
+    windowed = _flag_new_values(marked, slicing, distinct).selectExpr(
+        "*", *[f"{sql} AS _local_{name}" for name, sql in local.items()]
     )
-    hot_rows = hot_rows.selectExpr("*", *[f"int({_MARKER} = '{name}') AS _new_{name}" for name in distinct])
-    carried = _carried_totals(slicing.assign(hot_rows), slicing, measures)
+    # One row per slice of a hot key: at most twice MAX_SLICES, whatever the size of the data.
+    carried = F.broadcast(_carried_totals(totalled, slicing, measures, distinct))
     same_slice = " AND ".join(f"{column} <=> _of_{column}" for column in slicing.partition)
-    return (
-        local.where(f"isnull({_MARKER})")
-        # One row per slice of a hot key: at most twice MAX_SLICES, whatever the size of the data.
-        .join(F.broadcast(carried), F.expr(same_slice), "left")
-        .selectExpr(*kept, *[_merged(name, m, f"_local_{name}", f"_carried_{name}") for name, m in measures.items()])
-    )
+    results = [_merged(name, measure, f"_local_{name}", f"_carried_{name}") for name, measure in measures.items()]
+    return windowed.join(carried, F.expr(same_slice), "left").selectExpr(*rows.columns, SLICE, *results)
 
 
 def _merged(name: str, measure: Measure, local: str, carried: str) -> str:
-    return f"{_MERGES[measure.function].format(local=local, carried=carried)} AS {name}"
+    return f"{_MERGES[measure.function].format(local, carried)} AS {name}"
 
 
 def _window(partition: Sequence[str], order: Sequence[str], direction: str = "ASC NULLS LAST") -> str:
@@ -122,51 +110,49 @@ def _windowed(measure: Measure, partition: Sequence[str], order: Sequence[str])
     return f"{call} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _with_markers(rows: DataFrame, hot_rows: DataFrame, slicing: Slicing, distinct: dict[str, str]) -> DataFrame:
-    """Add a marker row where a hot key first meets each distinct value, which no slice can tell alone."""
-    rows = rows.selectExpr("*", f"string(NULL) AS {_MARKER}")
-    first_position = f"min_by(struct({', '.join(slicing.order)}), {slicing.position})"
-    for name, column in distinct.items():
-        markers = (
-            hot_rows.where(f"{column} IS NOT NULL")
-            .groupBy(*slicing.keys, column)
-            .agg(*named(_first=first_position))
-            .selectExpr(*slicing.keys, "_first.*", f"'{name}' AS {_MARKER}")
-        )
-        rows = rows.unionByName(markers, allowMissingColumns=True)
-    return rows
+def _first_slices(sliced: DataFrame, slicing: Slicing, column: str) -> DataFrame:
+    """The slice in which a hot key first meets each value of ``column``, which no slice can tell alone."""
+    hot_rows = sliced.where(f"{slicing.is_hot} AND {column} IS NOT NULL")
+    return hot_rows.groupBy(*slicing.keys, column).agg(F.expr(f"min({SLICE}) AS {SLICE}"))
+
 
+def _flag_new_values(rows: DataFrame, slicing: Slicing, distinct: dict[str, str]) -> DataFrame:
+    """Add a 1 at each value's first occurrence; the running sum of these is the distinct count.
 
-def _flag_first_occurrences(rows: DataFrame, slicing: Slicing, distinct: dict[str, str]) -> DataFrame:
-    """Add a 1 at each value's first occurrence; the running sum of these is the distinct count."""
+    In a hot key, the first occurrence is the row that follows the value's marker from ``_first_slices``.
+    """
+    if not distinct:
+        return rows
     flags = []
     for name, column in distinct.items():
-        window = _window([*slicing.partition, column], slicing.order)
-        is_first = f"{column} IS NOT NULL AND row_number() OVER ({window}) = 1"
+        window = _window([*slicing.partition, column], [_MARKER, *slicing.order] if slicing.cuts else slicing.order)
+        is_first = f"row_number() OVER ({window}) = 1"
         if slicing.cuts:
-            is_first = f"IF({slicing.is_hot}, {_MARKER} = '{name}', {is_first})"
-        flags.append(f"int({is_first}) AS _new_{name}")
-    return rows.selectExpr("*", *flags)
+            is_first = f"IF({SLICE} = {WHOLE_KEY}, {is_first}, lag({_MARKER}) OVER ({window}))"
+        flags.append(f"int({column} IS NOT NULL AND {is_first}) AS _new_{name}")
+    # Left to itself, Spark would shuffle once for the flags and again for the running sums.
+    flagged = (rows.repartition(*slicing.partition) if slicing.partition else rows).selectExpr("*", *flags)
+    return flagged.where(f"{_MARKER} IS NULL") if slicing.cuts else flagged
 
 
-def _carried_totals(hot_rows: DataFrame, slicing: Slicing, measures: dict[str, Measure]) -> DataFrame:
+def _carried_totals(sliced: DataFrame, slicing: Slicing, measures: dict[str, Measure], distinct: dict[str, str]) -> DataFrame:
     """For each slice of a hot key, each measure over the key's other slices."""
+    # Whole keys fall into one unused group. Filtering them out would keep Spark from reusing earlier shuffles.
+    groups = {f"_of_{column}": f"IF({SLICE} = {WHOLE_KEY}, NULL, {column})" for column in slicing.partition}
+    *key_columns, slice_column = groups
+    is_row = " AND ".join(["true", *[f"_new_{name} IS NULL" for name in distinct]])
     totals, carried = {}, []
     for name, (frame, function, value) in measures.items():
+        total = f"{function}({value})"
         if function == "nearest":
-            closest = "max_by" if frame == "before" else "min_by"
-            totals[f"_total_{name}"] = f"{closest}({value}, {slicing.position}) FILTER (WHERE isnotnull({value}))"
-        else:
-            totals[f"_total_{name}"] = f"{function}({value})"
+            total = f"{'max_by' if frame == 'before' else 'min_by'}({value}, {slicing.position})"
+        counts = "true" if name in distinct else f"{is_row} AND ({value}) IS NOT NULL"
+        totals[f"_total_{name}"] = f"{total} FILTER (WHERE {counts})"
         earlier, later = (
-            _windowed(Measure(side, function, f"_total_{name}"), ["_key_hash", *slicing.keys], [SLICE])
+            _windowed(Measure(side, function, f"_total_{name}"), [f"isnull({slice_column})", *key_columns], [slice_column])
             if frame in (side, "overall")
             else "NULL"
             for side in ("before", "after")
         )
         carried.append(_merged(f"_carried_{name}", measures[name], earlier, later))
-    return (
-        hot_rows.groupBy(*slicing.partition)
-        .agg(*named(_key_hash=f"first({slicing.key_hash})", **totals))
-        .selectExpr(*[f"{column} AS _of_{column}" for column in slicing.partition], *carried)
-    )
+    return sliced.groupBy(*named(**groups)).agg(*named(**totals)).selectExpr(*groups, *carried)

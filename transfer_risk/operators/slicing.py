@@ -16,14 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfer_risk.functions.values import text
 from transfer_risk.operators.sizes import is_small
 
 SLICE = "_slice"
 WHOLE_KEY = -1
 
 MIN_SLICE_ROWS_SETTING = "spark.transferRisk.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-SLICES_PER_SHUFFLE_PARTITION = 4
+DEFAULT_MIN_SLICE_ROWS = 20_000
+SLICES_PER_SHUFFLE_PARTITION = 16
 MAX_SLICES = 1 << 15
 SAMPLE_ROWS_PER_SLICE = 32
 
@@ -63,10 +64,9 @@ class Slicing:
             return uncut
 
         sample_size = min(total, slices * SAMPLE_ROWS_PER_SLICE)
-        positions = rows.selectExpr(f"{uncut.position} AS position")
+        positions = rows.sample(fraction=sample_size / total, seed=0).selectExpr(f"{uncut.position} AS position")
         cuts = (
-            positions.sample(fraction=sample_size / total, seed=0)
-            .selectExpr("position", "row_number() OVER (PARTITION BY position.key ORDER BY position) AS place")
+            positions.selectExpr("position", "row_number() OVER (PARTITION BY position.key ORDER BY position) AS place")
             .where(f"place > 1 AND (place - 1) % {sample_size // slices} = 0")
             .selectExpr("position.key", "place", "to_json(position)")
             .collect()
@@ -103,17 +103,14 @@ class Slicing:
         """
         if not self.cuts:
             return rows
-        rows = rows.selectExpr("*", f"IF({self.is_hot}, 0, {WHOLE_KEY}) AS {SLICE}")
+        rows = rows.selectExpr("*", f"IF({self.is_hot}, {self.position}, NULL) AS _position")
+        rows = rows.selectExpr("*", f"IF(_position IS NULL, {WHOLE_KEY}, 0) AS {SLICE}")
         for level in reversed(range(len(self.cuts).bit_length())):
             step = 1 << level
-            middles = f"[{','.join(cut.position for cut in self.cuts[step - 1 :: 2 * step])}]"
-            middle = F.get(
-                F.from_json(F.lit(middles), f"array<{self.position_type}>"),
-                F.expr(f"shiftright({SLICE}, {level + 1})"),
-            )
-            past_middle = middle <= F.expr(self.position)
-            rows = rows.withColumn(SLICE, F.when(past_middle, F.expr(f"{SLICE} + {step}")).otherwise(F.col(SLICE)))
-        return rows
+            middles = text(f"[{','.join(cut.position for cut in self.cuts[step - 1 :: 2 * step])}]")
+            middle = f"get(from_json({middles}, 'array<{self.position_type}>'), shiftright({SLICE}, {level + 1}))"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({middle} <= _position, {step}, 0)"))
+        return rows.drop("_position")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of hot keys into each of their slices, to join ``table`` on ``partition``."""
@@ -123,9 +120,9 @@ class Slicing:
         for key_hash, cut_count in Counter(cut.key_hash for cut in self.cuts).items():
             spans[key_hash] = [first, first + cut_count]
             first += cut_count
-        span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[F.expr(f"string({self.key_hash})")]
-        slices = F.when(F.expr(self.is_hot), F.sequence(span[0], span[1])).otherwise(F.lit([WHOLE_KEY]))
-        return table.withColumn(SLICE, F.explode(slices))
+        span = f"from_json({text(json.dumps(spans))}, 'map<string, array<int>>')[string({self.key_hash})]"
+        slices = f"IF({self.is_hot}, sequence({span}[0], {span}[1]), array({WHOLE_KEY}))"
+        return table.selectExpr("*", f"explode({slices}) AS {SLICE}")
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add a ``copies`` column and merge a hot key's identical rows, which no cut can separate."""
