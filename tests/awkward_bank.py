@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -29,46 +29,67 @@ SCHEMAS = {
 
 # The last two sort one way by code point and the other way in UTF-16.
 ACCOUNTS = [*"abcdefghijklmnop", "A", "a ", "", "o'hara", 'say "\\n"', "@a", "～", "\U0001f4b3"]
-MERCHANT_TYPES = ["Food", "food", "Food ", "", "Café", "Café", "Аптека", *[f"type {n}" for n in range(6)]]
+MERCHANT_TYPES = ["Food", "food", "Food ", "", "Caf\u00e9", "Cafe\u0301", "Аптека", *[f"type {n}" for n in range(6)]]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -0.5, -250.0, 2.0**40]
 MIDNIGHTS = [at(f"{day} 00:00") for day in ("01-20", "02-01", "02-15", "03-01", "03-16", "03-29")]
 
 
-def make_tables(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
-    chance = random.Random(seed)
+class Chance(random.Random):
+    """Draws single values and rows."""
 
-    def mostly(usual, odd: list):
-        return chance.choice(odd) if chance.random() < 0.1 else usual
+    def mostly(self, usual, *odd):
+        return self.choice(odd) if self.random() < 0.1 else usual
 
-    def account():
-        return mostly("hub" if chance.random() < 0.37 else chance.choice(ACCOUNTS), [None, f"rare {chance.randrange(40)}"])
+    def account(self):
+        usual = "hub" if self.random() < 0.37 else self.choice(ACCOUNTS)
+        return self.mostly(usual, None, f"rare {self.randrange(40)}")
 
-    def moment():
-        step = chance.choice([timedelta(minutes=10), timedelta(hours=1), timedelta(hours=6)])
-        on_grid = chance.choice(MIDNIGHTS) + step * chance.randint(-7, 7)
+    def moment(self):
+        step = self.choice([timedelta(minutes=10), timedelta(hours=1), timedelta(hours=6)])
+        on_grid = self.choice(MIDNIGHTS) + step * self.randint(-7, 7)
         tick = timedelta(microseconds=1)
-        return mostly(on_grid, [None, on_grid - tick, on_grid + tick, datetime(1970, 1, 1, tzinfo=timezone.utc) - step])
+        return self.mostly(on_grid, None, on_grid - tick, on_grid + tick, datetime(1970, 1, 1, tzinfo=UTC) - step)
 
-    def amount():
+    def amount(self):
         # Quarters add up exactly, so a sum that should be zero is zero in any order.
-        return mostly(chance.choice([80.0, 100.0, chance.randrange(1, 4000) / 4]), ODD_AMOUNTS)
+        return self.mostly(self.choice([80.0, 100.0, self.randrange(1, 4000) / 4]), *ODD_AMOUNTS)
+
+    def transfer(self):
+        amount = self.amount()
+        label = int(self.random() < (0.3 if amount and amount > 700 else 0.03))
+        parties_and_time = self.account(), self.moment(), self.account()
+        return *parties_and_time, amount, self.mostly("RUB", None, "", "rub"), self.mostly(label, None, 2, -1)
 
-    def transfer():
-        value = amount()
-        label = int(chance.random() < (0.3 if value and value > 700 else 0.03))
-        return account(), moment(), account(), value, mostly("RUB", [None, "", "rub"]), mostly(label, [None, 2, -1])
+    def payment(self):
+        merchant = self.mostly(self.randrange(6), None, -(2**63), 2**63 - 1)
+        kind = self.mostly(self.choice(MERCHANT_TYPES), None)
+        outcome = self.mostly(self.random() < 0.7, None)
+        holder, time, card = self.account(), self.moment(), self.mostly("k", None)
+        return holder, time, card, merchant, kind, self.amount(), "RUB", self.mostly("RU", None, "KZ"), outcome
 
-    def payment():
-        merchant = mostly(chance.randrange(6), [None, -(2**63), 2**63 - 1])
-        kind = mostly(chance.choice(MERCHANT_TYPES), [None])
-        outcome = mostly(chance.random() < 0.7, [None])
-        return account(), moment(), mostly("k", [None]), merchant, kind, amount(), "RUB", mostly("RU", [None, "KZ"]), outcome
 
-    values = [transfer() for _ in range(size)] + [("hub", at("02-15 01:00"), "a", 100.0, "RUB", 0)] * (size // 10)
+def make_tables(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
+    chance = Chance(seed)
+    values = [chance.transfer() for _ in range(size)]
+    values += [("hub", at("02-15 01:00"), "a", 100.0, "RUB", 0)] * (size // 10)
     chance.shuffle(values)
-    transfers = [(7 * number - 50, *row) for number, row in enumerate(values)]
-    cards = [payment() for _ in range(size)] + [("hub", at("02-15 00:30"), "k", 1, "Food", 2.0**42, "RUB", "RU", False)] * (size // 3)
+    transfers = [(_transfer_id(number), *row) for number, row in enumerate(values)]
+    cards = [chance.payment() for _ in range(size)]
+    cards += [("hub", at("02-15 00:30"), "k", 1, "Food", 2.0**42, "RUB", "RU", False)] * (size // 3)
+    return {
+        "card_txns": cards,
+        "transfer_scores": _scores(chance, transfers, size * 3 // 4),
+        "transfer_corrections": _corrections(chance, size // 8),
+        "saved_model": _model(chance),
+        "transfers": chance.sample(transfers, len(transfers)),
+    }
+
 
+def _transfer_id(number: int) -> int:
+    return 7 * number - 50
+
+
+def _scores(chance: Chance, transfers: list[tuple], count: int) -> list[tuple]:
     scorers = {
         "coarse": lambda label: round(chance.betavariate(2 + 3 * (label == 1), 3), 1),
         "Coarse": lambda label: chance.random() ** (1 if label == 1 else 9),
@@ -76,26 +97,36 @@ def make_tables(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
         "": lambda label: chance.choice([-3.0, -0.0, 0.0, 0.9, 0.99, 7.0]),
     }
     scores = [
-        (transfer_id, name, time, label, mostly(score(label), [None, math.nan, math.inf]))
+        (transfer_id, name, time, label, chance.mostly(score(label), None, math.nan, math.inf))
         for name, score in scorers.items()
-        for transfer_id, _, time, *_, label in chance.sample(transfers, size * 3 // 4)
+        for transfer_id, _, time, *_, label in chance.sample(transfers, count)
     ]
-    for name, label, day in (("no fraud", 0, "03-02"), ("only fraud", 1, "03-02"), ("no val", 0, "03-20"), ("no label", None, "03-02")):
-        scores += [(number, name, at(f"{day} 12:00"), label, number / 20) for number in range(20)]
-
-    corrections = [
-        (number, 7 * chance.randrange(size // 8) * chance.choice([1, 12]) - 50, moment(), mostly(False, [True, True, None]), *transfer())
-        for number in range(size // 8)
+    one_sided = [("no fraud", 0, 2), ("only fraud", 1, 2), ("no val", 0, 20), ("no label", None, 2)]
+    for name, label, day in one_sided:
+        scores += [(number, name, at(f"03-{day:02d} 12:00"), label, number / 20) for number in range(20)]
+    return scores
+
+
+def _corrections(chance: Chance, count: int) -> list[tuple]:
+    """Several for one transfer, some for unknown transfers, and a few delivered twice."""
+    corrections = []
+    for number in range(count):
+        transfer_id = _transfer_id(chance.randrange(count) * chance.choice([1, 12]))
+        issued, is_void = chance.moment(), chance.mostly(False, True, True, None)
+        corrections.append((number, transfer_id, issued, is_void, *chance.transfer()))
+    return corrections + corrections[:5]
+
+
+def _model(chance: Chance) -> list[tuple]:
+    """A scorer with an infinite number, a scale of 0, an unknown feature and a feature without a row."""
+    scales = {name: 1e9 if "amount" in name else 40.0 for name in FEATURES[3:]}
+    return [
+        *[(name, chance.uniform(-1, 1), scale, chance.uniform(-1, 1)) for name, scale in scales.items()],
+        ("amount", 0.0, math.inf, 1.0),
+        ("event_hour", 12.0, 0.0, 0.5),
+        ("Amount", 0.0, 1.0, 9.0),
+        ("intercept", 3.0, 2.0, -1.0),
     ]
-    model = [(name, chance.uniform(-1, 1), 1e9 if "amount" in name else 40.0, chance.uniform(-1, 1)) for name in FEATURES[3:]]
-    model += [("amount", 0.0, math.inf, 1.0), ("event_hour", 12.0, 0.0, 0.5), ("Amount", 0.0, 1.0, 9.0), ("intercept", 3.0, 2.0, -1.0)]
-    return {
-        "transfers": chance.sample(transfers, len(transfers)),
-        "card_txns": cards,
-        "transfer_scores": scores,
-        "transfer_corrections": corrections + corrections[:5],
-        "saved_model": model,
-    }
 
 
 def write_tables(folder: Path, contents: dict[str, list[tuple]]) -> str:

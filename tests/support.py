@@ -47,7 +47,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(StringIO()) as printed:
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(result.sparkSession, unabridged), redirect_stdout(StringIO()) as printed:
         result.explain()
     return printed.getvalue()
 
@@ -84,10 +85,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def _sort_key(row: tuple) -> tuple[list, list]:
     """Exact values decide first, so that rounding in a float cannot reorder rows."""
-    exact = [
-        "" if value is None or isinstance(value, float) else repr(value.timestamp() if isinstance(value, datetime) else value)
-        for value in row
-    ]
+    values = [value.astimezone(BANK_TIME) if isinstance(value, datetime) else value for value in row]
+    exact = ["" if value is None or isinstance(value, float) else repr(value) for value in values]
     return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
 
 

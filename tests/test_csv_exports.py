@@ -104,7 +104,7 @@ ANY_TEXT = st.text(st.sampled_from('",\\ \t ') | st.characters(codec="utf-8",
 ANY_RECORD = st.tuples(ANY_TEXT, ANY_TEXT, st.floats(allow_nan=False, allow_infinity=False), ANY_TEXT, st.booleans())
 
 
-@hypothesis_settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(ANY_RECORD, min_size=40, max_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path_factory, records, quoting):
     written = io.StringIO()

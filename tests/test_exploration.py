@@ -43,7 +43,8 @@ def test_exported_files_are_in_time_order_when_read_by_name(spark, awkward_bank,
         return [row for file in files for row in pq.read_table(file).to_pylist()]
 
     assert [row["log_position"] for row in read_in_name_order("transfers")] == list(range(transfers.count()))
-    keys = [[(row[name] is None, row[name] or "") for name in ("event_time", "user_id")] for row in read_in_name_order("cards")]
+    exported = read_in_name_order("cards")
+    keys = [[(row[name] is None, row[name] or "") for name in ("event_time", "user_id")] for row in exported]
     assert keys == sorted(keys) and len(keys) == cards.count()
 
 
@@ -57,7 +58,8 @@ def test_a_histogram_of_one_value_is_widened_and_integrates_to_one(spark):
 
 def test_empty_groups_keep_their_rows(spark):
     transfers = table(spark, TRANSFERS, [(1, "a", at("03-01 00:00"), "b", 1.0, "RUB", None)])
-    assert_same_rows(split_summary(with_split(transfers)), [("train", 0, 0, None), ("val", 1, 0, None), ("test", 0, 0, None)])
+    splits = split_summary(with_split(transfers))
+    assert_same_rows(splits, [("train", 0, 0, None), ("val", 1, 0, None), ("test", 0, 0, None)])
     assert_same_rows(category_totals(table(spark, CARD_TXNS, [])), [("all", None, None, 0, 0.0, None, 0, None)])
 
 
@@ -81,7 +83,9 @@ def test_amount_quantiles_are_amounts_of_nearly_the_right_rank(spark, small_bank
 
 def test_weekly_activity_is_close_to_the_exact_counts(spark, awkward_bank):
     crowd = spark.range(80_000).selectExpr(
-        "string(id) AS user_id", "string(id % 999) AS recipient_id", "timestamp_seconds(1612137600 + 5 * id) AS event_time"
+        "string(id) AS user_id",
+        "string(id % 999) AS recipient_id",
+        "timestamp_seconds(1612137600 + 5 * id) AS event_time",
     )
     transfers = read_transfers(spark, awkward_bank).select(*crowd.columns).union(crowd)
     rows = [(time.astimezone(at("01-01 00:00").tzinfo).date(), *pair) for *pair, time in rows_of(transfers) if time]
@@ -90,8 +94,9 @@ def test_weekly_activity_is_close_to_the_exact_counts(spark, awkward_bank):
     for last_day, row_count, *distinct in estimates:
         week = [(sender, recipient) for day, sender, recipient in rows if 0 <= (last_day - day).days < 7]
         senders, recipients = (set(side) - {None} for side in zip(*week))
+        pairs = {pair for pair in week if None not in pair}
         assert row_count == len(week)
-        assert distinct == pytest.approx([len(senders), len(recipients), len({p for p in week if None not in p})], rel=0.03)
+        assert distinct == pytest.approx([len(senders), len(recipients), len(pairs)], rel=0.03)
 
 
 def test_busiest_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):

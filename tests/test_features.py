@@ -150,7 +150,7 @@ def test_retries_after_declines_are_steps_of_one_payment(spark):
         (2, "10:02", False),
         (2, "10:13", None),
     ]
-    rows = [("a", at(f"01-05 {time}"), "k", merchant, "", 1.0, "RUB", "RU", outcome) for merchant, time, outcome in tries]
+    rows = [("a", at(f"01-05 {time}"), "k", shop, "", 1.0, "RUB", "RU", outcome) for shop, time, outcome in tries]
     assert_same_rows(
         payments_with_steps(table(spark, CARD_TXNS, rows)).select("merchant_id", "approved", "steps"),
         [(1, True, 3), (1, True, 1), (2, False, 1), (2, None, 1)],

@@ -69,7 +69,8 @@ def test_card_profiles_by_load_equal_one_run_despite_a_stop_and_a_repeat(spark,
 
 def test_restatement_writes_only_the_rows_that_a_correction_reaches(spark, tmp_path):
     links = [("a", "02-02", "b"), ("a", "02-03", "c"), ("a", "02-04", "d"), ("e", "02-05", "c"), ("e", "02-06", "f")]
-    transfers = table(spark, TRANSFERS, [(i, s, at(f"{day} 12:00"), r, 10.0, "RUB", 0) for i, (s, day, r) in enumerate(links)])
+    rows = [(i, sender, at(f"{day} 12:00"), to, 10.0, "RUB", 0) for i, (sender, day, to) in enumerate(links)]
+    transfers = table(spark, TRANSFERS, rows)
     void = table(spark, TRANSFER_CORRECTIONS, [(1, 1, None, True, *[None] * 6)])
     cards = table(spark, CARD_TXNS, [])
 

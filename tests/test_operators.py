@@ -15,6 +15,7 @@ from transfer_risk.operators.ranks import coarsen, exact_median, with_position
 from transfer_risk.operators.running import after, before, overall, running
 from transfer_risk.operators.slicing import Slicing
 from transfer_risk.operators.trailing import trailing
+from transfer_risk.sources.scratch import materialize
 
 KEYS = ["hot"] * 8 + [None] * 4 + ["a", "b", "it's", "back\\slash", "${x}"]
 SCHEMA = "key string, step string, id int, value int"
@@ -36,7 +37,8 @@ def test_running_measures_equal_brute_force(spark, either_size):
     for key in set(KEYS):
         group = in_order(row for row in rows if row[0] == key)
         for i, row in enumerate(group):
-            past, future, whole = ([r[3] for r in part if r[3] is not None] for part in (group[:i], group[i + 1 :], group))
+            frames = (group[:i], group[i + 1 :], group)
+            past, future, whole = ([value for *_, value in frame if value is not None] for frame in frames)
             expected.append(
                 (
                     *row,
@@ -83,6 +85,11 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(lookup(rows, notes, ["key"], ["id"], how), rows.join(notes, "key", how))
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(table(spark, SCHEMA, []), spark.range(3), ["id"], ["step"])
+
+
 def test_lookup_broadcasts_only_after_a_size_check(spark, either_size, request):
     rows = table(spark, SCHEMA, random_rows(2))
     joined = lookup(rows, table(spark, "key string, note int", [("hot", 1)]), ["key"], ["id"])
@@ -100,16 +107,15 @@ def test_as_of_join_takes_the_latest_event(spark, either_size, inclusive):
         expected.append((number, max(earlier)[1] if earlier else None))
 
     sides = (table(spark, "key string, time int, id int", side) for side in (probes, events))
-    assert_same_rows(as_of_join(*sides, ["key"], "time", "id", inclusive).selectExpr("id", "matched.id AS found"), expected)
+    joined = as_of_join(*sides, ["key"], "time", "id", inclusive)
+    assert_same_rows(joined.selectExpr("id", "matched.id AS found"), expected)
 
 
 def test_trailing_spans_equal_brute_force(spark, either_size):
     chance = random.Random(4)
     start = at("01-01 00:00").replace(year=1970)
-    rows = [
-        (chance.choice("hhhab"), start + timedelta(minutes=15 * chance.randrange(40)), i, chance.choice([None, *range(7)]))
-        for i in range(250)
-    ]
+    times = [start + timedelta(minutes=15 * quarter) for quarter in range(40)]
+    rows = [(chance.choice("hhhab"), chance.choice(times), i, chance.choice([None, *range(7)])) for i in range(250)]
     expected = []
     for key, time, number, _ in rows:
         seen = [r[3] for r in rows if r[0] == key and time - timedelta(hours=1) <= r[1] < time and r[3] is not None]
@@ -117,7 +123,8 @@ def test_trailing_spans_equal_brute_force(spark, either_size):
 
     events = table(spark, "key string, event_time timestamp, id int, value int", rows)
     measures = {function: (function, "value") for function in ("sum", "min", "count_distinct")}
-    assert_same_rows(trailing(events.drop("value"), events, ["key"], HOUR, "id", measures).select("id", *measures), expected)
+    result = trailing(events.drop("value"), events, ["key"], HOUR, "id", measures)
+    assert_same_rows(result.select("id", *measures), expected)
 
 
 def test_a_huge_amount_does_not_blur_later_spans(spark):
@@ -141,7 +148,8 @@ def test_medians_are_exact(spark, either_size):
         "two plateaus": [0.0] * 6000 + [1.0] * 6000,
         "long tail": [chance.lognormvariate(0, 3) for _ in range(40_000)],
     }
-    rows = table(spark, "key string, value double", [(key, v) for key, values in groups.items() for v in [*values, None]])
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = materialize(table(spark, "key string, value double", rows))
     expected = {key: statistics.median(values) for key, values in groups.items()}
     assert dict(exact_median(rows, ["key"], "value", "median").collect()) == expected
 
@@ -152,6 +160,7 @@ def test_coarsening_leaves_few_distinct_values(spark, as_if_large):
 
 
 def test_block_sums_cover_every_row_and_fill_gaps(spark):
-    rows = spark.range(0, 25_000, 1, 2).selectExpr("double(id)", "IF(id % 2 = 0, 1, NULL) AS sparse").repartition(9, "sparse")
+    # Two long partitions and seven empty ones.
+    rows = spark.range(25_000).selectExpr("double(id)", "IF(id % 2 = 0, 1, NULL) AS sparse").repartition(9, "sparse")
     with block_sums(rows, fill_value=-1.0) as total:
         assert total(lambda block: np.r_[len(block), block.sum(axis=0)]).tolist() == [25_000, sum(range(25_000)), 0]

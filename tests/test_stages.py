@@ -36,8 +36,9 @@ def write_export(path, header, rows):
 def exports(tmp_path_factory):
     bank, folder = make_tables(), tmp_path_factory.mktemp("exports")
     card_header = "UserID,EventTime,CardID,MerchantID,MerchantType,Amount,Currency,Country,TransactionSuccessful"
+    transfer_header = ",UserID,EventTime,RecipientID,Amount,Currency,IsFraud"
     return (
-        write_export(folder / "transfers.csv", ",UserID,EventTime,RecipientID,Amount,Currency,IsFraud", sorted(bank["transfers"])),
+        write_export(folder / "transfers.csv", transfer_header, sorted(bank["transfers"])),
         write_export(folder / "cards.csv", card_header, bank["card_txns"]),
     )
 

@@ -46,7 +46,7 @@ def drain(job, streams, crash_after_writing=False):
         drain(job, streams)
 
 
-def run(spark, tmp_path, make_job, feeds):
+def replay(spark, tmp_path, make_job, feeds):
     """Land each schema's deliveries in turn, with a new job for each. The first batch crashes and is redone."""
     folders = {schema: f"{tmp_path}/feed-{number}" for number, schema in enumerate(feeds)}
     for number, deliveries in enumerate(zip(*feeds.values(), strict=True)):
@@ -79,7 +79,7 @@ def test_hourly_fraud_rate(spark, tmp_path):
     for hour, rows in grouped((row[TIME_SENT].replace(minute=0, second=0, microsecond=0), row) for row in DATED):
         labels = [row[LABEL] for row in rows if row[LABEL] in (0, 1)]
         expected.append((hour, len(rows), sum(labels), sum(labels) / len(labels) if labels else None, amount_sum(rows)))
-    assert_same_rows(run(spark, tmp_path, HourlyFraudRate, {TRANSFERS: halves(BANK["transfers"])}), expected)
+    assert_same_rows(replay(spark, tmp_path, HourlyFraudRate, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
 def test_recipient_fan_in(spark, tmp_path):
@@ -94,7 +94,7 @@ def test_recipient_fan_in(spark, tmp_path):
         if distinct(rows, SENDER) >= 5
     ]
     assert expected
-    assert_same_rows(run(spark, tmp_path, RecipientFanIn, {TRANSFERS: halves(BANK["transfers"])}), expected)
+    assert_same_rows(replay(spark, tmp_path, RecipientFanIn, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
 def test_account_state(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_account_state(spark, tmp_path):
         for account, rows in grouped((row[own], row) for row in DATED if row[own] is not None):
             total, last_time = amount_sum(rows), max(row[TIME_SENT] for row in rows)
             expected.append((account, role, len(rows), total, total / len(rows), distinct(rows, other), last_time))
-    assert_same_rows(run(spark, tmp_path, AccountState, {TRANSFERS: halves(BANK["transfers"])}), expected)
+    assert_same_rows(replay(spark, tmp_path, AccountState, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
 def test_sender_bursts(spark, tmp_path, either_size):
@@ -115,18 +115,18 @@ def test_sender_bursts(spark, tmp_path, either_size):
         else:
             bursts.append([row])
     expected = [
-        (rows[0][SENDER], rows[0][TIME_SENT], rows[-1][TIME_SENT], len(rows), distinct(rows, RECIPIENT), amount_sum(rows))
-        for rows in bursts
-        if len(rows) >= 3
+        (*run[0][SENDER : TIME_SENT + 1], run[-1][TIME_SENT], len(run), distinct(run, RECIPIENT), amount_sum(run))
+        for run in bursts
+        if len(run) >= 3
     ]
-    assert_same_rows(run(spark, tmp_path, SenderBursts, {TRANSFERS: halves(BANK["transfers"])}), expected)
+    assert_same_rows(replay(spark, tmp_path, SenderBursts, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
 def test_a_late_transfer_joins_two_stored_bursts(spark, tmp_path):
     def sent(*minutes):
         return [(minute, "a", at(f"02-01 10:{minute:02d}"), f"r{minute % 2}", 1.0, "RUB", 0) for minute in minutes]
 
-    result = run(spark, tmp_path, SenderBursts, {TRANSFERS: [sent(11, 12, 13, 33, 34, 35, 46), sent(23, 1)]})
+    result = replay(spark, tmp_path, SenderBursts, {TRANSFERS: [sent(11, 12, 13, 33, 34, 35, 46), sent(23, 1)]})
     assert_same_rows(result, [("a", at("02-01 10:01"), at("02-01 10:35"), 8, 2, 8.0)])
 
 
@@ -134,19 +134,21 @@ def test_declines_before_transfer(spark, tmp_path, either_size):
     declines = dict(grouped((user, time) for user, time, *_, outcome in BANK["card_txns"] if time and outcome is False))
     expected = []
     for row in (row for row in DATED if row[SENDER] is not None):
-        times = [time for time in declines.get(row[SENDER], []) if timedelta(0) < row[TIME_SENT] - time <= timedelta(hours=1)]
+        start, end = row[TIME_SENT] - timedelta(hours=1), row[TIME_SENT]
+        times = [time for time in declines.get(row[SENDER], []) if start <= time < end]
         if times:
             expected.append((row[ID], row[SENDER], len(times), max(times)))
     cards = random.Random(0).sample(BANK["card_txns"], len(BANK["card_txns"]))
     feeds = {TRANSFERS: halves(BANK["transfers"]), CARD_TXNS: halves(cards)}
-    assert_same_rows(run(spark, tmp_path, DeclinesBeforeTransfer, feeds), expected)
+    assert_same_rows(replay(spark, tmp_path, DeclinesBeforeTransfer, feeds), expected)
 
 
 def test_scores_use_only_what_had_arrived(spark, awkward_bank, tmp_path):
     model = LinearModel.from_table(read_saved_model(spark, awkward_bank))
     scorer = partial(TransferScorer, model=model, cards=read_cards(spark, awkward_bank))
     arrivals = sorted(BANK["transfers"], key=lambda row: row[ID])
-    assert_matches_sql(run(spark, tmp_path, scorer, {TRANSFERS: halves(arrivals)}), plain_sql("scores_on_arrival"), awkward_bank)
+    scores = replay(spark, tmp_path, scorer, {TRANSFERS: halves(arrivals)})
+    assert_matches_sql(scores, plain_sql("scores_on_arrival"), awkward_bank)
 
 
 def test_each_landed_file_is_added_once(spark, tmp_path):
@@ -159,6 +161,7 @@ def test_each_landed_file_is_added_once(spark, tmp_path):
 
     job = TransferFileIngest(spark, f"{tmp_path}/job")
     assert_same_rows(
-        job.result(), [("b.csv", "train", 2, 2, 10.0), ("b.csv", "rejected", 1, 0, 0.0), ("a.csv.gz", "unknown", 1, 0, 0.0)]
+        job.result(),
+        [("b.csv", "train", 2, 2, 10.0), ("b.csv", "rejected", 1, 0, 0.0), ("a.csv.gz", "unknown", 1, 0, 0.0)],
     )
     assert_same_rows(job.log().quarantined(), [("b.csv", 4, "wrong_field_count", "garbage")])

@@ -31,9 +31,10 @@ def test_accounts_sit_in_their_nearest_segment(spark, small_bank):
 @pytest.mark.parametrize("mixes", [["a"], ["a", "ab", "b"], ["a", "ab", "b", "abb", "aab"]])
 def test_few_distinct_mixes_each_get_a_segment(spark, mixes):
     holders = {f"{mix} {copy}": mix * (1 + copy % 2) for mix in mixes for copy in range(200 if mix == "a" else 2)}
-    rows = [(holder, None, "k", 1, kind, None, "RUB", "RU", None) for holder, kinds in holders.items() for kind in kinds]
+    rows = [(user, None, "k", 1, kind, None, "RUB", "RU", None) for user, kinds in holders.items() for kind in kinds]
     result = spending_segments(table(spark, CARD_TXNS, rows)).collect()
-    assert len({row.segment for row in result}) == len({(row.user_id.split()[0], row.segment) for row in result}) == len(mixes)
+    assert len({row.segment for row in result}) == len(mixes)
+    assert len({(row.user_id.split()[0], row.segment) for row in result}) == len(mixes)
     assert max(row.distance for row in result) < 1e-6
 
 

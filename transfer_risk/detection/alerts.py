@@ -56,7 +56,8 @@ def daily_queue(
         "alert_amount": f"coalesce(sum(IF({is_alert}, amount, NULL)), 0D)",
     }
     # Spark applies the rank filter inside every task first, so no day is sorted whole in one place.
-    rank = "row_number() OVER (PARTITION BY model_name, event_date ORDER BY top_score DESC, alert_count DESC, recipient_id)"
+    rank = """row_number() OVER (PARTITION BY model_name, event_date
+                                 ORDER BY top_score DESC, alert_count DESC, recipient_id)"""
     return (
         scores.where(is_finite("score"))
         .join(received, "transfer_id")

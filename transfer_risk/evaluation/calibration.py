@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from transfer_risk.evaluation.sweep import class_counts
-from transfer_risk.functions.values import is_finite
+from transfer_risk.evaluation.sweep import class_counts, usable
+from transfer_risk.functions.values import is_finite, named
 from transfer_risk.operators.joins import as_of_join
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import Slicing
@@ -56,3 +56,22 @@ def calibrate(scored: DataFrame, steps: DataFrame, groups: Sequence[str]) -> Dat
         scored.where(is_finite("score")), reusable(open_ended), groups, "score", "transfer_id", inclusive=True
     )
     return matched.selectExpr(*scored.columns, "matched.probability")
+
+
+def reliability(scored: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per equal band of scores from 0 to 1, the mean score beside the fraud rate that it claims to predict.
+
+    ``brier_score`` is the band's mean squared error. Scores outside 0 to 1 count in the nearest band.
+    """
+    return (
+        usable(scored)
+        .groupBy(*groups, *named(bin_no=f"int(least(greatest(score * {bins}, 0), {bins - 1}))"))
+        .agg(
+            *named(
+                row_count="count(*)",
+                mean_score="avg(score)",
+                fraud_rate="avg(is_fraud)",
+                brier_score="avg(pow(score - is_fraud, 2))",
+            )
+        )
+    )

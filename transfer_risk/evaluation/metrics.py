@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,29 @@ def ranking_metrics(points: DataFrame, groups: Sequence[str], **extra: str) -> D
     return points.groupBy(*groups).agg(*named(**RANKING_METRICS, **extra))
 
 
+def roc_auc_intervals(points: DataFrame, groups: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """The ROC-AUC of a ``sweep`` with its standard error and normal confidence interval (DeLong et al., 1988).
+
+    With rare fraud the interval is wide, and tells whether two figures really differ. The error needs
+    two rows of each class and is null otherwise.
+    """
+    # The share of the other class that a fraudulent row beats, and that a legitimate row loses to.
+    placements = {"pos": "1 - try_divide(fp - neg / 2, total_neg)", "neg": "try_divide(tp - pos / 2, total_pos)"}
+    squares = {f"{n}_square": f"try_divide(sum({n} * pow({sql}, 2)), sum({n}))" for n, sql in placements.items()}
+    variance = """try_divide(pos_square - pow(roc_auc, 2), fraud_count - 1)
+                  + try_divide(neg_square - pow(roc_auc, 2), row_count - fraud_count - 1)"""
+    margin = f"{double(NormalDist().inv_cdf((1 + confidence) / 2))} * standard_error"
+    return (
+        ranking_metrics(points, groups, **squares)
+        .selectExpr(*groups, "row_count", "fraud_count", "roc_auc", f"sqrt(abs({variance})) AS standard_error")
+        .selectExpr(
+            "*",
+            f"IF(roc_auc - {margin} < 0, 0D, roc_auc - {margin}) AS lower_bound",
+            f"IF(roc_auc + {margin} > 1, 1D, roc_auc + {margin}) AS upper_bound",
+        )
+    )
+
+
 def confusion(counts: DataFrame, groups: Sequence[str], flagged: str) -> DataFrame:
     """The confusion matrix and its rates, over rows that each stand for ``pos`` and ``neg`` transfers.
 
@@ -57,5 +81,6 @@ def with_class_counts(scored: DataFrame) -> DataFrame:
 
 def metrics_at_thresholds(scored: DataFrame, groups: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """``confusion`` per group and given threshold. A score exactly at the threshold is flagged."""
-    rows = with_class_counts(scored).selectExpr("*", f"explode(array({', '.join(map(double, thresholds))})) AS threshold")
+    each_threshold = f"explode(array({', '.join(map(double, thresholds))})) AS threshold"
+    rows = with_class_counts(scored).selectExpr("*", each_threshold)
     return confusion(rows, [*groups, "threshold"], "score >= threshold")

@@ -9,6 +9,7 @@ from transfer_risk.sources.tables import read_scores, read_transfers
 
 BY_MODEL = ("model_name",)
 REPORTED_THRESHOLDS = (0.5, 0.9, 0.99)
+REVIEW_COST = 500.0
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,11 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranking_metrics(_points(spark, data_dir), BY_MODEL)
 
 
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each ROC-AUC is: its standard error and 95% confidence interval."""
+    return metrics.roc_auc_intervals(_points(spark, data_dir), BY_MODEL)
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC and average precision estimated from a small histogram, for very large score logs."""
     histogram = estimates.score_histogram(read_scores(spark, data_dir), BY_MODEL)
@@ -59,11 +65,21 @@ def threshold_nearest_ideal(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.drop("min_recall_constraint")
 
 
+def threshold_by_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold that saves the most money when each alert costs 500 to review."""
+    return thresholds.most_saving_threshold(read_scores(spark, data_dir), read_transfers(spark, data_dir), REVIEW_COST)
+
+
 def threshold_methods_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the threshold that each method takes from the validation period fares in the test period."""
     return thresholds.compare_methods_on_holdout(with_split(read_scores(spark, data_dir)), BY_MODEL)
 
 
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reliability diagram of the raw scores, which shows whether they can be read as probabilities."""
+    return calibration.reliability(read_scores(spark, data_dir), BY_MODEL)
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period scores as fraud probabilities, by an isotonic fit on the validation period."""
     scores = with_split(read_scores(spark, data_dir))

@@ -18,9 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from transfer_risk.evaluation.metrics import THRESHOLD_METRICS, confusion, with_class_counts
-from transfer_risk.evaluation.sweep import PRECISION, RECALL, sweep
-from transfer_risk.functions.values import double, named
+from transfer_risk.evaluation.sweep import PRECISION, RECALL, sweep, usable
+from transfer_risk.functions.aggregates import AMOUNT_SUM
+from transfer_risk.functions.values import double, named, with_finite_amount
 from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.running import before, running
+from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.slicing import Slicing
 from transfer_risk.settings import MIN_RECALL, THRESHOLD_METHODS, check_threshold_method
 from transfer_risk.sources.scratch import materialize
 
@@ -46,7 +50,8 @@ def choose_thresholds(
     per_choice = f"PARTITION BY {', '.join([*groups, 'method'])}"
     exact_ties = "tolerance = 0 OR total_pos = 0"
     band = f"IF({exact_ties}, merit, double(floor(merit / tolerance))) DESC, IF({exact_ties}, threshold, NULL)"
-    contenders = candidates.selectExpr("*", f"dense_rank() OVER ({per_choice} ORDER BY {band}) AS band").where("band <= 2")
+    banded = candidates.selectExpr("*", f"dense_rank() OVER ({per_choice} ORDER BY {band}) AS band")
+    contenders = banded.where("band <= 2")
     lowest = """min(struct(threshold, precision AS precision_at_threshold, recall AS recall_at_threshold,
                            distance, min_recall_constraint))"""
     return (
@@ -75,6 +80,34 @@ def _criterion(method: str, min_recall: float) -> str:
                       {distance} AS distance, {constraint} AS min_recall_constraint)"""
 
 
+def most_saving_threshold(scores: DataFrame, transfers: DataFrame, review_cost: float) -> DataFrame:
+    """Per scorer, the threshold at which the stopped fraud amount most exceeds the cost of reviewing the alerts.
+
+    Unlike the curve methods this weighs a large theft above a small one. ``review_cost`` is per alert,
+    in the unit of the amounts, which are never converted. Ties go to the lowest threshold.
+    """
+    amounts = with_finite_amount(transfers).select("transfer_id", "amount")
+    rows = usable(scores)
+    priced = rows.where("is_fraud = 1").join(amounts, "transfer_id", "left")
+    steps = reusable(
+        stack([priced, rows.where("is_fraud = 0")])
+        .groupBy("model_name", *named(descending="-score"))
+        .agg(*named(alerts="count(*)", fraud="sum(is_fraud)", amount=AMOUNT_SUM))
+    )
+    above = {f"{name}_above": before("sum", name) for name in ("alerts", "fraud", "amount")}
+    candidates = running(steps, Slicing.plan(steps, ["model_name"], ["descending"]), **above).selectExpr(
+        "model_name",
+        "descending",
+        "alerts_above + alerts AS alert_count",
+        "fraud_above + fraud AS fraud_caught",
+        "amount_above + amount AS amount_caught",
+    )
+    saving = f"amount_caught - {double(review_cost)} * alert_count"
+    outcome = f"0 - descending AS threshold, alert_count, fraud_caught, amount_caught, {saving} AS net_saving"
+    best = f"max_by(struct({outcome}), struct({saving}, descending))"
+    return candidates.groupBy("model_name").agg(*named(best=best)).selectExpr("model_name", "best.*")
+
+
 def compare_methods_on_holdout(scored: DataFrame, groups: Sequence[str], min_recall: float = MIN_RECALL) -> DataFrame:
     """Choose a threshold by every method where ``split`` is val, and measure it on val and on test."""
     chosen = choose_thresholds(sweep(scored.where("split = 'val'"), groups), groups, THRESHOLD_METHODS, min_recall)

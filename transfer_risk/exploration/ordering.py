@@ -16,7 +16,7 @@ from transfer_risk.sources.versions import Versions
 
 def ordered_transfers(transfers: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """The transfers in the order that defines history, with their ``log_position`` from 0 and their split."""
-    return with_split(with_position(transfers, LOG_ORDER, "log_position"), periods).orderBy("log_position")
+    return with_split(with_position(transfers, LOG_ORDER, "log_position"), periods)
 
 
 def ordered_cards(cards: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
 from transfer_risk.functions.calendar import local_date
@@ -44,8 +45,9 @@ def amount_quantiles(
     return (
         amounts.where(f"currency IS NOT NULL AND {is_finite('amount')}")
         .groupBy("log_name", "currency")
-        .agg(*named(row_count="count(*)", estimates=f"map_from_arrays(array({', '.join(map(str, per_mille))}), {estimates})"))
-        .selectExpr("*", "explode(estimates) AS (per_mille, amount_estimate)")
+        .agg(*named(row_count="count(*)", estimates=estimates))
+        .withColumn("levels", F.lit(list(per_mille)))
+        .selectExpr("*", "inline(arrays_zip(levels, estimates)) AS (per_mille, amount_estimate)")
         .selectExpr("log_name", "currency", "per_mille", "row_count", "amount_estimate")
     )
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from transfer_risk.evaluation.metrics import ranking_metrics
 from transfer_risk.evaluation.sweep import sweep
 from transfer_risk.features.profiles import warmup_rows
-from transfer_risk.features.roles import EACH_PARTY
+from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, EACH_PARTY
 from transfer_risk.features.scaling import fit_scaling
 from transfer_risk.features.table import FEATURES
-from transfer_risk.functions.aggregates import FRAUD_COUNT
+from transfer_risk.functions.aggregates import FRAUD_COUNT, FRAUD_RATE
 from transfer_risk.functions.calendar import MODELLED_SPLITS, after_warmup, split_of
 from transfer_risk.functions.values import LABELLED, double, named
 from transfer_risk.operators.ranks import coarsen
@@ -57,6 +57,21 @@ def profile_coverage(transfers: DataFrame, cards: DataFrame, periods: Periods =
     )
 
 
+def fraud_rate_by_acquaintance(transfers: DataFrame, well_known_from: int = 5) -> DataFrame:
+    """The fraud rate by how many times the sender had paid the same recipient before.
+
+    The last row, ``well_known_from``, also holds all higher counts. Undated transfers and those with an
+    unknown party are left out.
+    """
+    log = transfers.where(f"event_time IS NOT NULL AND {BOTH_PARTIES_KNOWN}")
+    slicing = Slicing.plan(log, ["user_id", "recipient_id"], ["event_time", "transfer_id"])
+    return (
+        running(log, slicing, earlier=before("sum", "1"))
+        .groupBy(*named(earlier_transfers=f"int(least(earlier, {well_known_from}))"))
+        .agg(*named(row_count="count(*)", fraud_count=FRAUD_COUNT, fraud_rate=FRAUD_RATE))
+    )
+
+
 def _one_row_per_value(table: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """Unpivot the features. They travel as numbers, which shuffle and sort faster than their names."""
     values = ", ".join(f"double({feature})" for feature in features)
@@ -97,7 +112,7 @@ def drift(table: DataFrame, features: Sequence[str] = FEATURES, bins: int = 10)
         .selectExpr(
             "feature_no",
             "bin_no",
-            *[f"try_divide({split}, sum({split}) OVER (PARTITION BY feature_no)) AS {split}" for split in MODELLED_SPLITS],
+            *[f"try_divide({s}, sum({s}) OVER (PARTITION BY feature_no)) AS {s}" for s in MODELLED_SPLITS],
         )
         .selectExpr("feature_no", "bin_no", "train", "stack(2, 'val', val, 'test', test) AS (split, later)")
         .where("train IS NOT NULL AND later IS NOT NULL")

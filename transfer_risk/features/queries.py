@@ -74,6 +74,11 @@ def first_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.first_contacts(read_transfers(spark, data_dir))
 
 
+def fraud_rate_by_acquaintance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much riskier the first transfer to a recipient is than the later ones."""
+    return diagnostics.fraud_rate_by_acquaintance(read_transfers(spark, data_dir))
+
+
 def transfer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity of both parties in the hour and the day before each transfer."""
     return velocity.transfer_velocity(read_transfers(spark, data_dir))

@@ -47,8 +47,8 @@ class Scaling:
     def standardised(self, features: Sequence[str]) -> str:
         """A SQL array of the features, filled, centred and scaled."""
         values = (
-            f"({filled(name, self.fill_value)} - {double(self.features[name].mean)}) / {double(self.features[name].scale)}"
-            for name in features
+            f"({filled(name, self.fill_value)} - {double(mean)}) / {double(scale)}"
+            for name, (mean, scale, _) in zip(features, map(self.features.get, features))
         )
         return f"array({', '.join(values)})"
 

@@ -9,7 +9,9 @@ WITH tries AS (
     WINDOW in_time AS (PARTITION BY user_id, card_id, merchant_id ORDER BY micros, approved NULLS LAST)
 ), payments AS (
     SELECT user_id, count(*) AS steps, last(approved ORDER BY try_no) AS approved
-    FROM (SELECT *, sum(begins) OVER (PARTITION BY user_id, card_id, merchant_id ORDER BY try_no) AS payment FROM marked)
+    FROM (
+        SELECT *, sum(begins) OVER (PARTITION BY user_id, card_id, merchant_id ORDER BY try_no) AS payment FROM marked
+    )
     GROUP BY user_id, card_id, merchant_id, payment
 )
 SELECT user_id, count(*) AS payment_count, avg(steps) AS steps_mean, stddev_samp(steps) AS steps_std,

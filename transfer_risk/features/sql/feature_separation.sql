@@ -1,7 +1,8 @@
 WITH features AS (
     SELECT * FROM ${feature_table} WHERE split = 'train' AND is_fraud IN (0, 1)
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS midrank
+    SELECT *,
+           rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS midrank
     FROM (SELECT *, round(coalesce(value, 0), 6) AS x FROM ${feature_values})
 )
 SELECT feature,

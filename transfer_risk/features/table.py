@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from transfer_risk.features.history import dated, history_features, history_slicing, with_history
 from transfer_risk.features.profiles import CARD_PROFILE, card_profile, warmup_rows
 from transfer_risk.features.roles import ROLES, Role
 from transfer_risk.functions.calendar import after_warmup, local_date, local_hour, local_weekday, split_of
 from transfer_risk.operators.sizes import reusable
-from transfer_risk.operators.slicing import SLICE, Slicing
+from transfer_risk.operators.slicing import SLICE
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods
 from transfer_risk.sources.files import read_json, write_json
@@ -66,12 +67,16 @@ SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {**DESCRIPTIVE_TYPES, **FE
 
 
 def build_features(transfers: DataFrame, cards: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """Compute the feature table from both logs.
+    """Compute the feature table from both logs. Warm-up transfers count as history but get no row."""
+    return finish_features(with_party_features(dated(transfers), cards, periods), periods)
+
+
+def with_party_features(log: DataFrame, cards: DataFrame, periods: Periods) -> DataFrame:
+    """Add the history and the frozen card profile of both parties to the ``dated`` transfers.
 
     The transfers are shuffled twice, once per role; each shuffle serves that role's history and its
-    profile lookup. Warm-up transfers are dropped only at the end, so they still count as history.
+    profile lookup. All six profile features are null for a party without card rows in the warm-up.
     """
-    log = dated(transfers)
     profile, *slicings = concurrently(
         log.sparkSession,
         lambda: reusable(card_profile(warmup_rows(cards, periods))),
@@ -79,8 +84,9 @@ def build_features(transfers: DataFrame, cards: DataFrame, periods: Periods = Pe
     )
     rows = log
     for role, slicing in zip(ROLES, slicings):
-        rows = with_card_profile(with_history(rows, log, role, slicing), profile, role, slicing)
-    return finish_features(rows, periods)
+        party = slicing.replicate(profile.toDF(role.account, *profile_features(role)))
+        rows = with_history(rows, log, role, slicing).join(party, slicing.partition, "left").drop(SLICE)
+    return rows
 
 
 def profile_features(role: Role) -> list[str]:
@@ -92,10 +98,9 @@ def party_features(role: Role) -> list[str]:
     return [*history_features(role), *profile_features(role)]
 
 
-def with_card_profile(sliced_rows: DataFrame, profile: DataFrame, role: Role, slicing: Slicing) -> DataFrame:
-    """Add one party's card profile, all null without one, to rows that still carry their slice."""
-    renamed = profile.toDF(role.account, *profile_features(role))
-    return sliced_rows.join(slicing.replicate(renamed), slicing.partition, "left").drop(SLICE)
+def feature_columns(table: DataFrame) -> tuple[str, ...]:
+    """The model inputs of a feature table: every column, in order, that does not merely describe the transfer."""
+    return tuple(name for name in table.columns if name not in DESCRIPTIVE_TYPES)
 
 
 def amount_ratio(role: Role) -> str:
@@ -119,15 +124,16 @@ def finish_features(rows: DataFrame, periods: Periods) -> DataFrame:
     return rows.where(after_warmup(periods)).selectExpr(*columns)
 
 
-def write_features(features: DataFrame, folder: str) -> None:
-    """Store the table, partitioned by split, and the ordered list of its features in a new folder."""
-    features.write.partitionBy("split").parquet(f"{folder}/table")
-    write_json(features.sparkSession, f"{folder}/feature_columns.json", {"feature_columns": FEATURES})
-
+def write_features(table: DataFrame, folder: str) -> None:
+    """Store the table, partitioned by split, and the ordered list of its features in a new folder.
 
-def read_features(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(SCHEMA).parquet(f"{folder}/table").selectExpr(*COLUMNS)
+    Columns added to the standard ones are stored and listed too, so training picks them up.
+    """
+    table.write.partitionBy("split").parquet(f"{folder}/table")
+    write_json(table.sparkSession, f"{folder}/schema.json", table.schema.jsonValue())
+    write_json(table.sparkSession, f"{folder}/feature_columns.json", {"feature_columns": feature_columns(table)})
 
 
-def read_feature_list(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    return tuple(read_json(spark, f"{folder}/feature_columns.json")["feature_columns"])
+def read_features(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType.fromJson(read_json(spark, f"{folder}/schema.json"))
+    return spark.read.schema(schema).parquet(f"{folder}/table").selectExpr(*schema.names)

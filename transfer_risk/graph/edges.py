@@ -28,7 +28,7 @@ def message_passing(stored_edges: DataFrame) -> Iterator[Callable[[DataFrame], D
     placed = slicing.assign(stored_edges).repartition(*slicing.partition).sortWithinPartitions(*slicing.partition)
     placed.persist()
     try:
-        yield lambda messages: placed.join(slicing.replicate(messages), slicing.partition).drop(SLICE)
+        yield lambda messages: placed.join(slicing.replicate(messages).hint("merge"), slicing.partition).drop(SLICE)
     finally:
         placed.unpersist()
 

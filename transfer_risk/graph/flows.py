@@ -34,14 +34,16 @@ def trace_stolen_funds(transfers: DataFrame, max_hops: int = 5, max_gap: int = D
     """
     moves = _moves(transfers, max_gap)
     kept = ["recipient_id", "event_time", "block"]
-    frontier = moves.where("is_fraud = 1").selectExpr("transfer_id", "0 AS hops", "transfer_id AS origin_transfer_id", *kept)
+    fraud = moves.where("is_fraud = 1")
+    frontier = fraud.selectExpr("transfer_id", "0 AS hops", "transfer_id AS origin_transfer_id", *kept)
+    least_origin = {"origin": ("min", "origin_transfer_id")}
     levels = [frontier]
     for hops in range(1, max_hops + 1):
         received = frontier.withColumnRenamed("recipient_id", "user_id")
         exposed = received.selectExpr("user_id", "explode(array(block, block + 1)) AS block").distinct()
         candidates = lookup(moves, exposed, ["user_id", "block"], ["transfer_id"], "left_semi")
         unreached = reusable(candidates.join(stack(levels), "transfer_id", "left_anti"))
-        followed = trailing(unreached, received, ["user_id"], max_gap, "transfer_id", {"origin": ("min", "origin_transfer_id")})
+        followed = trailing(unreached, received, ["user_id"], max_gap, "transfer_id", least_origin)
         frontier, found = materialize_with(
             followed.where("origin IS NOT NULL").selectExpr(
                 "transfer_id", f"{hops} AS hops", "origin AS origin_transfer_id", *kept
@@ -69,7 +71,8 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
         "explode(array(block - 1, block)) AS window",
         "block",
     )
-    links = moves.groupBy("window", "source", "target").agg(*named(times="struct(min(micros) AS first, max(micros) AS last)"))
+    times = named(times="struct(min(micros) AS first, max(micros) AS last)")
+    links = moves.groupBy("window", "source", "target").agg(*times)
     routes = materialize(
         _triangles(reusable(links)).where(
             f"ab.first < bc.last AND bc.first < ca.last AND ca.first - ab.last <= {max_duration}"
@@ -80,7 +83,11 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
 
     def leg(name: str, source: str, target: str, condition: str = "true") -> DataFrame:
         return legs.where(condition).selectExpr(
-            "window", f"source AS {source}", f"target AS {target}", f"transfer_id AS {name}_transfer_id", f"micros AS {name}"
+            "window",
+            f"source AS {source}",
+            f"target AS {target}",
+            f"transfer_id AS {name}_transfer_id",
+            f"micros AS {name}",
         )
 
     return (

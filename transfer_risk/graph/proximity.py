@@ -14,10 +14,11 @@ from transfer_risk.sources.scratch import materialize, materialize_with
 
 def _accounts(links: DataFrame) -> tuple[DataFrame, int]:
     """Every account with ``is_known`` and the number of transfers that it ``sent``, and how many are known."""
+    received_fraud = "party_role = 'recipient' AND is_fraud <=> 1"
     accounts = (
         links.selectExpr(EACH_PARTY, "is_fraud")
         .groupBy("account_id")
-        .agg(*named(is_known="any(party_role = 'recipient' AND is_fraud <=> 1)", sent="count_if(party_role = 'sender')"))
+        .agg(*named(is_known=f"any({received_fraud})", sent="count_if(party_role = 'sender')"))
     )
     return materialize_with(accounts, "count_if(is_known)")
 

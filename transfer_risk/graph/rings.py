@@ -55,6 +55,11 @@ def fraud_rings(transfers: DataFrame) -> DataFrame:
         .join(components, "node", "left")
         .selectExpr("node AS account_id", "coalesce(component, node) AS component", "sent", "amount")
     )
-    totals = {"ring_id": "min(account_id)", "ring_accounts": "count(*)", "ring_transfers": "sum(sent)", "ring_amount": AMOUNT_SUM}
+    totals = {
+        "ring_id": "min(account_id)",
+        "ring_accounts": "count(*)",
+        "ring_transfers": "sum(sent)",
+        "ring_amount": AMOUNT_SUM,
+    }
     rings = accounts.groupBy("component").agg(*named(**totals))
     return lookup(accounts, rings, ["component"], ["account_id"]).selectExpr("account_id", *totals)

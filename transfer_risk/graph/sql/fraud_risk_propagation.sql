@@ -8,7 +8,8 @@ WITH RECURSIVE used AS (
 ), known AS (
     SELECT account_id, 1 / count(*) OVER () AS part FROM accounts WHERE is_known
 ), shares AS (
-    SELECT user_id AS giver, recipient_id AS taker, 0.85::DOUBLE / count(*) OVER (PARTITION BY user_id) AS share FROM used
+    SELECT user_id AS giver, recipient_id AS taker, 0.85::DOUBLE / count(*) OVER (PARTITION BY user_id) AS share
+    FROM used
     UNION ALL
     SELECT accounts.account_id, known.account_id, IF(sends, 0.15, 1) * part FROM accounts, known
 ), risks AS (

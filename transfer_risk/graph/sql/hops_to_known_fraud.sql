@@ -1,5 +1,6 @@
 WITH RECURSIVE used AS (
-    SELECT * FROM ${clean_transfers} WHERE split IN ('warmup', 'train') AND user_id IS NOT NULL AND recipient_id IS NOT NULL
+    SELECT * FROM ${clean_transfers}
+    WHERE split IN ('warmup', 'train') AND user_id IS NOT NULL AND recipient_id IS NOT NULL
 ), links AS (
     SELECT user_id AS a, recipient_id AS b FROM used UNION SELECT recipient_id, user_id FROM used
 ), reached (account_id, hops, nearest_known) USING KEY (account_id) AS (

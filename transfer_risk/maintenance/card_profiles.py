@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.functions.values import named, with_finite_amount
-from transfer_risk.operators.joins import stack
+from transfer_risk.operators.joins import narrowed, stack
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
 
 # Means and rates cannot be added up, so their numerators and denominators are what is stored.
@@ -25,7 +25,8 @@ class CardProfiles:
 
     def __init__(self, spark: SparkSession, path: str):
         additive = ", ".join(f"{name} {kind}" for name, kind in _ADDITIVE_TYPES.items())
-        self.totals = KeyedTable(spark, f"{path}/totals", f"user_id string, {additive}, last_time timestamp", ["user_id"])
+        schema = f"user_id string, {additive}, last_time timestamp"
+        self.totals = KeyedTable(spark, f"{path}/totals", schema, ["user_id"])
         self.seen = AppendTable(spark, f"{path}/seen", "user_id string, is_type boolean, value string")
 
     def upsert(self, cards: DataFrame, load: str) -> None:
@@ -34,7 +35,8 @@ class CardProfiles:
             return
         require_in_step([self.totals, self.seen], load)
         rows = with_finite_amount(cards).where("user_id IS NOT NULL AND event_time IS NOT NULL")
-        used = rows.selectExpr("user_id", "stack(2, false, string(merchant_id), true, merchant_type) AS (is_type, value)")
+        merchant_and_type = "stack(2, false, string(merchant_id), true, merchant_type) AS (is_type, value)"
+        used = rows.selectExpr("user_id", merchant_and_type)
         first_used = self.seen.append_unseen(used.where("value IS NOT NULL"), load)
         parts = [
             rows.selectExpr(
@@ -45,12 +47,14 @@ class CardProfiles:
                 "int(transaction_successful IS NOT NULL) AS outcomes",
                 "int(transaction_successful) AS successes",
                 "event_time AS last_time",
+                "true AS touched",
             ),
             first_used.selectExpr("user_id", "int(NOT is_type) AS merchants", "int(is_type) AS merchant_types"),
-            self.totals.read().join(rows.select("user_id").distinct(), "user_id", "left_semi"),
+            narrowed(self.totals.read(), rows, ["user_id"]),
         ]
         sums = {name: f"coalesce(sum({name}), 0)" for name in _ADDITIVE_TYPES}
-        self.totals.upsert(stack(parts).groupBy("user_id").agg(*named(**sums, last_time="max(last_time)")), load)
+        totals = named(**sums, last_time="max(last_time)", touched="any(touched)")
+        self.totals.upsert(stack(parts).groupBy("user_id").agg(*totals).where("touched"), load)
 
     def applied_loads(self) -> list[str]:
         return self.totals.batches()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transfer_risk.functions.calendar import DAY, block_of
 from transfer_risk.functions.values import named
 from transfer_risk.sources.batch_tables import KeyedTable
 from transfer_risk.sources.tables import TRANSFER_CORRECTIONS
@@ -26,6 +27,29 @@ def corrected_log(transfers: DataFrame, winners: DataFrame) -> DataFrame:
     return transfers.join(winners, "transfer_id", "left_anti").selectExpr(*TRANSFER_COLUMNS).union(replacements)
 
 
+def fraud_label_delay(transfers: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How many whole days after the transfer fraud came to light that the log had first missed.
+
+    A transfer counts if its winning correction calls it fraud and the log did not, with the delay of its
+    first correction to say so. ``cumulative_share`` shows how old labels must be to be fit for training.
+    """
+    says_fraud = "is_fraud = 1 AND is_void IS NOT TRUE"
+    first_reports = corrections.where(says_fraud).groupBy("transfer_id").agg(*named(reported="min(corrected_at)"))
+    delay = block_of("(unix_micros(reported) - unix_micros(event_time))", DAY)
+    # The window sees one row per day of delay.
+    return (
+        winning_corrections(corrections)
+        .where(f"{says_fraud} AND event_time IS NOT NULL")
+        .join(transfers.where("is_fraud = 1"), "transfer_id", "left_anti")
+        .join(first_reports.where("reported IS NOT NULL"), "transfer_id")
+        .groupBy(*named(delay_days=delay))
+        .agg(*named(transfer_count="count(*)"))
+        .selectExpr(
+            "*", "sum(transfer_count) OVER (ORDER BY delay_days) / sum(transfer_count) OVER () AS cumulative_share"
+        )
+    )
+
+
 class TransferLog:
     """A stored transfer log that takes corrections in any order, in any batches and more than once.
 
@@ -44,7 +68,8 @@ class TransferLog:
 
     def merge(self, corrections: DataFrame, batch: str) -> None:
         """Apply the corrections that are newer than what the log holds. Only these rows are written."""
-        applied = self.table.read().where("correction_id IS NOT NULL").selectExpr("transfer_id", f"{_RECENCY} AS applied")
+        corrected = self.table.read().where("correction_id IS NOT NULL")
+        applied = corrected.selectExpr("transfer_id", f"{_RECENCY} AS applied")
         candidates = winning_corrections(corrections).join(applied, "transfer_id", "left")
         self.table.upsert(candidates.where(f"applied IS NULL OR applied < {_RECENCY}"), batch)
 

@@ -18,16 +18,24 @@ from transfer_risk.features.history import (
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, EACH_PARTY, ROLES
 from transfer_risk.features.table import FEATURE_TYPES
 from transfer_risk.functions.values import named
-from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.joins import lookup, narrowed, stack
 from transfer_risk.operators.running import before, running_in_slices
 from transfer_risk.operators.slicing import SLICE
 from transfer_risk.session import concurrently
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
+from transfer_risk.sources.scratch import intermediates
 
 ACCOUNT_KEYS = ["account_id", "party_role"]
 ACCOUNT_SCHEMA = """account_id string, party_role string, transfer_count bigint, amount_sum double,
                     unique_counterparties bigint, last_time timestamp"""
 
+_TOTALS_WITH_CARRIED = {
+    "past_count": "past_count + coalesce(carried.transfer_count, 0)",
+    "past_amount": "past_amount + coalesce(carried.amount_sum, 0D)",
+    "past_time": "greatest(past_time, carried.last_time)",
+    "past_counterparties": "past_counterparties + coalesce(carried.unique_counterparties, 0)",
+}
+
 
 class HistoryState:
     """Totals per account and role, and the set of pairs that keeps the distinct counts exact."""
@@ -40,56 +48,47 @@ class HistoryState:
         """Add the dated ``transfers``, in any order of time, and rewrite only the accounts that they touch."""
         load = dated(transfers)
         new_pairs = self.pairs.append_unseen(load.where(BOTH_PARTIES_KNOWN), batch)
-        activity = load.selectExpr(EACH_PARTY, "1L AS transfer_count", "amount AS amount_sum", "event_time AS last_time")
-        parts = [activity, new_pairs.selectExpr(EACH_PARTY, "1L AS unique_counterparties"), self._carried(load, batch)]
-        totals = (
-            stack(parts)
-            .where("account_id IS NOT NULL")
-            .groupBy(*ACCOUNT_KEYS)
-            .agg(
-                *named(
-                    transfer_count="sum(transfer_count)",
-                    amount_sum="coalesce(sum(amount_sum), 0D)",
-                    unique_counterparties="coalesce(sum(unique_counterparties), 0)",
-                    last_time="max(last_time)",
-                )
-            )
+        activity = load.selectExpr(
+            EACH_PARTY, "1L AS transfer_count", "amount AS amount_sum", "event_time AS last_time", "true AS touched"
         )
-        self.accounts.upsert(totals, batch)
+        parts = [
+            activity,
+            new_pairs.selectExpr(EACH_PARTY, "1L AS unique_counterparties"),
+            narrowed(self.accounts.read(without=batch), activity, ACCOUNT_KEYS),
+        ]
+        totals = named(
+            transfer_count="sum(transfer_count)",
+            amount_sum="coalesce(sum(amount_sum), 0D)",
+            unique_counterparties="coalesce(sum(unique_counterparties), 0)",
+            last_time="max(last_time)",
+            touched="any(touched)",
+        )
+        updated = stack(parts).groupBy(*ACCOUNT_KEYS).agg(*totals).where("touched AND account_id IS NOT NULL")
+        self.accounts.upsert(updated, batch)
 
     def with_history(self, transfers: DataFrame, batch: str, order: Sequence[str]) -> DataFrame:
         """Give the dated ``transfers`` both roles' history: all other batches, then this one in ``order``."""
         load = dated(transfers)
-        known = self.pairs.already_has(load, batch).selectExpr("*", "true AS pair_is_known")
-        strangers = [f"IF(pair_is_known, NULL, {role.counterparty}) AS new_{role.counterparty}" for role in ROLES]
+        known = narrowed(self.pairs.read(without=batch), load, self.pairs.columns).selectExpr("*", "true AS known")
+        strangers = [f"IF(known, NULL, {role.counterparty}) AS {role.name}_stranger" for role in ROLES]
         rows = source = lookup(load, known, self.pairs.columns, ["transfer_id"]).selectExpr(*load.columns, *strangers)
         for role in ROLES:
             slicing = history_slicing(load, role, order)
-            measures = {**past_totals(role), "past_counterparties": before("count_distinct", f"new_{role.counterparty}")}
+            measures = {**past_totals(role), "past_counterparties": before("count_distinct", f"{role.name}_stranger")}
             carried = (
-                self._carried(load, batch)
+                self.accounts.read(without=batch)
                 .where(f"party_role = '{role.name}'")
                 .selectExpr(f"account_id AS {role.account}", "struct(* EXCEPT (account_id, party_role)) AS carried")
             )
-            totals = {
-                "past_count": "past_count + coalesce(carried.transfer_count, 0)",
-                "past_amount": "past_amount + coalesce(carried.amount_sum, 0D)",
-                "past_time": "greatest(past_time, carried.last_time)",
-                "past_counterparties": "past_counterparties + coalesce(carried.unique_counterparties, 0)",
-            }
             rows = (
                 running_in_slices(rows, source, slicing, measures)
-                .join(slicing.replicate(carried), slicing.partition, "left")
-                .withColumns({name: F.expr(sql) for name, sql in totals.items()})
-                .drop(SLICE, "carried", f"new_{role.counterparty}")
+                .join(slicing.replicate(narrowed(carried, load, [role.account])), slicing.partition, "left")
+                .withColumns({name: F.expr(sql) for name, sql in _TOTALS_WITH_CARRIED.items()})
+                .drop(SLICE, "carried", f"{role.name}_stranger")
                 .transform(totals_to_features, role)
             )
         return rows
 
-    def _carried(self, load: DataFrame, batch: str) -> DataFrame:
-        """The totals, from before ``batch``, of the accounts that occur in ``load``."""
-        return self.accounts.read(without=batch).join(load.selectExpr(EACH_PARTY).distinct(), ACCOUNT_KEYS, "left_semi")
-
 
 class IncrementalHistory:
     """A table of history features that grows load by load and equals a single run over the whole log.
@@ -103,6 +102,7 @@ class IncrementalHistory:
         self.rows = AppendTable(spark, f"{path}/history", f"transfer_id bigint, load_no int, {features}")
         self.state = HistoryState(spark, f"{path}/state")
 
+    @intermediates()
     def append(self, transfers: DataFrame, load_no: int) -> None:
         """Add one load. Running it again, also after it stopped halfway, adds only what is missing."""
         batch = f"load-{load_no}"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transfer_risk.maintenance import corrections
 from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.sources.scratch import new_folder
 from transfer_risk.sources.tables import read_cards, read_corrections, read_transfers
@@ -14,3 +15,8 @@ def restate_features_after_corrections(spark: SparkSession, data_dir: str) -> Da
     features.create(transfers, cards)
     features.restate(transfers, cards, read_corrections(spark, data_dir), "corrections")
     return features.read()
+
+
+def fraud_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long it takes for missed fraud to be reported, and so for labels to settle."""
+    return corrections.fraud_label_delay(read_transfers(spark, data_dir), read_corrections(spark, data_dir))

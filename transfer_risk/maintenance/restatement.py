@@ -7,18 +7,18 @@ role's features are recomputed only for those accounts; the other role's are kep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transfer_risk.features.history import dated, history_slicing, with_history
-from transfer_risk.features.profiles import card_profile, warmup_rows
-from transfer_risk.features.roles import ROLES, Role
-from transfer_risk.features.table import SCHEMA, build_features, finish_features, party_features, with_card_profile
+from transfer_risk.features.history import dated
+from transfer_risk.features.roles import ROLES
+from transfer_risk.features.table import SCHEMA, build_features, finish_features, party_features, with_party_features
 from transfer_risk.functions.calendar import after_warmup
-from transfer_risk.functions.values import named
-from transfer_risk.maintenance.corrections import TRANSFER_COLUMNS, corrected_log, winning_corrections
+from transfer_risk.maintenance.corrections import corrected_log, winning_corrections
 from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import KeyedTable
-from transfer_risk.sources.scratch import materialize
+from transfer_risk.sources.scratch import intermediates, materialize
 
 
 class RestatableFeatures:
@@ -34,6 +34,7 @@ class RestatableFeatures:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @intermediates()
     def restate(self, transfers: DataFrame, cards: DataFrame, corrections: DataFrame, batch: str) -> None:
         """Insert, update and delete the rows that change when ``corrections`` are applied to ``transfers``.
 
@@ -41,42 +42,36 @@ class RestatableFeatures:
         """
         if batch in self.table.batches():
             return
-        winners = materialize(winning_corrections(corrections))
-        log = dated(corrected_log(transfers, winners))
-        old_and_new = stack([transfers.join(winners, "transfer_id", "left_semi"), winners.where("is_void IS NOT TRUE")])
-        profile = card_profile(warmup_rows(cards, self.periods))
-        sender, recipient = (self._recompute(log, old_and_new, profile, role) for role in ROLES)
+        winners = reusable(winning_corrections(corrections))
+        affected = materialize(_transfers_of_affected_accounts(transfers, winners))
+        is_reached = f"event_time >= least(sender_changed, recipient_changed) AND {after_warmup(self.periods)}"
 
-        stored = self.table.read().selectExpr("transfer_id", *[f"{_bundle(role)} AS stored_{role.name}" for role in ROLES])
+        # An unaffected party's history is incomplete among these transfers, but its stored features still hold.
+        one_sided = affected.where(is_reached).where("sender_changed IS NULL OR recipient_changed IS NULL")
+        stored = self.table.read().join(one_sided, "transfer_id", "left_semi")
+        merged = {
+            name: F.expr(f"IF({role.name}_changed IS NULL, stored.{name}, {name})")
+            for role in ROLES
+            for name in party_features(role)
+        }
         restated = (
-            sender.join(recipient, "transfer_id", "full")
-            .join(stored, "transfer_id", "left")
-            .selectExpr(
-                "coalesce(sender_transfer, recipient_transfer) AS transfer",
-                *[f"coalesce({role.name}, stored_{role.name}) AS {role.name}" for role in ROLES],
-            )
-            .selectExpr("transfer.*", "sender.*", "recipient.*")
+            with_party_features(affected, cards, self.periods)
+            .where(is_reached)
+            .join(stored.selectExpr("transfer_id", f"struct({', '.join(merged)}) AS stored"), "transfer_id", "left")
+            .withColumns(merged)
         )
         gone = winners.where(f"is_void OR ({after_warmup(self.periods)}) IS NOT TRUE").selectExpr("transfer_id")
         self.table.upsert(stack([finish_features(restated, self.periods), gone]), batch, remove_where="split IS NULL")
 
-    def _recompute(self, log: DataFrame, changed: DataFrame, profile: DataFrame, role: Role) -> DataFrame:
-        """One role's features for the transfers of each affected account, from its earliest change on."""
-        # Transfers of an unknown party have no history, but a corrected one still needs its new, null features.
-        party = f"struct({role.account}) AS party"
-        affected = changed.selectExpr(party, "event_time").groupBy("party").agg(*named(changed_from="min(event_time)"))
-        rows = materialize(lookup(log.selectExpr("*", party), affected, ["party"], ["transfer_id"], "inner").drop("party"))
-        slicing = history_slicing(rows, role)
-        return (
-            with_card_profile(with_history(rows, rows, role, slicing), profile, role, slicing)
-            .where(f"event_time >= changed_from AND {after_warmup(self.periods)}")
-            .selectExpr(
-                "transfer_id",
-                f"struct({', '.join(TRANSFER_COLUMNS)}) AS {role.name}_transfer",
-                f"{_bundle(role)} AS {role.name}",
-            )
-        )
-
 
-def _bundle(role: Role) -> str:
-    return f"struct({', '.join(party_features(role))})"
+def _transfers_of_affected_accounts(transfers: DataFrame, winners: DataFrame) -> DataFrame:
+    """The corrected transfers with a party whose history changed, and per role the time from which it did."""
+    old_and_new = stack([transfers.join(winners, "transfer_id", "left_semi"), winners.where("is_void IS NOT TRUE")])
+    changes = reusable(old_and_new.select("user_id", "recipient_id", "event_time"))
+    # Wrapped in a struct, an unknown party can be joined on: its corrected transfers need new, null features.
+    parties = {role: f"struct({role.account}) AS {role.name}" for role in ROLES}
+    rows = log = dated(corrected_log(transfers, winners)).selectExpr("*", *parties.values())
+    for role, party in parties.items():
+        since = changes.groupBy(F.expr(party)).agg(F.min("event_time").alias(f"{role.name}_changed"))
+        rows = lookup(rows, since, [role.name], ["transfer_id"], sample_from=log)
+    return rows.where("sender_changed IS NOT NULL OR recipient_changed IS NOT NULL").drop("sender", "recipient")

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 
 from transfer_risk.functions.calendar import local_hour
 from transfer_risk.functions.values import double, finite, named
-from transfer_risk.operators.joins import lookup, sliced_join
+from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.sizes import reusable
-from transfer_risk.operators.slicing import Slicing
 from transfer_risk.settings import Periods
 from transfer_risk.sources.scratch import materialize
 
@@ -55,7 +54,7 @@ def score_card_anomalies(cards: DataFrame, odds: float = 1000.0, zone: str = Per
     payments = rows.selectExpr("*", "spark_partition_id() AS source")
     judged = payments
     for table, keys in ((merchants, ["user_id", "merchant"]), (_holders(rows, habits), ["user_id"])):
-        judged = sliced_join(judged, table, Slicing.plan(payments, keys, ["event_time", "source"]), "left")
+        judged = lookup(judged, table, keys, ["event_time", "source"], sample_from=payments)
 
     def surprise(habit: str) -> str:
         familiarity = "familiarity" if habit == "merchant" else f"familiar_{habit}[{habit}]"
@@ -69,7 +68,8 @@ def score_card_anomalies(cards: DataFrame, odds: float = 1000.0, zone: str = Per
     }
     total = " + ".join(f"{aspect}_surprise" for aspect in surprises)
     largest = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in surprises)
-    return judged.selectExpr(*cards.columns, *[f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items()]).selectExpr(
+    surprised = judged.selectExpr(*cards.columns, *[f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items()])
+    return surprised.selectExpr(
         "*",
         f"{total} AS anomaly_score",
         f"greatest({largest}).aspect AS main_reason",

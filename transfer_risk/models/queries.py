@@ -84,7 +84,7 @@ def nonlinear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period scores of a random forest fitted on the training and validation periods."""
     features = features_through(spark, data_dir)
     fitted = forest.fit_forest(features.where(training.TRAIN_AND_VAL))
-    return forest.score_with_forest(fitted, features.where(training.TEST)).selectExpr("transfer_id", "is_fraud", "score")
+    return forest.score_with_forest(fitted, features.where(training.TEST)).select("transfer_id", "is_fraud", "score")
 
 
 def spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:

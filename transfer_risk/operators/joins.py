@@ -18,27 +18,32 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def sliced_join(rows: DataFrame, table: DataFrame, slicing: Slicing, how: str = "inner") -> DataFrame:
-    """Join on ``slicing.keys`` with each hot key of ``rows`` spread over its slices.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark still broadcasts ``table``
-    when it finds it small enough.
-    """
-    return slicing.assign(rows).join(slicing.replicate(table), slicing.partition, how).drop(SLICE)
-
-
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``table``, which has few rows per key, to ``rows``.
+    """Join ``table``, which has few rows per key, to ``rows``; ``how`` is inner or one of the left joins.
 
     The table is measured first and broadcast if it is small. Otherwise both sides are shuffled, with
-    the rows of a hot key spread by their ``spread_by`` columns.
+    the rows of a hot key spread by their ``spread_by`` columns. If ``rows`` are costly to compute, hot
+    keys can be looked for in ``sample_from``, an earlier form of the same rows.
     """
+    if len({tuple(dict(side.dtypes)[key] for key in keys) for side in (rows, table)}) > 1:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or hot keys would hash apart")
     table = reusable(table)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return sliced_join(rows, table, Slicing.plan(rows, keys, spread_by), how)
+    slicing = Slicing.plan(rows if sample_from is None else sample_from, keys, spread_by)
+    return slicing.assign(rows).join(slicing.replicate(table), slicing.partition, how).drop(SLICE)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the part of ``table`` that a join with ``rows`` needs, so that a large table is only scanned."""
+    return table if is_small(table) else table.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi")
 
 
 def as_of_join(
@@ -50,10 +55,11 @@ def as_of_join(
     greatest ``tie_break`` is the latest. Events at the probe's own point match only if ``inclusive``.
     The two sides are sorted together, so no probe is ever paired with more than one event.
     """
+    payload = f"struct({', '.join(column for column in events.columns if column not in keys)})"
     merged = stack(
         [
             probes.selectExpr("*", f"{inclusive} AS _second"),
-            events.selectExpr(*keys, at, tie_break, f"{not inclusive} AS _second", "struct(*) AS _event"),
+            events.selectExpr(*keys, at, tie_break, f"{not inclusive} AS _second", f"{payload} AS _event"),
         ]
     )
     slicing = Slicing.plan(merged, keys, [at, "_second", tie_break])

@@ -19,8 +19,9 @@ BRACKET_ACCURACY = 5000
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0, without gaps, in ascending ``order`` with nulls last."""
-    return running(rows, Slicing.plan(rows, [], order), **{name: before("sum", "1")})
+    """Sort all rows by ascending ``order``, nulls last, and number them from 0 without gaps, in one shuffle."""
+    numbered = running(rows, Slicing.plan(rows, [], order), **{name: before("sum", "1")})
+    return numbered.sortWithinPartitions(name)
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
@@ -32,7 +33,9 @@ def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank_no", "*")
 
 
-def coarsen(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float], among: str = "true") -> DataFrame:
+def coarsen(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float], among: str = "true"
+) -> DataFrame:
     """Merge the values that are far from all ``quantiles``, so that counting by value shuffles very little.
 
     A sketch of each group's rows that meet ``among`` puts a narrow bracket around every quantile, and a
@@ -48,8 +51,10 @@ def coarsen(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequenc
         bracketed = lookup(rows, brackets, keys, [value])
     else:
         bracketed = rows.withColumn("_ends", F.lit(brackets.first()[0]).cast("array<double>"))
-    raised = " ".join(f"WHEN {value} <= _ends[{i + 1}] THEN greatest({value}, _ends[{i}])" for i in range(0, 2 * len(quantiles), 2))
-    return bracketed.withColumn(value, F.expr(f"CASE {raised} WHEN {value} IS NOT NULL THEN double('inf') END")).drop("_ends")
+    starts = range(0, 2 * len(quantiles), 2)
+    cases = (f"WHEN {value} <= _ends[{start + 1}] THEN greatest({value}, _ends[{start}])" for start in starts)
+    raised = f"CASE {' '.join(cases)} WHEN {value} IS NOT NULL THEN double('inf') END"
+    return bracketed.withColumn(value, F.expr(raised)).drop("_ends")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ slice starts from what the slices before it hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -68,20 +68,20 @@ def running_in_slices(rows: DataFrame, source: DataFrame, slicing: Slicing, meas
     local = {name: _windowed(measure, slicing.partition, slicing.order) for name, measure in measures.items()}
     if not slicing.cuts:
         results = [_merged(name, measure, local[name], "NULL") for name, measure in measures.items()]
-        return _flag_new_values(rows, slicing, distinct).selectExpr(*rows.columns, *results)
+        return _flag_new_values(slicing.shuffle(rows), slicing, distinct).selectExpr(*rows.columns, *results)
 
-    marked, source = slicing.assign(rows), slicing.assign(source)
-    totalled = source
+    marked = slicing.assign(rows)
+    totalled = hot_rows = slicing.assign(source.where(slicing.is_hot)).selectExpr("*", "true AS _is_row")
     for name, column in distinct.items():
-        firsts = _first_slices(source, slicing, column)
-        marked = marked.unionByName(firsts.selectExpr("*", f"true AS {_MARKER}"), allowMissingColumns=True)
-        totalled = totalled.unionByName(firsts.selectExpr("*", f"1 AS _new_{name}"), allowMissingColumns=True)
+        markers = _first_slices(hot_rows, slicing, column)
+        marked = marked.unionByName(markers.selectExpr("*", f"true AS {_MARKER}"), allowMissingColumns=True)
+        totalled = totalled.unionByName(markers.selectExpr("*", f"1 AS _new_{name}"), allowMissingColumns=True)
 
-    windowed = _flag_new_values(marked, slicing, distinct).selectExpr(
+    windowed = _flag_new_values(slicing.shuffle(marked), slicing, distinct).selectExpr(
         "*", *[f"{sql} AS _local_{name}" for name, sql in local.items()]
     )
-    # One row per slice of a hot key: at most twice MAX_SLICES, whatever the size of the data.
-    carried = F.broadcast(_carried_totals(totalled, slicing, measures, distinct))
+    # One row per slice of a hot key: about twice MAX_SLICES at most, whatever the size of the data.
+    carried = F.broadcast(_carried_totals(totalled, slicing, measures, from_markers=distinct))
     same_slice = " AND ".join(f"{column} <=> _of_{column}" for column in slicing.partition)
     results = [_merged(name, measure, f"_local_{name}", f"_carried_{name}") for name, measure in measures.items()]
     return windowed.join(carried, F.expr(same_slice), "left").selectExpr(*rows.columns, SLICE, *results)
@@ -110,10 +110,9 @@ def _windowed(measure: Measure, partition: Sequence[str], order: Sequence[str])
     return f"{call} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _first_slices(sliced: DataFrame, slicing: Slicing, column: str) -> DataFrame:
+def _first_slices(hot_rows: DataFrame, slicing: Slicing, column: str) -> DataFrame:
     """The slice in which a hot key first meets each value of ``column``, which no slice can tell alone."""
-    hot_rows = sliced.where(f"{slicing.is_hot} AND {column} IS NOT NULL")
-    return hot_rows.groupBy(*slicing.keys, column).agg(F.expr(f"min({SLICE}) AS {SLICE}"))
+    return hot_rows.where(f"{column} IS NOT NULL").groupBy(*slicing.keys, column).agg(F.min(SLICE).alias(SLICE))
 
 
 def _flag_new_values(rows: DataFrame, slicing: Slicing, distinct: dict[str, str]) -> DataFrame:
@@ -121,38 +120,39 @@ def _flag_new_values(rows: DataFrame, slicing: Slicing, distinct: dict[str, str]
 
     In a hot key, the first occurrence is the row that follows the value's marker from ``_first_slices``.
     """
-    if not distinct:
-        return rows
+    has_markers = bool(slicing.cuts and distinct)
     flags = []
     for name, column in distinct.items():
-        window = _window([*slicing.partition, column], [_MARKER, *slicing.order] if slicing.cuts else slicing.order)
+        window = _window([*slicing.partition, column], [_MARKER, *slicing.order] if has_markers else slicing.order)
         is_first = f"row_number() OVER ({window}) = 1"
-        if slicing.cuts:
+        if has_markers:
             is_first = f"IF({SLICE} = {WHOLE_KEY}, {is_first}, lag({_MARKER}) OVER ({window}))"
         flags.append(f"int({column} IS NOT NULL AND {is_first}) AS _new_{name}")
-    # Left to itself, Spark would shuffle once for the flags and again for the running sums.
-    flagged = (rows.repartition(*slicing.partition) if slicing.partition else rows).selectExpr("*", *flags)
-    return flagged.where(f"{_MARKER} IS NULL") if slicing.cuts else flagged
+    flagged = rows.selectExpr("*", *flags)
+    return flagged.where(f"{_MARKER} IS NULL") if has_markers else flagged
 
 
-def _carried_totals(sliced: DataFrame, slicing: Slicing, measures: dict[str, Measure], distinct: dict[str, str]) -> DataFrame:
+def _carried_totals(
+    hot_rows: DataFrame, slicing: Slicing, measures: dict[str, Measure], from_markers: Collection[str]
+) -> DataFrame:
     """For each slice of a hot key, each measure over the key's other slices."""
-    # Whole keys fall into one unused group. Filtering them out would keep Spark from reusing earlier shuffles.
-    groups = {f"_of_{column}": f"IF({SLICE} = {WHOLE_KEY}, NULL, {column})" for column in slicing.partition}
-    *key_columns, slice_column = groups
-    is_row = " AND ".join(["true", *[f"_new_{name} IS NULL" for name in distinct]])
     totals, carried = {}, []
     for name, (frame, function, value) in measures.items():
         total = f"{function}({value})"
         if function == "nearest":
             total = f"{'max_by' if frame == 'before' else 'min_by'}({value}, {slicing.position})"
-        counts = "true" if name in distinct else f"{is_row} AND ({value}) IS NOT NULL"
-        totals[f"_total_{name}"] = f"{total} FILTER (WHERE {counts})"
+        if name not in from_markers:
+            total += f" FILTER (WHERE _is_row AND isnotnull({value}))"
+        totals[f"_total_{name}"] = total
         earlier, later = (
-            _windowed(Measure(side, function, f"_total_{name}"), [f"isnull({slice_column})", *key_columns], [slice_column])
+            _windowed(Measure(side, function, f"_total_{name}"), ["_key_hash", *slicing.keys], [SLICE])
             if frame in (side, "overall")
             else "NULL"
             for side in ("before", "after")
         )
         carried.append(_merged(f"_carried_{name}", measures[name], earlier, later))
-    return sliced.groupBy(*named(**groups)).agg(*named(**totals)).selectExpr(*groups, *carried)
+    return (
+        hot_rows.groupBy(*slicing.partition)
+        .agg(*named(_key_hash=f"max({slicing.key_hash})", **totals))
+        .selectExpr(*[f"{column} AS _of_{column}" for column in slicing.partition], *carried)
+    )

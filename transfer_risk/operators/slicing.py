@@ -27,6 +27,7 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_SHUFFLE_PARTITION = 16
 MAX_SLICES = 1 << 15
 SAMPLE_ROWS_PER_SLICE = 32
+MIN_SAMPLE_ROWS = 2000
 
 
 class Cut(NamedTuple):
@@ -56,14 +57,17 @@ class Slicing:
         if keys and is_small(rows):
             return uncut
         settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
         total = rows.count()
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        slices = min(total // min_rows, tasks * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
+        slices = int(settings.get("spark.sql.shuffle.partitions"))
+        if keys:
+            # Slices of keys are placed by hash, which is only even when there are many of them per task.
+            min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+            slices = min(slices * SLICES_PER_SHUFFLE_PARTITION, total // min_rows)
+        slices = min(slices, total, MAX_SLICES)
         if slices < 2:
             return uncut
 
-        sample_size = min(total, slices * SAMPLE_ROWS_PER_SLICE)
+        sample_size = min(total, max(slices * SAMPLE_ROWS_PER_SLICE, MIN_SAMPLE_ROWS))
         positions = rows.sample(fraction=sample_size / total, seed=0).selectExpr(f"{uncut.position} AS position")
         cuts = (
             positions.selectExpr("position", "row_number() OVER (PARTITION BY position.key ORDER BY position) AS place")
@@ -107,11 +111,17 @@ class Slicing:
         rows = rows.selectExpr("*", f"IF(_position IS NULL, {WHOLE_KEY}, 0) AS {SLICE}")
         for level in reversed(range(len(self.cuts).bit_length())):
             step = 1 << level
-            middles = text(f"[{','.join(cut.position for cut in self.cuts[step - 1 :: 2 * step])}]")
-            middle = f"get(from_json({middles}, 'array<{self.position_type}>'), shiftright({SLICE}, {level + 1}))"
+            middles = f"[{','.join(cut.position for cut in self.cuts[step - 1 :: 2 * step])}]"
+            middle = f"get({_constant(middles, f'array<{self.position_type}>')}, shiftright({SLICE}, {level + 1}))"
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({middle} <= _position, {step}, 0)"))
         return rows.drop("_position")
 
+    def shuffle(self, assigned: DataFrame) -> DataFrame:
+        """Bring each slice to one task. Without keys, slice ``n`` is partition ``n``, so partitions are in order."""
+        if self.keys:
+            return assigned.repartition(*self.partition)
+        return assigned.repartitionById(len(self.cuts) + 1, SLICE) if self.cuts else assigned
+
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of hot keys into each of their slices, to join ``table`` on ``partition``."""
         if not self.cuts:
@@ -120,7 +130,7 @@ class Slicing:
         for key_hash, cut_count in Counter(cut.key_hash for cut in self.cuts).items():
             spans[key_hash] = [first, first + cut_count]
             first += cut_count
-        span = f"from_json({text(json.dumps(spans))}, 'map<string, array<int>>')[string({self.key_hash})]"
+        span = f"{_constant(json.dumps(spans), 'map<string, array<int>>')}[string({self.key_hash})]"
         slices = f"IF({self.is_hot}, sequence({span}[0], {span}[1]), array({WHOLE_KEY}))"
         return table.selectExpr("*", f"explode({slices}) AS {SLICE}")
 
@@ -131,3 +141,8 @@ class Slicing:
             return single
         folded = rows.where(self.is_hot).groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
         return single.where(f"NOT ({self.is_hot})").unionByName(folded)
+
+
+def _constant(document: str, data_type: str) -> str:
+    """A nested literal, which Spark parses once while it plans."""
+    return f"from_json({text(document)}, '{data_type}', map('mode', 'FAILFAST'))"

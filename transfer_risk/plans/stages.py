@@ -14,13 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.exploration.report import read_summary, write_exploration
-from transfer_risk.features.table import build_features, read_feature_list, read_features, write_features
+from transfer_risk.features.table import build_features, read_features, write_features
 from transfer_risk.functions.aggregates import AMOUNT_SUM
 from transfer_risk.functions.values import named
 from transfer_risk.models.training import write_training
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods, Training
 from transfer_risk.sources.ingested import ingest_cards, ingest_transfers, stored_cards, stored_transfers
+from transfer_risk.sources.scratch import intermediates
 from transfer_risk.sources.versions import Versions, require_finished
 
 
@@ -49,7 +50,9 @@ def prepare(
     return _run(spark, f"{output}/prepare", (transfer_exports, card_exports, periods), resume, write)
 
 
-def explore(spark: SparkSession, prepared: str, output: str, periods: Periods = Periods(), resume: bool = False) -> StageOutput:
+def explore(
+    spark: SparkSession, prepared: str, output: str, periods: Periods = Periods(), resume: bool = False
+) -> StageOutput:
     """Store the summary and the chart tables of the prepared logs."""
     transfers, cards = read_prepared(spark, prepared)
 
@@ -59,7 +62,9 @@ def explore(spark: SparkSession, prepared: str, output: str, periods: Periods =
     return _run(spark, f"{output}/eda", (prepared, periods.zone), resume, write)
 
 
-def featurize(spark: SparkSession, prepared: str, output: str, periods: Periods = Periods(), resume: bool = False) -> StageOutput:
+def featurize(
+    spark: SparkSession, prepared: str, output: str, periods: Periods = Periods(), resume: bool = False
+) -> StageOutput:
     """Store the feature table and the feature list of the prepared logs."""
     transfers, cards = read_prepared(spark, prepared)
 
@@ -83,7 +88,7 @@ def train(
 
     def write(folder: str) -> None:
         summary = read_summary(spark, exploration) if exploration else None
-        write_training(read_features(spark, features), folder, read_feature_list(spark, features), training, summary)
+        write_training(read_features(spark, features), folder, training, summary)
 
     return _run(spark, f"{output}/train", (features, exploration, training), resume, write)
 
@@ -93,7 +98,7 @@ def _run(spark: SparkSession, path: str, inputs: tuple, resume: bool, write: Cal
     fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()[:12]
     if resume and (latest := versions.latest()) and latest.label == fingerprint:
         return StageOutput(latest.path, reused=True)
-    with versions.writing(fingerprint) as version:
+    with intermediates(), versions.writing(fingerprint) as version:
         write(version.path)
     return StageOutput(version.path, reused=False)
 
@@ -115,5 +120,9 @@ def summarise_prepared(spark: SparkSession, prepared: str) -> DataFrame:
         transfers.selectExpr("'transfers' AS log_name", "split", "amount", "event_time")
         .union(cards.selectExpr("'cards'", "IF(outcome = 'accepted', 'all', 'rejected')", "amount", "event_time"))
         .groupBy("log_name", "split")
-        .agg(*named(row_count="count(*)", amount_sum=AMOUNT_SUM, first_time="min(event_time)", last_time="max(event_time)"))
+        .agg(
+            *named(
+                row_count="count(*)", amount_sum=AMOUNT_SUM, first_time="min(event_time)", last_time="max(event_time)"
+            )
+        )
     )

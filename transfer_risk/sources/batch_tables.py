@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transfer_risk.functions.values import named
+from transfer_risk.operators.joins import narrowed, stack
 from transfer_risk.session import small_table
 from transfer_risk.sources.versions import Version, Versions
 
@@ -48,14 +50,12 @@ class AppendTable(BatchTable):
                 rows.selectExpr(*self.columns).write.parquet(version.path)
         return self._scan([version for version in self.versions.finished() if version.label == batch], self.schema)
 
-    def already_has(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Those of ``rows`` that other batches stored. A small batch is broadcast; the table is only scanned."""
-        return self.read(without=batch).join(rows.selectExpr(*self.columns).distinct(), self.columns, "left_semi")
-
     def append_unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Treat the table as a set of rows without nulls: add the ones that it lacks, and return them."""
-        distinct = rows.selectExpr(*self.columns).distinct()
-        return self.append(distinct.join(self.already_has(rows, batch), self.columns, "left_anti"), batch)
+        seen = narrowed(self.read(without=batch), rows, self.columns).selectExpr("*", "true AS _seen")
+        # Grouping, unlike an anti-join, shrinks a row's copies before they are shuffled.
+        grouped = stack([rows.selectExpr(*self.columns), seen]).groupBy(*self.columns).agg(*named(_seen="max(_seen)"))
+        return self.append(grouped.where("_seen IS NULL"), batch)
 
 
 class KeyedTable(BatchTable):

@@ -145,7 +145,8 @@ def _if_accepted(field: Field) -> str:
 def _split(line: str) -> str:
     """The line's fields, still quoted, or null if its quoting is broken."""
     return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                     WHEN {line} || ',' RLIKE r'\A(?:{_FIELD})++\z' THEN regexp_extract_all({line} || ',', r'{_FIELD}') END"""
+                     WHEN {line} || ',' RLIKE r'\A(?:{_FIELD})++\z'
+                         THEN regexp_extract_all({line} || ',', r'{_FIELD}') END"""
 
 
 def _unquoted(field: str) -> str:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from transfer_risk.functions.values import named
 from transfer_risk.sources.files import locate, store
 
+_current_block: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
@@ -22,14 +27,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. The copy is removed when the application ends."""
+    """Compute ``rows`` once and cut their lineage.
+
+    The copy is removed at the end of the enclosing ``intermediates`` block, or else of the application.
+    """
     folder = new_folder(rows.sparkSession, "intermediate")
     stored = store(rows, folder)
     file_system, location = locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
+    if block := _current_block.get():
+        block.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return stored
 
 
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """Remove, on leaving the block, the copies that ``materialize`` made inside it."""
+    with ExitStack() as block:
+        block.callback(_current_block.reset, _current_block.set(block))
+        yield
+
+
 def materialize_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, float]:
     """``materialize``, and the value of one SQL aggregate over the rows, measured in the same pass."""
     observation = Observation()

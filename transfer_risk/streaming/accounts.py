@@ -9,8 +9,7 @@ from transfer_risk.features.roles import ROLES
 from transfer_risk.features.table import finish_features, profile_features
 from transfer_risk.maintenance.history_state import HistoryState
 from transfer_risk.models.linear import LinearModel
-from transfer_risk.operators.joins import sliced_join
-from transfer_risk.operators.slicing import Slicing
+from transfer_risk.operators.joins import lookup, narrowed
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import AppendTable
@@ -49,7 +48,9 @@ class TransferScorer(StreamingJob):
     event time, so the hours since the previous transfer are negative for a late one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: LinearModel, cards: DataFrame, periods: Periods = Periods()):
+    def __init__(
+        self, spark: SparkSession, path: str, model: LinearModel, cards: DataFrame, periods: Periods = Periods()
+    ):
         super().__init__(spark, path)
         self.model, self.periods = model, periods
         self.state = HistoryState(spark, f"{path}/state")
@@ -66,9 +67,8 @@ class TransferScorer(StreamingJob):
     def _score(self, arrived: DataFrame, batch: str) -> None:
         rows = self.state.with_history(arrived, batch, ARRIVAL_ORDER)
         for role in ROLES:
-            profile = self.profile.toDF(role.account, *profile_features(role))
-            needed = profile.join(arrived.select(role.account).distinct(), role.account, "left_semi")
-            rows = sliced_join(rows, needed, Slicing.plan(arrived, [role.account], ARRIVAL_ORDER), "left")
+            profile = narrowed(self.profile.toDF(role.account, *profile_features(role)), arrived, [role.account])
+            rows = lookup(rows, profile, [role.account], ARRIVAL_ORDER, sample_from=arrived)
         self.scores.append(self.model.score(finish_features(rows, self.periods)), batch)
 
     def result(self) -> DataFrame:

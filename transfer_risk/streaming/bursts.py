@@ -18,7 +18,8 @@ from transfer_risk.operators.sizes import reusable
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
 from transfer_risk.streaming.job import StreamingJob
 
-_CONTACTS = "user_id string, cell bigint, recipient_id string, first bigint, last bigint, transfers bigint, amount double"
+_CONTACTS = """user_id string, cell bigint, recipient_id string, first bigint, last bigint, transfers bigint,
+               amount double"""
 _BURSTS = """user_id string, cell bigint, burst_start timestamp, burst_end timestamp, transfer_count bigint,
              unique_recipients bigint, amount_sum double"""
 
@@ -34,7 +35,8 @@ class SenderBursts(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = self.contacts.append(self._contacts(rows), batch)
-        old = self.contacts.read(without=batch).join(new.select("user_id").distinct(), "user_id", "left_semi")
+        senders = new.select("user_id").distinct()
+        old = lookup(self.contacts.read(without=batch), senders, ["user_id"], ["cell", "recipient_id"], "left_semi")
         contacts = new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))
         cells = self._cells_of_changed_bursts(contacts)
         bursts = (
@@ -83,7 +85,7 @@ class SenderBursts(StreamingJob):
             )
             .selectExpr("*", f"first - lag(last) {in_time} <= {self.max_gap} AS continues")
             .selectExpr("*", f"max(IF(continues, NULL, cell)) {in_time} AS first_cell")
-            .selectExpr("*", f"any(has_new) {in_burst} AND sum(transfers) {in_burst} >= {self.min_transfers} AS changed")
-            .where("changed")
+            .selectExpr("*", f"any(has_new) {in_burst} AS changed", f"sum(transfers) {in_burst} AS burst_size")
+            .where(f"changed AND burst_size >= {self.min_transfers}")
             .select("user_id", "cell", "first_cell", "had_transfers")
         )

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from transfer_risk.sources.scratch import intermediates
+
 
 class StreamingJob(ABC):
     """A stream that keeps a stored result. A new instance on the same ``path`` resumes the old one.
@@ -27,10 +29,14 @@ class StreamingJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(lambda rows, number: self.apply(rows, f"batch-{number}"))
+            .foreachBatch(self._process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def _process(self, rows: DataFrame, number: int) -> None:
+        with intermediates():
+            self.apply(rows, f"batch-{number}")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return stream

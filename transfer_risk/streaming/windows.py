@@ -54,10 +54,13 @@ class HourlyFraudRate(AggregatingJob):
 class RecipientFanIn(AggregatingJob):
     """Sliding spans in which a recipient is paid by at least ``min_senders`` different accounts."""
 
-    def __init__(self, spark: SparkSession, path: str, min_senders: int = 5, span: str = "1 hour", slide: str = "15 minutes"):
+    def __init__(
+        self, spark: SparkSession, path: str, min_senders: int = 5, span: str = "1 hour", slide: str = "15 minutes"
+    ):
         super().__init__(spark, path)
         self.min_senders, self.span, self.slide = min_senders, span, slide
-        schema = "recipient_id string, span_start timestamp, sender_count bigint, transfer_count bigint, amount_sum double"
+        schema = """recipient_id string, span_start timestamp, sender_count bigint, transfer_count bigint,
+                    amount_sum double"""
         self.table = KeyedTable(spark, f"{path}/spans", schema, ["recipient_id", "span_start"])
 
     def transform(self, transfers: DataFrame) -> DataFrame:
@@ -67,9 +70,9 @@ class RecipientFanIn(AggregatingJob):
             .withColumn("span_start", F.window("event_time", self.span, self.slide).start)
         )
         # Each sender of a span is its own small entry of state, so no recipient's senders pile up in one set.
-        new_senders = payments.select(*self.table.keys, "user_id").dropDuplicates().selectExpr("*", "true AS is_new_sender")
+        new_senders = payments.select(*self.table.keys, "user_id").dropDuplicates()
         return (
-            stack([payments, new_senders])
+            stack([payments, new_senders.selectExpr("*", "true AS is_new_sender")])
             .groupBy(*self.table.keys)
             .agg(*named(sender_count="count(is_new_sender)", transfer_count="count(event_time)", amount_sum=AMOUNT_SUM))
             .where(f"sender_count >= {self.min_senders}")
