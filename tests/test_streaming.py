@@ -20,8 +20,9 @@ from transfer_risk.sources.tables import CARD_TXNS, TRANSFERS, read_cards, read_
 from transfer_risk.streaming.accounts import AccountState, TransferScorer
 from transfer_risk.streaming.bursts import SenderBursts
 from transfer_risk.streaming.declines import DeclinesBeforeTransfer
+from transfer_risk.streaming.fan_in import RecipientFanIn
+from transfer_risk.streaming.hourly import HourlyFraudRate
 from transfer_risk.streaming.ingest import TransferFileIngest
-from transfer_risk.streaming.windows import HourlyFraudRate, RecipientFanIn
 
 BANK = make_tables()
 ID, SENDER, TIME_SENT, RECIPIENT, AMOUNT, _, LABEL = range(7)
@@ -82,7 +83,7 @@ def test_hourly_fraud_rate(spark, tmp_path):
     assert_same_rows(replay(spark, tmp_path, HourlyFraudRate, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
-def test_recipient_fan_in(spark, tmp_path):
+def test_recipient_fan_in(spark, tmp_path, either_size):
     def spans(time):
         quarter = time.replace(minute=time.minute // 15 * 15, second=0, microsecond=0)
         return [quarter - timedelta(minutes=15 * back) for back in range(4)]
@@ -122,12 +123,13 @@ def test_sender_bursts(spark, tmp_path, either_size):
     assert_same_rows(replay(spark, tmp_path, SenderBursts, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
-def test_a_late_transfer_joins_two_stored_bursts(spark, tmp_path):
+def test_a_late_transfer_joins_two_stored_bursts(spark, tmp_path, as_if_large):
     def sent(*minutes):
-        return [(minute, "a", at(f"02-01 10:{minute:02d}"), f"r{minute % 2}", 1.0, "RUB", 0) for minute in minutes]
+        return [(m, "a", at("02-01 10:00") + timedelta(minutes=m), f"r{m % 2}", 1.0, "RUB", 0) for m in minutes]
 
-    result = replay(spark, tmp_path, SenderBursts, {TRANSFERS: [sent(11, 12, 13, 33, 34, 35, 46), sent(23, 1)]})
-    assert_same_rows(result, [("a", at("02-01 10:01"), at("02-01 10:35"), 8, 2, 8.0)])
+    on_time = sent(11, 12, 13, *range(33, 124, 10), 134)
+    result = replay(spark, tmp_path, SenderBursts, {TRANSFERS: [on_time, sent(23, 1)]})
+    assert_same_rows(result, [("a", at("02-01 10:01"), at("02-01 12:03"), 15, 2, 15.0)])
 
 
 def test_declines_before_transfer(spark, tmp_path, either_size):

@@ -33,7 +33,9 @@ def local_midnight(day: date, zone: str) -> str:
 
 def block_of(micros: str, length: int) -> str:
     """The number of the ``length``-long block since the epoch that holds a time, also before 1970."""
-    return f"(({micros} - pmod({micros}, {length}L)) div {length}L)"
+    # div rounds towards zero, so the time is first moved far enough ahead to be positive.
+    ahead = 2**61 // length
+    return f"(({micros} + {ahead * length}L) div {length}L - {ahead}L)"
 
 
 def _local_micros(time: str, zone: str) -> str:

@@ -18,6 +18,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a very wide stage is faster in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_CONCURRENT_JOBS = 8

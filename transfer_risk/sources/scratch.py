@@ -49,11 +49,13 @@ def intermediates() -> Iterator[None]:
         yield
 
 
-def materialize_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, float]:
-    """``materialize``, and the value of one SQL aggregate over the rows, measured in the same pass."""
+def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[float, ...]]:
+    """``materialize``, followed by the values of SQL aggregates over the rows, measured in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(value=aggregate)))
-    return stored, observation.get["value"]
+    measures = {f"measure_{i}": aggregate for i, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *named(**measures)))
+    values = observation.get
+    return stored, *(values[name] for name in measures)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
-from transfer_risk.streaming.job import StreamingJob
+from transfer_risk.streaming.job import StreamingJob, touched_part
 
 _CONTACTS = """user_id string, cell bigint, recipient_id string, first bigint, last bigint, transfers bigint,
                amount double"""
@@ -35,9 +35,8 @@ class SenderBursts(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = self.contacts.append(self._contacts(rows), batch)
-        senders = new.select("user_id").distinct()
-        old = lookup(self.contacts.read(without=batch), senders, ["user_id"], ["cell", "recipient_id"], "left_semi")
-        contacts = new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))
+        old = touched_part(self.contacts.read(without=batch), self._reach(new, batch), spread_by=["recipient_id"])
+        contacts = stack([new.selectExpr("*", "true AS is_new"), reusable(old).selectExpr("*", "false AS is_new")])
         cells = self._cells_of_changed_bursts(contacts)
         bursts = (
             lookup(contacts, cells, ["user_id", "cell"], ["recipient_id"], "inner")
@@ -68,6 +67,20 @@ class SenderBursts(StreamingJob):
             .agg(*named(first="min(micros)", last="max(micros)", transfers="count(*)", amount="sum(amount)"))
         )
 
+    def _reach(self, new: DataFrame, batch: str) -> DataFrame:
+        """The cells of every earlier run that ``new`` contacts could join.
+
+        A run too short to be stored lies within a few cells of them; a stored burst knows its own extent.
+        """
+        margin = max(self.min_transfers - 1, 1)
+        nearby = new.selectExpr("user_id", f"explode(sequence(cell - {margin}, cell + {margin})) AS cell").distinct()
+        extents = self.bursts.read(without=batch).selectExpr(
+            "user_id", "cell AS first_cell", f"{block_of('unix_micros(burst_end)', self.max_gap)} AS last_cell"
+        )
+        each_cell = "explode(sequence(first_cell, last_cell)) AS cell"
+        met = extents.selectExpr("*", each_cell).join(nearby, nearby.columns, "left_semi").drop("cell").distinct()
+        return nearby.union(met.selectExpr("user_id", each_cell))
+
     def _cells_of_changed_bursts(self, contacts: DataFrame) -> DataFrame:
         """The cells of the large enough bursts that hold a new transfer, each with its burst's ``first_cell``."""
         in_time = "OVER (PARTITION BY user_id ORDER BY cell)"

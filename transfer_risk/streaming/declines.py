@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.functions.calendar import HOUR, block_of
 from transfer_risk.functions.values import named
-from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.joins import stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.trailing import trailing
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
-from transfer_risk.streaming.job import StreamingJob
+from transfer_risk.streaming.job import StreamingJob, touched_part
 
 # An event is a transfer, or all of an account's declines at one instant.
 _EVENTS = "user_id string, block bigint, event_time timestamp, transfer_id bigint, declines bigint"
@@ -42,22 +42,17 @@ class DeclinesBeforeTransfer(StreamingJob):
             .selectExpr("*", f"{block_of('unix_micros(event_time)', self.span)} AS block"),
             batch,
         )
-
-        def near_new_events(side: str, blocks_back: int) -> DataFrame:
-            # A decline reaches into the next block; a transfer looks back into the one before.
-            blocks = f"explode(sequence(block - {blocks_back}, block + int(declines > 0))) AS block"
-            touched = new.selectExpr("user_id", blocks).distinct()
-            stored = self.events.read().where(side)
-            return reusable(lookup(stored, touched, ["user_id", "block"], ["event_time", "transfer_id"], "left_semi"))
-
-        counted = trailing(
-            near_new_events("declines = 0", blocks_back=0),
-            near_new_events("declines > 0", blocks_back=1),
-            ["user_id"],
-            self.span,
-            "transfer_id",
-            {"decline_count": ("sum", "declines"), "last_decline_time": ("max", "event_time")},
+        # A new decline changes transfers up to the next block, and these look back into the block before.
+        changed, needed = (
+            new.selectExpr("user_id", f"explode(sequence(block - {back}, block + int(declines > 0))) AS block")
+            for back in (0, 1)
         )
+        stored, spread_by = self.events.read(), ["event_time", "transfer_id"]
+        transfers = reusable(touched_part(stored.where("declines = 0"), changed, spread_by))
+        declines = reusable(touched_part(stored.where("declines > 0"), needed, spread_by))
+        measures = {"decline_count": ("sum", "declines"), "last_decline_time": ("max", "event_time")}
+        probes = transfers.select("user_id", *spread_by)
+        counted = trailing(probes, declines, ["user_id"], self.span, "transfer_id", measures)
         self.matches.upsert(counted.where("decline_count > 0"), batch)
 
     def result(self) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from transfer_risk.sources.scratch import intermediates
+from transfer_risk.operators.joins import lookup
+from transfer_risk.operators.sizes import is_small
+from transfer_risk.sources.scratch import intermediates, materialize_with
 
 
 class StreamingJob(ABC):
@@ -48,3 +51,15 @@ class StreamingJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
+
+
+def touched_part(stored: DataFrame, touched: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """At least the rows of ``stored`` that match ``touched``, whose columns are an account and a block of time.
+
+    The range of the blocks is pushed into the scan, so the files of long past batches are skipped.
+    """
+    if is_small(stored):
+        return stored
+    _, block = touched.columns
+    wanted, first, last = materialize_with(touched.distinct(), f"min({block})", f"max({block})")
+    return lookup(stored.where(stored[block].between(first, last)), wanted, touched.columns, spread_by, "left_semi")
