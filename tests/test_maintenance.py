@@ -49,6 +49,8 @@ def test_history_by_load_equals_one_run_despite_a_stop_and_a_repeat(spark, awkwa
         history.append(late, 2)
     for _ in range(2):
         IncrementalHistory(spark, str(tmp_path)).append(late, 1)
+    with pytest.raises(ValueError, match="reaches back"):
+        history.append(early, 2)
 
     in_one_run = f"SELECT transfer_id, COLUMNS('_prev') FROM ({plain_sql('transfers_with_history')})"
     assert_matches_sql(history.read().drop("load_no"), in_one_run, awkward_bank)

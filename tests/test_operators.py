@@ -161,6 +161,6 @@ def test_coarsening_leaves_few_distinct_values(spark, as_if_large):
 
 def test_block_sums_cover_every_row_and_fill_gaps(spark):
     # Two long partitions and seven empty ones.
-    rows = spark.range(25_000).selectExpr("double(id)", "IF(id % 2 = 0, 1, NULL) AS sparse").repartition(9, "sparse")
-    with block_sums(rows, fill_value=-1.0) as total:
+    rows = spark.range(25_000).selectExpr("id", "IF(id % 2 = 0, 1, NULL) AS sparse").repartition(9, "sparse")
+    with block_sums(rows, rows.columns, fill_value=-1.0) as total:
         assert total(lambda block: np.r_[len(block), block.sum(axis=0)]).tolist() == [25_000, sum(range(25_000)), 0]

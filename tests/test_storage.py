@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import assert_same_rows, table
+from transfer_risk.session import concurrently
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
-from transfer_risk.sources.scratch import new_folder
+from transfer_risk.sources.scratch import intermediates, materialize, new_folder
 from transfer_risk.sources.versions import Versions, publish
 
 SCHEMA = "key int, value string"
@@ -68,6 +70,17 @@ def test_batch_names_cannot_leave_the_table(spark, tmp_path):
         AppendTable(spark, str(tmp_path), SCHEMA).append(table(spark, SCHEMA, []), "../elsewhere")
 
 
+def test_a_block_removes_only_the_intermediates_made_inside_it(spark):
+    def on_disk(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    outside = materialize(spark.range(3))
+    with intermediates():
+        (inside,) = concurrently(spark, lambda: materialize(outside))
+        assert on_disk(inside)
+    assert on_disk(outside) and not on_disk(inside)
+
+
 def test_working_space_is_the_shared_folder_and_a_cluster_must_name_one():
     session = Mock()
     session.sparkContext.master = "yarn"

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.slicing import SLICE, Slicing
 from transfer_risk.sources.scratch import materialize
 
@@ -17,6 +18,20 @@ ITERATIONS_PER_PLAN = 5
 BOTH_DIRECTIONS = "stack(2, user_id, recipient_id, recipient_id, user_id) AS (source, target)"
 
 
+def with_both_ends(stored_edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Attach the last column of ``nodes`` to each edge twice, prefixed ``source_`` and ``target_``.
+
+    The column before it is the node, and any earlier ones are further keys that the edges share. An edge
+    with an end that ``nodes`` lacks is dropped.
+    """
+    *keys, _, value = nodes.columns
+    edges = stored_edges
+    for end, other in (("source", "target"), ("target", "source")):
+        side = nodes.toDF(*keys, end, f"{end}_{value}")
+        edges = lookup(edges, side, [*keys, end], [other], "inner", sample_from=stored_edges)
+    return edges
+
+
 @contextmanager
 def message_passing(stored_edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table keyed by ``source`` to every edge leaving that node.

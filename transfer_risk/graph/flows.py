@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from transfer_risk.functions.calendar import DAY, SECOND, block_of
 from transfer_risk.functions.values import named
+from transfer_risk.graph.edges import with_both_ends
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.trailing import trailing
@@ -120,8 +121,7 @@ def _triangles(links: DataFrame) -> DataFrame:
         .where("relays")
         .drop("relays")
     )
-    for end, other in (("source", "target"), ("target", "source")):
-        links = lookup(links, degrees.toDF("window", end, f"{end}_degree"), ["window", end], [other], "inner")
+    links = with_both_ends(links, degrees)
     climbs = "source_degree < target_degree OR (source_degree = target_degree AND source < target)"
     links = materialize(links.selectExpr("window", "source", "target", "times", f"{climbs} AS climbs"))
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
 from transfer_risk.functions.aggregates import AMOUNT_SUM
 from transfer_risk.functions.values import named, with_finite_amount
-from transfer_risk.graph.edges import BOTH_DIRECTIONS
+from transfer_risk.graph.edges import BOTH_DIRECTIONS, with_both_ends
 from transfer_risk.operators.joins import lookup
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.sources.scratch import materialize, materialize_with
 
 
@@ -29,13 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each order serves two steps: a hub first joins its best neighbour, then draws in all the others.
         seed = len(merges) // 2
         first = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in ("source", "target"))
-        merge = edges.groupBy(*named(node="source")).agg(*named(into=f"min(least({first})).node"))
-        merges.append(merge)
-        # Renaming one end and reversing the edges, twice, renames both ends.
-        for _ in range(2):
-            renamed = lookup(edges, merge.toDF("source", "merged"), ["source"], ["target"], "inner")
-            edges = renamed.selectExpr("target AS source", "merged AS target")
-        edges = edges.where("source <> target")
+        merges.append(reusable(edges.groupBy("source").agg(*named(merged=f"min(least({first})).node"))))
+        renamed = with_both_ends(edges, merges[-1])
+        edges = renamed.selectExpr("source_merged AS source", "target_merged AS target").where("source <> target")
 
     labels = edges.toDF("node", "component")
     for merge in reversed(merges):

@@ -106,14 +106,22 @@ class IncrementalHistory:
     def append(self, transfers: DataFrame, load_no: int) -> None:
         """Add one load. Running it again, also after it stopped halfway, adds only what is missing."""
         batch = f"load-{load_no}"
-        require_in_step([self.rows, self.state.accounts, self.state.pairs], batch)
+        tables = [self.rows, self.state.accounts, self.state.pairs]
+        if all(batch in table.batches() for table in tables):
+            return
+        require_in_step(tables, batch)
+        self._require_later_than_state(transfers, batch)
 
         def append_rows() -> None:
             rows = self.state.with_history(transfers, batch, LOG_ORDER)
             self.rows.append(rows.selectExpr("*", f"{load_no} AS load_no"), batch)
 
-        writes = {self.rows: append_rows, self.state.accounts: lambda: self.state.absorb(transfers, batch)}
-        concurrently(self.rows.spark, *[write for table, write in writes.items() if batch not in table.batches()])
+        concurrently(transfers.sparkSession, append_rows, lambda: self.state.absorb(transfers, batch))
 
     def read(self) -> DataFrame:
         return self.rows.read()
+
+    def _require_later_than_state(self, transfers: DataFrame, batch: str) -> None:
+        times = stack([transfers.select("event_time"), self.state.accounts.read(without=batch).select("last_time")])
+        if times.selectExpr("min(event_time) <= max(last_time)").first()[0]:
+            raise ValueError(f"{batch} reaches back into an earlier load, whose stored history it would change")

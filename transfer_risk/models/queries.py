@@ -13,7 +13,7 @@ from transfer_risk.models.linear import LinearModel, table_problems
 from transfer_risk.models.logistic import Fit, fit_logistic
 from transfer_risk.session import concurrently
 from transfer_risk.sources.files import store
-from transfer_risk.sources.scratch import new_folder
+from transfer_risk.sources.scratch import materialize, new_folder
 from transfer_risk.sources.tables import read_cards, read_saved_model, read_transfers
 from transfer_risk.sources.versions import Versions, publish
 
@@ -77,7 +77,8 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test quality with and without both parties' full warm-up behaviour as extra features."""
     behaviour = behaviour_table(warmup_rows(read_transfers(spark, data_dir)), warmup_rows(read_cards(spark, data_dir)))
-    return experiments.compare_extended_features(features_through(spark, data_dir), behaviour)
+    inputs = concurrently(spark, lambda: features_through(spark, data_dir), lambda: materialize(behaviour))
+    return experiments.compare_extended_features(*inputs)
 
 
 def nonlinear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ def _number_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A task counts the lines of its own block of a file as it reads them. These counts are stored with the
     lines, since another scan might cut the blocks differently; that also makes a large compressed file
-    splittable for the parsing. One row per block then says where the block starts.
+    splittable for the parsing. The windows then see one row per block, as many as the scan had splits.
     """
     counted = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS counter"))
     lines_before = "coalesce(sum(lines) OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"

@@ -29,10 +29,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small document as a single JSON file. Numbers that JSON cannot hold become null."""
+    """Write one small document as a new JSON file. Numbers that JSON cannot hold become null."""
     text = json.dumps(_without_non_finite(document), ensure_ascii=False, indent=2)
     file_system, location = locate(spark, path)
-    stream = file_system.create(location)
+    stream = file_system.create(location, False)
     try:
         stream.write(f"{text}\n".encode())
     finally:
