@@ -60,7 +60,8 @@ def test_running_measures_equal_brute_force(spark, either_size):
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_small(spark, as_if_large):
-    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS instant", "id")
+    instant = "timestamp_micros(1612137600000123) AS instant"
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", instant, "id")
     slicing = Slicing.plan(rows, ["key"], ["instant", "id"])
     sizes = [size for *_, size in slicing.assign(rows).groupBy(*slicing.partition).count().collect()]
     assert sum(sizes) == 60_000

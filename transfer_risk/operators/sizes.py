@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from transfer_risk.sources.scratch import materialize
 
 SMALL_BYTES_SETTING = "spark.transferRisk.smallBytes"
-DEFAULT_SMALL_BYTES = 8 << 20
+DEFAULT_SMALL_BYTES = 5 << 20
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -29,6 +29,8 @@ MAX_SLICES = 1 << 15
 SAMPLE_ROWS_PER_SLICE = 32
 MIN_SAMPLE_ROWS = 2000
 
+_TO_THE_MICROSECOND = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
+
 
 class Cut(NamedTuple):
     """The first position of a slice, as JSON, and the hash of the key that it cuts."""
@@ -72,7 +74,7 @@ class Slicing:
         cuts = (
             positions.selectExpr("position", "row_number() OVER (PARTITION BY position.key ORDER BY position) AS place")
             .where(f"place > 1 AND (place - 1) % {sample_size // slices} = 0")
-            .selectExpr("position.key", "place", "to_json(position)")
+            .selectExpr("position.key", "place", f"to_json(position, {_TO_THE_MICROSECOND})")
             .collect()
         )
         distinct_cuts = dict.fromkeys(Cut(key_hash, position) for key_hash, _, position in sorted(cuts))

@@ -52,7 +52,7 @@ def trailing(
         ]
     )
     slicing = Slicing.plan(merged, [*keys, "_block"], ["_offset", "_is_event", spread_by])
-    merged = stack([merged, *[_count_once(placed, keys, column) for column in distinct]])
+    merged = stack([merged, *[_count_once(placed, keys, spread, column) for column in distinct]])
 
     parts, results = {}, []
     for name, (function, _) in measures.items():
@@ -63,19 +63,19 @@ def trailing(
     return running(merged, slicing, **parts).where("NOT _is_event").selectExpr(*probes.columns, *results)
 
 
-def _count_once(placed: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def _count_once(placed: DataFrame, keys: Sequence[str], spread: Sequence[str], column: str) -> DataFrame:
     """Replace the events of each distinct value by at most two, of which no probe can see both.
 
     A probe sees the value if it comes after the value's first event in its own block, or not after
     the last one carried over. Moving the second up to the first keeps the two cases apart.
     """
+    ends = {"_first": "min(IF(_carried, NULL, _offset))", "_last": "max(IF(_carried, _offset, NULL))"}
+    both = "stack(2, false, _first, true, IF(_first < _last, _first, _last)) AS (_carried, _offset)"
     return (
         placed.where(f"{column} IS NOT NULL")
         .groupBy(*keys, "_block", column)
-        .agg(*named(_first="min(IF(_carried, NULL, _offset))", _last="max(IF(_carried, _offset, NULL))"))
-        .selectExpr(
-            *keys, "_block", "stack(2, false, _first, true, IF(_first < _last, _first, _last)) AS (_carried, _offset)"
-        )
+        .agg(*named(**ends, **{name: f"min({name})" for name in spread}))
+        .selectExpr(*keys, "_block", *spread, both)
         .where("_offset IS NOT NULL")
         .selectExpr("*", f"1 AS {column}", "true AS _is_event")
     )
