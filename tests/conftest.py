@@ -21,11 +21,6 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def tiny_bank():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def small_bank():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

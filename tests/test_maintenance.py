@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, table
 from transfer_risk.features.profiles import card_profile
@@ -28,13 +29,15 @@ def stopping_before_upserts():
     return patch.object(KeyedTable, "upsert", side_effect=InterruptedError)
 
 
-def test_corrections_can_come_newest_first_and_twice(spark, awkward_bank, tmp_path):
+def test_corrections_can_come_newest_first_twice_or_fail_midway(spark, awkward_bank, tmp_path):
     corrections = read_corrections(spark, awkward_bank)
     log = TransferLog(spark, str(tmp_path))
     log.create(read_transfers(spark, awkward_bank))
     for number, month in enumerate([3, 2, 1, 12, "NULL", 2]):
         log.merge(corrections.where(f"month(corrected_at) <=> {month}"), f"batch-{number}")
     log.create(read_transfers(spark, awkward_bank))
+    with pytest.raises(Exception, match="lost connection"):
+        log.merge(corrections.withColumn("correction_id", F.expr("bigint(raise_error('lost connection'))")), "stopped")
     assert_matches_sql(log.read(), plain_sql("corrected_transfers"), awkward_bank)
 
 

@@ -11,6 +11,7 @@ import pytest
 from tests.awkward_bank import make_tables
 from tests.support import assert_matches_sql, assert_same_rows, at
 from transfer_risk import cli
+from transfer_risk.catalogue import reports
 from transfer_risk.exploration.report import read_summary_table
 from transfer_risk.features.table import FEATURES, read_features, write_features
 from transfer_risk.models.training import read_model
@@ -124,7 +125,7 @@ def test_resume_does_not_reuse_a_stage_made_with_other_parameters(spark, exports
     assert after.where("split = 'val'").count() > before.where("split = 'val'").count()
 
 
-def test_command_line_stages_chain_by_their_printed_folders(resumed, exports, output, capsys):
+def test_command_line_stages_chain_by_their_printed_folders(spark, resumed, exports, output, capsys):
     def command(*arguments):
         cli.main([*arguments, "--output", output, "--resume"])
         return capsys.readouterr().out.strip()
@@ -135,4 +136,20 @@ def test_command_line_stages_chain_by_their_printed_folders(resumed, exports, ou
     assert command("train", "--features", features, "--eda", eda) == command("run", *sources) == resumed["train"].folder
 
     other = command("train", "--features", features, "--threshold-method", "distance_to_ideal")
-    assert json.loads(Path(other, "report.json").read_text())["threshold_selection"]["method"] == "distance_to_ideal"
+    report = json.loads(Path(other, "report.json").read_text())
+    assert report["threshold_selection"]["method"] == "distance_to_ideal"
+
+    scores = spark.read.parquet(command("score", "--features", features, "--model", other))
+    flagged_share = scores.where("split = 'test' AND is_fraud IS NOT NULL").selectExpr("avg(flagged)").first()[0]
+    assert flagged_share == pytest.approx(report["test_metrics"]["positive_rate_at_threshold"])
+
+
+def test_command_line_lists_and_stores_reports(spark, awkward_bank, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--help"])
+    listing = capsys.readouterr().out
+    assert all(name in listing and query.__doc__ in listing for name, query in reports().items())
+
+    cli.main(["report", "split_summary", "--tables", awkward_bank, "--output", str(tmp_path)])
+    stored = spark.read.parquet(capsys.readouterr().out.strip())
+    assert_matches_sql(stored, plain_sql("split_summary"), awkward_bank)

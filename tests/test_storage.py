@@ -57,6 +57,15 @@ def test_append_table_applies_a_batch_once_and_knows_what_is_new(spark, tmp_path
     assert_same_rows(stored.read(), [(1, "a"), (1, "b")])
 
 
+def test_append_table_keeps_every_row_across_compaction(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for number in range(5):
+        stored.append(table(spark, SCHEMA, [(number, "a")]), f"b{number}")
+    assert_same_rows(stored.append(table(spark, SCHEMA, []), "b0"), [(0, "a")])
+    assert_same_rows(stored.read(without="b4"), [(number, "a") for number in range(4)])
+    assert stored.read().count() == 5 and len({Path(file).parent for file in stored.read().inputFiles()}) == 3
+
+
 def test_a_half_applied_batch_blocks_the_next_one(spark, tmp_path):
     tables = [AppendTable(spark, f"{tmp_path}/{name}", SCHEMA) for name in "ab"]
     tables[0].append(table(spark, SCHEMA, []), "monday")

@@ -2,13 +2,14 @@
 
 import random
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import at, table
-from transfer_risk.models import queries
+from transfer_risk.models import queries, segments
 from transfer_risk.models.card_anomalies import score_card_anomalies
 from transfer_risk.models.segments import spending_segments
 from transfer_risk.sources.tables import CARD_TXNS, read_cards
@@ -38,7 +39,14 @@ def test_few_distinct_mixes_each_get_a_segment(spark, mixes):
     assert max(row.distance for row in result) < 1e-6
 
 
-def test_a_payment_is_judged_by_its_own_holders_habits(spark, either_size):
+def test_segments_that_k_means_left_empty_are_filled(spark):
+    rows = [(f"{kind}{copy}", None, "k", 1, kind, None, "RUB", "RU", None) for kind in "abc" for copy in range(2)]
+    with patch.object(segments, "_cluster", lambda accounts, *_: accounts.selectExpr("*", "0 AS segment")):
+        result = spending_segments(table(spark, CARD_TXNS, rows)).collect()
+    assert len({row.segment for row in result}) == len({(row.user_id[0], row.segment) for row in result}) == 3
+
+
+def test_a_payment_is_measured_against_its_own_holders_habits(spark, either_size):
     chance = random.Random(0)
     habits = {"homebody": (12, 1, "Groceries", 500, "RU"), "traveller": (2, 2, "Hotels", 90_000, "TH")}
 

@@ -1,4 +1,4 @@
-"""The command line: the whole run, or one stage of it. It prints the folder that it wrote."""
+"""The command line: the whole run, one stage of it, or a report. It prints the folder that it wrote."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
+from transfer_risk.catalogue import reports
 from transfer_risk.plans import stages
 from transfer_risk.plans.run import run_all
 from transfer_risk.session import start_session
 from transfer_risk.settings import THRESHOLD_METHODS, Periods, Training
+from transfer_risk.sources.files import store
+from transfer_risk.sources.versions import Versions
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,6 +42,18 @@ def build_parser() -> argparse.ArgumentParser:
     train = commands.add_parser("train", parents=[common, training], help="store the model and the run report")
     train.add_argument("--features", required=True, help="the folder printed by 'features'")
     train.add_argument("--eda", help="the folder printed by 'eda', to include its summary in the report")
+    score = commands.add_parser("score", parents=[common], help="apply a trained model to a feature table")
+    score.add_argument("--features", required=True, help="the folder printed by 'features'")
+    score.add_argument("--model", required=True, help="the folder printed by 'train' or 'run'")
+    report = commands.add_parser(
+        "report",
+        help="store one of the ready-made reports",
+        epilog="reports:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in reports().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    report.add_argument("name", choices=reports(), metavar="NAME")
+    report.add_argument("--tables", required=True, help="the folder that holds the Parquet tables")
+    report.add_argument("--output", required=True, help="the folder that holds the stored reports")
     return parser
 
 
@@ -46,15 +63,25 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings(**{field.name: getattr(args, field.name) for field in fields(settings) if field.name in args})
         for settings in (Periods, Training)
     )
-    spark = start_session()
-    if args.command == "run":
-        written = run_all(spark, args.transfers, args.cards, args.output, periods, training, args.resume)["train"]
-    elif args.command == "prepare":
-        written = stages.prepare(spark, args.transfers, args.cards, args.output, periods, args.resume)
-    elif args.command == "eda":
-        written = stages.explore(spark, args.prepared, args.output, periods, args.resume)
-    elif args.command == "features":
-        written = stages.featurize(spark, args.prepared, args.output, periods, args.resume)
-    else:
-        written = stages.train(spark, args.features, args.output, args.eda, training, args.resume)
-    print(written.folder)
+    print(_run_command(start_session(), args, periods, training))
+
+
+def _run_command(spark: SparkSession, args: argparse.Namespace, periods: Periods, training: Training) -> str:
+    match args.command:
+        case "run":
+            outputs = run_all(spark, args.transfers, args.cards, args.output, periods, training, args.resume)
+            return outputs["train"].folder
+        case "prepare":
+            return stages.prepare(spark, args.transfers, args.cards, args.output, periods, args.resume).folder
+        case "eda":
+            return stages.explore(spark, args.prepared, args.output, periods, args.resume).folder
+        case "features":
+            return stages.featurize(spark, args.prepared, args.output, periods, args.resume).folder
+        case "train":
+            return stages.train(spark, args.features, args.output, args.eda, training, args.resume).folder
+        case "score":
+            return stages.score(spark, args.features, args.model, args.output, args.resume).folder
+        case _:
+            with Versions(spark, f"{args.output}/{args.name}").writing() as version:
+                store(reports()[args.name](spark, args.tables), version.path)
+            return version.path

@@ -2,7 +2,7 @@
 
 A holder's model is a log-normal amount and a distribution over each of time of day, merchant, merchant
 type and country. All are shrunk towards the whole population, so that a short history is not trusted
-too much, and a payment is always left out of the model that judges it.
+too much, and a payment is always left out of the model that scores it.
 
 A surprise is the log of how much less likely a value is than the holder's typical one. So a holder who
 shops everywhere is not flagged for a new merchant, and several mild oddities add up.
@@ -52,9 +52,9 @@ def score_card_anomalies(cards: DataFrame, odds: float = 1000.0, zone: str = Per
 
     # The input partition is the only thing that tells identical rows apart.
     payments = rows.selectExpr("*", "spark_partition_id() AS source")
-    judged = payments
+    joined = payments
     for table, keys in ((merchants, ["user_id", "merchant"]), (_holders(rows, habits), ["user_id"])):
-        judged = lookup(judged, table, keys, ["event_time", "source"], sample_from=payments)
+        joined = lookup(joined, table, keys, ["event_time", "source"], sample_from=payments)
 
     def surprise(habit: str) -> str:
         familiarity = "familiarity" if habit == "merchant" else f"familiar_{habit}[{habit}]"
@@ -68,7 +68,7 @@ def score_card_anomalies(cards: DataFrame, odds: float = 1000.0, zone: str = Per
     }
     total = " + ".join(f"{aspect}_surprise" for aspect in surprises)
     largest = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in surprises)
-    surprised = judged.selectExpr(*cards.columns, *[f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items()])
+    surprised = joined.selectExpr(*cards.columns, *[f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items()])
     return surprised.selectExpr(
         "*",
         f"{total} AS anomaly_score",

@@ -25,6 +25,7 @@ def spending_segments(cards: DataFrame, segments: int = 5, max_iterations: int =
 
     No segment is empty unless there are fewer distinct spending mixes than segments.
     """
+    # An account's mix has one entry per merchant type, however many payments it made.
     accounts = materialize(
         merchant_type_mix(cards)
         .groupBy("user_id")

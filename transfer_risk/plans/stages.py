@@ -1,4 +1,4 @@
-"""The four stages. Each takes storage locations and returns one, so any scheduler can run them as tasks.
+"""The stages. Each takes storage locations and returns one, so any scheduler can run them as tasks.
 
 A stage writes a new version under ``<output>/<stage>/`` and marks it finished last. It refuses an input
 without that mark. With ``resume``, it keeps the version in force instead, provided that one was made from
@@ -14,12 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.exploration.report import read_summary, write_exploration
-from transfer_risk.features.table import build_features, read_features, write_features
+from transfer_risk.features.table import DESCRIPTIVE_TYPES, build_features, read_features, write_features
 from transfer_risk.functions.aggregates import AMOUNT_SUM
 from transfer_risk.functions.values import named
-from transfer_risk.models.training import write_training
+from transfer_risk.models.training import read_model, write_training
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods, Training
+from transfer_risk.sources.files import store
 from transfer_risk.sources.ingested import ingest_cards, ingest_transfers, stored_cards, stored_transfers
 from transfer_risk.sources.scratch import intermediates
 from transfer_risk.sources.versions import Versions, require_finished
@@ -93,6 +94,18 @@ def train(
     return _run(spark, f"{output}/train", (features, exploration, training), resume, write)
 
 
+def score(spark: SparkSession, features: str, trained: str, output: str, resume: bool = False) -> StageOutput:
+    """After deployment: store the scores that a trained model gives to any stored feature table."""
+    for folder in (features, trained):
+        require_finished(spark, folder)
+
+    def write(folder: str) -> None:
+        scored = read_model(spark, trained).score(read_features(spark, features))
+        store(scored.select(*DESCRIPTIVE_TYPES, "amount", "score", "flagged"), folder)
+
+    return _run(spark, f"{output}/score", (features, trained), resume, write)
+
+
 def _run(spark: SparkSession, path: str, inputs: tuple, resume: bool, write: Callable[[str], None]) -> StageOutput:
     versions = Versions(spark, path)
     fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()[:12]

@@ -18,20 +18,32 @@ from transfer_risk.session import small_table
 from transfer_risk.sources.versions import Version, Versions
 
 COMPACTED = "_compacted"
+COMPACT_EVERY = 16
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    """What both kinds of table share. Before a batch is written, ``compact_every`` earlier ones are folded into one."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.versions = Versions(spark, path)
+        self.compact_every = compact_every
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
         return [version.label for version in self.versions.finished() if version.label != COMPACTED]
 
-    def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
+    def _compacted_and_recent(self, without: str | None = None) -> tuple[list[Version], list[Version]]:
+        """The compactions, and the batches after the last of them. The newest batch is always among these."""
+        versions = self.versions.finished()
+        compacted = [version for version in versions if version.label == COMPACTED]
+        folded = compacted[-1].number if compacted else 0
+        return compacted, [version for version in versions if version.number > folded and version.label != without]
+
+    def _scan(self, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
+        schema = f"{self.schema}, {more_columns}" if more_columns else self.schema
         if not versions:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
@@ -41,14 +53,17 @@ class AppendTable(BatchTable):
     """A table that only grows."""
 
     def read(self, without: str | None = None) -> DataFrame:
-        return self._scan([version for version in self.versions.finished() if version.label != without], self.schema)
+        compacted, recent = self._compacted_and_recent(without)
+        return self._scan([*compacted, *recent])
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add ``rows`` unless the batch is already there, and return the batch as stored."""
         if batch not in self.batches():
-            with self.versions.writing(batch) as version:
-                rows.selectExpr(*self.columns).write.parquet(version.path)
-        return self._scan([version for version in self.versions.finished() if version.label == batch], self.schema)
+            _, recent = self._compacted_and_recent()
+            if len(recent) >= self.compact_every:
+                self._write(self._scan(recent), COMPACTED)
+            self._write(rows, batch)
+        return self._scan([version for version in self.versions.finished() if version.label == batch])
 
     def append_unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Treat the table as a set of rows without nulls: add the ones that it lacks, and return them."""
@@ -57,23 +72,29 @@ class AppendTable(BatchTable):
         grouped = stack([rows.selectExpr(*self.columns), seen]).groupBy(*self.columns).agg(*named(_seen="max(_seen)"))
         return self.append(grouped.where("_seen IS NULL"), batch)
 
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with self.versions.writing(label) as version:
+            rows.selectExpr(*self.columns).write.parquet(version.path)
+
 
 class KeyedTable(BatchTable):
     """A table with one row per non-null key, read as a base with the later changes laid over it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+    ):
+        super().__init__(spark, path, schema, compact_every)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def read(self, without: str | None = None) -> DataFrame:
-        live = [version for version in self._live() if version.label != without]
-        base = self._scan(live[:1], f"{self.schema}, _removed boolean").where("NOT _removed")
-        if len(live) <= 1:
+        compacted, recent = self._compacted_and_recent(without)
+        layers = [*compacted[-1:], *recent]
+        base = self._scan(layers[:1], "_removed boolean").where("NOT _removed")
+        if len(layers) <= 1:
             return base.selectExpr(*self.columns)
 
-        changes = newest = self._scan(live[1:], f"{self.schema}, _removed boolean, _version int")
-        if len(live) > 2:
+        changes = newest = self._scan(layers[1:], "_removed boolean, _version int")
+        if len(layers) > 2:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
             newest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         unchanged = base.join(changes, self.keys, "left_anti")
@@ -81,25 +102,17 @@ class KeyedTable(BatchTable):
 
     def upsert(self, rows: DataFrame, batch: str, remove_where: str = "false") -> None:
         """Insert or replace ``rows``, one per key; the keys of rows that meet ``remove_where`` are deleted."""
-        if batch in self.batches():
-            return
-        if len(self._live()) > self.compact_every:
-            self.compact()
-        self._write(rows, batch, remove_where)
-
-    def compact(self) -> None:
-        """Fold the changes into a new base, which makes reading a plain scan again."""
-        self._write(self.read(), COMPACTED, "false")
+        if batch not in self.batches():
+            _, recent = self._compacted_and_recent()
+            if len(recent) >= self.compact_every:
+                self._write(self.read(), COMPACTED)
+            self._write(rows, batch, remove_where)
 
-    def _write(self, rows: DataFrame, label: str, remove_where: str) -> None:
+    def _write(self, rows: DataFrame, label: str, remove_where: str = "false") -> None:
         with self.versions.writing(label) as version:
             marks = [f"({remove_where}) IS TRUE AS _removed", f"{version.number} AS _version"]
             rows.selectExpr(*self.columns, *marks).write.parquet(version.path)
 
-    def _live(self) -> list[Version]:
-        versions = self.versions.finished()
-        return versions[max((i for i, version in enumerate(versions) if version.label == COMPACTED), default=0) :]
-
 
 def require_in_step(tables: Sequence[BatchTable], batch: str) -> None:
     """Refuse to begin ``batch`` while another one has reached only some of the tables."""
