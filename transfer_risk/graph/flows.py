@@ -35,7 +35,7 @@ def trace_stolen_funds(transfers: DataFrame, max_hops: int = 5, max_gap: int = D
     """
     moves = _moves(transfers, max_gap)
     kept = ["recipient_id", "event_time", "block"]
-    fraud = moves.where("is_fraud = 1")
+    fraud = reusable(moves.where("is_fraud = 1"))
     frontier = fraud.selectExpr("transfer_id", "0 AS hops", "transfer_id AS origin_transfer_id", *kept)
     least_origin = {"origin": ("min", "origin_transfer_id")}
     levels = [frontier]

@@ -24,6 +24,9 @@ from transfer_risk.sources.scratch import materialize
 # The population counts for this many payments in each holder's model.
 PRIOR_PAYMENTS = 5
 
+# Without this floor, a first visit would look ever stranger as the bank gains merchants.
+MIN_MERCHANT_POPULARITY = 0.02
+
 HOURS_PER_DAYPART = 4
 
 # A floor for the variance of log amounts, for holders who always pay the same.
@@ -32,7 +35,7 @@ MIN_VARIANCE = 0.01
 _HABITS = ("daypart", "merchant", "merchant_type", "country")
 
 
-def score_card_anomalies(cards: DataFrame, odds: float = 1000.0, zone: str = Periods.zone) -> DataFrame:
+def score_card_anomalies(cards: DataFrame, odds: float = 10_000.0, zone: str = Periods.zone) -> DataFrame:
     """Every card row with a holder, with its surprise per aspect, their sum and the largest one.
 
     ``is_anomaly`` marks rows at least ``odds`` times less likely than their holder's typical payment.
@@ -86,7 +89,8 @@ def _familiarity(rows: DataFrame, total_rows: int) -> DataFrame:
         .groupBy("user_id", "habit", "value")
         .agg(*named(uses="count(*)"))
     )
-    popularity = uses.groupBy("habit", "value").agg(*named(popularity=f"sum(uses) / {total_rows}"))
+    floor = f"IF(habit = 'merchant', {double(MIN_MERCHANT_POPULARITY)}, 0D)"
+    popularity = uses.groupBy("habit", "value").agg(*named(popularity=f"greatest(sum(uses) / {total_rows}, {floor})"))
     return lookup(uses, popularity, ["habit", "value"], ["user_id"]).selectExpr(
         "user_id", "habit", "value", "uses", f"ln(uses - 1 + {PRIOR_PAYMENTS} * popularity) AS familiarity"
     )

@@ -45,7 +45,8 @@ class TransferScorer(StreamingJob):
     """Scores each modelled transfer once, from what had arrived before it.
 
     The stream must deliver transfers by rising ``transfer_id``. History is in that order rather than in
-    event time, so the hours since the previous transfer are negative for a late one.
+    event time, so the hours since the previous transfer are negative for a late one. The card profiles are
+    stored when the job is first created, and a resumed job keeps them.
     """
 
     def __init__(
