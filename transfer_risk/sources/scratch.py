@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -49,6 +49,18 @@ def intermediates() -> Iterator[None]:
         yield
 
 
+def stored_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` materialize its result and then remove the copies that led to it."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with intermediates():
+            return outside.run(materialize, job(*args, **kwargs))
+
+    return run
+
+
 def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[float, ...]]:
     """``materialize``, followed by the values of SQL aggregates over the rows, measured in the same pass."""
     observation = Observation()
