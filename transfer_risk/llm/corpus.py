@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
+from itertools import accumulate, count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +78,13 @@ def with_range(ranges: Slicing, rows: DataFrame) -> DataFrame:
     return ranges.assign(rows) if ranges.cuts else rows.withColumn(SLICE, F.lit(0))
 
 
+def rows_before_range(ranges: Slicing, ranged: DataFrame) -> tuple[Column, int]:
+    """The number of rows in all ranges before a row's own, and in all. One count per range is collected."""
+    sizes = dict(ranged.groupBy(SLICE).count().collect())
+    *starts, total = accumulate((sizes.get(number, 0) for number in range(len(ranges.cuts) + 1)), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"), total
+
+
 def ascii_lower(value: str) -> str:
     """SQL that lower-cases A-Z and nothing else. ``lower`` is far faster, and does the same to ASCII text."""
     translated = f"translate({value}, '{ascii_uppercase}', '{ascii_lowercase}')"

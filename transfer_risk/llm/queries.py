@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.llm.bpe import BytePairCodec, round_trip
-from transfer_risk.llm.corpus import read_documents, read_pages
+from transfer_risk.llm.capture_index import build_index
+from transfer_risk.llm.class_model import ClassModel
+from transfer_risk.llm.corpus import read_benchmark, read_documents, read_pages, with_columns
+from transfer_risk.llm.decontamination import find_contamination
+from transfer_risk.llm.near_duplicates import Similarity, find_near_duplicates
+from transfer_risk.llm.pii import KINDS, sanitise
 from transfer_risk.llm.quality import MEASURES, judge_quality
+from transfer_risk.llm.sentence_spans import remove_repeated_spans
 from transfer_risk.llm.sharding import assign_shards
 from transfer_risk.llm.url_filter import RULES, judge_urls
+from transfer_risk.llm.warc import read_archives, write_archives
 from transfer_risk.session import small_table
+from transfer_risk.sources.scratch import new_folder
+
+# One document in seven is kept out of training. A document without an id is not.
+HELD_OUT = "crc32(binary(string(doc_id))) % 7 <=> 2"
 
 URL_RULES = (
     {"host": "org", "path": "/", "verdict": "allow"},
@@ -27,6 +38,45 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *MEASURES, "base_failed", "kept", "depleted", lost)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability by word frequencies and by the class model, both learned from the corpus."""
+    docs = with_columns(read_documents(spark, sf_dir), held_out=HELD_OUT)
+    model = ClassModel.train(docs.where("NOT held_out"))
+    scores = ("unigram_score AS base_score", "score", "perplexity")
+    return model.score(docs).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{model.tokens}L AS train_tokens", *scores
+    )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words repeat a benchmark item, and which items those are."""
+    return find_contamination(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+        "bigint(size(near_items)) AS n_near_items",
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's addresses and numbers by kind, and all its spans, those of disclosing terms included."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    names = tuple(kind.name for kind in KINDS)
+    found = sanitise(read_documents(spark, sf_dir)).selectExpr("doc_id", "spans AS found")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(found, span -> span.kind = '{name}'))) AS n_{name}" for name in names),
+        f"sha2({listed(f'filter(found, span -> span.kind IN {names})')}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+    )
+
+
 def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size and checksum, and its place in 16 shuffled shards of equal row counts."""
     described = read_documents(spark, sf_dir).selectExpr(
@@ -40,6 +90,31 @@ def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the pages in a new folder, read them back, and give each record its place in the merged index."""
+    manifest = write_archives(read_pages(spark, sf_dir), new_folder(spark, "archives"))
+    return build_index(read_archives(manifest)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 80% of their pairs of consecutive words."""
+    grouped = find_near_duplicates(read_documents(spark, sf_dir), Similarity(shingle_words=2, percent=80))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier place has, and how much of it went."""
+    return remove_repeated_spans(read_documents(spark, sf_dir)).selectExpr(
+        "doc_id",
+        "size(removed) > 0 AS has_repeats",
+        "bigint(size(removed)) AS n_removed_spans",
+        "aggregate(removed, 0L, (total, span) -> total + span.end_byte - span.first_byte) AS removed_bytes",
+        "clean_text AS text",
+    )
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
     coded = round_trip(read_documents(spark, sf_dir), BytePairCodec.load(), packed=True)

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transfer_risk.llm.corpus import let, with_range
+from transfer_risk.llm.corpus import let, rows_before_range, with_range
 from transfer_risk.operators.slicing import SLICE, Slicing
 from transfer_risk.sources.scratch import materialize
 
@@ -94,13 +93,11 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Number the rows from 0, range by range of the order, and count them. One size per range is collected."""
+    """Number the rows from 0, range by range of the order, and count them."""
     # A stored serial number lets even identical rows be split over ranges, alike in every attempt of a task.
     stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     ranges = Slicing.plan(stored, [], [*order_by, "serial"])
     ranged = with_range(ranges, stored)
-    sizes = dict(ranged.groupBy(SLICE).count().collect())
-    *starts, total = accumulate((sizes.get(number, 0) for number in range(len(ranges.cuts) + 1)), initial=0)
+    start, total = rows_before_range(ranges, ranged)
     in_range = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.asc_nulls_last, ranges.order)))
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]")
     return ranges.shuffle(ranged).withColumn("number", start + in_range - 1), total

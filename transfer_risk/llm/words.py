@@ -1,19 +1,22 @@
-"""Batches of texts as flat arrays of words, for the operators that count with numpy inside tasks."""
+"""Helpers for the work inside tasks: batches of bounded size, and texts as flat arrays of words."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Working arrays take tens of times the text's size, so a batch is worked off in pieces of about this size.
 CHUNK_BYTES = 2 << 20
+RECORDS_AT_ONCE = 128
 
 
 class Words(NamedTuple):
@@ -44,13 +47,25 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """The column that ``function``, which maps a chunk of texts to as many values, makes of ``text``."""
+def per_text(function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text") -> Column:
+    """The column that ``function``, which maps a chunk of texts to as many values, makes of a column of texts."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
-    return F.arrow_udf(in_chunks, returns)(F.make_valid_utf8("text"))
+    return F.arrow_udf(in_chunks, returns)(F.make_valid_utf8(column))
+
+
+def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Stream each partition's rows, as dictionaries, through a generator; few are held at any time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, RECORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), RECORDS_AT_ONCE))
+        for results in batched(function(record for part in slices for record in part.to_pylist()), RECORDS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
