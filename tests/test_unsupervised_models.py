@@ -2,22 +2,20 @@
 
 import random
 from datetime import timedelta
-from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import at, table
-from transfer_risk.models import queries, segments
+from transfer_risk.models import queries
 from transfer_risk.models.card_anomalies import score_card_anomalies
 from transfer_risk.models.segments import spending_segments
 from transfer_risk.sources.tables import CARD_TXNS, read_cards
 
 
-def test_accounts_sit_in_their_nearest_segment(spark, small_bank):
-    result = queries.spending_segments(spark, small_bank).toArrow().to_pandas().set_index("user_id").sort_index()
-    cards = read_cards(spark, small_bank).toArrow().to_pandas()
+def assert_accounts_sit_in_their_nearest_segment(result, cards):
+    result, cards = result.toArrow().to_pandas().set_index("user_id").sort_index(), cards.toArrow().to_pandas()
     counts = pd.crosstab(cards.user_id, cards.merchant_type)
     shares = counts.div(counts.sum(axis=1), axis=0)
     means = shares.groupby(result.segment).mean()
@@ -29,6 +27,23 @@ def test_accounts_sit_in_their_nearest_segment(spark, small_bank):
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.97
 
 
+def test_segments_of_the_sample_bank(spark, small_bank):
+    result = queries.spending_segments(spark, small_bank)
+    assert_accounts_sit_in_their_nearest_segment(result, read_cards(spark, small_bank))
+
+
+def test_segments_that_differ_only_in_the_rarest_of_thousands_of_types(spark, as_if_large):
+    # Everyone uses each of 2,100 types once, and the type of its own group 400 times.
+    cards = spark.range(20 * 2500).selectExpr(
+        "string(id % 20) AS user_id",
+        "IF(id DIV 20 < 2100, string(id DIV 20), 'rare ' || id % 5) AS merchant_type",
+        "1D AS amount",
+    )
+    result = spending_segments(cards)
+    assert_accounts_sit_in_their_nearest_segment(result, cards)
+    assert max(row.distance for row in result.collect()) < 1e-6
+
+
 @pytest.mark.parametrize("mixes", [["a"], ["a", "ab", "b"], ["a", "ab", "b", "abb", "aab"]])
 def test_few_distinct_mixes_each_get_a_segment(spark, mixes):
     holders = {f"{mix} {copy}": mix * (1 + copy % 2) for mix in mixes for copy in range(200 if mix == "a" else 2)}
@@ -39,10 +54,9 @@ def test_few_distinct_mixes_each_get_a_segment(spark, mixes):
     assert max(row.distance for row in result) < 1e-6
 
 
-def test_segments_that_k_means_left_empty_are_filled(spark):
+def test_segments_that_start_empty_are_filled(spark):
     rows = [(f"{kind}{copy}", None, "k", 1, kind, None, "RUB", "RU", None) for kind in "abc" for copy in range(2)]
-    with patch.object(segments, "_cluster", lambda accounts, *_: accounts.selectExpr("*", "0 AS segment")):
-        result = spending_segments(table(spark, CARD_TXNS, rows)).collect()
+    result = spending_segments(table(spark, CARD_TXNS, rows)).collect()
     assert len({row.segment for row in result}) == len({(row.user_id[0], row.segment) for row in result}) == 3
 
 

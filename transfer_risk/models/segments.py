@@ -1,74 +1,74 @@
-"""K-means segments of card holders, by the share of their payments that each merchant type takes."""
+"""K-means segments of card holders, by the share of their payments that each merchant type takes.
+
+Vectors and centres are both tables with a row per merchant type, so there may be any number of types.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from itertools import count
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from transfer_risk.features.profiles import merchant_type_mix
-from transfer_risk.functions.values import named, text
+from transfer_risk.functions.values import double, named, text
 from transfer_risk.operators.joins import lookup
-from transfer_risk.sources.scratch import materialize
+from transfer_risk.sources.scratch import materialize, materialize_with, stored_result
 
-# Cluster centres are dense, so only this many of the most widely used merchant types steer the clustering.
-# The reported distances always cover every type.
-MAX_DIMENSIONS = 1024
+# Squared distances below this are rounding noise: the account sits on a centre.
+NEGLIGIBLE = 1e-14
 
-# Distances below this are rounding noise: the account sits on its segment's mean.
-NEGLIGIBLE_DISTANCE = 1e-7
+# Distances are added up in whole numbers of this unit, so equal vectors get equal sums in any order of adding.
+UNITS = "1e18D"
 
 
-def spending_segments(cards: DataFrame, segments: int = 5, max_iterations: int = 30, seed: int = 0) -> DataFrame:
+@stored_result
+def spending_segments(cards: DataFrame, segments: int = 5, max_misplaced: float = 0.02, seed: int = 0) -> DataFrame:
     """Each account's ``segment`` and its Euclidean ``distance`` to the mean of that segment's members.
 
-    No segment is empty unless there are fewer distinct spending mixes than segments.
+    Lloyd's steps go on until at most ``max_misplaced`` of the accounts are nearer to another segment's mean.
+    All start in one segment. While one is empty, its centre is an account drawn with a chance that grows
+    with its squared distance, as in k-means++. So none stays empty unless there are too few distinct mixes.
     """
-    # An account's mix has one entry per merchant type, however many payments it made.
-    accounts = materialize(
-        merchant_type_mix(cards)
-        .groupBy("user_id")
-        .agg(*named(txn_count="sum(txn_count)", mix="sort_array(collect_list(struct(merchant_type, share)))"))
-    )
-    members = materialize(_cluster(accounts, segments, max_iterations, seed))
-    while True:
-        sizes = dict(members.groupBy("segment").count().collect())
-        measured = _with_distances(members, [sizes.get(segment, 0) for segment in range(segments)])
-        unused = [segment for segment in range(segments) if segment not in sizes]
-        outlier = unused and measured.orderBy(F.desc("distance"), "user_id").first()
-        if not outlier or outlier.distance < NEGLIGIBLE_DISTANCE:
-            return measured
-        # K-means left a segment empty: give it the mix that fits its own segment worst.
-        worst_mix = members.where(F.col("user_id") == outlier.user_id).select("mix").scalar()
-        moved = F.when(F.col("mix") == worst_mix, unused[0]).otherwise(F.col("segment"))
-        members = materialize(members.withColumn("segment", moved))
+    shares = materialize(merchant_type_mix(cards))
+    members, accounts = materialize_with(shares.selectExpr("user_id", "0 AS segment").distinct(), "count(*)")
+    sizes, drawn = [accounts, *[0] * (segments - 1)], None
+    for step in count():
+        held = lookup(shares, members, ["user_id"], ["merchant_type"])
+        chance = f"(pmod(xxhash64({seed}, {step}, user_id), {1 << 40}) + 0.5D) / {1 << 40}"
+        measured, misplaced, next_drawn, *next_sizes = materialize_with(
+            _measure(held, sizes, drawn),
+            "count_if(nearest <> segment)",
+            f"min_by(user_id, IF(squares[nearest] > {double(NEGLIGIBLE)}, -ln({chance}) / squares[nearest], NULL))",
+            *(f"count_if(nearest = {segment})" for segment in range(segments)),
+        )
+        nothing_to_fill = all(sizes) or (drawn is None and next_drawn is None)
+        if nothing_to_fill and misplaced <= max_misplaced * accounts:
+            distance = "sqrt(greatest(0D, squares[segment])) AS distance"
+            return measured.selectExpr("user_id", "txn_count", "segment", distance)
+        members, sizes = measured.selectExpr("user_id", "nearest AS segment"), next_sizes
+        drawn = None if all(sizes) else next_drawn
 
 
-def _cluster(accounts: DataFrame, segments: int, max_iterations: int, seed: int) -> DataFrame:
-    popularity = accounts.selectExpr("inline(mix)").groupBy("merchant_type").count()
-    common = [row[0] for row in popularity.orderBy(F.desc("count"), "merchant_type").take(MAX_DIMENSIONS)]
-    if len(common) < 2 or segments < 2:
-        return accounts.selectExpr("*", "0 AS segment")
+def _measure(held: DataFrame, sizes: list[int], drawn: str | None) -> DataFrame:
+    """Each account's ``squares``, its squared distances to all centres, and the ``nearest``; its own on a tie.
 
-    shares = F.expr(f"array({', '.join(f'coalesce(shares[{text(name)}], 0D)' for name in common)})")
-    vectors = accounts.selectExpr("*", "map_from_entries(mix) AS shares").select(
-        *accounts.columns, array_to_vector(shares).alias("features")
+    A distance starts from the squared length of the centre and is corrected for the types that the account uses.
+    """
+    coordinates = [f"try_divide(sum(IF(segment = {k}, share, 0D)), {size})" for k, size in enumerate(sizes)]
+    if drawn is not None:
+        coordinates[sizes.index(0)] = f"sum(IF(user_id = {text(drawn)}, share, 0D))"
+    centres, *lengths = materialize_with(
+        held.groupBy("merchant_type").agg(*named(centre=f"array({', '.join(coordinates)})")),
+        *(f"coalesce(sum(centre[{k}] * centre[{k}]), 0D)" for k in range(len(sizes))),
     )
-    model = KMeans(k=segments, maxIter=max_iterations, seed=seed, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
-
-
-def _with_distances(members: DataFrame, sizes: list[int]) -> DataFrame:
-    """Start from the squared length of the segment's mean and correct it for the types that the account uses."""
-    shares = members.selectExpr("user_id", "txn_count", "segment", "inline(mix)")
-    means = (
-        shares.groupBy("segment", "merchant_type")
-        .agg(*named(mean=f"sum(share) / array({', '.join(map(str, sizes))})[segment]"))
-        .selectExpr("*", "sum(mean * mean) OVER (PARTITION BY segment) AS squared_length")
+    squares = (
+        f"{double(length)} + sum(bigint({UNITS} * share * (share - 2 * centre[{k}]))) / {UNITS}"
+        for k, length in enumerate(lengths)
     )
+    nearest = "IF(squares[segment] = array_min(squares), segment, int(array_position(squares, array_min(squares))) - 1)"
     return (
-        lookup(shares, means, ["segment", "merchant_type"], ["user_id"])
-        .groupBy("user_id", "txn_count", "segment")
-        .agg(*named(distance="sqrt(greatest(0D, max(squared_length) + sum(share * (share - 2 * mean))))"))
+        lookup(held, centres, ["merchant_type"], ["user_id"])
+        .groupBy("user_id", "segment")
+        .agg(*named(txn_count="sum(txn_count)", squares=f"array({', '.join(squares)})"))
+        .selectExpr("*", f"{nearest} AS nearest")
     )
