@@ -2,16 +2,17 @@
 
 import math
 import random
+from statistics import fmean, variance
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of, table
-from transfer_risk.evaluation.calibration import calibrate, fit_isotonic
+from transfer_risk.evaluation.calibration import calibrate, fit_isotonic, reliability
 from transfer_risk.evaluation.curves import precision_recall_curve, roc_curve
 from transfer_risk.evaluation.estimates import EDGES, estimate_ranking_metrics, score_histogram
-from transfer_risk.evaluation.metrics import THRESHOLD_METRICS, confusion, ranking_metrics
+from transfer_risk.evaluation.metrics import THRESHOLD_METRICS, confusion, ranking_metrics, roc_auc_intervals
 from transfer_risk.evaluation.sweep import sweep
-from transfer_risk.evaluation.thresholds import choose_thresholds
+from transfer_risk.evaluation.thresholds import choose_thresholds, most_saving_threshold
 from transfer_risk.settings import THRESHOLD_METHODS
 
 GROUPS = ["model_name"]
@@ -129,3 +130,27 @@ def test_estimates_hold_for_rare_fraud_crowded_scores_and_ties(spark):
         assert estimate[:3] == truth[:3]
         assert estimate.roc_auc_estimate == pytest.approx(truth.roc_auc, abs=0.001)
         assert estimate.average_precision_estimate == pytest.approx(truth.average_precision, abs=0.01)
+
+
+def test_roc_auc_interval_equals_the_one_from_all_pairs(spark):
+    fraud, legitimate = ([score for score, label in SCORES if label == wanted] for wanted in (1, 0))
+    wins = [[(high > low) + (high == low) / 2 for low in legitimate] for high in fraud]
+    auc = fmean(map(fmean, wins))
+    error = math.sqrt(variance(map(fmean, wins)) / 4 + variance(map(fmean, zip(*wins))) / 4)
+    (found,) = roc_auc_intervals(points(spark, SCORES), GROUPS).collect()
+    assert found[1:] == pytest.approx((8, 4, auc, error, auc - 1.959964 * error, 1.0))
+
+
+def test_reliability_worked_out_by_hand(spark):
+    bands = reliability(scored(spark, [(0.1, 0), (0.3, 1), (0.5, 0), (1.0, 1), *UNUSABLE]), GROUPS, bins=2)
+    assert_same_rows(bands, [("m", 0, 2, 0.2, 0.5, 0.25), ("m", 1, 2, 0.75, 0.5, 0.125)])
+
+
+@pytest.mark.parametrize(
+    ("review_cost", "expected"),
+    [(10, (0.3, 7, 4, 1440.0, 1370.0)), (100, (0.7, 4, 3, 1400.0, 1000.0)), (2000, (math.inf, 0, 0, 0.0, 0.0))],
+)
+def test_the_most_saving_threshold_may_be_to_raise_no_alert(spark, review_cost, expected):
+    amounts = enumerate([1000.0, math.nan, 9999.0, 400.0, 5.0, 5.0, 40.0, 5.0])
+    transfers = table(spark, "transfer_id bigint, amount double", amounts)
+    assert_same_rows(most_saving_threshold(scored(spark, SCORES), transfers, review_cost), [("m", *expected)])

@@ -32,11 +32,14 @@ def fit_isotonic(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _pool_violators(steps: DataFrame, partition: Sequence[str]) -> DataFrame:
     def pool(table: pa.Table) -> pa.Table:
         table = table.sort_by("score")
-        pos, neg = table["pos"].to_numpy(), table["neg"].to_numpy()
-        starts = np.arange(len(table))
-        while not (rises := np.diff(pos / (pos + neg), prepend=-1.0) > 0).all():
-            kept = np.flatnonzero(rises)
-            pos, neg, starts = np.add.reduceat(pos, kept), np.add.reduceat(neg, kept), starts[kept]
+        # A stack of pools, each as its first step and class counts. A step is pooled at most once: linear time.
+        pools: list[tuple[int, int, int]] = []
+        for start, (pos, neg) in enumerate(zip(table["pos"].to_pylist(), table["neg"].to_pylist())):
+            while pools and pools[-1][1] * neg >= pos * pools[-1][2]:
+                start, earlier_pos, earlier_neg = pools.pop()
+                pos, neg = pos + earlier_pos, neg + earlier_neg
+            pools.append((start, pos, neg))
+        starts, pos, neg = map(np.array, zip(*pools))
         return table.take(starts).drop_columns(["pos", "neg"]).append_column("pos", [pos]).append_column("neg", [neg])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in steps.dtypes)

@@ -8,5 +8,7 @@ WITH candidates AS (
     FROM ${usable_scores}
     LEFT JOIN (SELECT transfer_id, amount FROM ${clean_transfers}) USING (transfer_id)
     WINDOW from_the_top AS (PARTITION BY model_name ORDER BY score DESC)
+    UNION ALL
+    SELECT DISTINCT model_name, 'inf'::DOUBLE, 0, 0, 0, 0 FROM ${usable_scores}
 )
 SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_saving DESC, threshold) = 1

@@ -84,7 +84,8 @@ def most_saving_threshold(scores: DataFrame, transfers: DataFrame, review_cost:
     """Per scorer, the threshold at which the stopped fraud amount most exceeds the cost of reviewing the alerts.
 
     Unlike the curve methods this weighs a large theft above a small one. ``review_cost`` is per alert,
-    in the unit of the amounts, which are never converted. Ties go to the lowest threshold.
+    in the unit of the amounts, which are never converted. Ties go to the lowest threshold. If every
+    threshold loses money, the answer is to raise no alert: an infinite threshold that saves 0.
     """
     amounts = with_finite_amount(transfers).select("transfer_id", "amount")
     rows = usable(scores)
@@ -104,7 +105,8 @@ def most_saving_threshold(scores: DataFrame, transfers: DataFrame, review_cost:
     )
     saving = f"amount_caught - {double(review_cost)} * alert_count"
     outcome = f"0 - descending AS threshold, alert_count, fraud_caught, amount_caught, {saving} AS net_saving"
-    best = f"max_by(struct({outcome}), struct({saving}, descending))"
+    no_alert = "double('inf') AS threshold, 0L AS alert_count, 0L AS fraud_caught, 0D AS amount_caught, 0D AS net_saving"
+    best = f"IF(max({saving}) < 0, struct({no_alert}), max_by(struct({outcome}), struct({saving}, descending)))"
     return candidates.groupBy("model_name").agg(*named(best=best)).selectExpr("model_name", "best.*")
 
 
