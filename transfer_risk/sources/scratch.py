@@ -76,9 +76,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="transfer-risk-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes with it."""
+    return tempfile.TemporaryDirectory(prefix="transfer-risk-", ignore_cleanup_errors=True)
