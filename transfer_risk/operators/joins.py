@@ -32,15 +32,32 @@ def lookup(
     the rows of a hot key spread by their ``spread_by`` columns. If ``rows`` are costly to compute, hot
     keys can be looked for in ``sample_from``, an earlier form of the same rows.
     """
-    if len({tuple(dict(side.dtypes)[key] for key in keys) for side in (rows, table)}) > 1:
-        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or hot keys would hash apart")
     table = reusable(table)
     if is_small(table):
+        _require_same_key_types(rows, table, keys)
         return rows.join(F.broadcast(table), list(keys), how)
+    return spread_join(rows, table, keys, spread_by, how, sample_from)
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of ``lookup``, for a table that grows in step with ``rows``."""
+    _require_same_key_types(rows, table, keys)
     slicing = Slicing.plan(rows if sample_from is None else sample_from, keys, spread_by)
     return slicing.assign(rows).join(slicing.replicate(table), slicing.partition, how).drop(SLICE)
 
 
+def _require_same_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if len({tuple(dict(side.dtypes)[key] for key in keys) for side in (rows, table)}) > 1:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or hot keys would hash apart")
+
+
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the part of ``table`` that a join with ``rows`` needs, so that a large table is only scanned."""
     return table if is_small(table) else table.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi")

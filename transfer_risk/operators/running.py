@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_risk.functions.values import named
-from transfer_risk.operators.slicing import SLICE, WHOLE_KEY, Slicing
+from transfer_risk.operators.slicing import SLICE, WHOLE_KEY, Slicing, hot_part
 
 _MARKER = "_new_in_slice"
 
@@ -54,13 +54,14 @@ def overall(function: str, value: str) -> Measure:
 
 def running(rows: DataFrame, slicing: Slicing, **measures: Measure) -> DataFrame:
     """Add one column per measure to ``rows``."""
-    return running_in_slices(rows, rows, slicing, measures).drop(SLICE)
+    rereads_hot_rows = any(measure.function == "count_distinct" for measure in measures.values())
+    return running_in_slices(rows, hot_part(rows, slicing) if rereads_hot_rows else rows, slicing, measures).drop(SLICE)
 
 
 def running_in_slices(rows: DataFrame, source: DataFrame, slicing: Slicing, measures: dict[str, Measure]) -> DataFrame:
     """``running`` for chains of steps: the result stays partitioned by ``slicing.partition``.
 
-    ``source`` has the same rows as ``rows`` but needs only the columns that the measures read. Slice
+    ``source`` needs only the ``hot_part`` of the rows and the columns that the measures read. Slice
     totals come from it, so that whatever work widened ``rows`` is not repeated for them.
     """
     distinct = {name: value for name, (_, function, value) in measures.items() if function == "count_distinct"}

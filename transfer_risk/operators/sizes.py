@@ -17,7 +17,11 @@ def is_small(rows: DataFrame) -> bool:
     input files and costs no job. Inputs of unknown size count as large.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+    return estimated_bytes(rows) < limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def reusable(rows: DataFrame) -> DataFrame:

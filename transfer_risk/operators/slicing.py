@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from transfer_risk.functions.values import text
 from transfer_risk.operators.sizes import is_small
+from transfer_risk.sources.scratch import materialize
 
 SLICE = "_slice"
 WHOLE_KEY = -1
@@ -54,31 +55,42 @@ class Slicing:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Choose cuts for ``rows``. Their key and order columns are read twice, so pass a cheap plan."""
-        uncut = cls(tuple(keys), tuple(order))
+        return cls.plan_together(rows, [cls(tuple(keys), tuple(order))])[0]
+
+    @staticmethod
+    def plan_together(rows: DataFrame, uncut: Sequence[Slicing]) -> list[Slicing]:
+        """``plan`` for several groupings of the same rows, from one count and one sample."""
         # Without keys the only group is the whole input, which is cut whatever its size.
-        if keys and is_small(rows):
-            return uncut
+        keyed = all(slicing.keys for slicing in uncut)
+        if keyed and is_small(rows):
+            return list(uncut)
         settings = rows.sparkSession.conf
         total = rows.count()
         slices = int(settings.get("spark.sql.shuffle.partitions"))
-        if keys:
+        if keyed:
             # Slices of keys are placed by hash, which is only even when there are many of them per task.
             min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
             slices = min(slices * SLICES_PER_SHUFFLE_PARTITION, total // min_rows)
         slices = min(slices, total, MAX_SLICES)
         if slices < 2:
-            return uncut
+            return list(uncut)
 
         sample_size = min(total, max(slices * SAMPLE_ROWS_PER_SLICE, MIN_SAMPLE_ROWS))
-        positions = rows.sample(fraction=sample_size / total, seed=0).selectExpr(f"{uncut.position} AS position")
+        sample = rows.sample(fraction=sample_size / total, seed=0)
+        if len(uncut) > 1:
+            sample = materialize(sample.select(*{name for each in uncut for name in (*each.keys, *each.order)}))
+        return [slicing._cut(sample, every=sample_size // slices) for slicing in uncut]
+
+    def _cut(self, sample: DataFrame, every: int) -> Slicing:
+        positions = sample.selectExpr(f"{self.position} AS position")
         cuts = (
             positions.selectExpr("position", "row_number() OVER (PARTITION BY position.key ORDER BY position) AS place")
-            .where(f"place > 1 AND (place - 1) % {sample_size // slices} = 0")
+            .where(f"place > 1 AND (place - 1) % {every} = 0")
             .selectExpr("position.key", "place", f"to_json(position, {_TO_THE_MICROSECOND})")
             .collect()
         )
         distinct_cuts = dict.fromkeys(Cut(key_hash, position) for key_hash, _, position in sorted(cuts))
-        return replace(uncut, cuts=tuple(distinct_cuts), position_type=positions.dtypes[0][1])
+        return replace(self, cuts=tuple(distinct_cuts), position_type=positions.dtypes[0][1])
 
     @property
     def key_hash(self) -> str:
@@ -145,6 +157,12 @@ class Slicing:
         return single.where(f"NOT ({self.is_hot})").unionByName(folded)
 
 
+def hot_part(rows: DataFrame, *slicings: Slicing) -> DataFrame:
+    """At least the rows of the keys that these slicings cut. They are stored, as no scan can skip to them."""
+    conditions = [slicing.is_hot for slicing in slicings if slicing.cuts]
+    return materialize(rows.where(" OR ".join(conditions))) if conditions else rows
+
+
 def _constant(document: str, data_type: str) -> str:
     """A nested literal, which Spark parses once while it plans."""
     return f"from_json({text(document)}, '{data_type}', map('mode', 'FAILFAST'))"
