@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, at, table
 from transfer_risk.graph.communities import account_communities
 from transfer_risk.graph.flows import circular_flows, trace_stolen_funds
+from transfer_risk.graph.lookalikes import lookalike_accounts
 from transfer_risk.graph.proximity import hops_to_known_fraud, propagate_risk
 from transfer_risk.graph.rings import fraud_rings
 from transfer_risk.sources.tables import TRANSFERS
@@ -76,3 +77,34 @@ def test_planted_circles_are_found_although_everyone_pays_one_shop(spark):
     assert all(found[member].community_id == circle[0] for circle in circles for member in circle)
     assert found["hermit"][1:] == ("hermit", 1, 0, 0, None)
     assert found["shop"].outside_share == pytest.approx(5 / 6)
+
+
+def test_a_label_travels_as_far_as_it_must_or_a_warning_says_so(spark):
+    # Each link of the chain is weaker than the one before, so the first label advances one account at a time.
+    links = [(f"n{i:02d}", f"n{i + 1:02d}", 0, 0) for i in range(16) for _ in range(1 if i == 15 else 20 - i)]
+    with pytest.warns(UserWarning, match="had not settled after 10"):
+        account_communities(transfers(spark, links), max_iterations=10)
+    assert_same_rows(account_communities(transfers(spark, links)).groupBy("community_id").count(), [("n00", 17)])
+
+
+def test_circles_cost_what_their_number_costs(spark):
+    # Pairing the first two legs before comparing their times would take 40 billion rows.
+    legs = spark.range(400_002).selectExpr(
+        "id AS transfer_id",
+        "CASE WHEN id = 400001 THEN 'ca' WHEN id BETWEEN 200000 AND 399999 THEN 'ab' ELSE 'bc' END AS leg",
+        "left(leg, 1) AS user_id",
+        "timestamp_millis(1612137600000 + id) AS event_time",
+        "right(leg, 1) AS recipient_id",
+        "0 AS is_fraud",
+    )
+    circles = circular_flows(legs).groupBy("second_transfer_id", "third_transfer_id", "account_id").count()
+    assert_same_rows(circles, [(400_000, 400_001, "a", 200_000)])
+
+
+def test_lookalikes_count_a_hub_without_pairing_its_customers(spark):
+    # Pairing them would take five billion rows.
+    customers = spark.range(100_000).selectExpr("string(id) AS user_id", "'hub' AS recipient_id", "0 AS is_fraud")
+    links = [("a", other, 0, 0) for other in ("hub", "x", "y", "p")] + [("x", "c", 0, 0), ("c", "y", 0, 0)]
+    links += [(other, "b", 1, 0) for other in ("hub", "x", "y", "y", "q", "r", "b")]
+    found = lookalike_accounts(customers.union(transfers(spark, links).select(customers.columns)))
+    assert_same_rows(found, [("a", "b", 4, 5, 3, 0.5, 1), ("x", "y", 3, 3, 3, 1.0, 0)])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
 from transfer_risk.functions.values import named
-from transfer_risk.graph.edges import BOTH_DIRECTIONS, iterate, message_passing
+from transfer_risk.graph.edges import BOTH_DIRECTIONS, ITERATIONS_PER_PLAN, message_passing
 from transfer_risk.operators.joins import lookup
-from transfer_risk.sources.scratch import materialize
+from transfer_risk.sources.scratch import materialize, materialize_with
 
 # One account in this many keeps its label in an iteration; otherwise two neighbours could swap forever.
 RESTING_ONE_IN = 5
@@ -17,13 +19,16 @@ RESTING_ONE_IN = 5
 VOTE_UNITS = 1e9
 
 
-def account_communities(transfers: DataFrame, iterations: int = 10) -> DataFrame:
+def account_communities(transfers: DataFrame, max_iterations: int = 500) -> DataFrame:
     """Each account's community, named after its least member, and how many of its transfers leave it.
 
     Every account starts alone and repeatedly adopts the label that its neighbours vote for (Raghavan,
     Albert and Kumara, 2007). A vote grows with the log of the transfers between the two and shrinks with
     the root of the voter's number of neighbours, so a business that deals with everyone does not pull
     all circles into one. Direction is ignored, and transfers to oneself count for nothing.
+
+    Voting goes on until every account holds the label that wins its vote. If ``max_iterations`` end it
+    sooner, a warning says how many do not.
     """
     edges = materialize(
         transfers.where(BOTH_PARTIES_KNOWN)
@@ -38,17 +43,29 @@ def account_communities(transfers: DataFrame, iterations: int = 10) -> DataFrame
     with message_passing(edges) as send:
 
         def vote(labels: DataFrame, iteration: int) -> DataFrame:
-            rests = f"source = target AND pmod(xxhash64({iteration}, target), {RESTING_ONE_IN}) = 0"
+            rests = f"pmod(xxhash64({iteration}, source), {RESTING_ONE_IN}) = 0"
+            winner = "max(struct(votes, label)).label"
             weight = f"bigint({VOTE_UNITS}D * log1p(transfers) / sqrt(neighbours))"
             return (
                 send(labels)
                 .groupBy("target", "label")
-                .agg(*named(rests=f"any({rests})", votes=f"sum({weight})", voters="count(*)"))
+                .agg(*named(is_own="any(source = target)", votes=f"sum({weight})", voters="count(*)"))
                 .groupBy(*named(source="target"))
-                .agg(*named(neighbours="sum(voters)", label="max(struct(rests, votes, label)).label"))
+                .agg(*named(neighbours="sum(voters)", own="max(IF(is_own, label, NULL))", winner=winner))
+                .selectExpr("source", "neighbours", f"IF({rests}, own, winner) AS label", "own <> winner AS outvoted")
             )
 
-        heard = send(materialize(iterate(alone, vote, iterations)))
+        labels, outvoted = alone, 0
+        for first in range(0, max_iterations, ITERATIONS_PER_PLAN):
+            for iteration in range(first, min(first + ITERATIONS_PER_PLAN, max_iterations)):
+                labels = vote(labels, iteration)
+            labels, outvoted = materialize_with(labels, "count_if(outvoted)")
+            if not outvoted:
+                break
+        if outvoted:
+            warnings.warn(f"{outvoted} accounts had not settled after {max_iterations} iterations", stacklevel=2)
+
+        heard = send(labels)
         members = materialize(
             heard.groupBy("target", "label")
             .agg(*named(is_own="any(source = target)", transfers="sum(transfers)"))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from transfer_risk.functions.calendar import DAY, SECOND, block_of
 from transfer_risk.functions.values import named
 from transfer_risk.graph.edges import with_both_ends
-from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.joins import as_of_join, lookup, stack
+from transfer_risk.operators.running import before, running
 from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.slicing import Slicing
 from transfer_risk.operators.trailing import trailing
 from transfer_risk.sources.scratch import materialize, materialize_with
 
+_LINK = ["window", "source", "target"]
+
 
 def _moves(transfers: DataFrame, span: int) -> DataFrame:
     """The dated transfers between two different accounts, with the ``span``-long ``block`` that they lie in."""
@@ -61,7 +65,9 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
     """Every three transfers A to B, B to C and C to A, in that order of time, within ``max_duration`` microseconds.
 
     Triangles of accounts are found first, among links that stand for all the transfers of a pair in a
-    window of two blocks. Only the transfers on those triangles are then combined.
+    window of two blocks. The transfers of those links are numbered in time order. A first transfer finds
+    the last third one that is in time, and so the range of second ones between them, each of which closes
+    a circle. Only such ranges are expanded, so the cost follows the number of circles.
     """
     moves = _moves(transfers, max_duration).selectExpr(
         "transfer_id",
@@ -80,31 +86,43 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
         )
     )
     used = routes.selectExpr("window", "stack(3, a, b, b, c, c, a) AS (source, target)").distinct()
-    legs = materialize(lookup(moves, used, ["window", "source", "target"], ["transfer_id"], "left_semi"))
+    legs = materialize(lookup(moves, used, _LINK, ["transfer_id"], "left_semi"))
+    legs = materialize(running(legs, Slicing.plan(legs, _LINK, ["micros", "transfer_id"]), place=before("sum", "1")))
 
     def leg(name: str, source: str, target: str, condition: str = "true") -> DataFrame:
+        ends = f"source AS {source}", f"target AS {target}"
         return legs.where(condition).selectExpr(
-            "window",
-            f"source AS {source}",
-            f"target AS {target}",
-            f"transfer_id AS {name}_transfer_id",
-            f"micros AS {name}",
+            "window", *ends, "place", f"transfer_id AS {name}_transfer_id", f"micros AS {name}"
         )
 
-    return (
-        routes.join(leg("first", "a", "b", "block = window"), ["window", "a", "b"])
+    def latest(paths: DataFrame, source: str, target: str, at: str, name: str, inclusive: bool = True) -> DataFrame:
+        """Add, as ``name``, the last transfer of a link up to the instant ``at``."""
+        link = f"{source} AS source", f"{target} AS target", f"{at} AS micros", "first_transfer_id AS transfer_id"
+        probes = reusable(paths).selectExpr("*", *link)
+        matched = as_of_join(probes, legs, _LINK, "micros", "transfer_id", inclusive)
+        return matched.selectExpr(*paths.columns, f"matched AS {name}")
+
+    def extend(paths: DataFrame, name: str, source: str, target: str, after: str) -> DataFrame:
+        """Continue each path with every transfer of a link later than ``after``, up to its ``last_<name>``."""
+        low, high = "coalesce(too_early.place + 1, 0)", f"last_{name}.place"
+        ranges = latest(paths, source, target, after, "too_early").where(f"{low} <= {high}")
+        places = materialize(ranges.selectExpr(*paths.columns, f"explode(sequence({low}, {high})) AS place"))
+        keys = ["window", source, target, "place"]
+        return lookup(places, leg(name, source, target), keys, ["first_transfer_id"], "inner").drop("place")
+
+    paths = (
+        lookup(leg("first", "a", "b", "block = window"), routes, ["window", "a", "b"], ["first_transfer_id"], "inner")
         .where(f"first < bc.last AND ca.first - first <= {max_duration}")
-        .join(leg("second", "b", "c"), ["window", "b", "c"])
-        .where(f"first < second AND second < ca.last AND second - first < {max_duration}")
-        .join(leg("third", "c", "a"), ["window", "c", "a"])
-        .where(f"second < third AND third - first <= {max_duration}")
-        .selectExpr(
-            "first_transfer_id",
-            "second_transfer_id",
-            "third_transfer_id",
-            "a AS account_id",
-            f"(third - first) / {SECOND} AS elapsed_seconds",
-        )
+        .drop("ab", "bc", "ca", "place")
+    )
+    paths = latest(paths, "c", "a", f"first + {max_duration}", "last_third").where("last_third.micros > first")
+    paths = latest(paths, "b", "c", "last_third.micros", "last_second", inclusive=False)
+    return extend(extend(paths, "second", "b", "c", after="first"), "third", "c", "a", after="second").selectExpr(
+        "first_transfer_id",
+        "second_transfer_id",
+        "third_transfer_id",
+        "a AS account_id",
+        f"(third - first) / {SECOND} AS elapsed_seconds",
     )
 
 

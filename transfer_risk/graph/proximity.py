@@ -27,26 +27,35 @@ def hops_to_known_fraud(transfers: DataFrame) -> DataFrame:
     """Each account's fewest ``hops``, in either direction, to a known account, and the least such account.
 
     Both are null when none can be reached. This is a breadth-first search from all known accounts at
-    once, without a limit on its depth.
+    once, without a limit on its depth. A small frontier is broadcast, and the edges of finished accounts
+    are dropped whenever these have become a quarter of all that were left.
     """
     links = transfers.where(BOTH_PARTIES_KNOWN)
     accounts, found = _accounts(links)
+    edges = materialize(links.selectExpr(BOTH_DIRECTIONS).distinct())
     frontier = accounts.where("is_known").selectExpr("account_id", "0 AS hops", "account_id AS nearest_known")
-    reached, recent = [frontier], frontier
-    with message_passing(materialize(links.selectExpr(BOTH_DIRECTIONS).distinct())) as send:
-        while found:
-            neighbours = (
-                send(frontier.withColumnRenamed("account_id", "source"))
-                .groupBy(*named(account_id="target"))
-                .agg(*named(hops="min(hops) + 1", nearest_known="min(nearest_known)"))
-            )
-            # Links have no direction, so a neighbour that was already reached is in one of the last two levels.
-            level, found = materialize_with(neighbours.join(recent, "account_id", "left_anti"), "count(*)")
-            recent, frontier = stack([frontier, level]), level
-            reached.append(level)
-            if len(reached) > ITERATIONS_PER_PLAN:
-                reached = [materialize(stack(reached))]
-    return accounts.select("account_id").join(stack(reached), "account_id", "left")
+    stored, levels, recent = [], [frontier], frontier
+    left, finished = accounts.count(), 0
+    while found:
+        senders = frontier.withColumnRenamed("account_id", "source")
+        neighbours = (
+            lookup(edges, senders, ["source"], ["target"], "inner")
+            .groupBy(*named(account_id="target"))
+            .agg(*named(hops="min(hops) + 1", nearest_known="min(nearest_known)"))
+        )
+        finished += found
+        # Links have no direction, so a neighbour that was already reached is in one of the last two levels.
+        level, found = materialize_with(neighbours.join(recent, "account_id", "left_anti"), "count(*)")
+        if found and 4 * finished >= left:
+            done = stack([*stored, *levels]).select("account_id")
+            unfinished = lookup(edges, done.toDF("source"), ["source"], ["target"], "left_anti")
+            edges = materialize(lookup(unfinished, done.toDF("target"), ["target"], ["source"], "left_anti", edges))
+            left, finished = left - finished, 0
+        recent, frontier = stack([frontier, level]), level
+        levels.append(level)
+        if len(levels) > ITERATIONS_PER_PLAN:
+            stored, levels = [*stored, materialize(stack(levels))], []
+    return accounts.select("account_id").join(stack([*stored, *levels]), "account_id", "left")
 
 
 def propagate_risk(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -76,7 +85,8 @@ def propagate_risk(transfers: DataFrame, iterations: int = 20, damping: float =
     )
 
     all_in_pool = transfers.sparkSession.sql("SELECT '' AS source, 1D AS risk")
-    with message_passing(materialize(shares.where("share IS NOT NULL"))) as send:
+    edges = shares.where("share IS NOT NULL").groupBy("source", "target").agg(*named(share="sum(share)"))
+    with message_passing(materialize(edges)) as send:
 
         def pass_on(risk: DataFrame, _: int) -> DataFrame:
             return send(risk).groupBy("target").agg(*named(risk="sum(risk * share)")).toDF("source", "risk")

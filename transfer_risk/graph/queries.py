@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.functions.calendar import instant
-from transfer_risk.graph import communities, flows, proximity, rings
+from transfer_risk.graph import communities, flows, lookalikes, proximity, rings
 from transfer_risk.settings import Periods
 from transfer_risk.sources.tables import read_transfers
 
@@ -41,3 +41,8 @@ def circular_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's circle of regular counterparties, and how often it deals outside that circle."""
     return communities.account_communities(read_transfers(spark, data_dir))
+
+
+def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that share at least three contacts and half of all that either has."""
+    return lookalikes.lookalike_accounts(read_transfers(spark, data_dir))
