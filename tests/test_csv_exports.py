@@ -3,14 +3,19 @@
 import csv
 import gzip
 import io
+from unittest.mock import patch
 
+import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, at, rows_of, settings
+from tests.support import assert_same_rows, at, physical_plan, rows_of, settings, table
+from transfer_risk.features.table import FEATURES, build_features, feature_columns
+from transfer_risk.sources import versions
 from transfer_risk.sources.csv_exports import TRANSFER_EXPORT, parse_lines, read_lines
-from transfer_risk.sources.ingested import ingest_cards, ingest_transfers
+from transfer_risk.sources.ingested import TRANSFER_LOG, ingest_cards, ingest_transfers
+from transfer_risk.sources.tables import CARD_TXNS
 
 HEADER = "UserID,EventTime,RecipientID,Amount,Currency,IsFraud"
 TIME = "2021-02-07 17:50:30+03:00"
@@ -100,6 +105,49 @@ def test_line_numbers_hold_when_files_are_read_in_many_blocks(spark, tmp_path):
     assert rows_of(parsed.select("file_name", "file_line", "user_id", "amount")) == expected
 
 
+def test_files_with_hidden_names_are_read_once_and_bookkeeping_is_not(spark, tmp_path):
+    exports = ["_a.csv", ".b 1%+.csv.gz", "c.csv"]
+    files = {name: [HEADER, "", f"{name},{TIME},b,1,RUB,0"] for name in [*exports, ".c.csv.tmp", "_SUCCESS"]}
+    parsed = parse(spark, write_exports(tmp_path, files, "\r\n")).orderBy("line_id")
+    assert rows_of(parsed.select("file_name", "file_line", "user_id")) == [(name, 3, name) for name in sorted(exports)]
+    assert rows_of(parse(spark, f"{tmp_path}/_a.csv").select("user_id")) == [("_a.csv",)]
+
+
+def test_only_the_first_line_is_a_header_and_lines_meet_one_join(spark, tmp_path, as_if_large):
+    parsed = parse(spark, write_exports(tmp_path, {"a.csv": ["junk", HEADER, f"a,{TIME},b,1,RUB,0"]}))
+    assert physical_plan(parsed).count("Join") == 1
+    assert_same_rows(parsed.select("file_line", "reason"), [(2, "missing_column"), (3, "missing_column")])
+
+
+def test_a_replay_recovers_iso_times_once_even_after_a_stop(spark, tmp_path):
+    times = [TIME, "2021-02-07T17:50:30+03:00", "2021-02-07 14:50:30Z", "2021-02-07t14:50:30z"]
+    lines = [HEADER, *[f"a,{time},b,1,RUB,0" for time in times], "a,2021-02-07T14:50:30Z,b,lots,RUB,0"]
+    exports, folder = write_exports(tmp_path / "in", {"t.csv": lines}), f"{tmp_path}/out"
+    ingest_transfers(spark, exports, folder)
+    with patch.object(versions, "write_json", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        TRANSFER_LOG.replay(spark, folder, iso_times=True)
+    assert TRANSFER_LOG.stored(spark, folder).quarantined().count() == 4
+
+    at_once = ingest_transfers(spark, exports, f"{tmp_path}/at-once", iso_times=True)
+    assert_same_rows(at_once.accepted().select("file_line", "event_time"), [(line, MOMENT) for line in (2, 3, 4)])
+    for iso_times in (True, True, False, True):
+        replayed = TRANSFER_LOG.replay(spark, folder, iso_times)
+        assert_same_rows(replayed.accepted(), at_once.accepted())
+    assert_same_rows(replayed.quarantined().select("file_line", "reason"), [(5, "bad_event_time"), (6, "bad_amount")])
+
+
+def test_further_numeric_columns_become_features(spark, tmp_path):
+    files = {
+        "a.csv": [f",{HEADER},Device age,DeviceID,Note,score,reason", f'0,a,{TIME},b,1,RUB,0,"2.5",77,9,NaN,4'],
+        "b.csv": [f"Note,{HEADER},Unnamed: 0", f"fine,a,{TIME},b,1,RUB,0,1"],
+    }
+    log = ingest_transfers(spark, write_exports(tmp_path / "in", files), f"{tmp_path}/out").widened()
+    features = build_features(log.withColumnRenamed("line_id", "transfer_id"), table(spark, CARD_TXNS, []))
+    extras = ("Device_age", "extra_reason", "extra_score")
+    assert feature_columns(features) == ("amount", *extras, *FEATURES[1:])
+    assert rows_of(features.orderBy("transfer_id").select(*extras)) == [(2.5, 4.0, None), (None, None, None)]
+
+
 ANY_TEXT = st.text(st.sampled_from('",\\ \t ') | st.characters(codec="utf-8", exclude_characters="\r\n"), max_size=8)
 ANY_RECORD = st.tuples(ANY_TEXT, ANY_TEXT, st.floats(allow_nan=False, allow_infinity=False), ANY_TEXT, st.booleans())
 

@@ -7,8 +7,11 @@ import pytest
 
 from tests.support import assert_same_rows, at, physical_plan, rows_of, table
 from transfer_risk.features.attempts import payments_with_steps
+from transfer_risk.features.diagnostics import fraud_rate_by_acquaintance
 from transfer_risk.features.history import history_features
+from transfer_risk.features.point_in_time import card_profile_at_transfers
 from transfer_risk.features.profiles import card_profile, warmup_rows
+from transfer_risk.features.queries import authentication_step_stats
 from transfer_risk.features.roles import RECIPIENT, SENDER
 from transfer_risk.features.table import FEATURES, SCHEMA, build_features, profile_features
 from transfer_risk.functions.calendar import in_warmup, instant
@@ -155,3 +158,24 @@ def test_retries_after_declines_are_steps_of_one_payment(spark):
         payments_with_steps(table(spark, CARD_TXNS, rows)).select("merchant_id", "approved", "steps"),
         [(1, True, 3), (1, True, 1), (2, False, 1), (2, None, 1)],
     )
+
+
+def test_an_account_active_only_in_march_has_step_statistics(spark, tmp_path):
+    cards = table(spark, CARD_TXNS, [("late", at("03-30 10:00"), "k", 1, "", 1.0, "RUB", "RU", True)])
+    cards.write.parquet(f"{tmp_path}/card_txns.parquet")
+    assert_same_rows(authentication_step_stats(spark, str(tmp_path)).select("user_id", "steps_sum"), [("late", 1)])
+
+
+@pytest.mark.parametrize("job", [build_features, card_profile_at_transfers])
+def test_hot_keys_do_not_multiply_the_scans_of_a_log(spark, awkward_bank, as_if_large, job):
+    plan = physical_plan(job(read_transfers(spark, awkward_bank), read_cards(spark, awkward_bank)))
+    assert "_slice" in plan
+    assert 1 <= plan.count("transfers.parquet") <= 2 and plan.count("card_txns.parquet") <= 2
+
+
+def test_fraud_rate_by_acquaintance_worked_out_by_hand(spark):
+    links = [("a", "b", 3, 0), ("a", "b", 1, 1), ("a", "b", 2, None), ("a", "b", 4, 1)]
+    links += [("b", "a", 5, 0), (None, "b", 1, 1)]
+    rows = [(i, by, at(f"02-0{day} 10:00"), to, 1.0, "RUB", label) for i, (by, to, day, label) in enumerate(links)]
+    rates = fraud_rate_by_acquaintance(table(spark, TRANSFERS, rows), well_known_from=2)
+    assert_same_rows(rates, [(0, 2, 1, 0.5), (1, 1, 0, None), (2, 2, 1, 0.5)])

@@ -10,9 +10,10 @@ from transfer_risk.features.profiles import card_profile
 from transfer_risk.features.table import build_features
 from transfer_risk.functions.calendar import with_split
 from transfer_risk.maintenance.card_profiles import CardProfiles
-from transfer_risk.maintenance.corrections import TransferLog, corrected_log
+from transfer_risk.maintenance.corrections import TransferLog, corrected_log, fraud_label_delay, winning_corrections
 from transfer_risk.maintenance.history_state import IncrementalHistory
 from transfer_risk.maintenance.restatement import RestatableFeatures
+from transfer_risk.maintenance.version_history import TransferVersions
 from transfer_risk.plain_sql import plain_sql
 from transfer_risk.sources.batch_tables import KeyedTable
 from transfer_risk.sources.tables import (
@@ -59,7 +60,7 @@ def test_history_by_load_equals_one_run_despite_a_stop_and_a_repeat(spark, awkwa
     assert_matches_sql(history.read().drop("load_no"), in_one_run, awkward_bank)
 
 
-def test_card_profiles_by_load_equal_one_run_despite_a_stop_and_a_repeat(spark, awkward_bank, tmp_path):
+def test_card_profiles_by_load_equal_one_run_despite_a_stop_and_a_repeat(spark, awkward_bank, tmp_path, either_size):
     cards = read_cards(spark, awkward_bank).where("event_time IS NOT NULL")
     loads = {"february": cards.where("month(event_time) = 2"), "others": cards.where("month(event_time) <> 2")}
     profiles = CardProfiles(spark, str(tmp_path))
@@ -84,5 +85,50 @@ def test_restatement_writes_only_the_rows_that_a_correction_reaches(spark, tmp_p
     for batch in ("fix", "same-fix-again"):
         features.restate(transfers, cards, void, batch)
         assert_same_rows(features.read(), build_features(corrected_log(transfers, void), cards))
-    written = spark.read.parquet(features.table.versions.latest().path)
+    written = spark.read.parquet(f"{tmp_path}/{features.table.layers()[-1].folder}")
     assert sorted(row.transfer_id for row in written.collect()) == [1, 2, 3]
+
+
+def test_an_older_correction_in_a_later_batch_does_not_undo_a_void(spark, tmp_path):
+    rows = [(i, "a", at(f"02-0{i} 12:00"), "b", 10.0, "RUB", 0) for i in (1, 2, 3)]
+    transfers, cards = table(spark, TRANSFERS, rows), table(spark, CARD_TXNS, [])
+    void = table(spark, TRANSFER_CORRECTIONS, [(1, 2, at("03-02 00:00"), True, *[None] * 6)])
+    older = table(spark, TRANSFER_CORRECTIONS, [(2, 2, at("03-01 00:00"), False, *rows[1][1:])])
+
+    features = RestatableFeatures(spark, str(tmp_path))
+    features.create(transfers, cards)
+    features.restate(transfers, cards, void, "void")
+    features.restate(corrected_log(transfers, void), cards, older, "older")
+    assert_same_rows(features.read().select("transfer_id", "sender_prev_count"), [(1, 0), (3, 1)])
+
+
+def test_versions_do_not_depend_on_batches_and_give_the_log_of_any_day(spark, awkward_bank, tmp_path, as_if_large):
+    transfers, corrections = read_transfers(spark, awkward_bank), read_corrections(spark, awkward_bank)
+    versions = TransferVersions(spark, str(tmp_path))
+    versions.create(transfers)
+    for number, part in enumerate(["correction_id % 2 = 0", "correction_id % 3 = 0", "correction_id % 2 <> 0"]):
+        versions.apply(corrections.where(part), f"batch-{number}")
+    assert_matches_sql(versions.history(), plain_sql("transfer_versions"), awkward_bank)
+
+    moment = at("02-15 00:00")
+    issued = corrections.where(F.col("corrected_at").isNull() | (F.col("corrected_at") <= moment))
+    assert_same_rows(versions.as_of(moment), corrected_log(transfers, winning_corrections(issued)))
+
+
+def test_label_delays_worked_out_by_hand(spark):
+    def values(label):
+        return "a", at("02-10 12:00"), "b", 1.0, "RUB", label
+
+    transfers = table(spark, TRANSFERS, [(i, *values(int(i == 5))) for i in range(1, 7)])
+    reports = [
+        (1, "02-11 11:59", 1),
+        (2, "02-04 12:00", 1),  # dated before its transfer
+        (3, "02-13 12:00", 1),
+        (3, "02-20 12:00", 1),  # the first report counts
+        (4, "02-13 23:00", 1),
+        (5, "02-15 12:00", 1),  # the log already knew
+        (6, "02-15 12:00", 1),
+        (6, "02-16 12:00", 0),  # withdrawn
+    ]
+    rows = [(number, i, at(time), False, *values(label)) for number, (i, time, label) in enumerate(reports)]
+    assert_same_rows(fraud_label_delay(transfers, table(spark, TRANSFER_CORRECTIONS, rows)), [(0, 2, 0.5), (3, 2, 1.0)])

@@ -1,13 +1,14 @@
 """Versioned outputs and batch tables, above all when a job stops halfway."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import assert_same_rows, table
 from transfer_risk.session import concurrently
+from transfer_risk.sources import batch_tables
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
 from transfer_risk.sources.scratch import intermediates, materialize, new_folder
 from transfer_risk.sources.versions import Versions, publish
@@ -66,6 +67,34 @@ def test_append_table_keeps_every_row_across_compaction(spark, tmp_path):
     assert stored.read().count() == 5 and len({Path(file).parent for file in stored.read().inputFiles()}) == 3
 
 
+@pytest.mark.parametrize("keyed", [True, False])
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path, keyed):
+    if keyed:
+        stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    else:
+        stored = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=1, bucket_by=["key"])
+    write = stored.upsert if keyed else stored.append
+    write(table(spark, SCHEMA, [(key, "old") for key in range(2000)]).coalesce(1), "history")
+    with patch.object(batch_tables, "BUCKET_BYTES", 1000):
+        write(table(spark, SCHEMA, [(-1, "new")]), "today")
+
+    part = stored.read_for(table(spark, SCHEMA, [(7, "x"), (-1, "x")]))
+    assert_same_rows(part.where("key IN (7, -1)"), [(7, "old"), (-1, "new")])
+    assert len([file for file in part.inputFiles() if "compacted" in file]) <= 2
+    assert len(stored.read().inputFiles()) > 16 and stored.read().count() == 2001
+
+
+def test_a_fresh_handle_finds_the_live_layers_without_listing_old_batches(spark, tmp_path):
+    for number in range(7):
+        stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=3)
+        with patch.object(batch_tables, "list_names", side_effect=AssertionError):
+            require_in_step([stored], f"b{number}")
+            stored.upsert(table(spark, SCHEMA, [(1, str(number))]), f"b{number}")
+            assert stored.has("b0") and not stored.has("b7")
+    assert [layer.label for layer in stored.layers()] == ["_compacted", "b6"]
+    assert stored.batches() == [f"b{number}" for number in range(7)]
+
+
 def test_a_half_applied_batch_blocks_the_next_one(spark, tmp_path):
     tables = [AppendTable(spark, f"{tmp_path}/{name}", SCHEMA) for name in "ab"]
     tables[0].append(table(spark, SCHEMA, []), "monday")

@@ -1,6 +1,7 @@
 """Streaming jobs against brute force, with rows out of order and a micro-batch that is delivered twice."""
 
 import math
+import os
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -15,7 +16,6 @@ from tests.support import assert_matches_sql, assert_same_rows, at, table
 from tests.test_csv_exports import HEADER, TIME, write_exports
 from transfer_risk.models.linear import LinearModel
 from transfer_risk.plain_sql import plain_sql
-from transfer_risk.sources.csv_exports import read_lines
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFERS, read_cards, read_saved_model
 from transfer_risk.streaming.accounts import AccountState, TransferScorer
 from transfer_risk.streaming.bursts import SenderBursts
@@ -98,7 +98,7 @@ def test_recipient_fan_in(spark, tmp_path, either_size):
     assert_same_rows(replay(spark, tmp_path, RecipientFanIn, {TRANSFERS: halves(BANK["transfers"])}), expected)
 
 
-def test_account_state(spark, tmp_path):
+def test_account_state(spark, tmp_path, either_size):
     expected = []
     for role, own, other in (("sender", SENDER, RECIPIENT), ("recipient", RECIPIENT, SENDER)):
         for account, rows in grouped((row[own], row) for row in DATED if row[own] is not None):
@@ -145,7 +145,7 @@ def test_declines_before_transfer(spark, tmp_path, either_size):
     assert_same_rows(replay(spark, tmp_path, DeclinesBeforeTransfer, feeds), expected)
 
 
-def test_scores_use_only_what_had_arrived(spark, awkward_bank, tmp_path):
+def test_scores_use_only_what_had_arrived(spark, awkward_bank, tmp_path, either_size):
     model = LinearModel.from_table(read_saved_model(spark, awkward_bank))
     scorer = partial(TransferScorer, model=model, cards=read_cards(spark, awkward_bank))
     arrivals = sorted(BANK["transfers"], key=lambda row: row[ID])
@@ -153,17 +153,31 @@ def test_scores_use_only_what_had_arrived(spark, awkward_bank, tmp_path):
     assert_matches_sql(scores, plain_sql("scores_on_arrival"), awkward_bank)
 
 
-def test_each_landed_file_is_added_once(spark, tmp_path):
+def test_the_scorer_refuses_a_batch_with_earlier_ids(spark, tmp_path):
+    def arrive(batch, *ids):
+        scorer = TransferScorer(spark, str(tmp_path), LinearModel((), 0.0), table(spark, CARD_TXNS, []))
+        scorer.apply(table(spark, TRANSFERS, [(i, "a", at("02-01 10:00"), "b", 1.0, "RUB", 0) for i in ids]), batch)
+        return scorer.result().select("transfer_id", "sender_prev_count")
+
+    arrive("first", 1, 5)
+    with pytest.raises(ValueError, match="holds transfer 4"):
+        arrive("late", 4, 6)
+    assert_same_rows(arrive("next", 6), [(1, 0), (5, 1), (6, 2)])
+
+
+def test_each_landed_file_is_added_once_whatever_its_name_or_age(spark, tmp_path):
     # Made-up exports; "garbage" stands for a corrupted line.
-    first = {"b.csv": [HEADER, f"a,{TIME},b,5,RUB,1", f"a,{TIME},b,5,RUB,1", "garbage"]}
-    second = {"a.csv.gz": [HEADER, "a,,b,,RUB,"], "c.csv": [HEADER]}
-    for files in (first, second):
-        stream = read_lines(spark.readStream, write_exports(tmp_path / "landing", files))
-        drain(TransferFileIngest(spark, f"{tmp_path}/job"), [stream], crash_after_writing=files is first)
-
-    job = TransferFileIngest(spark, f"{tmp_path}/job")
-    assert_same_rows(
-        job.result(),
-        [("b.csv", "train", 2, 2, 10.0), ("b.csv", "rejected", 1, 0, 0.0), ("a.csv.gz", "unknown", 1, 0, 0.0)],
-    )
+    undated = [HEADER, "a,,b,,RUB,"]
+    first = {"b.csv": [HEADER, f"a,{TIME},b,5,RUB,1", f"a,{TIME},b,5,RUB,1", "garbage"], "_a.csv": undated}
+    second = {"a.csv.gz": undated, "c.csv": [HEADER], ".b.csv.gz": undated}
+    landing = tmp_path / "landing"
+    for files, days_old in ((first, 0), (second, 30)):
+        write_exports(landing, files)
+        for name in files:
+            os.utime(landing / name, (0, (landing / name).stat().st_mtime - days_old * 86_400))
+        job = TransferFileIngest(spark, f"{tmp_path}/job", str(landing))
+        drain(job, [], crash_after_writing=files is first)
+
+    from_one_line = [(name, "unknown", 1, 0, 0.0) for name in ("a.csv.gz", "_a.csv", ".b.csv.gz")]
+    assert_same_rows(job.result(), [("b.csv", "train", 2, 2, 10.0), ("b.csv", "rejected", 1, 0, 0.0), *from_one_line])
     assert_same_rows(job.log().quarantined(), [("b.csv", 4, "wrong_field_count", "garbage")])

@@ -24,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--resume", action="store_true", help="keep what an earlier attempt finished")
     exports.add_argument("--transfers", required=True, help="a CSV file or folder of transfer exports")
     exports.add_argument("--cards", required=True, help="a CSV file or folder of card exports")
+    exports.add_argument("--iso-times", action="store_true", help="also accept times like 2021-02-07T14:50:30Z")
     prepared.add_argument("--prepared", required=True, help="the folder printed by 'prepare'")
     periods.add_argument("--warmup-end", type=datetime.fromisoformat, default=Periods.warmup_end)
     periods.add_argument("--train-end", type=datetime.fromisoformat, default=Periods.train_end)
@@ -69,10 +70,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_command(spark: SparkSession, args: argparse.Namespace, periods: Periods, training: Training) -> str:
     match args.command:
         case "run":
-            outputs = run_all(spark, args.transfers, args.cards, args.output, periods, training, args.resume)
-            return outputs["train"].folder
+            folders = args.transfers, args.cards, args.output
+            return run_all(spark, *folders, periods, training, args.resume, args.iso_times)["train"].folder
         case "prepare":
-            return stages.prepare(spark, args.transfers, args.cards, args.output, periods, args.resume).folder
+            folders = args.transfers, args.cards, args.output
+            return stages.prepare(spark, *folders, periods, args.resume, args.iso_times).folder
         case "eda":
             return stages.explore(spark, args.prepared, args.output, periods, args.resume).folder
         case "features":

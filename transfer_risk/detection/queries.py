@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transfer_risk.detection import alerts, rules
+from transfer_risk.detection import alerts, leaks, rules
 from transfer_risk.features.table import build_features
 from transfer_risk.models.linear import LinearModel
 from transfer_risk.sources.tables import read_cards, read_saved_model, read_scores, read_transfers
@@ -32,3 +32,8 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's work list for each day: its twenty top-scoring recipients."""
     return alerts.daily_queue(read_scores(spark, data_dir), read_transfers(spark, data_dir))
+
+
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where account details may have leaked: the merchants that victims used in the two weeks before the fraud."""
+    return leaks.common_points_of_purchase(read_transfers(spark, data_dir), read_cards(spark, data_dir))

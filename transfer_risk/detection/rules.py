@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from transfer_risk.features.history import dated, history_slicing, with_history
+from transfer_risk.features.history import dated, history_slicings, with_history
 from transfer_risk.features.roles import SENDER
 from transfer_risk.features.table import amount_ratio
 from transfer_risk.functions.calendar import HOUR, SECOND, after_warmup, in_warmup
 from transfer_risk.functions.values import double, is_finite, named
 from transfer_risk.operators.joins import as_of_join, lookup
 from transfer_risk.operators.ranks import top_rows
+from transfer_risk.operators.slicing import hot_part
 from transfer_risk.settings import Periods
 
 
 def largest_relative_transfers(transfers: DataFrame, limit: int = 100, periods: Periods = Periods()) -> DataFrame:
     """The modelled transfers that most exceed their sender's earlier mean amount; the lower id wins ties."""
     log = dated(transfers).where("user_id IS NOT NULL")
+    (slicing,) = history_slicings(log, [SENDER])
     ratios = (
-        with_history(log, log, SENDER, history_slicing(log, SENDER))
+        with_history(log, hot_part(log, slicing), SENDER, slicing)
         .selectExpr("*", f"{amount_ratio(SENDER)} AS amount_to_sender_mean_ratio")
         .where(f"{after_warmup(periods)} AND amount_to_sender_mean_ratio IS NOT NULL")
     )

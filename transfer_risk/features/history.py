@@ -25,8 +25,9 @@ def dated(transfers: DataFrame) -> DataFrame:
     return with_finite_amount(transfers.where("event_time IS NOT NULL"))
 
 
-def history_slicing(transfers: DataFrame, role: Role, order: Sequence[str] = LOG_ORDER) -> Slicing:
-    return Slicing.plan(transfers, [role.account], [column for column in order if column != role.account])
+def history_slicings(transfers: DataFrame, roles: Sequence[Role], order: Sequence[str] = LOG_ORDER) -> list[Slicing]:
+    uncut = [Slicing((role.account,), tuple(column for column in order if column != role.account)) for role in roles]
+    return Slicing.plan_together(transfers, uncut)
 
 
 def past_totals(role: Role) -> dict[str, Measure]:
@@ -61,9 +62,9 @@ def totals_to_features(rows: DataFrame, role: Role) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({', '.join(TOTALS)})", *features)
 
 
-def with_history(rows: DataFrame, log: DataFrame, role: Role, slicing: Slicing) -> DataFrame:
-    """Add the role's history to ``rows``: the ``dated`` transfers of ``log``, possibly with more columns.
+def with_history(rows: DataFrame, hot: DataFrame, role: Role, slicing: Slicing) -> DataFrame:
+    """Add the role's history to ``rows``: ``dated`` transfers, possibly with more columns than their ``hot`` part.
 
     The result stays partitioned by ``slicing.partition``, so a join on the account needs no new shuffle.
     """
-    return totals_to_features(running_in_slices(rows, log, slicing, past_totals(role)), role)
+    return totals_to_features(running_in_slices(rows, hot, slicing, past_totals(role)), role)

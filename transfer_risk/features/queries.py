@@ -65,8 +65,8 @@ def user_behaviour_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def authentication_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tries each account's card payments took in the warm-up, going by retries after declines."""
-    return attempts.step_statistics(warmup_rows(read_cards(spark, data_dir)))
+    """How many tries each account's card payments took, going by retries after declines."""
+    return attempts.step_statistics(read_cards(spark, data_dir))
 
 
 def first_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH tries AS (
     SELECT DISTINCT user_id, card_id, merchant_id, micros, transaction_successful AS approved
     FROM ${clean_cards}
-    WHERE in_warmup AND user_id IS NOT NULL
+    WHERE micros IS NOT NULL AND user_id IS NOT NULL
 ), marked AS (
     SELECT *, row_number() OVER in_time AS try_no,
            IF(NOT lag(approved) OVER in_time AND micros - lag(micros) OVER in_time <= 600000000, 0, 1) AS begins

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from transfer_risk.features.history import dated, history_features, history_slicing, with_history
+from transfer_risk.features.extras import with_extra_features
+from transfer_risk.features.history import TOTALS, dated, history_features, history_slicings, with_history
 from transfer_risk.features.profiles import CARD_PROFILE, card_profile, warmup_rows
 from transfer_risk.features.roles import ROLES, Role
 from transfer_risk.functions.calendar import after_warmup, local_date, local_hour, local_weekday, split_of
 from transfer_risk.operators.sizes import reusable
-from transfer_risk.operators.slicing import SLICE
+from transfer_risk.operators.slicing import SLICE, hot_part
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods
 from transfer_risk.sources.files import read_json, write_json
@@ -67,8 +68,13 @@ SCHEMA = ", ".join(f"{name} {kind}" for name, kind in {**DESCRIPTIVE_TYPES, **FE
 
 
 def build_features(transfers: DataFrame, cards: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """Compute the feature table from both logs. Warm-up transfers count as history but get no row."""
-    return finish_features(with_party_features(dated(transfers), cards, periods), periods)
+    """Compute the feature table from both logs. Warm-up transfers count as history but get no row.
+
+    Any further numeric columns of the transfers become features too, placed after the amount.
+    """
+    log = with_extra_features(transfers, taken=(*COLUMNS, *TOTALS))
+    extras = [name for name in log.columns if name not in COLUMNS]
+    return finish_features(with_party_features(dated(log), cards, periods), periods, extras)
 
 
 def with_party_features(log: DataFrame, cards: DataFrame, periods: Periods) -> DataFrame:
@@ -77,15 +83,15 @@ def with_party_features(log: DataFrame, cards: DataFrame, periods: Periods) -> D
     The transfers are shuffled twice, once per role; each shuffle serves that role's history and its
     profile lookup. All six profile features are null for a party without card rows in the warm-up.
     """
-    profile, *slicings = concurrently(
+    profile, slicings = concurrently(
         log.sparkSession,
         lambda: reusable(card_profile(warmup_rows(cards, periods))),
-        *[partial(history_slicing, log, role) for role in ROLES],
+        lambda: history_slicings(log, ROLES),
     )
-    rows = log
+    rows, hot = log, hot_part(log, *slicings)
     for role, slicing in zip(ROLES, slicings):
         party = slicing.replicate(profile.toDF(role.account, *profile_features(role)))
-        rows = with_history(rows, log, role, slicing).join(party, slicing.partition, "left").drop(SLICE)
+        rows = with_history(rows, hot, role, slicing).join(party, slicing.partition, "left").drop(SLICE)
     return rows
 
 
@@ -108,7 +114,7 @@ def amount_ratio(role: Role) -> str:
     return f"try_divide(amount, {role.name}_prev_amount_mean)"
 
 
-def finish_features(rows: DataFrame, periods: Periods) -> DataFrame:
+def finish_features(rows: DataFrame, periods: Periods, extras: Sequence[str] = ()) -> DataFrame:
     """From transfers with both parties' features, keep the modelled ones and add what each row gives alone."""
     weekday = local_weekday("event_time", periods.zone)
     derived = {
@@ -121,7 +127,8 @@ def finish_features(rows: DataFrame, periods: Periods) -> DataFrame:
         **{f"amount_to_{role.name}_mean_ratio": amount_ratio(role) for role in ROLES},
     }
     columns = [f"{derived[name]} AS {name}" if name in derived else name for name in COLUMNS]
-    return rows.where(after_warmup(periods)).selectExpr(*columns)
+    given = COLUMNS.index("amount") + 1
+    return rows.where(after_warmup(periods)).selectExpr(*columns[:given], *extras, *columns[given:])
 
 
 def write_features(table: DataFrame, folder: str) -> None:

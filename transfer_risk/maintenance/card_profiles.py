@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.functions.values import named, with_finite_amount
-from transfer_risk.operators.joins import narrowed, stack
+from transfer_risk.operators.joins import stack
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
 
 # Means and rates cannot be added up, so their numerators and denominators are what is stored.
@@ -27,11 +27,12 @@ class CardProfiles:
         additive = ", ".join(f"{name} {kind}" for name, kind in _ADDITIVE_TYPES.items())
         schema = f"user_id string, {additive}, last_time timestamp"
         self.totals = KeyedTable(spark, f"{path}/totals", schema, ["user_id"])
-        self.seen = AppendTable(spark, f"{path}/seen", "user_id string, is_type boolean, value string")
+        used = "user_id string, is_type boolean, value string"
+        self.seen = AppendTable(spark, f"{path}/seen", used, bucket_by=["user_id", "value"])
 
     def upsert(self, cards: DataFrame, load: str) -> None:
         """Add the dated rows of a named load. A load that was already applied changes nothing."""
-        if load in self.applied_loads():
+        if self.totals.has(load):
             return
         require_in_step([self.totals, self.seen], load)
         rows = with_finite_amount(cards).where("user_id IS NOT NULL AND event_time IS NOT NULL")
@@ -50,7 +51,7 @@ class CardProfiles:
                 "true AS touched",
             ),
             first_used.selectExpr("user_id", "int(NOT is_type) AS merchants", "int(is_type) AS merchant_types"),
-            narrowed(self.totals.read(), rows, ["user_id"]),
+            self.totals.read_for(rows),
         ]
         sums = {name: f"coalesce(sum({name}), 0)" for name in _ADDITIVE_TYPES}
         totals = named(**sums, last_time="max(last_time)", touched="any(touched)")

@@ -7,20 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from transfer_risk.functions.calendar import DAY, block_of
 from transfer_risk.functions.values import named
 from transfer_risk.sources.batch_tables import KeyedTable
-from transfer_risk.sources.tables import TRANSFER_CORRECTIONS
-
-TRANSFER_COLUMNS = ("transfer_id", "user_id", "event_time", "recipient_id", "amount", "currency", "is_fraud")
+from transfer_risk.sources.tables import TRANSFER_COLUMNS, TRANSFER_CORRECTIONS
 
 # Nulls sort first in a struct, so an undated correction is the oldest.
 _RECENCY = "struct(corrected_at, correction_id)"
 
 
+def as_uncorrected(transfers: DataFrame) -> DataFrame:
+    """Transfers with the columns of a correction, so that one table can hold both."""
+    return transfers.selectExpr(
+        "*", "bigint(NULL) AS correction_id", "timestamp(NULL) AS corrected_at", "false AS is_void"
+    )
+
+
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The last word on each transfer: the latest ``corrected_at``, then the greatest ``correction_id``."""
     winner = f"max_by(struct({', '.join(corrections.columns)}), {_RECENCY})"
     return corrections.groupBy("transfer_id").agg(*named(winner=winner)).selectExpr("winner.*")
 
 
+def not_superseded(winners: DataFrame, applied: DataFrame, again: bool = False) -> DataFrame:
+    """The winners that are newer than their transfer's ``applied`` correction; with ``again``, also that one itself."""
+    candidates = winners.join(applied.selectExpr("transfer_id", f"{_RECENCY} AS applied"), "transfer_id", "left")
+    return candidates.where(f"applied IS NULL OR applied {'<=' if again else '<'} {_RECENCY}").drop("applied")
+
+
 def corrected_log(transfers: DataFrame, winners: DataFrame) -> DataFrame:
     """The log with each of the ``winning_corrections`` replacing, inserting or voiding its transfer."""
     replacements = winners.where("is_void IS NOT TRUE").selectExpr(*TRANSFER_COLUMNS)
@@ -32,10 +43,12 @@ def fraud_label_delay(transfers: DataFrame, corrections: DataFrame) -> DataFrame
 
     A transfer counts if its winning correction calls it fraud and the log did not, with the delay of its
     first correction to say so. ``cumulative_share`` shows how old labels must be to be fit for training.
+    A report dated before its transfer, as when the transfer's time was corrected too, has a delay of 0:
+    the label was known by the time it was needed.
     """
     says_fraud = "is_fraud = 1 AND is_void IS NOT TRUE"
     first_reports = corrections.where(says_fraud).groupBy("transfer_id").agg(*named(reported="min(corrected_at)"))
-    delay = block_of("(unix_micros(reported) - unix_micros(event_time))", DAY)
+    delay = block_of("greatest(unix_micros(reported) - unix_micros(event_time), 0)", DAY)
     # The window sees one row per day of delay.
     return (
         winning_corrections(corrections)
@@ -62,16 +75,13 @@ class TransferLog:
 
     def create(self, transfers: DataFrame) -> None:
         """Store the uncorrected log. This does nothing if the table already has rows."""
-        if not self.table.batches():
-            uncorrected = ["bigint(NULL) AS correction_id", "timestamp(NULL) AS corrected_at", "false AS is_void"]
-            self.table.upsert(transfers.selectExpr("*", *uncorrected), "original")
+        if not self.table.layers():
+            self.table.upsert(as_uncorrected(transfers), "original")
 
     def merge(self, corrections: DataFrame, batch: str) -> None:
         """Apply the corrections that are newer than what the log holds. Only these rows are written."""
-        corrected = self.table.read().where("correction_id IS NOT NULL")
-        applied = corrected.selectExpr("transfer_id", f"{_RECENCY} AS applied")
-        candidates = winning_corrections(corrections).join(applied, "transfer_id", "left")
-        self.table.upsert(candidates.where(f"applied IS NULL OR applied < {_RECENCY}"), batch)
+        applied = self.table.read_for(corrections).where("correction_id IS NOT NULL")
+        self.table.upsert(not_superseded(winning_corrections(corrections), applied), batch)
 
     def read(self) -> DataFrame:
         """The current transfers, each with the ``correction_id`` that last set it, if any."""

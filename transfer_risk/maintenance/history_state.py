@@ -11,16 +11,17 @@ from transfer_risk.features.history import (
     LOG_ORDER,
     dated,
     history_features,
-    history_slicing,
+    history_slicings,
     past_totals,
     totals_to_features,
 )
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, EACH_PARTY, ROLES
 from transfer_risk.features.table import FEATURE_TYPES
 from transfer_risk.functions.values import named
-from transfer_risk.operators.joins import lookup, narrowed, stack
+from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.running import before, running_in_slices
-from transfer_risk.operators.slicing import SLICE
+from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.slicing import SLICE, hot_part
 from transfer_risk.session import concurrently
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable, require_in_step
 from transfer_risk.sources.scratch import intermediates
@@ -42,7 +43,8 @@ class HistoryState:
 
     def __init__(self, spark: SparkSession, path: str):
         self.accounts = KeyedTable(spark, f"{path}/accounts", ACCOUNT_SCHEMA, ACCOUNT_KEYS)
-        self.pairs = AppendTable(spark, f"{path}/pairs", "user_id string, recipient_id string")
+        pair = ["user_id", "recipient_id"]
+        self.pairs = AppendTable(spark, f"{path}/pairs", "user_id string, recipient_id string", bucket_by=pair)
 
     def absorb(self, transfers: DataFrame, batch: str) -> None:
         """Add the dated ``transfers``, in any order of time, and rewrite only the accounts that they touch."""
@@ -54,7 +56,7 @@ class HistoryState:
         parts = [
             activity,
             new_pairs.selectExpr(EACH_PARTY, "1L AS unique_counterparties"),
-            narrowed(self.accounts.read(without=batch), activity, ACCOUNT_KEYS),
+            self.accounts.read_for(activity, without=batch),
         ]
         totals = named(
             transfer_count="sum(transfer_count)",
@@ -69,20 +71,20 @@ class HistoryState:
     def with_history(self, transfers: DataFrame, batch: str, order: Sequence[str]) -> DataFrame:
         """Give the dated ``transfers`` both roles' history: all other batches, then this one in ``order``."""
         load = dated(transfers)
-        known = narrowed(self.pairs.read(without=batch), load, self.pairs.columns).selectExpr("*", "true AS known")
+        known = self.pairs.read_for(load, without=batch).selectExpr("*", "true AS known")
+        accounts = reusable(self.accounts.read_for(load.selectExpr(EACH_PARTY), without=batch))
         strangers = [f"IF(known, NULL, {role.counterparty}) AS {role.name}_stranger" for role in ROLES]
-        rows = source = lookup(load, known, self.pairs.columns, ["transfer_id"]).selectExpr(*load.columns, *strangers)
-        for role in ROLES:
-            slicing = history_slicing(load, role, order)
+        rows = lookup(load, known, self.pairs.columns, ["transfer_id"]).selectExpr(*load.columns, *strangers)
+        slicings = history_slicings(load, ROLES, order)
+        hot = hot_part(rows, *slicings)
+        for role, slicing in zip(ROLES, slicings):
             measures = {**past_totals(role), "past_counterparties": before("count_distinct", f"{role.name}_stranger")}
-            carried = (
-                self.accounts.read(without=batch)
-                .where(f"party_role = '{role.name}'")
-                .selectExpr(f"account_id AS {role.account}", "struct(* EXCEPT (account_id, party_role)) AS carried")
+            carried = accounts.where(f"party_role = '{role.name}'").selectExpr(
+                f"account_id AS {role.account}", "struct(* EXCEPT (account_id, party_role)) AS carried"
             )
             rows = (
-                running_in_slices(rows, source, slicing, measures)
-                .join(slicing.replicate(narrowed(carried, load, [role.account])), slicing.partition, "left")
+                running_in_slices(rows, hot, slicing, measures)
+                .join(slicing.replicate(carried), slicing.partition, "left")
                 .withColumns({name: F.expr(sql) for name, sql in _TOTALS_WITH_CARRIED.items()})
                 .drop(SLICE, "carried", f"{role.name}_stranger")
                 .transform(totals_to_features, role)
@@ -107,7 +109,7 @@ class IncrementalHistory:
         """Add one load. Running it again, also after it stopped halfway, adds only what is missing."""
         batch = f"load-{load_no}"
         tables = [self.rows, self.state.accounts, self.state.pairs]
-        if all(batch in table.batches() for table in tables):
+        if all(table.has(batch) for table in tables):
             return
         require_in_step(tables, batch)
         self._require_later_than_state(transfers, batch)

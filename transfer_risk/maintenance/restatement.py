@@ -13,11 +13,11 @@ from transfer_risk.features.history import dated
 from transfer_risk.features.roles import ROLES
 from transfer_risk.features.table import SCHEMA, build_features, finish_features, party_features, with_party_features
 from transfer_risk.functions.calendar import after_warmup
-from transfer_risk.maintenance.corrections import corrected_log, winning_corrections
+from transfer_risk.maintenance.corrections import corrected_log, not_superseded, winning_corrections
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.settings import Periods
-from transfer_risk.sources.batch_tables import KeyedTable
+from transfer_risk.sources.batch_tables import KeyedTable, require_in_step
 from transfer_risk.sources.scratch import intermediates, materialize
 
 
@@ -26,9 +26,12 @@ class RestatableFeatures:
 
     def __init__(self, spark: SparkSession, path: str, periods: Periods = Periods()):
         self.table = KeyedTable(spark, path, SCHEMA, ["transfer_id"])
+        recency = "transfer_id bigint, corrected_at timestamp, correction_id bigint"
+        self.applied = KeyedTable(spark, f"{path}/applied", recency, ["transfer_id"])
         self.periods = periods
 
     def create(self, transfers: DataFrame, cards: DataFrame) -> None:
+        self.applied.upsert(self.applied.read(), "original")
         self.table.upsert(build_features(transfers, cards, self.periods), "original")
 
     def read(self) -> DataFrame:
@@ -38,11 +41,15 @@ class RestatableFeatures:
     def restate(self, transfers: DataFrame, cards: DataFrame, corrections: DataFrame, batch: str) -> None:
         """Insert, update and delete the rows that change when ``corrections`` are applied to ``transfers``.
 
-        ``transfers`` is the log that the table reflects now.
+        ``transfers`` is the log that the table reflects now. A correction that is older than one applied in
+        an earlier batch, even a void, is ignored.
         """
-        if batch in self.table.batches():
+        if self.table.has(batch):
             return
-        winners = reusable(winning_corrections(corrections))
+        require_in_step([self.applied, self.table], batch)
+        applied = self.applied.read_for(corrections, without=batch)
+        winners = reusable(not_superseded(winning_corrections(corrections), applied, again=True))
+        self.applied.upsert(winners, batch)
         affected = materialize(_transfers_of_affected_accounts(transfers, winners))
         is_reached = f"event_time >= least(sender_changed, recipient_changed) AND {after_warmup(self.periods)}"
 

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT floor((epoch_us(min(corrected_at)) - epoch_us(found.event_time)) / 86400e6)::BIGINT AS delay_days
+    SELECT floor((epoch_us(min(corrected_at)) - epoch_us(found.event_time)) / 86400e6)::BIGINT AS days,
+           IF(days < 0, 0, days) AS delay_days
     FROM ${corrected_transfers} found
     JOIN transfer_corrections report USING (transfer_id)
     WHERE found.is_fraud = 1 AND report.is_fraud = 1 AND is_void IS NOT TRUE

@@ -18,12 +18,13 @@ def run_all(
     periods: Periods = Periods(),
     training: Training = Training(),
     resume: bool = False,
+    iso_times: bool = False,
 ) -> dict[str, stages.StageOutput]:
     """Go from CSV exports to a saved model and its report, and return each stage's output by name.
 
     With ``resume``, the stages that an earlier attempt finished are kept and only the others run.
     """
-    prepared = stages.prepare(spark, transfer_exports, card_exports, output, periods, resume)
+    prepared = stages.prepare(spark, transfer_exports, card_exports, output, periods, resume, iso_times)
     exploration, features = concurrently(
         spark,
         lambda: stages.explore(spark, prepared.folder, output, periods, resume),

@@ -21,7 +21,7 @@ from transfer_risk.models.training import read_model, write_training
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods, Training
 from transfer_risk.sources.files import store
-from transfer_risk.sources.ingested import ingest_cards, ingest_transfers, stored_cards, stored_transfers
+from transfer_risk.sources.ingested import CARD_LOG, TRANSFER_LOG, ingest_cards, ingest_transfers
 from transfer_risk.sources.scratch import intermediates
 from transfer_risk.sources.versions import Versions, require_finished
 
@@ -38,17 +38,18 @@ def prepare(
     output: str,
     periods: Periods = Periods(),
     resume: bool = False,
+    iso_times: bool = False,
 ) -> StageOutput:
     """Parse both folders of CSV exports, quarantine bad lines, and store transfers by split."""
 
     def write(folder: str) -> None:
         concurrently(
             spark,
-            lambda: ingest_transfers(spark, transfer_exports, f"{folder}/transfers", periods),
-            lambda: ingest_cards(spark, card_exports, f"{folder}/cards"),
+            lambda: ingest_transfers(spark, transfer_exports, f"{folder}/transfers", periods, iso_times),
+            lambda: ingest_cards(spark, card_exports, f"{folder}/cards", iso_times),
         )
 
-    return _run(spark, f"{output}/prepare", (transfer_exports, card_exports, periods), resume, write)
+    return _run(spark, f"{output}/prepare", (transfer_exports, card_exports, periods, iso_times), resume, write)
 
 
 def explore(
@@ -66,11 +67,11 @@ def explore(
 def featurize(
     spark: SparkSession, prepared: str, output: str, periods: Periods = Periods(), resume: bool = False
 ) -> StageOutput:
-    """Store the feature table and the feature list of the prepared logs."""
-    transfers, cards = read_prepared(spark, prepared)
+    """Store the feature table and the feature list of the prepared logs, with any further numeric columns."""
+    require_finished(spark, prepared)
 
     def write(folder: str) -> None:
-        write_features(build_features(transfers, cards, periods), folder)
+        write_features(build_features(*read_prepared(spark, prepared, widened=True), periods), folder)
 
     return _run(spark, f"{output}/features", (prepared, periods), resume, write)
 
@@ -116,22 +117,23 @@ def _run(spark: SparkSession, path: str, inputs: tuple, resume: bool, write: Cal
     return StageOutput(version.path, reused=False)
 
 
-def read_prepared(spark: SparkSession, prepared: str) -> tuple[DataFrame, DataFrame]:
+def read_prepared(spark: SparkSession, prepared: str, widened: bool = False) -> tuple[DataFrame, DataFrame]:
     """The accepted transfers and card rows. A transfer's place in the exports is its ``transfer_id``."""
     require_finished(spark, prepared)
-    transfers = stored_transfers(spark, f"{prepared}/transfers").accepted().withColumnRenamed("line_id", "transfer_id")
-    cards = stored_cards(spark, f"{prepared}/cards").accepted().drop("line_id")
+    log = TRANSFER_LOG.stored(spark, f"{prepared}/transfers")
+    transfers = (log.widened() if widened else log.accepted()).withColumnRenamed("line_id", "transfer_id")
+    cards = CARD_LOG.stored(spark, f"{prepared}/cards").accepted().drop("line_id")
     return transfers.drop("file_name", "file_line"), cards.drop("file_name", "file_line")
 
 
 def summarise_prepared(spark: SparkSession, prepared: str) -> DataFrame:
     """Rows, amount and time range per log and split. Card rows have one split, ``all``; bad lines are ``rejected``."""
     require_finished(spark, prepared)
-    transfers = stored_transfers(spark, f"{prepared}/transfers").records
-    cards = stored_cards(spark, f"{prepared}/cards").records
+    transfers = TRANSFER_LOG.stored(spark, f"{prepared}/transfers").records
+    cards = CARD_LOG.stored(spark, f"{prepared}/cards").records
     return (
         transfers.selectExpr("'transfers' AS log_name", "split", "amount", "event_time")
-        .union(cards.selectExpr("'cards'", "IF(outcome = 'accepted', 'all', 'rejected')", "amount", "event_time"))
+        .union(cards.selectExpr("'cards'", "IF(reason IS NULL, 'all', 'rejected')", "amount", "event_time"))
         .groupBy("log_name", "split")
         .agg(
             *named(

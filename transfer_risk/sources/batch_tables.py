@@ -1,121 +1,207 @@
 """Parquet tables that change batch by batch, with each named batch applied wholly and at most once.
 
-A batch is one folder of ``Versions`` that holds only the batch's own rows, so its cost does not grow
-with the table. A job that updates several tables reads each one ``without`` the current batch; if
-it stops between two writes, running it again computes the same rows and writes only what is missing.
+A batch is one folder that holds only its own rows, and it counts once a small manifest lists it. So the
+cost of a batch does not grow with the number before it. A job that updates several tables reads each one
+``without`` the current batch; if it stops between two writes, running it again computes the same rows and
+writes only what is missing. There may be many readers, but only one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import narrowed, stack
+from transfer_risk.operators.sizes import estimated_bytes
 from transfer_risk.session import small_table
-from transfer_risk.sources.versions import Version, Versions
+from transfer_risk.sources.files import exists, list_names, publish_json, read_json
 
 COMPACTED = "_compacted"
 COMPACT_EVERY = 16
+BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 1 << 14
 
 
-class BatchTable:
-    """What both kinds of table share. Before a batch is written, ``compact_every`` earlier ones are folded into one."""
+class Layer(NamedTuple):
+    number: int
+    label: str
+    folder: str
+    buckets: int
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
-        self.schema = schema
+
+class BatchTable(ABC):
+    """What both kinds of table share. Before a batch is written, ``compact_every`` earlier ones are folded into one.
+
+    A folded layer is divided by a hash of ``bucket_by``, so that a small batch reads only its own buckets of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        compact_every: int = COMPACT_EVERY,
+        bucket_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.versions = Versions(spark, path)
-        self.compact_every = compact_every
+        self.compact_every, self.bucket_by = compact_every, list(bucket_by)
+        self._known_layers: list[Layer] = []
+
+    def layers(self) -> list[Layer]:
+        """The live layers, oldest first. Manifests are numbered without gaps, so the newest is found by bisection."""
+        known = self._known_layers
+        newest = seen = known[-1].number if known else 0
+        step = 1
+        while exists(self.spark, self._manifest(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            newest += step * exists(self.spark, self._manifest(newest + step))
+        if newest > seen:
+            known = self._known_layers = [Layer(*layer) for layer in read_json(self.spark, self._manifest(newest))]
+        return known
+
+    def has(self, batch: str) -> bool:
+        return self._layer_of(batch) is not None
 
     def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [version.label for version in self.versions.finished() if version.label != COMPACTED]
-
-    def _compacted_and_recent(self, without: str | None = None) -> tuple[list[Version], list[Version]]:
-        """The compactions, and the batches after the last of them. The newest batch is always among these."""
-        versions = self.versions.finished()
-        compacted = [version for version in versions if version.label == COMPACTED]
-        folded = compacted[-1].number if compacted else 0
-        return compacted, [version for version in versions if version.number > folded and version.label != without]
-
-    def _scan(self, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
-        schema = f"{self.schema}, {more_columns}" if more_columns else self.schema
-        if not versions:
+        """The names of all applied batches, oldest first."""
+        names = {*list_names(self.spark, f"{self.path}/folded"), *(layer.label for layer in self._recent())}
+        return sorted((name for name in names if not name.startswith(".")), key=self._layer_of)
+
+    def read(self, without: str | None = None) -> DataFrame:
+        return self._combine([layer for layer in self.layers() if layer.label != without])
+
+    def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """At least the rows that agree with one of ``rows`` in ``bucket_by``; other buckets are not opened."""
+        layers = [layer for layer in self.layers() if layer.label != without]
+        touched = None
+        if (finest := max((layer.buckets for layer in layers), default=1)) > 1:
+            touched = [row[0] for row in rows.selectExpr(self._bucket(finest)).distinct().collect()]
+        return narrowed(self._combine(layers, touched), rows, self.bucket_by)
+
+    @abstractmethod
+    def _combine(self, layers: Sequence[Layer], buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows that these layers amount to."""
+
+    def _recent(self) -> list[Layer]:
+        """The batches after the last compaction. The newest batch is always among these."""
+        return [layer for layer in self.layers() if layer.label != COMPACTED]
+
+    def _layer_of(self, batch: str) -> Layer | None:
+        if not re.fullmatch(r"[^\W_][\w.-]*", batch):
+            raise ValueError(f"the label {batch!r} may hold only letters and digits, and then '_', '.' and '-'")
+        live = next((layer for layer in self.layers() if layer.label == batch), None)
+        if live is None and exists(self.spark, record := f"{self.path}/folded/{batch}"):
+            return Layer(*read_json(self.spark, record))
+        return live
+
+    def _scan(self, layers: Sequence[Layer], buckets: Collection[int] | None = None, marks: str = "") -> DataFrame:
+        paths = []
+        for layer in layers:
+            if layer.buckets == 1 or buckets is None:
+                paths.append(f"{self.path}/{layer.folder}")
+            else:
+                wanted = {f"{self.path}/{layer.folder}/bucket={bucket % layer.buckets}" for bucket in buckets}
+                paths += [path for path in wanted if exists(self.spark, path)]
+        schema = f"{self.schema}, {marks}" if marks else self.schema
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _fold(self, layers: Sequence[Layer], *marks: str) -> None:
+        """Replace ``layers`` by one. The number of its buckets is a power of two, so coarser ones nest finer ones."""
+        for layer in self._recent():
+            if not exists(self.spark, record := f"{self.path}/folded/{layer.label}"):
+                publish_json(self.spark, record, layer)
+        buckets = 1 << (estimated_bytes(self._scan(layers)) // BUCKET_BYTES).bit_length() if self.bucket_by else 1
+        self._commit(self._combine(layers).selectExpr("*", *marks), COMPACTED, layers, min(buckets, MAX_BUCKETS))
+
+    def _commit(self, rows: DataFrame, label: str, replaces: Sequence[Layer] = (), buckets: int = 1) -> None:
+        number = self._next_number()
+        layer = Layer(number, label, f"v{number:06d}-{uuid.uuid4().hex[:8]}-{label}", buckets)
+        writer = rows.write
+        if buckets > 1:
+            writer = rows.selectExpr("*", self._bucket(buckets)).repartition("bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/{layer.folder}")
+        kept = [live for live in self.layers() if live not in replaces]
+        publish_json(self.spark, self._manifest(number), [*kept, layer])
+
+    def _next_number(self) -> int:
+        return max((layer.number for layer in self.layers()), default=0) + 1
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.bucket_by)}), {buckets}) AS bucket"
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/manifests/{number}.json"
 
 
 class AppendTable(BatchTable):
     """A table that only grows."""
 
-    def read(self, without: str | None = None) -> DataFrame:
-        compacted, recent = self._compacted_and_recent(without)
-        return self._scan([*compacted, *recent])
-
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add ``rows`` unless the batch is already there, and return the batch as stored."""
-        if batch not in self.batches():
-            _, recent = self._compacted_and_recent()
-            if len(recent) >= self.compact_every:
-                self._write(self._scan(recent), COMPACTED)
-            self._write(rows, batch)
-        return self._scan([version for version in self.versions.finished() if version.label == batch])
+        if not self.has(batch):
+            if len(recent := self._recent()) >= self.compact_every:
+                self._fold(recent)
+            self._commit(rows.selectExpr(*self.columns), batch)
+        return self._scan([self._layer_of(batch)])
 
     def append_unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Treat the table as a set of rows without nulls: add the ones that it lacks, and return them."""
-        seen = narrowed(self.read(without=batch), rows, self.columns).selectExpr("*", "true AS _seen")
+        stored = self.read_for(rows, without=batch) if self.bucket_by else self.read(without=batch)
+        seen = stored.selectExpr("*", "true AS _seen")
         # Grouping, unlike an anti-join, shrinks a row's copies before they are shuffled.
         grouped = stack([rows.selectExpr(*self.columns), seen]).groupBy(*self.columns).agg(*named(_seen="max(_seen)"))
         return self.append(grouped.where("_seen IS NULL"), batch)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self.versions.writing(label) as version:
-            rows.selectExpr(*self.columns).write.parquet(version.path)
+    def _combine(self, layers: Sequence[Layer], buckets: Collection[int] | None = None) -> DataFrame:
+        return self._scan(layers, buckets)
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per non-null key, read as a base with the later changes laid over it."""
+    """A table with one row per non-null key, read as a base with the later changes laid over it.
+
+    It is bucketed by the first of its keys.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
     ):
-        super().__init__(spark, path, schema, compact_every)
+        super().__init__(spark, path, schema, compact_every, bucket_by=keys[:1])
         self.keys = list(keys)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        compacted, recent = self._compacted_and_recent(without)
-        layers = [*compacted[-1:], *recent]
-        base = self._scan(layers[:1], "_removed boolean").where("NOT _removed")
+    def upsert(self, rows: DataFrame, batch: str, remove_where: str = "false") -> None:
+        """Insert or replace ``rows``, one per key; the keys of rows that meet ``remove_where`` are deleted."""
+        if not self.has(batch):
+            if len(self._recent()) >= self.compact_every:
+                self._fold(self.layers(), "false AS _removed")
+            marks = [f"({remove_where}) IS TRUE AS _removed", f"{self._next_number()} AS _version"]
+            self._commit(rows.selectExpr(*self.columns, *marks), batch)
+
+    def _combine(self, layers: Sequence[Layer], buckets: Collection[int] | None = None) -> DataFrame:
+        base = self._scan(layers[:1], buckets, "_removed boolean").where("NOT _removed")
         if len(layers) <= 1:
             return base.selectExpr(*self.columns)
 
-        changes = newest = self._scan(layers[1:], "_removed boolean, _version int")
+        changes = newest = self._scan(layers[1:], buckets, "_removed boolean, _version int")
         if len(layers) > 2:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
             newest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         unchanged = base.join(changes, self.keys, "left_anti")
         return unchanged.selectExpr(*self.columns).union(newest.where("NOT _removed").selectExpr(*self.columns))
 
-    def upsert(self, rows: DataFrame, batch: str, remove_where: str = "false") -> None:
-        """Insert or replace ``rows``, one per key; the keys of rows that meet ``remove_where`` are deleted."""
-        if batch not in self.batches():
-            _, recent = self._compacted_and_recent()
-            if len(recent) >= self.compact_every:
-                self._write(self.read(), COMPACTED)
-            self._write(rows, batch, remove_where)
-
-    def _write(self, rows: DataFrame, label: str, remove_where: str = "false") -> None:
-        with self.versions.writing(label) as version:
-            marks = [f"({remove_where}) IS TRUE AS _removed", f"{version.number} AS _version"]
-            rows.selectExpr(*self.columns, *marks).write.parquet(version.path)
-
 
 def require_in_step(tables: Sequence[BatchTable], batch: str) -> None:
     """Refuse to begin ``batch`` while another one has reached only some of the tables."""
-    applied = [set(table.batches()) - {batch} for table in tables]
-    if stopped := set.union(*applied) - set.intersection(*applied):
-        raise RuntimeError(f"run {', '.join(sorted(stopped))} again before {batch}: it stopped between two writes")
+    newest = {layer.label for table in tables for layer in table.layers()[-1:]} - {batch, COMPACTED}
+    if stopped := sorted(name for name in newest if not all(table.has(name) for table in tables)):
+        raise RuntimeError(f"run {', '.join(stopped)} again before {batch}: it stopped between two writes")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.sizes import reusable
+from transfer_risk.sources.hidden_files import hidden_exports, read_hidden_lines
 from transfer_risk.sources.scratch import materialize
 
 
@@ -26,6 +27,9 @@ class Form(NamedTuple):
     pattern: str | None
     conversion: str
 
+    def fits(self, value: str) -> str:
+        return rf"{value} RLIKE r'\A(?:{self.pattern})\z'"
+
 
 TEXT = Form("string", None, "{}")
 TIME = Form(
@@ -33,6 +37,7 @@ TIME = Form(
     r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d",
     "try_cast({} AS timestamp)",
 )
+ISO_TIME = TIME._replace(pattern=r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?([+-]\d\d:\d\d|Z)")
 NUMBER = Form("double", r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN", "try_cast({} AS double)")
 INTEGER = Form("bigint", r"[+-]?\d+", "try_cast({} AS bigint)")
 FLAG = Form("boolean", r"(?i)0|1|false|true", "try_cast({} AS boolean)")
@@ -47,15 +52,17 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Export:
-    """The declared schema of an export: the fields to take, by header name. Others are ignored."""
+    """The declared schema of an export: the fields to take, by header name, and whether to keep any others."""
 
     fields: tuple[Field, ...]
+    keeps_extras: bool = False
 
     @property
     def schema(self) -> str:
         """The columns that ``parse_lines`` gives."""
         values = ", ".join(f"{field.column} {field.form.data_type}" for field in self.fields)
-        return f"file_name string, file_line bigint, line_id bigint, {values}, reason string, line_text string"
+        if_rejected = "reason string, line_text string, header string"
+        return f"file_name string, file_line bigint, line_id bigint, {values}, extras {_EXTRAS}, {if_rejected}"
 
 
 TRANSFER_EXPORT = Export(
@@ -66,7 +73,8 @@ TRANSFER_EXPORT = Export(
         Field("Amount", "amount", NUMBER),
         Field("Currency", "currency", TEXT),
         Field("IsFraud", "is_fraud", LABEL),
-    )
+    ),
+    keeps_extras=True,
 )
 CARD_EXPORT = Export(
     (
@@ -80,49 +88,80 @@ CARD_EXPORT = Export(
     )
 )
 
+_EXTRAS = "array<struct<name: string, value: string>>"
+
 # One field with the comma after it: quoted, with inner quotes doubled, or free of quotes.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the plain or compressed files at ``path``, through ``spark.read`` or ``spark.readStream``."""
-    return reader.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name AS escaped_name",
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS block_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    """The lines of the plain or compressed files at ``path``, through ``spark.read`` or ``spark.readStream``.
+
+    A stream takes files of any age, where Spark would ignore those that look a week old. A batch includes
+    the ``hidden_exports``, which a stream cannot.
+    """
+    lines = (
+        reader.option("maxFileAge", "100000d")
+        .text(path, lineSep="\n")
+        .selectExpr(
+            "_metadata.file_name AS escaped_name",
+            "_metadata.file_path AS file_path",
+            "_metadata.file_block_start AS block_start",
+            "value",
+        )
     )
+    hidden = [] if lines.isStreaming else hidden_exports(lines.sparkSession, path)
+    return lines.unionByName(read_hidden_lines(lines.sparkSession, hidden)) if hidden else lines
 
 
-def parse_lines(lines: DataFrame, export: Export) -> DataFrame:
+def parse_lines(lines: DataFrame, export: Export, iso_times: bool = False) -> DataFrame:
     """One row per record of ``read_lines``, with the columns of ``export.schema``.
 
     ``file_line`` counts from 1 at the header, and ``line_id`` rises over all files in name order. An
-    accepted record has typed values and no ``reason``; a rejected one has a reason and its text.
-    Empty lines are skipped, empty fields and NaN are null, and nothing is trimmed.
+    accepted record has typed values and no ``reason``; a rejected one has a reason, its text and its header.
+    Empty lines are skipped, empty fields and NaN are null, and nothing is trimmed. With ``iso_times``, a
+    time may also have a ``T`` for the space and a ``Z`` for its offset.
     """
-    numbered, headers = _number_lines(lines)
-    names = f"transform({_split('line_text')}, name -> {_unquoted('name')})"
-    places = ", ".join(f"array_position(names, '{field.header}')" for field in export.fields)
-    layouts = headers.selectExpr("file_path", f"coalesce({names}, array()) AS names").selectExpr(
-        "file_path", "size(names) AS width", f"array({places}) AS places"
+    return _judge(_number_lines(lines, export).where("file_line > 1 AND line_text <> ''"), export, iso_times)
+
+
+def parse_again(rejected: DataFrame, export: Export, iso_times: bool = False) -> DataFrame:
+    """``parse_lines`` for records that it rejected before."""
+    lines = rejected.select("file_name", "file_line", "line_id", "line_text", "header")
+    return _judge(_with_layout(lines, export), export, iso_times)
+
+
+def _with_layout(rows: DataFrame, export: Export) -> DataFrame:
+    """Add the ``width`` of the ``header``, the ``places`` of the declared fields from 1, and its ``other_names``."""
+    names = f"coalesce(transform({_split('header')}, name -> {_unquoted('name')}), array())"
+    declared = [f"'{field.header}'" for field in export.fields]
+    numbered = "transform(names, (name, place) -> struct(name AS name, place AS place))"
+    return rows.selectExpr("*", f"{names} AS names").selectExpr(
+        *rows.columns,
+        "size(names) AS width",
+        f"array({', '.join(f'array_position(names, {name})' for name in declared)}) AS places",
+        f"filter({numbered}, other -> other.name NOT IN ('', {', '.join(declared)})) AS other_names",
     )
 
+
+def _judge(lines: DataFrame, export: Export, iso_times: bool) -> DataFrame:
     texts, values, faults = [], [], []
     for i, (_, column, form) in enumerate(export.fields):
+        form = ISO_TIME if iso_times and form is TIME else form
         texts.append(f"nullif({_unquoted(f'get(fields, int(places[{i}]) - 1)')}, '') AS {column}_text")
         value = form.conversion.format(f"{column}_text")
         if form.pattern:
-            value = rf"IF({column}_text RLIKE r'\A(?:{form.pattern})\z', {value}, NULL)"
+            value = f"IF({form.fits(f'{column}_text')}, {value}, NULL)"
             faults.append(f"WHEN {column}_text IS NOT NULL AND {column} IS NULL THEN 'bad_{column}'")
         values.append(f"{value} AS {column}")
     reason = f"""CASE WHEN array_contains(places, 0) THEN 'missing_column'
                       WHEN fields IS NULL THEN 'broken_quoting'
                       WHEN size(fields) <> width THEN 'wrong_field_count'
                       {" ".join(faults)} END"""
+    extra = f"other -> struct(other.name AS name, nullif({_unquoted('fields[other.place]')}, '') AS value)"
+    extras = f"IF(reason IS NULL AND size(other_names) > 0, transform(other_names, {extra}), NULL)"
     return (
-        lookup(numbered.where("file_line > 1 AND line_text <> ''"), layouts, ["file_path"], ["line_id"])
-        .selectExpr("*", f"{_split('line_text')} AS fields")
+        lines.selectExpr("*", f"{_split('line_text')} AS fields")
         .selectExpr("*", *texts)
         .selectExpr("*", *values)
         .selectExpr("*", f"{reason} AS reason")
@@ -131,8 +170,9 @@ def parse_lines(lines: DataFrame, export: Export) -> DataFrame:
             "file_line",
             "line_id",
             *[_if_accepted(field) for field in export.fields],
+            f"CAST({extras if export.keeps_extras else 'NULL'} AS {_EXTRAS}) AS extras",
             "reason",
-            "IF(reason IS NULL, NULL, line_text) AS line_text",
+            *[f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in ("line_text", "header")],
         )
     )
 
@@ -153,31 +193,41 @@ def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def _number_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All lines with their numbers, and the first line of each file. The lines are neither sorted nor shuffled.
+def _number_lines(lines: DataFrame, export: Export) -> DataFrame:
+    """All lines with their numbers and their file's layout. They are never sorted and meet a single join.
 
     A task counts the lines of its own block of a file as it reads them. These counts are stored with the
     lines, since another scan might cut the blocks differently; that also makes a large compressed file
-    splittable for the parsing. The windows then see one row per block, as many as the scan had splits.
+    splittable for the parsing. Lines that could be a usable header get a column of their own, so the text
+    is not read again to find them. The windows see one row per block, as many as the scan had splits.
     """
-    counted = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS counter"))
+    counted = materialize(
+        lines.selectExpr(
+            "* EXCEPT (value)",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+            f"IF(block_start = 0 AND contains(line_text, '{export.fields[0].header}'), line_text, NULL) AS header",
+            "xxhash64(file_path, block_start) AS block",
+            "monotonically_increasing_id() AS counter",
+        )
+    )
+    in_file, in_folder = "PARTITION BY file_path ORDER BY block_start", "ORDER BY file_name, file_path, block_start"
     lines_before = "coalesce(sum(lines) OVER ({} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    blocks = reusable(
-        counted.groupBy("escaped_name", "file_path", "block_start")
+    block = ["block", "escaped_name", "file_path", "block_start"]
+    blocks = (
+        counted.groupBy(*block, "header")
         .agg(*named(lines="count(*)", first_counter="min(counter)"))
+        .groupBy(*block)
+        .agg(*named(lines="sum(lines)", first_counter="min(first_counter)", header="min_by(header, first_counter)"))
         .selectExpr("*", "url_decode(replace(escaped_name, '+', '%2B')) AS file_name")
         .selectExpr(
-            "* EXCEPT (escaped_name, lines)",
-            lines_before.format("PARTITION BY file_path ORDER BY block_start") + " AS in_file",
-            lines_before.format("ORDER BY file_name, file_path, block_start") + " AS in_folder",
+            "block",
+            "file_name",
+            f"first(header) OVER ({in_file}) AS header",
+            f"{lines_before.format(in_file)} - first_counter + 1 AS file_offset",
+            f"{lines_before.format(in_folder)} - first_counter AS folder_offset",
         )
     )
-    numbered = lookup(counted, blocks, ["file_path", "block_start"], ["counter"]).selectExpr(
-        "file_path",
-        "file_name",
-        "in_file + counter - first_counter + 1 AS file_line",
-        "in_folder + counter - first_counter AS line_id",
-        "line_text",
+    layouts = reusable(_with_layout(blocks, export))
+    return lookup(counted.select("block", "counter", "line_text"), layouts, ["block"], ["counter"]).selectExpr(
+        "*", "file_offset + counter AS file_line", "folder_offset + counter AS line_id"
     )
-    first_lines = blocks.where("in_file = 0").selectExpr("first_counter AS counter")
-    return numbered, counted.join(first_lines, "counter", "left_semi")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,15 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+    """``write_json`` for a file whose presence is a signal: it appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    write_json(spark, draft, document)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"another writer has already published {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

@@ -2,55 +2,113 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transfer_risk.functions.calendar import split_of
+from transfer_risk.functions.values import named
 from transfer_risk.settings import Periods
-from transfer_risk.sources.csv_exports import CARD_EXPORT, TRANSFER_EXPORT, parse_lines, read_lines
+from transfer_risk.sources.csv_exports import (
+    CARD_EXPORT,
+    NUMBER,
+    TRANSFER_EXPORT,
+    Export,
+    parse_again,
+    parse_lines,
+    read_lines,
+)
+from transfer_risk.sources.versions import Versions
 
 TRANSFER_RECORDS = f"{TRANSFER_EXPORT.schema}, outcome string, split string"
-TRANSFER_PARTITIONS = ("outcome", "split")
 CARD_RECORDS = f"{CARD_EXPORT.schema}, outcome string"
 
-_OUTCOME = "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome"
+_QUARANTINED = "outcome = 'quarantined'"
 
 
 class IngestedLog(NamedTuple):
-    """Every record of an export, good or bad."""
+    """Every record of an export, once. Its ``outcome`` is accepted, quarantined, or recovered by a replay."""
 
     records: DataFrame
 
     def accepted(self) -> DataFrame:
-        return self.records.where("outcome = 'accepted'").drop("outcome", "reason", "line_text")
+        return self.records.where(f"NOT {_QUARANTINED}").drop("outcome", "reason", "line_text", "header", "extras")
 
     def quarantined(self) -> DataFrame:
-        return self.records.where("outcome = 'quarantined'").select("file_name", "file_line", "reason", "line_text")
-
-
-def transfer_records(lines: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """Parse transfer lines and label them with their split, which is ``rejected`` for a quarantined line."""
-    split = f"IF(reason IS NULL, {split_of(periods)}, 'rejected') AS split"
-    return parse_lines(lines, TRANSFER_EXPORT).selectExpr("*", _OUTCOME, split)
-
-
-def ingest_transfers(spark: SparkSession, exports: str, folder: str, periods: Periods = Periods()) -> IngestedLog:
-    """Parse the transfer files at ``exports`` and store the records in a new folder."""
-    transfer_records(read_lines(spark.read, exports), periods).write.partitionBy(*TRANSFER_PARTITIONS).parquet(folder)
-    return stored_transfers(spark, folder)
-
-
-def ingest_cards(spark: SparkSession, exports: str, folder: str) -> IngestedLog:
-    """Parse the card files at ``exports`` and store the records in a new folder."""
-    records = parse_lines(read_lines(spark.read, exports), CARD_EXPORT).selectExpr("*", _OUTCOME)
-    records.write.partitionBy("outcome").parquet(folder)
-    return stored_cards(spark, folder)
-
-
-def stored_transfers(spark: SparkSession, folder: str) -> IngestedLog:
-    return IngestedLog(spark.read.schema(TRANSFER_RECORDS).parquet(folder))
-
-
-def stored_cards(spark: SparkSession, folder: str) -> IngestedLog:
-    return IngestedLog(spark.read.schema(CARD_RECORDS).parquet(folder))
+        return self.records.where(_QUARANTINED).select("file_name", "file_line", "reason", "line_text")
+
+    def widened(self) -> DataFrame:
+        """``accepted``, and every further named column of the files that holds nothing but numbers, by name."""
+        numeric = (
+            self.records.selectExpr("inline(extras)")
+            .groupBy("name")
+            .agg(*named(is_numeric=f"every({NUMBER.fits('value')})"))
+            .where("is_numeric")
+        )
+        taken, columns = {name.lower() for name in self.records.columns}, []
+        for name in sorted(row.name for row in numeric.collect()):
+            value, column = F.get(F.filter("extras", lambda extra: extra["name"] == name), 0)["value"], name
+            while column.lower() in taken:
+                column = f"extra_{column}"
+            taken.add(column.lower())
+            columns.append(value.cast("double").alias(column))
+        return IngestedLog(self.records.select("*", *columns)).accepted()
+
+
+@dataclass(frozen=True)
+class LogFormat:
+    """How one of the two logs is parsed and stored. With ``periods``, its rows are also labelled with a split."""
+
+    export: Export
+    schema: str
+    periods: Periods | None = None
+
+    def labelled(self, parsed: DataFrame, success: str = "accepted") -> DataFrame:
+        """Add the ``outcome``, and any ``split``, which is ``rejected`` for a quarantined line."""
+        split = [f"IF(reason IS NULL, {split_of(self.periods)}, 'rejected') AS split"] if self.periods else []
+        return parsed.selectExpr("*", f"IF(reason IS NULL, '{success}', 'quarantined') AS outcome", *split)
+
+    def ingest(self, spark: SparkSession, exports: str, folder: str, iso_times: bool = False) -> IngestedLog:
+        """Parse the files at ``exports`` and store the records in a new folder."""
+        self._write(self.labelled(parse_lines(read_lines(spark.read, exports), self.export, iso_times)), folder)
+        return self.stored(spark, folder)
+
+    def replay(self, spark: SparkSession, folder: str, iso_times: bool) -> IngestedLog:
+        """Judge the quarantined lines of a stored log again, without the exports and without rewriting its rows.
+
+        The outcome replaces the old quarantine only once it is whole, so a stopped replay changes nothing,
+        and neither does a second one under the same rules.
+        """
+        replays, rules = Versions(spark, f"{folder}/_replays"), "iso-times" if iso_times else "plain-times"
+        if not (latest := replays.latest()) or latest.label != rules:
+            records = self.stored(spark, folder).records
+            judged = self.labelled(parse_again(records.where(_QUARANTINED), self.export, iso_times), "recovered")
+            with replays.writing(rules) as version:
+                self._write(judged.unionByName(records.where("outcome = 'recovered'")), version.path)
+        return self.stored(spark, folder)
+
+    def stored(self, spark: SparkSession, folder: str) -> IngestedLog:
+        records = spark.read.schema(self.schema).parquet(folder)
+        if replay := Versions(spark, f"{folder}/_replays").latest():
+            replayed = spark.read.schema(self.schema).parquet(replay.path)
+            records = records.where(f"NOT {_QUARANTINED}").unionByName(replayed)
+        return IngestedLog(records)
+
+    def _write(self, records: DataFrame, folder: str) -> None:
+        records.write.partitionBy("outcome", *(["split"] if self.periods else [])).parquet(folder)
+
+
+TRANSFER_LOG = LogFormat(TRANSFER_EXPORT, TRANSFER_RECORDS, Periods())
+CARD_LOG = LogFormat(CARD_EXPORT, CARD_RECORDS)
+
+
+def ingest_transfers(
+    spark: SparkSession, exports: str, folder: str, periods: Periods = Periods(), iso_times: bool = False
+) -> IngestedLog:
+    return replace(TRANSFER_LOG, periods=periods).ingest(spark, exports, folder, iso_times)
+
+
+def ingest_cards(spark: SparkSession, exports: str, folder: str, iso_times: bool = False) -> IngestedLog:
+    return CARD_LOG.ingest(spark, exports, folder, iso_times)

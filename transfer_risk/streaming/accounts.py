@@ -10,10 +10,10 @@ from transfer_risk.features.table import finish_features, profile_features
 from transfer_risk.maintenance.history_state import HistoryState
 from transfer_risk.models.linear import LinearModel
 from transfer_risk.operators.joins import lookup, narrowed
-from transfer_risk.session import concurrently
+from transfer_risk.session import concurrently, small_table
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import AppendTable
-from transfer_risk.sources.scratch import materialize
+from transfer_risk.sources.scratch import materialize, materialize_with
 from transfer_risk.streaming.job import StreamingJob
 
 ARRIVAL_ORDER = ("transfer_id",)
@@ -44,9 +44,9 @@ class AccountState(StreamingJob):
 class TransferScorer(StreamingJob):
     """Scores each modelled transfer once, from what had arrived before it.
 
-    The stream must deliver transfers by rising ``transfer_id``. History is in that order rather than in
-    event time, so the hours since the previous transfer are negative for a late one. The card profiles are
-    stored when the job is first created, and a resumed job keeps them.
+    The stream must deliver transfers by rising ``transfer_id``, and a batch that reaches back is refused.
+    History is in that order rather than in event time, so the hours since the previous transfer are negative
+    for a late one. The card profiles are stored when the job is first created, and a resumed job keeps them.
     """
 
     def __init__(
@@ -57,13 +57,22 @@ class TransferScorer(StreamingJob):
         self.state = HistoryState(spark, f"{path}/state")
         counts = "transfer_id bigint, sender_prev_count bigint, recipient_prev_count bigint"
         self.scores = AppendTable(spark, f"{path}/scores", f"{counts}, log_odds double, score double, flagged int")
+        self.last_ids = AppendTable(spark, f"{path}/last_ids", "transfer_id bigint")
 
         profile = card_profile(warmup_rows(cards, periods))
         self.profile = AppendTable(spark, f"{path}/card_profile", profile.schema.toDDL()).append(profile, "frozen")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        arrived = materialize(rows)
-        concurrently(self.spark, lambda: self._score(arrived, batch), lambda: self.state.absorb(arrived, batch))
+        arrived, first_id, last_id = materialize_with(rows, "min(transfer_id)", "max(transfer_id)")
+        if first_id is not None and not self.last_ids.read(without=batch).where(f"transfer_id >= {first_id}").isEmpty():
+            raise ValueError(f"{batch} holds transfer {first_id}, which should have come before some already scored")
+        newest = small_table(self.spark, [{"transfer_id": last_id}], self.last_ids.schema)
+        concurrently(
+            self.spark,
+            lambda: self._score(arrived, batch),
+            lambda: self.state.absorb(arrived, batch),
+            lambda: self.last_ids.append(newest, batch),
+        )
 
     def _score(self, arrived: DataFrame, batch: str) -> None:
         rows = self.state.with_history(arrived, batch, ARRIVAL_ORDER)

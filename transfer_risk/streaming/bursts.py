@@ -74,8 +74,13 @@ class SenderBursts(StreamingJob):
         """
         margin = max(self.min_transfers - 1, 1)
         nearby = new.selectExpr("user_id", f"explode(sequence(cell - {margin}, cell + {margin})) AS cell").distinct()
-        extents = self.bursts.read(without=batch).selectExpr(
-            "user_id", "cell AS first_cell", f"{block_of('unix_micros(burst_end)', self.max_gap)} AS last_cell"
+        active = new.groupBy("user_id").agg(*named(earliest=f"min(cell) - {margin}", latest=f"max(cell) + {margin}"))
+        last_cell = block_of("unix_micros(burst_end)", self.max_gap)
+        extents = (
+            self.bursts.read_for(new, without=batch)
+            .join(active, "user_id")
+            .where(f"cell <= latest AND {last_cell} >= earliest")
+            .selectExpr("user_id", "cell AS first_cell", f"{last_cell} AS last_cell")
         )
         each_cell = "explode(sequence(first_cell, last_cell)) AS cell"
         met = extents.selectExpr("*", each_cell).join(nearby, nearby.columns, "left_semi").drop("cell").distinct()

@@ -32,7 +32,7 @@ class HourlyFraudRate(StreamingJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if batch in self.hours.batches():
+        if self.hours.has(batch):
             # The rows are already stored, but Spark saves its state only while they are being read.
             rows.write.format("noop").mode("append").save()
         else:

@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from transfer_risk.functions.aggregates import AMOUNT_SUM, FRAUD_COUNT
 from transfer_risk.functions.values import named
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import AppendTable
-from transfer_risk.sources.ingested import TRANSFER_RECORDS, IngestedLog, transfer_records
+from transfer_risk.sources.csv_exports import parse_lines, read_lines
+from transfer_risk.sources.hidden_files import hidden_exports, read_hidden_lines
+from transfer_risk.sources.ingested import TRANSFER_LOG, IngestedLog
+from transfer_risk.sources.scratch import intermediates
 from transfer_risk.streaming.job import StreamingJob
 
 
 class TransferFileIngest(StreamingJob):
-    """Parses each new file once. Start it on ``read_lines(spark.readStream, folder)``; files must land whole."""
+    """Parses each file in the ``landing`` folder once, however old it is. Files must land whole.
+
+    Spark does not notice a name that begins with ``_`` or ``.``, so such a file is added with the next
+    micro-batch or the next start.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, periods: Periods = Periods()):
+    def __init__(
+        self, spark: SparkSession, path: str, landing: str, periods: Periods = Periods(), iso_times: bool = False
+    ):
         super().__init__(spark, path)
-        self.periods = periods
-        self.records = AppendTable(spark, f"{path}/records", TRANSFER_RECORDS)
+        self.landing, self.iso_times = landing, iso_times
+        self.format = replace(TRANSFER_LOG, periods=periods)
+        self.records = AppendTable(spark, f"{path}/records", self.format.schema)
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        self._add_hidden_files()
+        return super().start(read_lines(self.spark.readStream, self.landing), **trigger)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.records.append(transfer_records(rows, self.periods), batch)
+        self._add(rows, batch)
+        self._add_hidden_files()
 
     def log(self) -> IngestedLog:
         """All records so far. Their key is the file name and line, as files may land in any order."""
@@ -31,3 +50,13 @@ class TransferFileIngest(StreamingJob):
         """What each file added to each split, with its quarantined lines under the split ``rejected``."""
         totals = named(row_count="count(*)", fraud_count=FRAUD_COUNT, amount_sum=AMOUNT_SUM)
         return self.records.read().groupBy("file_name", "split").agg(*totals)
+
+    def _add_hidden_files(self) -> None:
+        for uri in hidden_exports(self.spark, self.landing):
+            name = uri.rpartition("/")[2]
+            self._add(read_hidden_lines(self.spark, [uri]), f"file-{hashlib.sha256(name.encode()).hexdigest()}")
+
+    @intermediates()
+    def _add(self, lines: DataFrame, batch: str) -> None:
+        if not self.records.has(batch):
+            self.records.append(self.format.labelled(parse_lines(lines, self.format.export, self.iso_times)), batch)
