@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from transfer_risk.features.prepared import features_through
 from transfer_risk.features.profiles import behaviour_table, warmup_rows
 from transfer_risk.features.table import build_features
-from transfer_risk.functions.values import double
+from transfer_risk.functions.values import double, named
 from transfer_risk.models import card_anomalies, experiments, forest, segments, training
 from transfer_risk.models.linear import LinearModel, table_problems
 from transfer_risk.models.logistic import Fit, fit_logistic
+from transfer_risk.models.release import ModelRegistry
 from transfer_risk.session import concurrently
 from transfer_risk.sources.files import store
 from transfer_risk.sources.scratch import materialize, new_folder
@@ -59,6 +60,17 @@ def batch_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a rival to the deployed scorer, keep the better one in service, and score the test period with it."""
+    features = features_through(spark, data_dir)
+    deployed = LinearModel.from_table(read_saved_model(spark, data_dir))
+    registry = ModelRegistry(spark, new_folder(spark, "registry"), deployed)
+    registry.release(features)
+    scored = registry.score(features.where(training.TEST))
+    counts = scored.groupBy("version_no").agg(*named(scored_rows="count(*)", flagged_rows="sum(flagged)"))
+    return registry.versions().join(counts, "version_no", "left").fillna(0, ["scored_rows", "flagged_rows"])
+
+
 def regularisation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation quality under five penalty strengths, with the best one marked."""
     return experiments.search_regularisation(features_through(spark, data_dir, "val"))
