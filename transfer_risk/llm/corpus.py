@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transfer_risk.operators.sizes import is_small
 from transfer_risk.operators.slicing import SLICE, Slicing
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -51,14 +52,17 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``KEY``; they are null where it has none.
+    """Add the columns of the stored ``findings``, which has at most one row per ``KEY``; null where it has none.
 
-    This is the only step at which an operator can shuffle texts, and only if the caller goes on to use
-    them and Spark finds the findings too large to broadcast.
+    Texts are shuffled here only if the caller goes on to use them and the findings are too large to broadcast.
     """
     name = unused_name(rows)
     keyed = rows.withColumn(name, key).drop(*(column for column in findings.columns if column != KEY))
-    return keyed.join(findings.withColumnRenamed(KEY, name), name, "left").drop(name)
+    return keyed.join(broadcast_if_small(findings.withColumnRenamed(KEY, name)), name, "left").drop(name)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:

@@ -18,10 +18,10 @@ from xxhash import xxh3_128_digest
 from transfer_risk.functions.values import named
 from transfer_risk.graph.edges import with_both_ends
 from transfer_risk.graph.rings import connected_components
-from transfer_risk.llm.corpus import KEY, attach, document_key, unused_name, with_columns
+from transfer_risk.llm.corpus import KEY, attach, broadcast_if_small, document_key, unused_name, with_columns
 from transfer_risk.llm.minhash import CirculantMinHash, shingle_sets
 from transfer_risk.llm.words import as_records, per_text
-from transfer_risk.operators.joins import lookup
+from transfer_risk.operators.joins import lookup, spread_join
 from transfer_risk.sources.scratch import materialize, materialize_with, stored_result
 
 _FIRST_DOCUMENT = f"min(struct(isnull({KEY}.id), {KEY})).{KEY}"
@@ -66,13 +66,20 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, even where rows repeat or share the least id."""
     key = unused_name(docs)
-    followers = _group(docs, similarity).where(f"leader <> {KEY}").select(F.col(KEY).alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(followers, key, "left_anti").drop(key)
+    keyed, groups = docs.withColumn(key, document_key()), _group(docs, similarity)
+
+    def rows_where(condition: str, how: str) -> DataFrame:
+        keys = materialize(groups.where(condition).select(F.col(KEY).alias(key)))
+        return keyed.join(broadcast_if_small(keys), key, how)
+
+    delivered_once = rows_where(f"leader <> {KEY} OR copies > 1", "left_anti")
+    repeated = rows_where(f"leader = {KEY} AND copies > 1", "left_semi").dropDuplicates([key])
+    return delivered_once.union(repeated).drop(key)
 
 
 @stored_result
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``n_shingles`` and the key of its group's first document, the ``leader``."""
+    """Each document's ``n_shingles``, the key of its group's first document, the ``leader``, and its ``copies``."""
     texts = docs.select(document_key(), "text")
     sketch = per_text(similarity.sketches, "n_shingles bigint, fingerprint binary, buckets array<bigint>")
     sketches = materialize(texts.select(KEY, sketch.alias("sketch")).select(KEY, "sketch.*"))
@@ -87,14 +94,15 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = grouped.groupBy("component").agg(*named(leader=_FIRST_DOCUMENT))
     led = lookup(grouped, leaders, ["component"], ["node"]).select("fingerprint", "leader")
     documents = lookup(sketches.drop("buckets"), led, ["fingerprint"], [KEY])
-    return documents.selectExpr(KEY, "n_shingles", f"coalesce(leader, {KEY}) AS leader").distinct()
+    documents = with_columns(documents, leader=f"coalesce(leader, {KEY})")
+    return documents.groupBy(KEY, "n_shingles", "leader").agg(*named(copies="count(*)"))
 
 
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that shares a bucket."""
     members = nodes.selectExpr("node", "explode(buckets) AS bucket")
     hubs = members.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1").drop("size")
-    spokes = materialize(lookup(members, hubs, ["bucket"], ["node"], "inner").where("node <> hub"))
+    spokes = materialize(spread_join(members, materialize(hubs), ["bucket"], ["node"]).where("node <> hub"))
     pairs = materialize(spokes.selectExpr("node AS source", "hub AS target").distinct())
 
     involved = pairs.selectExpr("explode(array(source, target)) AS node").distinct()
@@ -144,7 +152,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shared = uses.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1")
     from_commonest = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
     return (
-        with_columns(lookup(uses, shared, ["shingle"], ["node"], "inner"), overlap=from_commonest)
+        with_columns(spread_join(uses, materialize(shared), ["shingle"], ["node"]), overlap=from_commonest)
         .where(f"100 * overlap >= {percent}L * size")
         .selectExpr("shingle", "node", "size", f"overlap * {100 + percent} DIV {percent} - size AS reach")
     )

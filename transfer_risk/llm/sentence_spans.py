@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from transfer_risk.functions.values import named
-from transfer_risk.llm.corpus import KEY, attach, document_key, splice
-from transfer_risk.llm.words import as_lists, as_records, per_text
-from transfer_risk.operators.joins import lookup
-from transfer_risk.sources.scratch import materialize, stored_result
+from transfer_risk.llm.corpus import KEY, attach, document_key, splice, with_columns
+from transfer_risk.llm.words import as_lists, as_records, chunks
+from transfer_risk.sources.scratch import stored_result
 
 # A line break, a full-width stop, or another stop with any closing quotes before a space; then all white space.
 SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<![.!?])|["')\]”’]*+\s)\s*""")
@@ -94,24 +94,50 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 @stored_result
 def _later_copies(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    hashed = per_text(rule.spans, "array<struct<hash: bigint, first_byte: int, end_byte: int>>")
-    spans = materialize(docs.select(document_key(), hashed.alias("spans")).select(KEY, F.inline("spans")))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spans_of_batch(batch, rule) for batch in batches)
 
-    # Nearly all runs are unique. Counting bare hashes first keeps them out of the costlier search for first places.
-    repeated = spans.groupBy("hash").count().where("count > 1").select("hash")
-    place = f"struct(isnull({KEY}.id) AS unnumbered, {KEY}, first_byte)"
-    copies = materialize(lookup(spans, repeated, ["hash"], [KEY], "left_semi"))
-    firsts = copies.groupBy("hash").agg(*named(first_place=f"min({place})"))
-    later = lookup(copies, firsts, ["hash"], [KEY], "inner").where(f"{place} > first_place")
+    texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
+    id_type = docs.select("doc_id").dtypes[0][1]
+    columns = f"id {id_type}, content bigint, hash bigint, seen boolean, first_byte int, end_byte int"
+    turn = "rank() OVER (PARTITION BY hash, seen ORDER BY id NULLS LAST, content, first_byte)"
+    later = with_columns(texts.mapInArrow(mark, columns), turn=turn).where("seen OR turn > 1")
 
     # Starts and ends rise together, so a range begins wherever a run starts beyond the end of the one before.
-    runs = later.groupBy(KEY).agg(*named(runs="sort_array(collect_set(struct(first_byte, end_byte)))"))
+    per_document = later.groupBy(F.struct("id", "content").alias(KEY))
+    runs = per_document.agg(*named(runs="sort_array(collect_set(struct(first_byte, end_byte)))"))
     opening = "filter(runs, (run, i) -> coalesce(run.first_byte > get(runs, i - 1).end_byte, true))"
     closing = "filter(runs, (run, i) -> coalesce(run.end_byte < get(runs, i + 1).first_byte, true))"
     merged = "(head, tail) -> struct(head.first_byte AS first_byte, tail.end_byte AS end_byte)"
     return runs.selectExpr(KEY, f"zip_with({opening}, {closing}, {merged}) AS removed")
 
 
+def _spans_of_batch(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+    """The runs of a batch's distinct documents, marked as ``seen`` if they occur earlier within it.
+
+    Those need no further comparing and get scattered hashes. So however common a passage is, only one row
+    of it per batch meets the others.
+    """
+    keys = batch[KEY].to_pylist()
+    rows = {(key["id"] is None, key["id"], key["content"]): row for row, key in enumerate(keys)}
+    batch = batch.take([rows[place] for place in sorted(rows)])
+    spans = pa.concat_arrays([rule.spans(chunk) for chunk in chunks(batch["text"])])
+    hashes, first_bytes, end_bytes = (field.to_numpy() for field in spans.flatten().flatten())
+    seen = np.ones(len(hashes), bool)
+    seen[np.unique(hashes, return_index=True)[1]] = False
+    owners = batch[KEY].take(spans.value_parent_indices())
+    return pa.record_batch(
+        {
+            "id": owners.field("id"),
+            "content": owners.field("content"),
+            "hash": hashes + seen * np.arange(len(hashes)),
+            "seen": seen,
+            "first_byte": first_bytes,
+            "end_byte": end_bytes,
+        }
+    )
+
+
 def _sentences(text: str) -> tuple[int, list[str]]:
     """The bytes of white space that lead a text, and the sentences that make up the rest."""
     margin = len(text) - len(text.lstrip())
