@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 
 from tests.llm.corpora import documents, with_odd_rows
 from tests.support import assert_same_rows, at, rows_of, table
-from transfer_risk.llm.capture_index import ExternalMerge, build_index, capture_histories, merge_sorted
+from transfer_risk.llm.capture_index import ExternalMerge, build_index, capture_histories, merge_sorted, sorted_lines
 from transfer_risk.llm.warc import read_archives, write_archives
 
 PAGES = "page_id bigint, html string, url string"
@@ -27,7 +27,7 @@ def test_external_merge_takes_several_passes_over_ties(spark):
     chance = random.Random(0)
     lines = ["".join(chance.choices("ab é😀￮", k=chance.randint(0, 4))) for _ in range(600)] + ["ab"] * 300
     rows = table(spark, "line string", zip(lines)).repartition(3)
-    ordered = ExternalMerge(run_lines=70, block_lines=3, fan_in=3).sorted_lines(rows)
+    ordered = sorted_lines(rows, ExternalMerge(run_lines=70, block_lines=3, fan_in=3))
     assert sorted(rows_of(ordered)) == list(enumerate(sorted(lines)))
 
 

@@ -33,31 +33,12 @@ class ExternalMerge:
     block_lines: int = 256
     fan_in: int = 512
 
-    def sorted_lines(self, lines: DataFrame) -> DataFrame:
-        """Give each ``line`` its ``position`` from 0 in the order of all."""
-        lines = materialize(lines)
-        ranges = Slicing.plan(lines, [], ["line"])
-        ranged = with_range(ranges, lines)
-        blocks, last_task, last_run = materialize_with(
-            map_records(ranged, self._form_runs, _BLOCKS).withColumn("task", F.spark_partition_id()),
-            "coalesce(max(task), 0)",
-            "coalesce(max(run), 0)",
-        )
-        blocks, runs = with_columns(blocks, run=f"task * {last_run + 1}L + run"), (last_task + 1) * (last_run + 1)
-        while runs > 1:
-            groups = with_columns(blocks, run=f"run DIV {self.fan_in}").repartition(SLICE, "run")
-            as_needed = groups.sortWithinPartitions(SLICE, "run", "needed_after", "start")
-            blocks, runs = map_records(as_needed, self._merge_runs, _BLOCKS), math.ceil(runs / self.fan_in)
-        range_start, _ = rows_before_range(ranges, ranged)
-        unpacked = blocks.select((range_start + F.col("start")).alias("start"), F.posexplode("lines"))
-        return unpacked.selectExpr("start + pos AS position", "col AS line")
-
-    def _form_runs(self, rows: Iterator[dict]) -> Iterator[dict]:
+    def form_runs(self, rows: Iterator[dict]) -> Iterator[dict]:
         for run, held in enumerate(batched(map(itemgetter(SLICE, "line"), rows), self.run_lines)):
             for key_range, in_range in groupby(sorted(held), itemgetter(0)):
                 yield from self._blocks(key_range, run, map(itemgetter(1), in_range))
 
-    def _merge_runs(self, blocks: Iterator[dict]) -> Iterator[dict]:
+    def merge_runs(self, blocks: Iterator[dict]) -> Iterator[dict]:
         for (key_range, run), group in groupby(blocks, itemgetter(SLICE, "run")):
             yield from self._blocks(key_range, run, merge_sorted(self._open_runs(group)))
 
@@ -119,6 +100,26 @@ def merge_sorted(runs: Sequence[Iterable[str]]) -> Iterator[str]:
             winner, losers[node] = match(winner, losers[node])
 
 
+def sorted_lines(lines: DataFrame, merge: ExternalMerge = ExternalMerge()) -> DataFrame:
+    """Give each ``line`` its ``position`` from 0 in the order of all."""
+    lines = materialize(lines)
+    ranges = Slicing.plan(lines, [], ["line"])
+    ranged = with_range(ranges, lines)
+    blocks, last_task, last_run = materialize_with(
+        map_records(ranged, merge.form_runs, _BLOCKS).withColumn("task", F.spark_partition_id()),
+        "coalesce(max(task), 0)",
+        "coalesce(max(run), 0)",
+    )
+    blocks, runs = with_columns(blocks, run=f"task * {last_run + 1}L + run"), (last_task + 1) * (last_run + 1)
+    while runs > 1:
+        groups = with_columns(blocks, run=f"run DIV {merge.fan_in}").repartition(SLICE, "run")
+        as_needed = groups.sortWithinPartitions(SLICE, "run", "needed_after", "start")
+        blocks, runs = map_records(as_needed, merge.merge_runs, _BLOCKS), math.ceil(runs / merge.fan_in)
+    range_start, _ = rows_before_range(ranges, ranged)
+    unpacked = blocks.select((range_start + F.col("start")).alias("start"), F.posexplode("lines"))
+    return unpacked.selectExpr("start + pos AS position", "col AS line")
+
+
 def build_index(captures: DataFrame, merge: ExternalMerge = ExternalMerge()) -> DataFrame:
     """Give ``captures`` (``url``, a 14-digit ``timestamp`` and any details) a ``url_key``, ``line`` and ``position``.
 
@@ -139,7 +140,7 @@ def build_index(captures: DataFrame, merge: ExternalMerge = ExternalMerge()) ->
     )
     lines = details.selectExpr(f"concat_ws(' ', {key}, coalesce(details.timestamp, '-'), to_json(details)) AS line")
     restored = F.from_json(F.split("line", " ", 3)[2], details.schema["details"].dataType)
-    ordered = merge.sorted_lines(lines).withColumn("details", restored)
+    ordered = sorted_lines(lines, merge).withColumn("details", restored)
     return ordered.selectExpr("details.*", "substring_index(line, ' ', 1) AS url_key", "line", "position")
 
 

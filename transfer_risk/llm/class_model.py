@@ -59,15 +59,6 @@ class Lexicon:
     own_units: int
     units: int
 
-    @classmethod
-    def of(cls, vocabulary: DataFrame, tokens: int, settings: ClassModelSettings) -> Lexicon:
-        frequent = f"count >= {double(tokens / settings.held_words)} AND octet_length(word) <= {MAX_HELD_WORD_BYTES}"
-        held = vocabulary.selectExpr("*", "word = '' AS is_end").where(f"is_end OR {frequent}").toArrow()
-        held = held.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
-        counts = held["count"].to_numpy()
-        own_units = min(len(counts), 1 + min(settings.own_units, int((counts[1:] >= settings.min_count).sum())))
-        return cls(held["word"].combine_chunks(), counts, own_units, own_units + settings.pooled_units)
-
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its count if it is held here or else 0."""
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
@@ -94,7 +85,7 @@ class ClassModel:
         texts = docs.selectExpr("make_valid_utf8(text) AS text")
         counted = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
         vocabulary, tokens = materialize_with(counted.agg(*named(count="sum(count)")), "coalesce(sum(count), 0)")
-        lexicon = Lexicon.of(vocabulary, tokens, settings)
+        lexicon = _frequent_words(vocabulary, tokens, settings)
 
         def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in _token_groups(batches):
@@ -164,6 +155,15 @@ class ClassModel:
         ).drop("log_counts", "log_steps")
 
 
+def _frequent_words(vocabulary: DataFrame, tokens: int, settings: ClassModelSettings) -> Lexicon:
+    frequent = f"count >= {double(tokens / settings.held_words)} AND octet_length(word) <= {MAX_HELD_WORD_BYTES}"
+    held = vocabulary.selectExpr("*", "word = '' AS is_end").where(f"is_end OR {frequent}").toArrow()
+    held = held.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
+    counts = held["count"].to_numpy()
+    own_units = min(len(counts), 1 + min(settings.own_units, int((counts[1:] >= settings.min_count).sum())))
+    return Lexicon(held["word"].combine_chunks(), counts, own_units, own_units + settings.pooled_units)
+
+
 def _with_class(vocabulary: DataFrame, lexicon: Lexicon, class_of_unit: np.ndarray) -> DataFrame:
     classes = per_text(lambda words: pa.array(class_of_unit[lexicon.look_up(words)[0]]), "int", column="word")
     return vocabulary.withColumn("class", classes)
