@@ -2,6 +2,7 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 
@@ -17,7 +18,10 @@ def executors_lack_the_library(monkeypatch):
     dumps = CloudPickleSerializer.dumps
 
     def checked(serializer, value):
-        BareExecutor(io.BytesIO(sent := dumps(serializer, value))).load()
+        sent = dumps(serializer, value)
+        # A large function is pickled first, and then the handle of the broadcast that carries it.
+        if not isinstance(value, Broadcast):
+            BareExecutor(io.BytesIO(sent)).load()
         return sent
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 import struct
 import sys
 
@@ -42,6 +44,11 @@ def test_letters_of_every_age_are_cut_as_the_library_does(codec, library):
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
+def test_a_word_of_a_million_letters(codec, library):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000))
+    assert codec.encode(pa.array([word])).to_pylist() == [library.encode(word, add_special_tokens=False).ids]
+
+
 def test_odd_rows_make_the_round_trip(spark, codec, library):
     rows = with_odd_rows(["a" * 20_001, "x<|endoftext|> y", prose(1, 1500).replace(" ", "").replace(".", "")])
     docs = documents(spark, rows).withColumn("token_ids", F.lit("old"))

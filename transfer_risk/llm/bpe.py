@@ -38,6 +38,7 @@ class BytePairCodec:
 
     token_bytes: pa.Array
     byte_ids: np.ndarray
+    joinable_bytes: np.ndarray
     sorted_pairs: np.ndarray
     pair_ranks: np.ndarray
     merged_id_by_rank: np.ndarray
@@ -58,9 +59,13 @@ class BytePairCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         # A last key above all others keeps every binary search inside the arrays.
         pairs = np.array([*(ids[left] << 32 | ids[right] for left, right in merges), np.iinfo(np.int64).max])
+        joinable = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             token_bytes=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
             byte_ids=np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
+            joinable_bytes=joinable,
             sorted_pairs=np.sort(pairs),
             pair_ranks=np.argsort(pairs).astype(np.int32),
             merged_id_by_rank=np.array([ids[left + right] for left, right in merges], np.int32),
@@ -104,9 +109,13 @@ class BytePairCodec:
         """Merge all words in one flat array. In each pass, every word joins its pairs of the lowest rank.
 
         A word without a pair left to join leaves the array, and only pairs beside a join are looked up anew.
+        Words are first cut between bytes that no merge ever joins, or a very long one would need a pass per rank.
         """
-        symbols = self.byte_ids[np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)]
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(words).to_numpy())
+        data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
+        word_of_byte = np.repeat(np.arange(len(words)), pc.binary_length(words).to_numpy())
+        is_cut = np.diff(word_of_byte, prepend=-1) > 0
+        is_cut[1:] |= ~self.joinable_bytes[data[:-1], data[1:]]
+        symbols, owners = self.byte_ids[data], np.cumsum(is_cut, dtype=np.int32) - 1
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         finished_symbols, finished_owners = [symbols[:0]], [owners[:0]]
         while len(symbols):
@@ -125,7 +134,8 @@ class BytePairCodec:
             changed = np.append(joined[joined > 0] - 1, joined)
             ranks[changed] = self._ranks(symbols, owners, changed)
         symbols, owners = np.concatenate(finished_symbols), np.concatenate(finished_owners)
-        return as_lists(symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
+        per_word = np.bincount(word_of_byte[is_cut][owners], minlength=len(words))
+        return as_lists(symbols[np.argsort(owners, kind="stable")], per_word)
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place, by binary search over the sorted pair keys."""
