@@ -89,7 +89,7 @@ def test_matches_brute_force(spark, either_size):
     chance = random.Random(3)
     pieces = [*"+.-@ (a_é", ".1", ".25", "4111", "1111", "4111111111111111", "x@y.z", "+1 555 010 99"]
     texts += ["".join(chance.choices(pieces, k=40)) for _ in range(60)]
-    rows, policy = with_odd_rows(texts), DisclosurePolicy(reach=40)
+    rows, policy = with_odd_rows(texts), DisclosurePolicy(reach=40, min_support=3)
     result = sanitise(documents(spark, rows).withColumn("spans", F.lit(0)), policy=policy)
     expected = list(brute_force(rows, policy))
     assert_result(result, "doc_id spans sanitised_text", expected)
@@ -97,6 +97,13 @@ def test_matches_brute_force(spark, either_size):
     assert expected[34][1:] == ([], "Springfield")
 
 
+def test_a_word_beside_the_same_address_in_two_texts_discloses_it_but_copies_prove_nothing(spark):
+    rows = [(1, "Zyxwell wrote ann@mail.example"), (2, "Ask Zyxwell: ann@mail.example"), (3, "Ask who wrote")]
+    rows += [(i, "Quillon bob@mail.example") for i in (4, 5, 6)]
+    expected = ["[REMOVED] wrote [EMAIL]", "Ask [REMOVED]: [EMAIL]", "Ask who wrote", *["Quillon [EMAIL]"] * 3]
+    assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", enumerate(expected, 1))
+
+
 def test_long_runs_and_long_lists_stay_cheap(spark):
     listing = " ".join(f"user{i}@mail.example" for i in range(20_000))
     rows = [(1, "7" * 300_000), (2, "1 " * 200_000), (3, "a" * 300_000 + "@"), (4, "a@" + "b." * 100_000), (5, listing)]

@@ -82,7 +82,7 @@ class DisclosurePolicy:
 
     max_disclosure: float = 0.8
     reach: int = 200
-    min_support: int = 3
+    min_support: int = 2
     stem_length: int = 3
 
     def stem(self, term: str) -> str:
