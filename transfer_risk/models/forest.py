@@ -32,7 +32,9 @@ def fit_forest(
     weighted = _with_vector(labelled, features).selectExpr(
         "features", "is_fraud AS label", f"{rows} / 2 / IF(is_fraud = 1, {fraud}, {rows - fraud}) AS weight"
     )
-    return RandomForestClassifier(weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed).fit(weighted)
+    forest = RandomForestClassifier(weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed).fit(weighted)
+    # A copy lacks the training summary. It holds the session, which tasks cannot receive after any Observation.
+    return forest.copy()
 
 
 def score_with_forest(
