@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_risk.functions.aggregates import FRAUD_COUNT, FRAUD_RATE
+from transfer_risk.functions.aggregates import FRAUD_COUNT
 from transfer_risk.functions.calendar import local_hour, local_weekday
 from transfer_risk.functions.values import LABELLED, is_finite, named
 from transfer_risk.operators.joins import stack
@@ -13,10 +13,16 @@ from transfer_risk.operators.ranks import top_rows
 from transfer_risk.settings import Periods
 
 
-def class_distribution(transfers: DataFrame) -> DataFrame:
-    """Rows per label and their share of all labelled rows."""
+def label_counts(transfers: DataFrame, zone: str = Periods.zone) -> DataFrame:
+    """Labelled and fraudulent transfers per hour of the week, and for undated ones: the input of three charts."""
+    moment = named(event_hour=local_hour("event_time", zone), event_dayofweek=local_weekday("event_time", zone))
+    return transfers.where(LABELLED).groupBy(*moment).agg(*named(row_count="count(*)", fraud_count=FRAUD_COUNT))
+
+
+def class_distribution(counts: DataFrame) -> DataFrame:
+    """Rows per label and their share of all labelled rows, from ``label_counts``."""
     return (
-        transfers.agg(*named(legitimate="count_if(is_fraud = 0)", fraud=FRAUD_COUNT))
+        counts.agg(*named(legitimate="sum(row_count - fraud_count)", fraud="sum(fraud_count)"))
         .selectExpr("stack(2, 0, legitimate, 1, fraud) AS (is_fraud, row_count)", "legitimate + fraud AS labelled")
         .where("row_count > 0")
         .selectExpr("is_fraud", "row_count", "row_count / labelled AS share")
@@ -56,19 +62,20 @@ def log_amount_histogram(transfers: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def fraud_rate_by_hour(transfers: DataFrame, zone: str = Periods.zone) -> DataFrame:
-    return _fraud_rate_by(transfers, event_hour=local_hour("event_time", zone))
+def fraud_rate_by_hour(counts: DataFrame) -> DataFrame:
+    return _fraud_rate_by(counts, "event_hour")
 
 
-def fraud_rate_by_weekday(transfers: DataFrame, zone: str = Periods.zone) -> DataFrame:
-    return _fraud_rate_by(transfers, event_dayofweek=local_weekday("event_time", zone))
+def fraud_rate_by_weekday(counts: DataFrame) -> DataFrame:
+    return _fraud_rate_by(counts, "event_dayofweek")
 
 
-def _fraud_rate_by(transfers: DataFrame, **key: str) -> DataFrame:
+def _fraud_rate_by(counts: DataFrame, key: str) -> DataFrame:
     return (
-        transfers.where(f"event_time IS NOT NULL AND {LABELLED}")
-        .groupBy(*named(**key))
-        .agg(*named(row_count="count(*)", fraud_count=FRAUD_COUNT, fraud_rate=FRAUD_RATE))
+        counts.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(*named(row_count="sum(row_count)", fraud_count="sum(fraud_count)"))
+        .selectExpr("*", "fraud_count / row_count AS fraud_rate")
     )
 
 

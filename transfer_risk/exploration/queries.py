@@ -18,7 +18,7 @@ def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transfers are fraudulent and how many legitimate."""
-    return charts.class_distribution(read_transfers(spark, data_dir))
+    return charts.class_distribution(charts.label_counts(read_transfers(spark, data_dir)))
 
 
 def log_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def log_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate in each hour of the local day."""
-    return charts.fraud_rate_by_hour(read_transfers(spark, data_dir))
+    return charts.fraud_rate_by_hour(charts.label_counts(read_transfers(spark, data_dir)))
 
 
 def fraud_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate on each day of the week, Monday being 0."""
-    return charts.fraud_rate_by_weekday(read_transfers(spark, data_dir))
+    return charts.fraud_rate_by_weekday(charts.label_counts(read_transfers(spark, data_dir)))
 
 
 def top_merchant_types(spark: SparkSession, data_dir: str) -> DataFrame:

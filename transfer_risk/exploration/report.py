@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfer_risk.exploration import charts
 from transfer_risk.exploration.summary import OVERVIEW_TYPES, overview
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.session import concurrently
 from transfer_risk.settings import Periods
 from transfer_risk.sources.files import read_json, store, write_json
@@ -21,15 +22,22 @@ SUMMARY_SCHEMA = ", ".join(
 def write_exploration(transfers: DataFrame, cards: DataFrame, folder: str, zone: str = Periods.zone) -> None:
     """Write ``summary.json`` and the tables under ``charts/`` into a new folder."""
     spark = transfers.sparkSession
-    tables = {
-        "class_distribution": charts.class_distribution(transfers),
-        "log_amount_histogram": charts.log_amount_histogram(transfers),
-        "fraud_rate_by_hour": charts.fraud_rate_by_hour(transfers, zone),
-        "fraud_rate_by_weekday": charts.fraud_rate_by_weekday(transfers, zone),
-        "top_merchant_types": charts.top_merchant_types(cards),
-    }
-    writes = [partial(store, table, f"{folder}/charts/{name}") for name, table in tables.items()]
-    figures, *_, top_types = concurrently(spark, partial(overview, transfers, cards), *writes)
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return store(table, f"{folder}/charts/{name}")
+
+    def write_label_charts() -> None:
+        counts = reusable(charts.label_counts(transfers, zone))
+        drawn = (charts.class_distribution, charts.fraud_rate_by_hour, charts.fraud_rate_by_weekday)
+        concurrently(spark, *[partial(write, chart.__name__, chart(counts)) for chart in drawn])
+
+    figures, top_types, *_ = concurrently(
+        spark,
+        partial(overview, transfers, cards),
+        partial(write, "top_merchant_types", charts.top_merchant_types(cards)),
+        partial(write, "log_amount_histogram", charts.log_amount_histogram(transfers)),
+        write_label_charts,
+    )
     figures["top_merchant_types"] = {row.merchant_type: row.txn_count for row in sorted(top_types.collect())}
     write_json(spark, f"{folder}/summary.json", figures)
 

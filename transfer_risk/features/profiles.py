@@ -10,18 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, RECIPIENT, SENDER, Role
-from transfer_risk.functions.aggregates import AMOUNT_STATISTICS, AMOUNT_SUM, SUCCESS_RATE
+from transfer_risk.functions.aggregates import AMOUNT_STATISTICS, AMOUNT_SUM
 from transfer_risk.functions.calendar import in_warmup
 from transfer_risk.functions.values import named, with_finite_amount
 from transfer_risk.settings import Periods
 
+# Totals per account, merchant and type, and the profile as aggregates of these.
+_PER_MERCHANT = {
+    "txns": "count(*)",
+    "amounts": "count(amount)",
+    "amount": "sum(amount)",
+    "outcomes": "count(transaction_successful)",
+    "successes": "count_if(transaction_successful)",
+}
 CARD_PROFILE = {
-    "trans_count": "count(*)",
-    "trans_amount_mean": "avg(amount)",
+    "trans_count": "sum(txns)",
+    "trans_amount_mean": "try_divide(sum(amount), sum(amounts))",
     "trans_amount_sum": AMOUNT_SUM,
     "trans_unique_merchants": "count(DISTINCT merchant_id)",
     "trans_unique_merchant_types": "count(DISTINCT merchant_type)",
-    "trans_success_rate": SUCCESS_RATE,
+    "trans_success_rate": "try_divide(sum(successes), sum(outcomes))",
 }
 
 
@@ -36,8 +44,13 @@ def _per(log: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
 
 
 def card_profile(cards: DataFrame) -> DataFrame:
-    """The six card measures that the model looks up for both parties of a transfer."""
-    return _per(cards, ["user_id"], **CARD_PROFILE)
+    """The six card measures that the model looks up for both parties of a transfer.
+
+    Two distinct counts make Spark triple their input, so that is first reduced to a row per merchant and type.
+    """
+    known = with_finite_amount(cards).where("user_id IS NOT NULL")
+    per_merchant = known.groupBy("user_id", "merchant_id", "merchant_type").agg(*named(**_PER_MERCHANT))
+    return per_merchant.groupBy("user_id").agg(*named(**CARD_PROFILE))
 
 
 def card_amount_stats(cards: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from transfer_risk.functions.values import double, named
 from transfer_risk.sources.files import read_json, write_json
@@ -71,35 +74,32 @@ def fit_scalings(
     Every row is aggregated once, with the rows that meet the same conditions; these few parts are then pooled.
     """
     met = f"concat({', '.join(f'IF({condition}, 1, 0)' for condition in conditions)})"
-    values = f"array({', '.join(f'double({name})' for name in features)})"
+    values = array_to_vector(F.expr(f"array({', '.join(filled(name, fill_value) for name in features)})"))
     parts = (
-        table.selectExpr(f"{met} AS met", "is_fraud <=> 1 AS is_fraud", f"{values} AS values")
-        .selectExpr("met", "is_fraud", "posexplode_outer(values) AS (feature_no, raw)")
-        .selectExpr("*", f"{filled('raw', fill_value)} AS value")
-        .groupBy("met", "is_fraud", "feature_no")
-        .agg(*named(rows="count(*)", mean="avg(value)", variance="var_pop(value)", low="min(value)", high="max(value)"))
+        table.select(*named(met=met, is_fraud="is_fraud <=> 1"), values.alias("values"))
+        .groupBy("met", "is_fraud")
+        .agg(Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("values")).alias("summary"))
+        .selectExpr("met", "is_fraud", "summary.count AS rows", "summary.*")
         .collect()
     )
+    parts.sort(key=lambda part: (part.met, part.is_fraud))
     scalings = []
     for condition in range(len(conditions)):
-        found = {name: [] for name in features}
-        for part in sorted(parts):
-            if part.met[condition] == "1":
-                found[features[part.feature_no]].append(part)
-        counted = found[features[0]]
-        rows, fraud_rows = sum(part.rows for part in counted), sum(part.rows for part in counted if part.is_fraud)
-        scalings.append(Scaling({name: _pooled(found[name]) for name in features}, fill_value, rows, fraud_rows))
+        found = [part for part in parts if part.met[condition] == "1"]
+        rows, fraud_rows = sum(part.rows for part in found), sum(part.rows for part in found if part.is_fraud)
+        scales = {name: _pooled(found, number) for number, name in enumerate(features)}
+        scalings.append(Scaling(scales, fill_value, rows, fraud_rows))
     return scalings
 
 
-def _pooled(parts: list[Row]) -> FeatureScale:
+def _pooled(parts: list[Row], feature: int) -> FeatureScale:
     # Rounding can leave a constant feature with a tiny deviation, so the extremes decide.
-    low, high = min((part.low for part in parts), default=0.0), max((part.high for part in parts), default=0.0)
-    if low == high:
-        return FeatureScale(low, 1.0, is_constant=True)
-    rows, means, variances = np.array([(part.rows, part.mean, part.variance) for part in parts]).T
+    low = min((part.min[feature] for part in parts), default=0.0)
+    if low == max((part.max[feature] for part in parts), default=0.0):
+        return FeatureScale(float(low), 1.0, is_constant=True)
+    rows, means, variances = np.array([(part.rows, part.mean[feature], part.variance[feature]) for part in parts]).T
     mean = np.average(means, weights=rows)
-    deviation = np.sqrt(np.average(variances + (means - mean) ** 2, weights=rows))
+    deviation = np.sqrt(np.average(variances * (rows - 1) / rows + (means - mean) ** 2, weights=rows))
     return FeatureScale(float(mean), float(deviation) or 1.0, is_constant=False)
 
 

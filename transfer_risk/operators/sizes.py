@@ -26,4 +26,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read again and whose size is known: stored, unless small."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) or _is_stored(rows) else materialize(rows)
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
