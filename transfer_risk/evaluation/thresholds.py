@@ -105,7 +105,8 @@ def most_saving_threshold(scores: DataFrame, transfers: DataFrame, review_cost:
     )
     saving = f"amount_caught - {double(review_cost)} * alert_count"
     outcome = f"0 - descending AS threshold, alert_count, fraud_caught, amount_caught, {saving} AS net_saving"
-    no_alert = "double('inf') AS threshold, 0L AS alert_count, 0L AS fraud_caught, 0D AS amount_caught, 0D AS net_saving"
+    no_alert = """double('inf') AS threshold, 0L AS alert_count, 0L AS fraud_caught,
+                  0D AS amount_caught, 0D AS net_saving"""
     best = f"IF(max({saving}) < 0, struct({no_alert}), max_by(struct({outcome}), struct({saving}, descending)))"
     return candidates.groupBy("model_name").agg(*named(best=best)).selectExpr("model_name", "best.*")
 

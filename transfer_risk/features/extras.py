@@ -12,7 +12,9 @@ from transfer_risk.functions.values import finite
 from transfer_risk.sources.tables import TRANSFER_COLUMNS
 
 # Numbers that measure nothing: ids, the label, line numbers, and the names that readers give an unnamed index.
-NOT_A_MEASURE = re.compile(r"(?i:(.*[\W_])?id|is_?fraud|file_line|_c\d+|unnamed: \d+|__index_level_\d+__|)|.*[a-z]I[Dd]")
+NOT_A_MEASURE = re.compile(
+    r"(?i:(.*[\W_])?id|is_?fraud|file_line|_c\d+|unnamed: \d+|__index_level_\d+__|)|.*[a-z]I[Dd]"
+)
 
 # Names that scoring adds, and words that SQL would not read as a column.
 RESERVED = ("log_odds", "score", "flagged", "null", "true", "false", "case", "not", "distinct", "all")

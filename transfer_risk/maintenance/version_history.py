@@ -35,7 +35,8 @@ class TransferVersions:
         versions = self.table.read().selectExpr(
             "*", "correction_id IS NOT NULL AS is_correction", "corrected_at IS NOT NULL AS is_dated"
         )
-        slicing = Slicing.plan(versions, ["transfer_id"], ["is_correction", "is_dated", "corrected_at", "correction_id"])
+        as_issued = ["is_correction", "is_dated", "corrected_at", "correction_id"]
+        slicing = Slicing.plan(versions, ["transfer_id"], as_issued)
         chained = running(versions, slicing, earlier=before("sum", "1"), next=after("nearest", "struct(corrected_at)"))
         return chained.selectExpr(
             "transfer_id",
