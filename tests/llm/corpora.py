@@ -33,7 +33,8 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     chance = random.Random(seed)
     pieces, left = [], 0
     for remaining in reversed(range(words)):
-        word = "".join("bcdfghklmn"[int(digit)] + "aeiou"[int(digit) % 5] for digit in str(chance.randrange(vocabulary)))
+        digits = map(int, str(chance.randrange(vocabulary)))
+        word = "".join("bcdfghklmn"[digit] + "aeiou"[digit % 5] for digit in digits)
         word, left = (word, left - 1) if left else (word.title(), chance.randint(3, 11))
         pieces.append(word + (" " if left and remaining else chance.choice([". ", ". ", "? ", ".\n"])))
     return "".join(pieces).strip()

@@ -33,7 +33,8 @@ def brute_force(training, rows, class_of, classes):
             math.log10((pairs[a, b] + 1) / (sizes[a] + classes) * (counts[token] + 1) / (sizes[b] + members[b] + 1))
             for token, a, b in zip(tokens, map(class_of.get, [END, *tokens]), map(class_of.get, tokens))
         )
-        yield doc_id, len(tokens), sum(token in counts for token in tokens), unigram, score, 10 ** (-score / len(tokens))
+        known = sum(token in counts for token in tokens)
+        yield doc_id, len(tokens), known, unigram, score, 10 ** (-score / len(tokens))
 
 
 def test_scores_match_brute_force(spark, either_size):

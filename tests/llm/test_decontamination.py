@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_result, documents, prose, with_odd_rows
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, table
 from transfer_risk.llm.decontamination import build_index, find_contamination, find_phrases
 
 BENCHMARK = "item_id bigint, text string"
@@ -77,7 +77,7 @@ def test_texts_of_very_few_words_match_brute_force(spark):
 def test_a_full_index_serves_any_phrase(spark):
     postings = build_index(documents(spark, [(1, "To be, or not to be"), (2, "to really be")]))
     matches = find_phrases(postings, table(spark, "phrase int, terms array<string>", [(0, ["to", "be"])]), slop=1)
-    assert sorted(rows_of(matches.select("row_key.id", "start", "exact"))) == [(1, 0, True), (1, 4, True), (2, 0, False)]
+    assert_same_rows(matches.select("row_key.id", "start", "exact"), [(1, 0, True), (1, 4, True), (2, 0, False)])
 
 
 def test_empty_tables(spark):

@@ -42,7 +42,8 @@ def test_coordinates_are_minima_under_one_shifted_permutation():
     minhash = CirculantMinHash(bands=3, rows=4, bits=12)
     sets = shingle_sets(pa.array([prose(1, 700), "one"]), 2)
     scatter, shifted = minhash.permutations
-    expected = [[np.roll(shifted, k)[scatter[np.array(s) % 4096]].min() for k in range(1, 13)] for s in sets.to_pylist()]
+    slots = [scatter[np.array(shingles) % 4096] for shingles in sets.to_pylist()]
+    expected = [[np.roll(shifted, k)[of_set].min() for k in range(1, 13)] for of_set in slots]
     assert minhash.signatures(sets).tolist() == expected
 
 

@@ -42,7 +42,8 @@ def test_nested_rules_match_brute_force(spark, either_size):
     chance = random.Random(1)
 
     def place():
-        host = ".".join([*chance.choices(["a", "b", "ab", "a-b"], k=chance.randint(0, 3)), chance.choice(["org", "com"])])
+        labels = chance.choices(["a", "b", "ab", "a-b"], k=chance.randint(0, 3))
+        host = ".".join([*labels, chance.choice(["org", "com"])])
         return host, "/" + "".join(chance.choices("xyé/", k=chance.randint(0, 4)))
 
     rules = [(*place(), chance.choice(["allow", "block"])) for _ in range(150)]
