@@ -85,7 +85,7 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(texts.select(KEY, sketch.alias("sketch")).select(KEY, "sketch.*"))
     nodes = materialize(
         sketches.where("n_shingles > 0")
-        .groupBy("fingerprint")
+        .groupBy("fingerprint", "n_shingles")
         .agg(*named(**{KEY: _FIRST_DOCUMENT}, buckets="any_value(buckets)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -101,30 +101,38 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that shares a bucket."""
     members = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    hubs = members.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1").drop("size")
+    hubs = members.groupBy("bucket").agg(*named(hub="min(node)", members="count(*)")).where("members > 1")
     spokes = materialize(spread_join(members, materialize(hubs), ["bucket"], ["node"]).where("node <> hub"))
     pairs = materialize(spokes.selectExpr("node AS source", "hub AS target").distinct())
-
-    involved = pairs.selectExpr("explode(array(source, target)) AS node").distinct()
+    sizes = "source_n_shingles, target_n_shingles"
+    alike_in_size = f"100 * least({sizes}) >= {similarity.percent} * greatest({sizes})"
+    sized = with_both_ends(pairs, nodes.select("node", "n_shingles"))
+    pairs = materialize(sized.where(alike_in_size).select("source", "target"))
+
+    # Sets are needed for these pairs, and for buckets in which two members besides the hub may have to meet.
+    crowded = spokes.where("members > 2")
+    involved = pairs.selectExpr("explode(array(source, target)) AS node").union(crowded.select("node")).distinct()
     involved = materialize(nodes.select(KEY, "node").join(involved, "node"))
     their_texts = lookup(texts, involved, [KEY], [KEY], "inner").drop(KEY).dropDuplicates(["node"])
     sets = materialize(their_texts.select("node", per_text(similarity.sets, "array<bigint>").alias("shingles")))
     labels = _link(involved.selectExpr("node", "node AS component"), pairs, sets, similarity.percent)
 
     unsettled = (
-        lookup(spokes, labels, ["node"], ["bucket"])
+        lookup(crowded, labels, ["node"], ["bucket"])
         .groupBy("bucket")
         .agg(*named(mixed="min(component) <> max(component)"))
         .where("mixed")
     )
-    open_nodes = lookup(spokes, unsettled, ["bucket"], ["node"], "left_semi").select("node").distinct()
-    prefixes, count = materialize_with(_prefixes(sets.join(open_nodes, "node"), similarity.percent), "count(*)")
+    open_nodes = materialize(lookup(crowded, unsettled, ["bucket"], ["node"], "left_semi").select("node").distinct())
+    sets = materialize(sets.join(broadcast_if_small(open_nodes), "node"))
+    prefixes, count = materialize_with(_prefixes(sets, similarity.percent), "count(*)")
     for propose in (_pairs_with_best_partner, _remaining_pairs) if count else ():
         entries = materialize(lookup(prefixes, labels, ["node"], ["shingle"]))
         labels = _link(labels, materialize(propose(entries).distinct()), sets, similarity.percent)
     return labels
 
 
+@stored_result
 def _link(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the pairs on their full sets, and unite the components of those that are similar."""
     if pairs.isEmpty():
@@ -138,7 +146,7 @@ def _link(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) ->
     both_ways = "stack(2, source_component, target_component, target_component, source_component) AS (source, target)"
     united = connected_components(with_both_ends(links, labels).selectExpr(both_ways)).toDF("component", "united")
     relabelled = lookup(labels, united, ["component"], ["node"])
-    return materialize(relabelled.selectExpr("node", "coalesce(united, component) AS component"))
+    return relabelled.selectExpr("node", "coalesce(united, component) AS component")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -148,7 +156,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     largest possible partner, the ``reach``. A text with enough words of its own has no such shingle,
     however many others quote the same passage.
     """
-    uses = materialize(sets).selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    uses = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = uses.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1")
     from_commonest = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
     return (
