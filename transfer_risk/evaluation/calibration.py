@@ -21,6 +21,7 @@ def fit_isotonic(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     Each row is a step: its ``probability`` holds from its ``score`` up to the next step. Pooling
     neighbours that are out of order gives the same steps in whatever order it is done, so each score
     range of a large group is pooled in its own task and only the few steps left are pooled again.
+    Their rates are distinct fractions, so a range of n rows leaves at most about n ** (2 / 3) of them.
     """
     steps = class_counts(scored, groups)
     slicing = Slicing.plan(steps, groups, ["score"])
