@@ -209,14 +209,16 @@ def _locate(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each match with its offsets in code points and bytes, and the number of ``copies`` of its row.
 
     SQL gives the matches and the gaps between them but no offsets, so these are running sums of lengths.
+    Invalid matches are needed for these sums, but only in a text that also has a valid one of their kind.
     """
 
     def matches(rank: int, kind: Kind) -> str:
         pattern = text(kind.pattern)
         lengths = "length(gap) + length(found) AS chars, octet_length(gap) + octet_length(found) AS bytes"
         described = f"(found, gap) -> struct({rank} AS rank, {text(kind.name)} AS kind, found AS value, {lengths})"
-        with_last_gap = f"zip_with(regexp_extract_all(text, {pattern}, 0), split(text, {pattern}), {described})"
-        return f"IF({kind.possible}, {with_last_gap}, array())"
+        values = f"regexp_extract_all(text, {pattern}, 0)"
+        any_valid = f"({kind.possible}) AND exists({values}, value -> {kind.valid})"
+        return f"IF({any_valid}, zip_with({values}, split(text, {pattern}), {described}), array())"
 
     so_far = f"(PARTITION BY {KEY}, rank ORDER BY pos ROWS UNBOUNDED PRECEDING)"
     ended = (
