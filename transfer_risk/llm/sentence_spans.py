@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from transfer_risk.functions.values import named
 from transfer_risk.llm.corpus import KEY, attach, document_key, splice, with_columns
-from transfer_risk.llm.words import as_lists, as_records, chunks
+from transfer_risk.llm.words import as_lists, as_records, chunks, map_batches
 from transfer_risk.sources.scratch import stored_result
 
 # A line break, a full-width stop, or another stop with any closing quotes before a space; then all white space.
@@ -101,7 +101,7 @@ def _later_copies(docs: DataFrame, rule: SpanRule) -> DataFrame:
     id_type = docs.select("doc_id").dtypes[0][1]
     columns = f"id {id_type}, content bigint, hash bigint, seen boolean, first_byte int, end_byte int"
     turn = "rank() OVER (PARTITION BY hash, seen ORDER BY id NULLS LAST, content, first_byte)"
-    later = with_columns(texts.mapInArrow(mark, columns), turn=turn).where("seen OR turn > 1")
+    later = with_columns(map_batches(texts, mark, columns), turn=turn).where("seen OR turn > 1")
 
     # Starts and ends rise together, so a range begins wherever a run starts beyond the end of the one before.
     per_document = later.groupBy(F.struct("id", "content").alias(KEY))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 # Working arrays take tens of times the text's size, so a batch is worked off in pieces of about this size.
 CHUNK_BYTES = 2 << 20
 RECORDS_AT_ONCE = 128
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -50,12 +51,27 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text") -> Column:
     """The column that ``function``, which maps a chunk of texts to as many values, makes of a column of texts."""
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays([function(chunk) for chunk in chunks(texts)]) for texts in batches)
+        _release_memory()
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, returns)(F.make_valid_utf8(column))
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` in little memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Stream each partition's rows, as dictionaries, through a generator; few are held at any time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -65,7 +81,7 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[d
         for results in batched(function(record for part in slices for record in part.to_pylist()), RECORDS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
-    return rows.mapInArrow(in_batches, schema)
+    return map_batches(rows, in_batches, schema)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -75,3 +91,14 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 def as_records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size: Spark's batches of 64 MB cost an executor hundreds beyond its heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and should not sit on the task's memory while the JVM runs other stages."""
+    pa.default_memory_pool().release_unused()
