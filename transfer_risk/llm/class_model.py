@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from transfer_risk.functions.values import double, named
 from transfer_risk.llm.corpus import KEY, attach, document_key, with_columns
 from transfer_risk.llm.exchange import CONTEXTS, add_up_contexts, cluster, count_contexts
-from transfer_risk.llm.words import Words, as_lists, as_records, chunks, per_text, split_words
+from transfer_risk.llm.words import Words, as_lists, as_records, chunks, map_batches, per_text, split_words
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.sources.scratch import intermediates, materialize, materialize_with, stored_result
 
@@ -83,18 +83,20 @@ class ClassModel:
     def train(cls, docs: DataFrame, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
         """Learn from every whole ``text``. A null one is just an end mark, repeats all count, and there may be none."""
         texts = docs.selectExpr("make_valid_utf8(text) AS text")
-        counted = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
+        counted = map_batches(texts, _count_words, "word string, count bigint").groupBy("word")
         vocabulary, tokens = materialize_with(counted.agg(*named(count="sum(count)")), "coalesce(sum(count), 0)")
         lexicon = _frequent_words(vocabulary, tokens, settings)
 
         def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in _token_groups(batches):
-                units = [lexicon.look_up(words.vocabulary)[0][words.ids] for words in group]
-                yield count_contexts(np.concatenate(units), lexicon.units)
+                units = np.concatenate([lexicon.look_up(words.vocabulary)[0][words.ids] for words in group])
+                # Arrow would otherwise hold on to the tokenising's memory while numpy takes its own.
+                pa.default_memory_pool().release_unused()
+                yield count_contexts(units, lexicon.units)
 
         with intermediates():
             lanes = 1 + tokens // settings.tokens_per_lane
-            contexts = materialize(add_up_contexts(texts.mapInArrow(neighbours, CONTEXTS), lexicon.units, lanes))
+            contexts = materialize(add_up_contexts(map_batches(texts, neighbours, CONTEXTS), lexicon.units, lanes))
             class_of_unit, class_pairs = cluster(contexts, lexicon.units, settings.classes, settings.tolerance)
         sizes = dict(_with_class(vocabulary, lexicon, class_of_unit).groupBy("class").count().collect())
         words_in_class = np.array([sizes.get(number, 0) for number in range(settings.classes)])

@@ -34,11 +34,12 @@ def count_contexts(sequence: np.ndarray, units: int) -> pa.RecordBatch:
     """The ``CONTEXTS`` of a sequence of unit numbers that is read as a circle."""
 
     def packed(others: np.ndarray) -> pa.Array:
-        keys, counts = np.unique(sequence.astype(np.int64) * units + others, return_counts=True)
-        neighbours = np.rec.fromarrays([keys % units, counts], dtype=NEIGHBOUR).tobytes()
-        offsets = (np.searchsorted(keys, np.arange(units + 1) * units) * NEIGHBOUR.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), units, [None, pa.py_buffer(offsets), pa.py_buffer(neighbours)])
+        keys, counts = np.unique(sequence * units + others, return_counts=True)
+        offsets = np.searchsorted(keys, np.arange(units + 1, dtype=keys.dtype) * units) * NEIGHBOUR.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_neighbours(keys % units, counts))]
+        return pa.Array.from_buffers(pa.binary(), units, buffers)
 
+    sequence = sequence.astype(np.min_scalar_type(units * units))
     sides = {"before": packed(np.roll(sequence, 1)), "after": packed(np.roll(sequence, -1))}
     every_unit = pa.record_batch({"unit": np.arange(units, dtype=np.int32), **sides})
     return every_unit.filter(np.bincount(sequence, minlength=units) > 0)
@@ -152,9 +153,13 @@ def _by_class(packed: bytes, assignment: np.ndarray, classes: int) -> np.ndarray
 
 def _pack(counts: np.ndarray) -> bytes:
     seen = np.flatnonzero(counts > 0)
-    neighbours = np.empty(len(seen), NEIGHBOUR)
-    neighbours["unit"], neighbours["count"] = seen, counts[seen]
-    return neighbours.tobytes()
+    return _neighbours(seen, counts[seen]).tobytes()
+
+
+def _neighbours(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    neighbours = np.empty(len(units), NEIGHBOUR)
+    neighbours["unit"], neighbours["count"] = units, counts
+    return neighbours
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
