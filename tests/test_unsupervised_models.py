@@ -79,6 +79,22 @@ def test_a_payment_is_measured_against_its_own_holders_habits(spark, either_size
     assert [row.anomaly_score for row in scored if row.user_id == "newcomer"] == [0.0]
 
 
+def test_a_holder_with_thousands_of_merchant_types_and_countries(spark, as_if_large):
+    # 3,000 payments at one place, and one at each of 3,000 others. No merchant is known.
+    kind = "IF(id < 3000, 'usual', string(id))"
+    cards = spark.range(6000).selectExpr(
+        "'firm' AS user_id",
+        "timestamp(NULL) AS event_time",
+        "bigint(NULL) AS merchant_id",
+        f"{kind} AS merchant_type",
+        f"{kind} AS country",
+        "double(NULL) AS amount",
+    )
+    scored = score_card_anomalies(cards).groupBy("country_surprise", "merchant_surprise").count().collect()
+    half_gap = (np.log(2999 + 5 / 2) - np.log(5 / 6000)) / 2
+    assert np.array(sorted(scored)) == pytest.approx(np.array([[-half_gap, 0, 3000], [half_gap, half_gap, 3000]]))
+
+
 def test_anomaly_scores_are_finite_on_awkward_rows(spark, awkward_bank):
     scores = queries.card_anomaly_model(spark, awkward_bank).toArrow()["anomaly_score"].to_numpy()
     assert len(scores) == read_cards(spark, awkward_bank).where("user_id IS NOT NULL").count()

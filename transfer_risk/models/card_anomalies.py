@@ -32,7 +32,9 @@ HOURS_PER_DAYPART = 4
 # A floor for the variance of log amounts, for holders who always pay the same.
 MIN_VARIANCE = 0.01
 
-_HABITS = ("daypart", "merchant", "merchant_type", "country")
+# Where a payment was made. A holder may have any number of values of these, but only a few dayparts.
+_PLACE = ("merchant", "merchant_type", "country")
+_HABITS = ("daypart", *_PLACE)
 
 
 def score_card_anomalies(cards: DataFrame, odds: float = 10_000.0, zone: str = Periods.zone) -> DataFrame:
@@ -51,16 +53,15 @@ def score_card_anomalies(cards: DataFrame, odds: float = 10_000.0, zone: str = P
         *named(mean="coalesce(avg(log_amount), 0D)", variance="coalesce(var_pop(log_amount), 0D)", rows="count(*)")
     ).first()
     habits = materialize(_familiarity(rows, population.rows))
-    merchants = habits.where("habit = 'merchant'").selectExpr("user_id", "value AS merchant", "familiarity")
 
     # The input partition is the only thing that tells identical rows apart.
-    payments = rows.selectExpr("*", "spark_partition_id() AS source")
+    payments = rows.selectExpr("*", f"struct({', '.join(_PLACE)}) AS place", "spark_partition_id() AS source")
     joined = payments
-    for table, keys in ((merchants, ["user_id", "merchant"]), (_holders(rows, habits), ["user_id"])):
+    for table, keys in ((_places(payments, habits), ["user_id", "place"]), (_holders(rows, habits), ["user_id"])):
         joined = lookup(joined, table, keys, ["event_time", "source"], sample_from=payments)
 
     def surprise(habit: str) -> str:
-        familiarity = "familiarity" if habit == "merchant" else f"familiar_{habit}[{habit}]"
+        familiarity = f"familiar_{habit}" if habit in _PLACE else f"familiar_{habit}[{habit}]"
         return f"coalesce(typical_{habit} - {familiarity}, 0D)"
 
     surprises = {
@@ -96,13 +97,23 @@ def _familiarity(rows: DataFrame, total_rows: int) -> DataFrame:
     )
 
 
+def _places(payments: DataFrame, habits: DataFrame) -> DataFrame:
+    """Per holder and place, the familiarity of each of its parts, so that payments need one join for all three."""
+    each_part = ", ".join(f"'{habit}', place.{habit}" for habit in _PLACE)
+    familiar = {f"familiar_{habit}": f"max(familiarity) FILTER (WHERE habit = '{habit}')" for habit in _PLACE}
+    places = materialize(payments.select("user_id", "place").distinct())
+    parts = places.selectExpr("*", f"stack({len(_PLACE)}, {each_part}) AS (habit, value)")
+    known = lookup(parts, habits.drop("uses"), ["user_id", "habit", "value"], ["place"], "inner")
+    return materialize(known.groupBy("user_id", "place").agg(*named(**familiar)))
+
+
 def _holders(rows: DataFrame, habits: DataFrame) -> DataFrame:
-    """One row per holder. Merchants are countless and stay out of it; the other habits are small maps."""
+    """One row of bounded size per holder: sums of amounts, typical familiarities and a map of the dayparts."""
     summaries = {}
     for habit in _HABITS:
         only = f"FILTER (WHERE habit = '{habit}')"
         summaries[f"typical_{habit}"] = f"sum(uses * familiarity) {only} / sum(uses) {only}"
-        if habit != "merchant":
+        if habit not in _PLACE:
             summaries[f"familiar_{habit}"] = f"map_from_entries(collect_list(struct(value, familiarity)) {only})"
     amounts = rows.groupBy("user_id").agg(
         *named(amounts="count(log_amount)", log_sum="sum(log_amount)", log_squares="sum(log_amount * log_amount)")
