@@ -1,7 +1,9 @@
 import random
 import re
+from itertools import pairwise
 
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpora import assert_result, documents, prose, with_odd_rows
 from transfer_risk.llm.sentence_spans import SpanRule, remove_repeated_spans
@@ -9,29 +11,39 @@ from transfer_risk.llm.sentence_spans import SpanRule, remove_repeated_spans
 SENTENCE = re.compile(r"""(?s)(?=\S).*?(?:[.!?]["')\]”’]*\s|[\n。！？]|\Z)\s*""")
 
 
-def brute_force(rows, rule, longest=25):
+def sentences_of(text, rule):
+    for sentence in SENTENCE.findall(text or ""):
+        words = re.findall(r"\S+\s*", sentence)
+        hashes = [xxh3_64_intdigest(word.strip().lower().encode()) for word in words]
+        starts = range(len(words) - rule.piece_words + 1) if len(words) > rule.run_on_words else ()
+        cuts = {1 + min(range(start, start + rule.piece_words), key=hashes.__getitem__) for start in starts}
+        yield from ("".join(words[start:stop]) for start, stop in pairwise(sorted({0, *cuts, len(words)})))
+
+
+def brute_force(rows, rule, longest=60):
     """Tries runs of every length up to ``longest`` sentences, where the operator hashes only the shortest."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        sentences = SENTENCE.findall(text or "")
+        sentences = list(sentences_of(text, rule))
         plain = tuple(" ".join(sentence.lower().split()) + " " for sentence in sentences)
         gone = set()
         for start in range(len(plain)):
             for stop in range(start + 1, min(start + longest, len(plain)) + 1):
-                size = len("".join(plain[start:stop]).encode())
-                if size >= (rule.min_bytes if stop - start >= rule.sentences else rule.long_bytes):
-                    if plain[start:stop] in seen:
+                run = "".join(plain[start:stop]).encode()
+                if len(run) >= (rule.min_bytes if stop - start >= rule.sentences else rule.long_bytes):
+                    if run in seen:
                         gone.update(range(start, stop))
-                    seen.add(plain[start:stop])
+                    seen.add(run)
         kept = "".join(sentence for i, sentence in enumerate(sentences) if i not in gone)
         cleaned[doc_id, text] = text and text[: len(text) - len(text.lstrip())] + kept
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]
 
 
 def test_only_later_copies_of_a_passage_go(spark, either_size):
-    passage, breathless = prose(50, 60), "ünd " * 60 + "so on."
+    passage, breathless = prose(50, 60), "".join(f"ünd{i} " for i in range(40)) + "so on."
     texts = [f"{prose(0, 30)} {passage}", prose(1, 80), prose(2, 30), f" \n😀 Start. {passage.upper()}\nThe end."]
     texts += [passage, f"Yes. No. Why? {breathless}", f"Yes. No. Why? So. {breathless} Done.", "漢字。" * 100]
+    texts += ["ünd " * 60 + "so on."] * 2
     rows = with_odd_rows(texts)
     expected = brute_force(rows, SpanRule())
     cleaned = remove_repeated_spans(documents(spark, rows).withColumn("removed", F.lit(1)))
@@ -48,6 +60,20 @@ def test_shuffled_sentences_match_brute_force(spark):
     assert_result(remove_repeated_spans(documents(spark, rows), rule), "doc_id clean_text", brute_force(rows, rule))
 
 
+def test_a_passage_is_found_in_text_without_stops(spark):
+    def run_on(seed, words):
+        return " ".join(re.findall("[a-z]+", prose(seed, words).lower()))
+
+    passage = run_on(0, 51)
+    rows = [(i, f"{run_on(i, 20 + i)} {passage} {run_on(100 + i, 30)}") for i in range(1, 20)] + [(20, run_on(20, 500))]
+    expected = brute_force(rows, SpanRule())
+    assert_result(remove_repeated_spans(documents(spark, rows)), "doc_id clean_text", expected)
+    assert [expected[0], expected[-1]] == [rows[0], rows[-1]]
+    for (i, text), (_, cleaned) in zip(rows[1:-1], expected[1:-1]):
+        assert cleaned.startswith(run_on(i, 20 + i)) and cleaned.endswith(run_on(100 + i, 30))
+        assert len(text.split()) - len(cleaned.split()) > 30
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     assert_result(remove_repeated_spans(documents(spark, [(1, None)])), "removed clean_text", [([], None)])

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -20,6 +21,7 @@ from transfer_risk.sources.scratch import stored_result
 
 # A line break, a full-width stop, or another stop with any closing quotes before a space; then all white space.
 SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<![.!?])|["')\]”’]*+\s)\s*""")
+WORD = re.compile(r"\S+\s*")
 
 
 @dataclass(frozen=True)
@@ -28,18 +30,23 @@ class SpanRule:
 
     The first size keeps stock phrases ("Yes. No. Why?") from counting, and the second catches passages made
     of one or two long sentences. Sizes are those of the lower-cased words, each followed by one space.
+
+    More than ``run_on_words`` words without a stop, as in a transcript, would hide any repeat inside them.
+    They count as several sentences of at most ``piece_words`` words.
     """
 
     sentences: int = 3
     min_bytes: int = 100
     long_bytes: int = 150
+    run_on_words: int = 50
+    piece_words: int = 6
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the hash and byte range of the shortest counting run that starts, or ends, at each sentence.
 
         Any longer run is covered by these, so it needs no hash of its own.
         """
-        split = [_sentences(text) for text in texts.to_pylist()]
+        split = [self._sentences(text) for text in texts.to_pylist()]
         counts = np.array([len(sentences) for _, sentences in split], np.int64)
         owners = np.repeat(np.arange(len(texts)), counts)
         first_of_text = np.append(0, np.cumsum(counts))
@@ -64,6 +71,26 @@ class SpanRule:
         )
         return as_lists(spans, np.bincount(owners[starts], minlength=len(texts)))
 
+    def _sentences(self, text: str) -> tuple[int, list[str]]:
+        """The bytes of white space that lead a text, and the sentences that make up the rest."""
+        margin = len(text) - len(text.lstrip())
+        edges = [margin, *(end.end() for end in SENTENCE_END.finditer(text, margin)), len(text)]
+        stopped = (text[start:stop] for start, stop in pairwise(edges) if start < stop)
+        return len(text[:margin].encode()), [piece for sentence in stopped for piece in self._pieces(sentence)]
+
+    def _pieces(self, sentence: str) -> list[str]:
+        """Cut a run-on sentence after the word with the least hash in each window (winnowing, Schleimer et al., 2003).
+
+        A cut depends only on the words around it, so a passage is cut alike wherever it stands.
+        """
+        if len(sentence) <= 2 * self.run_on_words or len(plain := sentence.lower().split()) <= self.run_on_words:
+            return [sentence]
+        hashes = np.array([xxh3_64_intdigest(word.encode()) for word in plain], np.uint64)
+        least = sliding_window_view(hashes, min(self.piece_words, len(plain))).argmin(axis=1)
+        cuts = sorted({0, *(least + np.arange(len(least)) + 1).tolist(), len(plain)})
+        words = WORD.findall(sentence)
+        return ["".join(words[start:stop]) for start, stop in pairwise(cuts)]
+
     def _shortest_runs(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and stops of the runs from, and then up to, each sentence edge. Some overrun the ends."""
         at = np.arange(len(edges))
@@ -136,10 +163,3 @@ def _spans_of_batch(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
             "end_byte": end_bytes,
         }
     )
-
-
-def _sentences(text: str) -> tuple[int, list[str]]:
-    """The bytes of white space that lead a text, and the sentences that make up the rest."""
-    margin = len(text) - len(text.lstrip())
-    edges = [margin, *(end.end() for end in SENTENCE_END.finditer(text, margin)), len(text)]
-    return len(text[:margin].encode()), [text[start:stop] for start, stop in pairwise(edges) if start < stop]
