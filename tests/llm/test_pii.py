@@ -104,6 +104,20 @@ def test_a_word_beside_the_same_address_in_two_texts_discloses_it_but_copies_pro
     assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", enumerate(expected, 1))
 
 
+def test_terms_at_the_edge_of_reach_count_whole_or_not_at_all(spark):
+    # Letters of one to four bytes, at every distance around the reach, and terms far longer than it.
+    texts = [
+        f"{copy} {letter * 3}{gap}{'😀' * gap}u{gap}@m{ord(letter)}.example{'😀' * gap}{gap}{letter * 200} {copy}"
+        for letter in "xé語𝒳"
+        for gap in range(1, 11)
+        for copy in "ab"
+    ]
+    rows, policy = list(enumerate(texts)), DisclosurePolicy(reach=8)
+    expected = list(brute_force(rows, policy))
+    assert_result(sanitise(documents(spark, rows), policy=policy), "doc_id spans sanitised_text", expected)
+    assert [len(spans) for _, spans, _ in expected[:20:2]] == [3, 3, 3, 3, 2, 2, 2, 1, 1, 1]
+
+
 def test_long_runs_and_long_lists_stay_cheap(spark):
     listing = " ".join(f"user{i}@mail.example" for i in range(20_000))
     rows = [(1, "7" * 300_000), (2, "1 " * 200_000), (3, "a" * 300_000 + "@"), (4, "a@" + "b." * 100_000), (5, listing)]

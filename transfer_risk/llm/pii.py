@@ -70,6 +70,11 @@ KINDS = (
 
 _TERM = Kind("term", r"[\p{L}\p{M}\p{N}]+")
 
+_MAX_CHAR_BYTES = 4
+
+# Terms meet mentions in blocks of so many code points, so a long text full of both pairs only neighbours.
+_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -143,26 +148,26 @@ def _disclosing_terms(
     texts: DataFrame, suspects: DataFrame, mentions: DataFrame, first_rank: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The spans of terms that disclose an entity which their document mentions."""
-    # An entity in too few texts cannot have the support, so only the others' documents need their terms located.
+    # An entity in too few texts cannot have the support, so only the others' documents are read again.
     entities = _supported(mentions, ["entity"], policy).withColumnRenamed("documents", "entity_documents")
     recurring = materialize(lookup(mentions, entities, ["entity"], [KEY], "inner"))
-    holders = lookup(suspects, recurring.select(KEY).distinct(), [KEY], [KEY], "left_semi")
-    located = _locate(holders, [_TERM]).selectExpr("*", "lower(value) AS term", f"start DIV {policy.reach} AS block")
-    terms = materialize(_join_near(located, mentions.select(KEY, "start", "end"), 0, policy, "left_anti"))
-    terms = with_columns(terms, stem=policy.stem("term"))
-
-    forms = terms.selectExpr(KEY, "copies", "start", "block", "explode(array(term, stem)) AS form")
-    places = recurring.select(KEY, "start", "end", "entity", "entity_documents")
-    together = _join_near(forms, places, policy.reach, policy, "inner")
+    holders = materialize(_texts_of(recurring, suspects).dropDuplicates([KEY]))
+
+    neighbours = _outside(_neighbours(holders, recurring, policy.reach), mentions)
+    together = neighbours.selectExpr("*", f"explode(array(term, {policy.stem('term')})) AS form")
     pairs = materialize(_supported(together, ["entity", "entity_documents", "form"], policy))
-    disclosing = _disclosing(pairs, texts, policy)
+    disclosing = materialize(_disclosing(pairs, texts, policy))
+
+    disclosed = lookup(recurring, disclosing.select("entity").distinct(), ["entity"], [KEY], "left_semi")
+    exposed = _texts_of(disclosed, holders)
     forbidden = materialize(
-        lookup(forms.select(KEY, "form").distinct(), disclosing, ["form"], [KEY], "inner", sample_from=forms)
+        lookup(_forms(exposed, policy), disclosing, ["form"], [KEY], "inner")
         .join(recurring, [KEY, "entity"], "left_semi")
         .selectExpr(KEY, "form", "true AS forbidden")
         .distinct()
     )
-    hidden = terms.join(forbidden.toDF(KEY, "term", "term_discloses"), [KEY, "term"])
+    hidden = _terms(exposed, [KEY]).join(forbidden.selectExpr(KEY, "form AS term"), [KEY, "term"], "left_semi")
+    hidden = with_columns(_outside(hidden, mentions), stem=policy.stem("term"))
     return with_columns(
         hidden.join(forbidden.toDF(KEY, "stem", "stem_discloses"), [KEY, "stem"], "left"),
         kind="IF(stem_discloses, 'removed', 'generalised')",
@@ -171,11 +176,54 @@ def _disclosing_terms(
     )
 
 
+def _texts_of(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    return lookup(texts, spans.select(KEY).distinct(), [KEY], [KEY], "left_semi")
+
+
+def _neighbours(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
+    """Per mention, each ``term`` whose ``start`` is within ``reach`` of it. Only that passage is split into terms.
+
+    Passages are cut out by bytes, as finding a code point takes a walk from the start of the text. They begin
+    one code point early, so that a term cut in two is out of reach, and run on to the end of their last term.
+    """
+    margin = 2 * _MAX_CHAR_BYTES * (reach + 1)
+
+    def decoded(start: str, size: int | str) -> str:
+        return f"make_valid_utf8(string(substring(data, {start} + 1, {size})))"
+
+    def following(size: int | str) -> str:
+        within_reach = text(f"(?s)^.{{0,{reach}}}(?:{_TERM.pattern})?")
+        return f"regexp_extract({decoded('it.end_byte', size)}, {within_reach}, 0)"
+
+    before = decoded(f"greatest(it.first_byte - {margin}, 0)", f"least(it.first_byte, {margin})")
+    is_whole = f"octet_length({following(margin)}) <= {margin - _MAX_CHAR_BYTES}"
+    after = f"IF({is_whole}, {following(margin)}, {following('length(data)')})"
+    passage = f"it -> struct(it AS mention, right({before}, {reach + 1}) || it.value || {after} AS text)"
+
+    fields = "start, end, first_byte, end_byte, value, entity, entity_documents, copies"
+    listed = mentions.groupBy(KEY).agg(*named(mentions=f"collect_list(struct({fields}))"))
+    passages = texts.join(listed, KEY).selectExpr(
+        KEY, f"posexplode(transform(array(binary(text)), data -> transform(mentions, {passage}))[0])"
+    )
+    terms = _terms(passages.selectExpr(KEY, "pos AS passage", "col.*"), [KEY, "passage"])
+    return (
+        with_columns(terms, start=f"start + greatest(mention.start - {reach + 1}, 0)")
+        .where(f"start >= mention.start - {reach} AND start < mention.end + {reach}")
+        .select(KEY, "start", "term", "mention.entity", "mention.entity_documents", "mention.copies")
+    )
+
+
+def _forms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each distinct term and stem of each text, found within its row."""
+    terms = f"array_distinct(regexp_extract_all(text, {text(_TERM.pattern)}, 0))"
+    stems = f"regexp_replace(terms, '([^ ]{{1,{policy.stem_length}}})[^ ]*', '$1*')"
+    listed = texts.selectExpr(KEY, f"lower(array_join({terms}, ' ')) AS terms")
+    return listed.selectExpr(KEY, f"explode(array_distinct(split(terms || ' ' || {stems}, ' '))) AS form")
+
+
 def _disclosing(pairs: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The pairs of an entity and a term or stem that exceed the policy, by their counts in the whole corpus."""
-    terms = f"array_distinct(transform(regexp_extract_all(text, {text(_TERM.pattern)}, 0), term -> lower(term)))"
-    with_stems = f"terms -> concat(terms, array_distinct(transform(terms, term -> {policy.stem('term')})))"
-    uses = texts.selectExpr(f"explode(transform(array({terms}), {with_stems})[0]) AS form")
+    uses = _forms(texts, policy)
     if is_small(pairs):
         uses = uses.join(F.broadcast(pairs.select("form")), "form", "left_semi")
     counted = lookup(pairs, uses.groupBy("form").agg(*named(form_documents="count(*)")), ["form"], ["entity"])
@@ -197,37 +245,46 @@ def _supported(uses: DataFrame, keys: list[str], policy: DisclosurePolicy) -> Da
     )
 
 
-def _join_near(terms: DataFrame, mentions: DataFrame, reach: int, policy: DisclosurePolicy, how: str) -> DataFrame:
-    """Join terms to the mentions that they start within ``reach`` of, block by block of each text."""
-    around = with_columns(mentions, document=KEY, low=f"start - {reach}", high=f"end + {reach} - 1")
-    blocks = f"explode(sequence(low DIV {policy.reach}, high DIV {policy.reach})) AS reached"
-    near = f"{KEY} = document AND block = reached AND start BETWEEN low AND high"
-    return terms.join(around.drop(KEY, "start", "end").selectExpr("*", blocks), F.expr(near), how)
+def _outside(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms that do not start inside a mention."""
+    blocks = f"explode(sequence(start DIV {_BLOCK}, end DIV {_BLOCK})) AS block"
+    covered = mentions.selectExpr(f"{KEY} AS document", "start AS low", "end AS high", blocks)
+    inside = f"{KEY} = document AND start DIV {_BLOCK} = block AND start >= low AND start < high"
+    return terms.join(covered, F.expr(inside), "left_anti")
 
 
 def _locate(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Each match with its offsets in code points and bytes, and the number of ``copies`` of its row.
+    """Each match with its offsets and the number of ``copies`` of its row. Only the matches are shuffled."""
+    matches = texts.selectExpr(KEY, f"posexplode(concat({', '.join(_matches(*entry) for entry in enumerate(kinds))}))")
+    return _with_offsets(matches.groupBy(KEY, "pos", "col").agg(*named(copies="count(*)")), [KEY, "rank"])
+
+
+def _terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each ``term`` with its offsets, for one text per ``keys``. Texts are shuffled, being smaller than their terms."""
+    matches = texts.repartition(*keys).selectExpr("*", f"posexplode({_matches(0, _TERM)})").drop("text")
+    return with_columns(_with_offsets(matches, keys), term="lower(value)")
+
+
+def _matches(rank: int, kind: Kind) -> str:
+    """SQL for the matches in ``text``, each with its length together with that of the gap before it.
 
-    SQL gives the matches and the gaps between them but no offsets, so these are running sums of lengths.
-    Invalid matches are needed for these sums, but only in a text that also has a valid one of their kind.
+    Invalid matches are needed to place the valid ones, so they are listed too if the text has any valid one.
     """
+    pattern = text(kind.pattern)
+    lengths = "length(gap) + length(found) AS chars, octet_length(gap) + octet_length(found) AS bytes"
+    described = f"(found, gap) -> struct({rank} AS rank, {text(kind.name)} AS kind, found AS value, {lengths})"
+    values = f"regexp_extract_all(text, {pattern}, 0)"
+    any_valid = f"({kind.possible}) AND exists({values}, value -> {kind.valid})"
+    return f"IF({any_valid}, zip_with({values}, split(text, {pattern}), {described}), array())"
 
-    def matches(rank: int, kind: Kind) -> str:
-        pattern = text(kind.pattern)
-        lengths = "length(gap) + length(found) AS chars, octet_length(gap) + octet_length(found) AS bytes"
-        described = f"(found, gap) -> struct({rank} AS rank, {text(kind.name)} AS kind, found AS value, {lengths})"
-        values = f"regexp_extract_all(text, {pattern}, 0)"
-        any_valid = f"({kind.possible}) AND exists({values}, value -> {kind.valid})"
-        return f"IF({any_valid}, zip_with({values}, split(text, {pattern}), {described}), array())"
 
-    so_far = f"(PARTITION BY {KEY}, rank ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+def _with_offsets(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """Place exploded ``_matches`` in code points and bytes. SQL gives no offsets, so these are running sums."""
+    so_far = f"(PARTITION BY {', '.join(keys)} ORDER BY pos ROWS UNBOUNDED PRECEDING)"
     ended = (
-        texts.selectExpr(KEY, f"posexplode(concat({', '.join(matches(*entry) for entry in enumerate(kinds))}))")
-        .where("col.value IS NOT NULL")
-        .groupBy(KEY, "pos", "col")
-        .agg(*named(copies="count(*)"))
-        .select(KEY, "pos", "col.*", "copies")
+        matches.where("col.value IS NOT NULL")
+        .select("*", "col.*")
         .selectExpr("*", f"int(sum(chars) OVER {so_far}) AS end", f"int(sum(bytes) OVER {so_far}) AS end_byte")
-        .drop("pos", "chars", "bytes")
+        .drop("pos", "col", "chars", "bytes")
     )
     return with_columns(ended, start="end - length(value)", first_byte="end_byte - octet_length(value)")
