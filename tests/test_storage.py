@@ -64,7 +64,32 @@ def test_append_table_keeps_every_row_across_compaction(spark, tmp_path):
         stored.append(table(spark, SCHEMA, [(number, "a")]), f"b{number}")
     assert_same_rows(stored.append(table(spark, SCHEMA, []), "b0"), [(0, "a")])
     assert_same_rows(stored.read(without="b4"), [(number, "a") for number in range(4)])
-    assert stored.read().count() == 5 and len({Path(file).parent for file in stored.read().inputFiles()}) == 3
+    assert stored.read().count() == 5 and len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
+def test_folding_recent_changes_leaves_the_base_alone_and_keeps_removals(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    batches = [{1: "a", 2: "a", 3: "a"}, {4: "b"}, {5: "c"}, {4: None}, {1: None, 2: None, 3: "e"}, {2: "f", 6: "f"}]
+    batches += [{6: None}, {1: "h"}, {}]
+    expected, bases = {}, []
+    for number, changes in enumerate(batches):
+        with patch.object(batch_tables, "BUCKET_BYTES", 500):
+            stored.upsert(table(spark, SCHEMA, changes.items()), f"b{number}", remove_where="value IS NULL")
+        expected = {key: value for key, value in {**expected, **changes}.items() if value}
+        assert_same_rows(stored.read(), expected.items())
+        part = stored.read_for(table(spark, SCHEMA, [(1, "x"), (2, "x")])).where("key <= 2")
+        assert_same_rows(part, [(key, value) for key, value in expected.items() if key <= 2])
+        bases.append(stored.layers()[0])
+    assert bases[4] == bases[7] != bases[8]
+
+
+def test_live_layers_grow_with_the_logarithm_of_the_batches(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=1)
+    for number in range(9):
+        stored.append(table(spark, SCHEMA, [(number, "a")]), f"b{number}")
+        assert len(stored.layers()) == number.bit_count() + 1
+    assert_same_rows(stored.read(), [(number, "a") for number in range(9)])
+    assert stored.batches() == [f"b{number}" for number in range(9)]
 
 
 @pytest.mark.parametrize("keyed", [True, False])

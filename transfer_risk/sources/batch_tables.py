@@ -27,6 +27,7 @@ COMPACTED = "_compacted"
 COMPACT_EVERY = 16
 BUCKET_BYTES = 16 << 20
 MAX_BUCKETS = 1 << 14
+CHANGE_MARKS = "_removed boolean, _version int"
 
 
 class Layer(NamedTuple):
@@ -39,7 +40,9 @@ class Layer(NamedTuple):
 class BatchTable(ABC):
     """What both kinds of table share. Before a batch is written, ``compact_every`` earlier ones are folded into one.
 
-    A folded layer is divided by a hash of ``bucket_by``, so that a small batch reads only its own buckets of it.
+    Folded layers unite like the digits of a binary counter. So the number of live layers, and how often a row
+    is rewritten, both grow only with the logarithm of the number of batches. A folded layer is divided by a
+    hash of ``bucket_by``, so that a small batch reads only its own buckets of it.
     """
 
     def __init__(
@@ -91,6 +94,10 @@ class BatchTable(ABC):
     def _combine(self, layers: Sequence[Layer], buckets: Collection[int] | None = None) -> DataFrame:
         """The rows that these layers amount to."""
 
+    def _folded(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of one layer that can take the place of these."""
+        return self._combine(layers)
+
     def _recent(self) -> list[Layer]:
         """The batches after the last compaction. The newest batch is always among these."""
         return [layer for layer in self.layers() if layer.label != COMPACTED]
@@ -116,13 +123,26 @@ class BatchTable(ABC):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _fold(self, layers: Sequence[Layer], *marks: str) -> None:
-        """Replace ``layers`` by one. The number of its buckets is a power of two, so coarser ones nest finer ones."""
+    def _due_for_folding(self) -> list[Layer]:
+        """The recent batches, if there are enough, and each layer before them that spans no more than all after it."""
+        layers, recent = self.layers(), self._recent()
+        if len(recent) < self.compact_every:
+            return []
+        starts = [0, *(layer.number for layer in layers)]
+        first, end = len(layers) - len(recent), self._next_number()
+        while first and starts[first] - starts[first - 1] <= end - starts[first]:
+            first -= 1
+        return layers[first:]
+
+    def _fold_if_due(self) -> None:
+        """Replace some layers by one. The number of its buckets is a power of two, so coarser ones nest finer ones."""
+        if not (layers := self._due_for_folding()):
+            return
         for layer in self._recent():
             if not exists(self.spark, record := f"{self.path}/folded/{layer.label}"):
                 publish_json(self.spark, record, layer)
         buckets = 1 << (estimated_bytes(self._scan(layers)) // BUCKET_BYTES).bit_length() if self.bucket_by else 1
-        self._commit(self._combine(layers).selectExpr("*", *marks), COMPACTED, layers, min(buckets, MAX_BUCKETS))
+        self._commit(self._folded(layers), COMPACTED, layers, min(buckets, MAX_BUCKETS))
 
     def _commit(self, rows: DataFrame, label: str, replaces: Sequence[Layer] = (), buckets: int = 1) -> None:
         number = self._next_number()
@@ -150,8 +170,7 @@ class AppendTable(BatchTable):
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add ``rows`` unless the batch is already there, and return the batch as stored."""
         if not self.has(batch):
-            if len(recent := self._recent()) >= self.compact_every:
-                self._fold(recent)
+            self._fold_if_due()
             self._commit(rows.selectExpr(*self.columns), batch)
         return self._scan([self._layer_of(batch)])
 
@@ -182,8 +201,7 @@ class KeyedTable(BatchTable):
     def upsert(self, rows: DataFrame, batch: str, remove_where: str = "false") -> None:
         """Insert or replace ``rows``, one per key; the keys of rows that meet ``remove_where`` are deleted."""
         if not self.has(batch):
-            if len(self._recent()) >= self.compact_every:
-                self._fold(self.layers(), "false AS _removed")
+            self._fold_if_due()
             marks = [f"({remove_where}) IS TRUE AS _removed", f"{self._next_number()} AS _version"]
             self._commit(rows.selectExpr(*self.columns, *marks), batch)
 
@@ -192,13 +210,21 @@ class KeyedTable(BatchTable):
         if len(layers) <= 1:
             return base.selectExpr(*self.columns)
 
-        changes = newest = self._scan(layers[1:], buckets, "_removed boolean, _version int")
-        if len(layers) > 2:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            newest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        changes = self._scan(layers[1:], buckets, CHANGE_MARKS)
+        newest = self._newest(changes) if len(layers) > 2 else changes
         unchanged = base.join(changes, self.keys, "left_anti")
         return unchanged.selectExpr(*self.columns).union(newest.where("NOT _removed").selectExpr(*self.columns))
 
+    def _folded(self, layers: Sequence[Layer]) -> DataFrame:
+        """Removals stay on record for as long as an older layer may hold their keys."""
+        if layers[0] == self.layers()[0]:
+            return self._combine(layers).selectExpr("*", "false AS _removed")
+        return self._newest(self._scan(layers, marks=CHANGE_MARKS))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
 
 def require_in_step(tables: Sequence[BatchTable], batch: str) -> None:
     """Refuse to begin ``batch`` while another one has reached only some of the tables."""
