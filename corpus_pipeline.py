@@ -60,11 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_result(stage)(spark, docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A result is removed once the next one is written, so the shared folder holds two of them at most.
+    """
+    return _result_after(len(STAGES), spark, sf_dir)
+
+
+@stored_result
+def _result_after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = _result_after(stages - 1, spark, sf_dir) if stages > 1 else read_documents(spark, sf_dir)
+    _, stage = STAGES[stages - 1]
+    return stage(spark, docs, sf_dir)
 
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 from transfer_risk.llm.bpe import BytePairCodec
 from transfer_risk.llm.corpus import DOCUMENT_COLUMNS
 
@@ -33,6 +33,22 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(result["lossless"].to_pylist())
 
 
+def test_a_stored_result_goes_once_the_next_one_is_written(spark, tmp_path, monkeypatch):
+    shared, stored_before = tmp_path / "shared", []
+
+    def drop_first(spark, docs, sf_dir):
+        stored_before.append(len(list(shared.glob("*"))))
+        return docs.where(f"doc_id >= {len(stored_before)}")
+
+    spark.range(6).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(shared)}):
+            result = corpus_pipeline.run(spark, str(tmp_path))
+    assert_same_rows(result, [(4,), (5,)])
+    assert stored_before == [0, 1, 1, 1] and len(list(shared.glob("*"))) == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     odd = [(i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, prose(1, 20_000)])]
