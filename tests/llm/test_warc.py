@@ -56,6 +56,13 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, either_size):
     assert set() < set(re.findall(rb"WARC-Refers-To: (.*)", b"".join(records))) <= set(responses)
 
 
+def test_no_task_reads_two_archives(spark, tmp_path):
+    pages = spark.range(0, 12, numPartitions=12).selectExpr("id AS page_id", "string(id) AS html", "'' AS url")
+    captures = read_archives(write_archives(pages, str(tmp_path / "archives")))
+    archives, tasks = zip(*rows_of(captures.selectExpr("archive", "spark_partition_id()")))
+    assert len(set(archives)) == len(set(tasks)) == 12
+
+
 def test_index_orders_each_urls_history(spark, tmp_path):
     pages = [
         (1, "new", "https://WWW.Example.org:443/A?b=2&a=1#top", at("03-14 10:00")),

@@ -110,7 +110,8 @@ def read_archives(manifest: DataFrame, payloads: bool = False) -> DataFrame:
                         payload = capture["payload"] if payloads else None
                         yield capture | row | {"offset": offset, "length": length, "payload": payload}
 
-    archives = manifest.select("archive").repartition(max(1, manifest.count()))
+    # Dealt out in turn, the few rows of each manifest file would start at random tasks and collide.
+    archives = manifest.select("archive").repartitionByRange(max(1, manifest.count()), "archive")
     return map_records(archives, read, CAPTURES + ", payload binary" * payloads)
 
 
