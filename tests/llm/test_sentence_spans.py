@@ -20,8 +20,11 @@ def sentences_of(text, rule):
         yield from ("".join(words[start:stop]) for start, stop in pairwise(sorted({0, *cuts, len(words)})))
 
 
-def brute_force(rows, rule, longest=60):
-    """Tries runs of every length up to ``longest`` sentences, where the operator hashes only the shortest."""
+def brute_force(rows, rule, longest=60, cut_alike=False):
+    """Tries runs of every length up to ``longest`` sentences, where the operator hashes only the shortest.
+
+    Runs are equal if their words are; with ``cut_alike``, only if these also form the same sentences.
+    """
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         sentences = list(sentences_of(text, rule))
@@ -31,9 +34,10 @@ def brute_force(rows, rule, longest=60):
             for stop in range(start + 1, min(start + longest, len(plain)) + 1):
                 run = "".join(plain[start:stop]).encode()
                 if len(run) >= (rule.min_bytes if stop - start >= rule.sentences else rule.long_bytes):
-                    if run in seen:
+                    identity = plain[start:stop] if cut_alike else run
+                    if identity in seen:
                         gone.update(range(start, stop))
-                    seen.add(run)
+                    seen.add(identity)
         kept = "".join(sentence for i, sentence in enumerate(sentences) if i not in gone)
         cleaned[doc_id, text] = text and text[: len(text) - len(text.lstrip())] + kept
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]

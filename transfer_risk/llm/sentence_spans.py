@@ -106,7 +106,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A sentence goes, with the white space after it, if it lies in a counting run that also occurs in a
     document with a smaller id or earlier in its own. Runs compare by a 64-bit hash that ignores case and
-    spacing. So the first copy of a passage stays, and a document without repeats is unchanged.
+    spacing. So the first copy of a passage stays, and a document without repeats is unchanged. Words that
+    are a sentence in one place and only part of a sentence in the other are no repeated run, and may stay.
 
     A null or empty text stays as it is. Null ids come last, and different texts under one id are ordered by
     a hash. Repeated rows are one document and get the same result. Texts of any length are read whole, an
