@@ -24,6 +24,9 @@ from transfer_risk.llm.words import as_records, per_text
 from transfer_risk.operators.joins import lookup, spread_join
 from transfer_risk.sources.scratch import materialize, materialize_with, stored_result
 
+# Shingling gains nothing from large chunks, and a worker tends to keep the memory of its largest one.
+_CHUNK_BYTES = 256 << 10
+
 _FIRST_DOCUMENT = f"min(struct(isnull({KEY}.id), {KEY})).{KEY}"
 
 
@@ -81,7 +84,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``n_shingles``, the key of its group's first document, the ``leader``, and its ``copies``."""
     texts = docs.select(document_key(), "text")
-    sketch = per_text(similarity.sketches, "n_shingles bigint, fingerprint binary, buckets array<bigint>")
+    fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
+    sketch = per_text(similarity.sketches, fields, chunk_bytes=_CHUNK_BYTES)
     sketches = materialize(texts.select(KEY, sketch.alias("sketch")).select(KEY, "sketch.*"))
     nodes = materialize(
         sketches.where("n_shingles > 0")
@@ -114,7 +118,8 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     involved = pairs.selectExpr("explode(array(source, target)) AS node").union(crowded.select("node")).distinct()
     involved = materialize(nodes.select(KEY, "node").join(involved, "node"))
     their_texts = lookup(texts, involved, [KEY], [KEY], "inner").drop(KEY).dropDuplicates(["node"])
-    sets = materialize(their_texts.select("node", per_text(similarity.sets, "array<bigint>").alias("shingles")))
+    shingles = per_text(similarity.sets, "array<bigint>", chunk_bytes=_CHUNK_BYTES)
+    sets = materialize(their_texts.select("node", shingles.alias("shingles")))
     labels = _link(involved.selectExpr("node", "node AS component"), pairs, sets, similarity.percent)
 
     unsettled = (

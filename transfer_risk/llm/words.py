@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -39,20 +40,22 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, np.bincount(owners, minlength=len(texts)))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, with nulls as empty texts."""
     texts = texts.fill_null("")
     sizes = pc.binary_length(texts).to_numpy()
-    chunk_of_text = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+    chunk_of_text = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     for start, end in pairwise([0, *np.flatnonzero(np.diff(chunk_of_text)) + 1, len(texts)]):
         yield texts[start:end]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text") -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that ``function``, which maps a chunk of texts to as many values, makes of a column of texts."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from (pa.concat_arrays([function(chunk) for chunk in chunks(texts)]) for texts in batches)
+        yield from (pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)]) for texts in batches)
         _release_memory()
 
     _use_small_batches(SparkSession.active())
@@ -101,4 +104,6 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 def _release_memory() -> None:
     """A worker outlives its task, and should not sit on the task's memory while the JVM runs other stages."""
+    # Code that came with earlier tasks, and the arrays that it holds, can linger in reference cycles.
+    gc.collect()
     pa.default_memory_pool().release_unused()
