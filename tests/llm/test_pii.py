@@ -58,9 +58,8 @@ def brute_force(rows, policy):
 
     def discloses(form, entity):
         texts, information = together[entity, form], math.log(len(rows) / in_documents[entity])
-        if len(set(texts)) < policy.min_support:
-            return False
-        return math.log(len(texts) / in_documents[form]) + information > policy.max_disclosure * information
+        joint = policy.single_use_weight if len(texts) == 1 else len(texts)
+        return joint and math.log(joint / in_documents[form]) + information > policy.max_disclosure * information
 
     for doc_id, text in rows:
         found = mentions(text or "")
@@ -89,21 +88,27 @@ def test_matches_brute_force(spark, either_size):
     chance = random.Random(3)
     pieces = [*"+.-@ (a_é", ".1", ".25", "4111", "1111", "4111111111111111", "x@y.z", "+1 555 010 99"]
     texts += ["".join(chance.choices(pieces, k=40)) for _ in range(60)]
-    rows, policy = with_odd_rows(texts), DisclosurePolicy(reach=40, min_support=3)
+    rows, policy = with_odd_rows(texts), DisclosurePolicy(reach=40)
     result = sanitise(documents(spark, rows).withColumn("spans", F.lit(0)), policy=policy)
     expected = list(brute_force(rows, policy))
     assert_result(result, "doc_id spans sanitised_text", expected)
-    assert expected[0][2] == f"😀 Dr [REMOVED] of spr*, [EMAIL], the {prose(0, 60)} [REMOVED]"
+    assert expected[3][2] == f"😀 Dr [REMOVED] of spr*, [EMAIL], the {prose(3, 60)} [REMOVED]"
     assert expected[34][1:] == ([], "Springfield")
 
 
-def test_a_word_beside_the_same_address_in_two_texts_discloses_it_but_copies_prove_nothing(spark):
+def test_a_word_beside_the_same_address_in_two_texts_or_in_copies_of_one_discloses_it(spark):
     rows = [(1, "Zyxwell wrote ann@mail.example"), (2, "Ask Zyxwell: ann@mail.example"), (3, "Ask who wrote")]
     rows += [(i, "Quillon bob@mail.example") for i in (4, 5, 6)]
-    expected = ["[REMOVED] wrote [EMAIL]", "Ask [REMOVED]: [EMAIL]", "Ask who wrote", *["Quillon [EMAIL]"] * 3]
+    expected = ["[REMOVED] wrote [EMAIL]", "Ask [REMOVED]: [EMAIL]", "Ask who wrote", *["[REMOVED] [EMAIL]"] * 3]
     assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", enumerate(expected, 1))
 
 
+def test_an_address_in_a_single_text_is_disclosed_by_rare_words_only(spark):
+    rows = [(0, "Quillon often wrote bob@mail.example"), (1, "often"), *((i, "who wrote") for i in range(2, 100))]
+    expected = [(0, "[REMOVED] often wrote [EMAIL]"), *rows[1:]]
+    assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", expected)
+
+
 def test_terms_at_the_edge_of_reach_count_whole_or_not_at_all(spark):
     # Letters of one to four bytes, at every distance around the reach, and terms far longer than it.
     texts = [

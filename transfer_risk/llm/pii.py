@@ -80,14 +80,15 @@ _BLOCK = 256
 class DisclosurePolicy:
     """A term may disclose up to ``max_disclosure`` of an entity; 1 would mean that it identifies the entity.
 
-    The two occur together in a document if the term starts within ``reach`` code points of a mention. That
-    must happen in ``min_support`` different texts, or every word used only once would seem to identify
-    its neighbour. A stem is a term's first ``stem_length`` characters and a star.
+    The two occur together in a document if the term starts within ``reach`` code points of a mention. If they
+    do so only once, which may be chance, that document counts as ``single_use_weight`` of one. The term then
+    has to be rarer, or the corpus larger, for it to disclose the entity. A stem is a term's first
+    ``stem_length`` characters and a star.
     """
 
     max_disclosure: float = 0.8
     reach: int = 200
-    min_support: int = 2
+    single_use_weight: float = 0.5
     stem_length: int = 3
 
     def stem(self, term: str) -> str:
@@ -148,21 +149,20 @@ def _disclosing_terms(
     texts: DataFrame, suspects: DataFrame, mentions: DataFrame, first_rank: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The spans of terms that disclose an entity which their document mentions."""
-    # An entity in too few texts cannot have the support, so only the others' documents are read again.
-    entities = _supported(mentions, ["entity"], policy).withColumnRenamed("documents", "entity_documents")
-    recurring = materialize(lookup(mentions, entities, ["entity"], [KEY], "inner"))
-    holders = materialize(_texts_of(recurring, suspects).dropDuplicates([KEY]))
+    entities = _documents(mentions, ["entity"]).withColumnRenamed("documents", "entity_documents")
+    counted = materialize(lookup(mentions, entities, ["entity"], [KEY], "inner"))
+    holders = materialize(_texts_of(counted, suspects).dropDuplicates([KEY]))
 
-    neighbours = _outside(_neighbours(holders, recurring, policy.reach), mentions)
+    neighbours = _outside(_neighbours(holders, counted, policy.reach), mentions)
     together = neighbours.selectExpr("*", f"explode(array(term, {policy.stem('term')})) AS form")
-    pairs = materialize(_supported(together, ["entity", "entity_documents", "form"], policy))
+    pairs = materialize(_documents(together, ["entity", "entity_documents", "form"]))
     disclosing = materialize(_disclosing(pairs, texts, policy))
 
-    disclosed = lookup(recurring, disclosing.select("entity").distinct(), ["entity"], [KEY], "left_semi")
+    disclosed = lookup(counted, disclosing.select("entity").distinct(), ["entity"], [KEY], "left_semi")
     exposed = _texts_of(disclosed, holders)
     forbidden = materialize(
         lookup(_forms(exposed, policy), disclosing, ["form"], [KEY], "inner")
-        .join(recurring, [KEY, "entity"], "left_semi")
+        .join(counted, [KEY, "entity"], "left_semi")
         .selectExpr(KEY, "form", "true AS forbidden")
         .distinct()
     )
@@ -228,21 +228,15 @@ def _disclosing(pairs: DataFrame, texts: DataFrame, policy: DisclosurePolicy) ->
         uses = uses.join(F.broadcast(pairs.select("form")), "form", "left_semi")
     counted = lookup(pairs, uses.groupBy("form").agg(*named(form_documents="count(*)")), ["form"], ["entity"])
     information = f"ln({texts.count()} / entity_documents)"
-    mutual_information = f"ln(documents / form_documents) + {information}"
+    together = f"IF(documents = 1, {double(policy.single_use_weight)}, documents)"
+    mutual_information = f"ln({together} / form_documents) + {information}"
     limit = f"{double(policy.max_disclosure)} * {information}"
     return counted.where(f"{mutual_information} > {limit}").select("entity", "form")
 
 
-def _supported(uses: DataFrame, keys: list[str], policy: DisclosurePolicy) -> DataFrame:
-    """The number of ``documents`` of each key that is in enough different texts."""
-    return (
-        uses.select(*keys, KEY, "copies")
-        .distinct()
-        .groupBy(*keys)
-        .agg(*named(documents="sum(copies)", support=f"count(DISTINCT {KEY}.content)"))
-        .where(f"support >= {policy.min_support}")
-        .drop("support")
-    )
+def _documents(uses: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of ``documents`` of each key."""
+    return uses.select(*keys, KEY, "copies").distinct().groupBy(*keys).agg(*named(documents="sum(copies)"))
 
 
 def _outside(terms: DataFrame, mentions: DataFrame) -> DataFrame:
