@@ -49,10 +49,9 @@ def brute_force(rows, policy):
         in_documents.update({entity for *_, entity in found} | {f for _, _, *forms in terms(text or "") for f in forms})
         for pair in {
             (entity, form)
-            for place, _, *forms in terms(text or "", found)
-            for _, start, end, entity in found
+            for _, _, *forms in terms(text or "")
+            for *_, entity in found
             for form in forms
-            if start - policy.reach <= place < end + policy.reach
         }:
             together[pair].append(text)
 
@@ -88,7 +87,7 @@ def test_matches_brute_force(spark, either_size):
     chance = random.Random(3)
     pieces = [*"+.-@ (a_é", ".1", ".25", "4111", "1111", "4111111111111111", "x@y.z", "+1 555 010 99"]
     texts += ["".join(chance.choices(pieces, k=40)) for _ in range(60)]
-    rows, policy = with_odd_rows(texts), DisclosurePolicy(reach=40)
+    rows, policy = with_odd_rows(texts), DisclosurePolicy()
     result = sanitise(documents(spark, rows).withColumn("spans", F.lit(0)), policy=policy)
     expected = list(brute_force(rows, policy))
     assert_result(result, "doc_id spans sanitised_text", expected)
@@ -109,18 +108,31 @@ def test_an_address_in_a_single_text_is_disclosed_by_rare_words_only(spark):
     assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", expected)
 
 
-def test_terms_at_the_edge_of_reach_count_whole_or_not_at_all(spark):
-    # Letters of one to four bytes, at every distance around the reach, and terms far longer than it.
+def test_a_name_in_the_heading_discloses_the_address_in_a_distant_signature(spark):
+    body = "who wrote " * 100
+    rows = [(1, f"Zyxwell {body}ann@mail.example"), (2, f"Zyxwell: {body}ann@mail.example"), (3, body)]
+    expected = [(1, f"[REMOVED] {body}[EMAIL]"), (2, f"[REMOVED]: {body}[EMAIL]"), (3, body)]
+    assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", expected)
+
+
+def test_a_name_that_is_part_of_an_address_discloses_it(spark):
+    rows = [(1, "Zyxwell: zyxwell@mail.example"), (2, "zyxwell@mail.example"), (3, "who wrote")]
+    expected = [(1, "[REMOVED]: [EMAIL]"), (2, "[EMAIL]"), (3, "who wrote")]
+    assert_result(sanitise(documents(spark, rows)), "doc_id sanitised_text", expected)
+
+
+def test_terms_count_whole_at_any_distance(spark):
+    # Letters of one to four bytes, at several distances, and very long terms.
     texts = [
         f"{copy} {letter * 3}{gap}{'😀' * gap}u{gap}@m{ord(letter)}.example{'😀' * gap}{gap}{letter * 200} {copy}"
         for letter in "xé語𝒳"
         for gap in range(1, 11)
         for copy in "ab"
     ]
-    rows, policy = list(enumerate(texts)), DisclosurePolicy(reach=8)
+    rows, policy = list(enumerate(texts)), DisclosurePolicy()
     expected = list(brute_force(rows, policy))
     assert_result(sanitise(documents(spark, rows), policy=policy), "doc_id spans sanitised_text", expected)
-    assert [len(spans) for _, spans, _ in expected[:20:2]] == [3, 3, 3, 3, 2, 2, 2, 1, 1, 1]
+    assert [len(spans) for _, spans, _ in expected[:20:2]] == [3] * 10
 
 
 def test_long_runs_and_long_lists_stay_cheap(spark):

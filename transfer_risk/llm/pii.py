@@ -70,8 +70,6 @@ KINDS = (
 
 _TERM = Kind("term", r"[\p{L}\p{M}\p{N}]+")
 
-_MAX_CHAR_BYTES = 4
-
 # Terms meet mentions in blocks of so many code points, so a long text full of both pairs only neighbours.
 _BLOCK = 256
 
@@ -80,20 +78,24 @@ _BLOCK = 256
 class DisclosurePolicy:
     """A term may disclose up to ``max_disclosure`` of an entity; 1 would mean that it identifies the entity.
 
-    The two occur together in a document if the term starts within ``reach`` code points of a mention. If they
-    do so only once, which may be chance, that document counts as ``single_use_weight`` of one. The term then
-    has to be rarer, or the corpus larger, for it to disclose the entity. A stem is a term's first
-    ``stem_length`` characters and a star.
+    Terms and entities are counted by whole documents, alone and together. If the two share only one document,
+    which may be chance, it counts as ``single_use_weight`` of one. The term then has to be rarer, or the corpus
+    larger, for it to disclose the entity. A stem is a term's first ``stem_length`` characters and a star.
     """
 
     max_disclosure: float = 0.8
-    reach: int = 200
     single_use_weight: float = 0.5
     stem_length: int = 3
 
     def stem(self, term: str) -> str:
         return f"left({term}, {self.stem_length}) || '*'"
 
+    def exceeded(self, shared: str, total: int) -> str:
+        """SQL for whether a form in ``form_documents`` of ``total`` discloses an entity in ``entity_documents``."""
+        information = f"ln({total} / entity_documents)"
+        together = f"IF({shared} = 1, {double(self.single_use_weight)}, {shared})"
+        return f"ln({together} / form_documents) + {information} > {double(self.max_disclosure)} * {information}"
+
 
 def sanitise(
     docs: DataFrame, kinds: Sequence[Kind] = KINDS, policy: DisclosurePolicy = DisclosurePolicy()
@@ -149,23 +151,10 @@ def _disclosing_terms(
     texts: DataFrame, suspects: DataFrame, mentions: DataFrame, first_rank: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The spans of terms that disclose an entity which their document mentions."""
-    entities = _documents(mentions, ["entity"]).withColumnRenamed("documents", "entity_documents")
-    counted = materialize(lookup(mentions, entities, ["entity"], [KEY], "inner"))
-    holders = materialize(_texts_of(counted, suspects).dropDuplicates([KEY]))
-
-    neighbours = _outside(_neighbours(holders, counted, policy.reach), mentions)
-    together = neighbours.selectExpr("*", f"explode(array(term, {policy.stem('term')})) AS form")
-    pairs = materialize(_documents(together, ["entity", "entity_documents", "form"]))
-    disclosing = materialize(_disclosing(pairs, texts, policy))
-
-    disclosed = lookup(counted, disclosing.select("entity").distinct(), ["entity"], [KEY], "left_semi")
-    exposed = _texts_of(disclosed, holders)
-    forbidden = materialize(
-        lookup(_forms(exposed, policy), disclosing, ["form"], [KEY], "inner")
-        .join(counted, [KEY, "entity"], "left_semi")
-        .selectExpr(KEY, "form", "true AS forbidden")
-        .distinct()
-    )
+    holders = materialize(_texts_of(mentions, suspects).dropDuplicates([KEY]))
+    forbidden = materialize(_disclosing(materialize(_entities(mentions)), holders, texts, policy))
+
+    exposed = _texts_of(forbidden, holders)
     hidden = _terms(exposed, [KEY]).join(forbidden.selectExpr(KEY, "form AS term"), [KEY, "term"], "left_semi")
     hidden = with_columns(_outside(hidden, mentions), stem=policy.stem("term"))
     return with_columns(
@@ -180,37 +169,21 @@ def _texts_of(spans: DataFrame, texts: DataFrame) -> DataFrame:
     return lookup(texts, spans.select(KEY).distinct(), [KEY], [KEY], "left_semi")
 
 
-def _neighbours(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Per mention, each ``term`` whose ``start`` is within ``reach`` of it. Only that passage is split into terms.
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each document's entities, with the number of ``entity_documents``.
 
-    Passages are cut out by bytes, as finding a code point takes a walk from the start of the text. They begin
-    one code point early, so that a term cut in two is out of reach, and run on to the end of their last term.
+    Entities in exactly the same texts are disclosed by the same terms, so they go by one name, a hash of those
+    texts. A long list of addresses and names then does not pair each address with each name.
     """
-    margin = 2 * _MAX_CHAR_BYTES * (reach + 1)
-
-    def decoded(start: str, size: int | str) -> str:
-        return f"make_valid_utf8(string(substring(data, {start} + 1, {size})))"
-
-    def following(size: int | str) -> str:
-        within_reach = text(f"(?s)^.{{0,{reach}}}(?:{_TERM.pattern})?")
-        return f"regexp_extract({decoded('it.end_byte', size)}, {within_reach}, 0)"
-
-    before = decoded(f"greatest(it.first_byte - {margin}, 0)", f"least(it.first_byte, {margin})")
-    is_whole = f"octet_length({following(margin)}) <= {margin - _MAX_CHAR_BYTES}"
-    after = f"IF({is_whole}, {following(margin)}, {following('length(data)')})"
-    passage = f"it -> struct(it AS mention, right({before}, {reach + 1}) || it.value || {after} AS text)"
-
-    fields = "start, end, first_byte, end_byte, value, entity, entity_documents, copies"
-    listed = mentions.groupBy(KEY).agg(*named(mentions=f"collect_list(struct({fields}))"))
-    passages = texts.join(listed, KEY).selectExpr(
-        KEY, f"posexplode(transform(array(binary(text)), data -> transform(mentions, {passage}))[0])"
-    )
-    terms = _terms(passages.selectExpr(KEY, "pos AS passage", "col.*"), [KEY, "passage"])
-    return (
-        with_columns(terms, start=f"start + greatest(mention.start - {reach + 1}, 0)")
-        .where(f"start >= mention.start - {reach} AND start < mention.end + {reach}")
-        .select(KEY, "start", "term", "mention.entity", "mention.entity_documents", "mention.copies")
+    uses = mentions.select(KEY, "copies", "entity").distinct()
+    totals = (
+        uses.groupBy("entity", f"{KEY}.content")
+        .agg(*named(copies="sum(copies)"))
+        .groupBy("entity")
+        .agg(*named(entity_documents="sum(copies)", texts="bit_xor(content)"))
     )
+    counted = lookup(uses, totals, ["entity"], [KEY], "inner", sample_from=mentions)
+    return counted.selectExpr(KEY, "copies", "texts AS entity", "entity_documents").distinct()
 
 
 def _forms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -221,22 +194,32 @@ def _forms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return listed.selectExpr(KEY, f"explode(array_distinct(split(terms || ' ' || {stems}, ' '))) AS form")
 
 
-def _disclosing(pairs: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of an entity and a term or stem that exceed the policy, by their counts in the whole corpus."""
+def _form_counts(holders: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The number of ``form_documents`` in the whole corpus, for at least the terms and stems of ``holders``."""
     uses = _forms(texts, policy)
-    if is_small(pairs):
-        uses = uses.join(F.broadcast(pairs.select("form")), "form", "left_semi")
-    counted = lookup(pairs, uses.groupBy("form").agg(*named(form_documents="count(*)")), ["form"], ["entity"])
-    information = f"ln({texts.count()} / entity_documents)"
-    together = f"IF(documents = 1, {double(policy.single_use_weight)}, documents)"
-    mutual_information = f"ln({together} / form_documents) + {information}"
-    limit = f"{double(policy.max_disclosure)} * {information}"
-    return counted.where(f"{mutual_information} > {limit}").select("entity", "form")
-
-
-def _documents(uses: DataFrame, keys: list[str]) -> DataFrame:
-    """The number of ``documents`` of each key."""
-    return uses.select(*keys, KEY, "copies").distinct().groupBy(*keys).agg(*named(documents="sum(copies)"))
+    if is_small(holders):
+        uses = uses.join(F.broadcast(_forms(holders, policy).select("form").distinct()), "form", "left_semi")
+    return uses.groupBy("form").agg(*named(form_documents="count(*)"))
+
+
+def _disclosing(entities: DataFrame, holders: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per document, each term or stem that discloses one of its entities.
+
+    A pair is left uncounted only if the form is too common to disclose the entity however many documents they share.
+    """
+    total = texts.count()
+    forms = materialize(_forms(holders, policy))
+    counted = lookup(forms, materialize(_form_counts(holders, texts, policy)), ["form"], [KEY], "inner")
+    possible = policy.exceeded("least(entity_documents, form_documents)", total)
+    pairs = materialize(counted.join(entities, KEY).where(possible))
+    disclosing = (
+        pairs.groupBy("entity", "form", "entity_documents", "form_documents")
+        .agg(*named(shared="sum(copies)"))
+        .where(policy.exceeded("shared", total))
+        .select("entity", "form")
+    )
+    found = lookup(pairs, disclosing, ["entity", "form"], [KEY], "left_semi")
+    return found.selectExpr(KEY, "form", "true AS forbidden").distinct()
 
 
 def _outside(terms: DataFrame, mentions: DataFrame) -> DataFrame:
