@@ -31,7 +31,8 @@ def brute_force(rows, limits):
             on_host[host].add(text)
             with_line[host, letters(line)].add(text)
     for doc_id, text, host in rows:
-        limit = max(limits.max_line_documents, limits.max_line_share * len(on_host[host]))
+        by_size = min(limits.max_line_share * len(on_host[host]), limits.max_line_documents_any_host)
+        limit = max(limits.max_line_documents, by_size)
         lines = (text or "").split("\n")
         removed = [i for i, line in enumerate(lines) if letters(line) and len(with_line[host, letters(line)]) > limit]
         depleted = sum(len(lines[i]) for i in removed) > limits.max_removed_share * len(text or "")
@@ -60,6 +61,14 @@ def test_lines_are_counted_per_host_and_copies_count_once(spark):
     assert_result(judged, "doc_id removed_lines kept", [(i, [0] if i < 6 else [], True) for i, _, _ in rows])
 
 
+def test_a_template_goes_even_where_it_is_a_tiny_share_of_its_host(spark):
+    template, quotation = (prose(seed, 60).replace("\n", " ") for seed in (5000, 5001))
+    headings = [template] * 21 + [quotation] * 20 + [""] * 2959
+    rows = [(i, f"{heading}\n{prose(i, 4)}", "large") for i, heading in enumerate(headings)]
+    expected = [(i, [0] if i < 21 else [], i < 21) for i, _, _ in rows]
+    assert_result(judge_quality(documents(spark, rows, SCHEMA)), "doc_id removed_lines depleted", expected)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [], SCHEMA)).collect() == []
 

@@ -26,7 +26,8 @@ class QualityLimits:
     """A text fails with fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in repeats.
 
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's documents
-    and also in more than ``max_line_share`` of them. A document is depleted if such lines hold more than
+    and also in more than ``max_line_share`` of them. In more than ``max_line_documents_any_host`` it is
+    boilerplate however large the host. A document is depleted if such lines hold more than
     ``max_removed_share`` of its characters.
     """
 
@@ -35,6 +36,7 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    max_line_documents_any_host: int = 20
 
 
 def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -91,7 +93,7 @@ def _find_boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         .where(f"documents > {limits.max_line_documents}")
     )
     frequent = lookup(repeated, host_sizes, ["host"], ["line"]).where(
-        f"documents > {double(limits.max_line_share)} * host_documents"
+        f"documents > least({double(limits.max_line_share)} * host_documents, {limits.max_line_documents_any_host})"
     )
     removed_chars = "aggregate(removed.chars, 0L, (total, chars) -> total + chars)"
     return (
