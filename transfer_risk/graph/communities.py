@@ -6,10 +6,11 @@ import warnings
 
 from pyspark.sql import DataFrame
 
-from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
 from transfer_risk.functions.values import named
-from transfer_risk.graph.edges import BOTH_DIRECTIONS, ITERATIONS_PER_PLAN, message_passing
-from transfer_risk.operators.joins import lookup
+from transfer_risk.graph.edges import ITERATIONS_PER_PLAN, message_passing, numbered_links
+from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.sizes import is_small
+from transfer_risk.operators.slicing import Slicing
 from transfer_risk.sources.scratch import materialize, materialize_with
 
 # One account in this many keeps its label in an iteration; otherwise two neighbours could swap forever.
@@ -28,48 +29,47 @@ def account_communities(transfers: DataFrame, max_iterations: int = 500) -> Data
     all circles into one. Direction is ignored, and transfers to oneself count for nothing.
 
     Voting goes on until every account holds the label that wins its vote. If ``max_iterations`` end it
-    sooner, a warning says how many do not.
+    sooner, a warning says how many do not. A vote can only change next to an account that was outvoted, so
+    once those are few, only the votes around them are counted again.
     """
-    edges = materialize(
-        transfers.where(BOTH_PARTIES_KNOWN)
-        .selectExpr(BOTH_DIRECTIONS)
-        # Every account also gets an edge to itself, along which it hears its own label.
-        .selectExpr("source", "explode(array(source, target)) AS target")
-        .groupBy("source", "target")
-        .agg(*named(transfers="count_if(source <> target)"))
-    )
-    alone = edges.groupBy("source").agg(*named(neighbours="count(*)")).selectExpr("*", "xxhash64(source) AS label")
+    nodes, links = numbered_links(transfers, transfers="count(*)")
+    each_way = "stack(2, source, target, target, source) AS (source, target)"
+    # Every account also gets an edge to itself, along which it hears its own label and its id.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0L AS transfers", "account_id")
+    edges = materialize(stack([links.where("source <> target").selectExpr(each_way, "transfers"), loops]))
+    alone = edges.groupBy("source").agg(*named(neighbours="count(*)", label=_own("xxhash64(account_id)")))
+    slicing = Slicing.plan(edges, ["source"], ["target"])
 
     with message_passing(edges) as send:
 
-        def vote(labels: DataFrame, iteration: int) -> DataFrame:
-            rests = f"pmod(xxhash64({iteration}, source), {RESTING_ONE_IN}) = 0"
-            winner = "max(struct(votes, label)).label"
-            weight = f"bigint({VOTE_UNITS}D * log1p(transfers) / sqrt(neighbours))"
-            return (
-                send(labels)
-                .groupBy("target", "label")
-                .agg(*named(is_own="any(source = target)", votes=f"sum({weight})", voters="count(*)"))
-                .groupBy(*named(source="target"))
-                .agg(*named(neighbours="sum(voters)", own="max(IF(is_own, label, NULL))", winner=winner))
-                .selectExpr("source", "neighbours", f"IF({rests}, own, winner) AS label", "own <> winner AS outvoted")
-            )
+        def vote_around_outvoted(labels: DataFrame, iteration: int) -> DataFrame:
+            listeners = send(labels.where("outvoted").select("source")).selectExpr("target AS source").distinct()
+            asked = send(listeners).selectExpr("target AS source", "source AS target", "transfers", "account_id")
+            heard = slicing.assign(asked).join(slicing.replicate(labels), slicing.partition)
+            recounted = _vote(heard, iteration).selectExpr("source", "label AS new_label", "outvoted")
+            merged = labels.drop("outvoted").join(recounted, "source", "left")
+            return merged.selectExpr("source", "neighbours", "coalesce(new_label, label) AS label", "outvoted")
 
-        labels, outvoted = alone, 0
-        for first in range(0, max_iterations, ITERATIONS_PER_PLAN):
-            for iteration in range(first, min(first + ITERATIONS_PER_PLAN, max_iterations)):
-                labels = vote(labels, iteration)
-            labels, outvoted = materialize_with(labels, "count_if(outvoted)")
+        labels, outvoted, iteration, mostly_settled = alone, 0, 0, False
+        while iteration < max_iterations:
+            if mostly_settled and not is_small(edges):
+                labels, iteration = vote_around_outvoted(labels, iteration), iteration + 1
+            else:
+                for _ in range(min(ITERATIONS_PER_PLAN, max_iterations - iteration)):
+                    labels, iteration = _vote(send(labels), iteration), iteration + 1
+            labels, outvoted, mostly_settled = materialize_with(
+                labels, "count_if(outvoted)", "2 * sum(IF(outvoted, neighbours, 0)) < count(*)"
+            )
             if not outvoted:
                 break
         if outvoted:
             warnings.warn(f"{outvoted} accounts had not settled after {max_iterations} iterations", stacklevel=2)
 
-        heard = send(labels)
-        members = materialize(
-            heard.groupBy("target", "label")
+        tallies = materialize(
+            send(labels)
+            .groupBy("target", "label")
             .agg(*named(is_own="any(source = target)", transfers="sum(transfers)"))
-            .groupBy(*named(account_id="target"))
+            .groupBy(*named(node="target"))
             .agg(
                 *named(
                     label="max(IF(is_own, label, NULL))",
@@ -78,8 +78,9 @@ def account_communities(transfers: DataFrame, max_iterations: int = 500) -> Data
                 )
             )
         )
+    members = tallies.join(nodes, "node")
     communities = members.groupBy("label").agg(*named(community_id="min(account_id)", community_accounts="count(*)"))
-    return lookup(members, communities, ["label"], ["account_id"]).selectExpr(
+    return lookup(members, communities, ["label"], ["node"], sample_from=tallies).selectExpr(
         "account_id",
         "community_id",
         "community_accounts",
@@ -87,3 +88,22 @@ def account_communities(transfers: DataFrame, max_iterations: int = 500) -> Data
         "transfers_outside",
         "try_divide(transfers_outside, transfers_inside + transfers_outside) AS outside_share",
     )
+
+
+def _own(value: str) -> str:
+    """An aggregate that picks ``value`` from an account's edge to itself."""
+    return f"max(IF(source = target, {value}, NULL))"
+
+
+def _vote(heard: DataFrame, iteration: int) -> DataFrame:
+    """The next label of each ``target``, given the labels along all of its edges."""
+    rests = _own(f"pmod(xxhash64({iteration}, account_id), {RESTING_ONE_IN}) = 0")
+    weight = f"bigint({VOTE_UNITS}D * log1p(transfers) / sqrt(neighbours))"
+    own, winner = "max(IF(rests IS NULL, NULL, label))", "max(struct(votes, label)).label"
+    return (
+        heard.groupBy("target", "label")
+        .agg(*named(rests=rests, votes=f"sum({weight})", voters="count(*)"))
+        .groupBy(*named(source="target"))
+        .agg(*named(neighbours="sum(voters)", own=own, winner=winner, resting="any(rests)"))
+        .selectExpr("source", "neighbours", "IF(resting, own, winner) AS label", "own <> winner AS outvoted")
+    )

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from transfer_risk.features.roles import BOTH_PARTIES_KNOWN
+from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.slicing import SLICE, Slicing
 from transfer_risk.sources.scratch import materialize
@@ -32,6 +34,19 @@ def with_both_ends(stored_edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
+def numbered_links(transfers: DataFrame, /, **aggregates: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``account_id`` with a ``node`` number of its own, and one link per pair of nodes that dealt with each other.
+
+    A link has the ``aggregates`` of its transfers in both directions, and its ``source`` is the lesser account.
+    Numbers take a fraction of the space of ids in every later shuffle; their order means nothing.
+    """
+    ends = named(source="least(user_id, recipient_id)", target="greatest(user_id, recipient_id)")
+    links = materialize(transfers.where(BOTH_PARTIES_KNOWN).groupBy(*ends).agg(*named(**aggregates)))
+    accounts = links.selectExpr("explode(array(source, target)) AS account_id").distinct()
+    nodes = materialize(accounts.selectExpr("account_id", "monotonically_increasing_id() AS node"))
+    return nodes, with_both_ends(links, nodes).selectExpr("source_node AS source", "target_node AS target", *aggregates)
+
+
 @contextmanager
 def message_passing(stored_edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table keyed by ``source`` to every edge leaving that node.
