@@ -6,8 +6,9 @@ from unittest.mock import patch
 
 from tests.support import AS_IF_LARGE, assert_same_rows, at, settings, table
 from transfer_risk.graph.communities import account_communities
+from transfer_risk.models.card_anomalies import score_card_anomalies
 from transfer_risk.sources.files import store
-from transfer_risk.sources.tables import TRANSFERS
+from transfer_risk.sources.tables import CARD_TXNS, TRANSFERS
 
 
 @contextmanager
@@ -46,3 +47,16 @@ def test_settled_accounts_do_not_vote_again(spark):
     ballots = [step for step in steps if "outvoted" in step.column_names]
     assert len(ballots[-1]["outvoted"].drop_null()) <= 9 and rows_with_text(ballots) == 0
     assert_same_rows(found, account_communities(log))
+
+
+def test_only_the_habits_of_busy_card_holders_are_stored(spark, tmp_path):
+    holders = [*[f"holder{i // 4}" for i in range(2000)], *["firm"] * 100]
+    rows = [
+        (holder, minute(97 * i), str(i), i % 7 or None, f"type{i % 3}", i % 11 * 9.0, "RUB", f"c{i * i % 5}", True)
+        for i, holder in enumerate(holders)
+    ]
+    cards = store(table(spark, CARD_TXNS, rows).coalesce(2), f"{tmp_path}/cards")
+    with settings(spark, AS_IF_LARGE), stored_steps() as steps:
+        scored = score_card_anomalies(cards).toArrow()
+    assert max(map(len, steps)) <= 100
+    assert_same_rows(scored, score_card_anomalies(cards))

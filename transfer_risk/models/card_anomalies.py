@@ -13,11 +13,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transfer_risk.functions.calendar import local_hour
 from transfer_risk.functions.values import double, finite, named
-from transfer_risk.operators.joins import lookup
-from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.joins import lookup, stack
+from transfer_risk.operators.sizes import partitions_for, reusable
+from transfer_risk.operators.slicing import Slicing
 from transfer_risk.settings import Periods
 from transfer_risk.sources.scratch import materialize
 
@@ -36,33 +38,41 @@ MIN_VARIANCE = 0.01
 _PLACE = ("merchant", "merchant_type", "country")
 _HABITS = ("daypart", *_PLACE)
 
+# Only so many merchants can be more popular than the floor.
+_FEW_POPULAR_VALUES = ("daypart", "merchant")
+
+_AMOUNT_SUMS = {
+    "amounts": "count(log_amount)",
+    "log_sum": "sum(log_amount)",
+    "log_squares": "sum(log_amount * log_amount)",
+}
+
 
 def score_card_anomalies(cards: DataFrame, odds: float = 10_000.0, zone: str = Periods.zone) -> DataFrame:
     """Every card row with a holder, with its surprise per aspect, their sum and the largest one.
 
     ``is_anomaly`` marks rows at least ``odds`` times less likely than their holder's typical payment.
     A missing value surprises nobody.
+
+    Payments are shuffled once, by holder. Only holders too busy for one task are modelled by joins instead.
     """
-    rows = cards.where("user_id IS NOT NULL").selectExpr(
-        "*",
-        f"string({local_hour('event_time', zone)} div {HOURS_PER_DAYPART}) AS daypart",
-        "string(merchant_id) AS merchant",
-        f"signum(amount) * log1p(abs({finite('amount')})) AS log_amount",
-    )
+    known = cards.where("user_id IS NOT NULL")
+    rows = _with_habits(known, zone)
     population = rows.agg(
         *named(mean="coalesce(avg(log_amount), 0D)", variance="coalesce(var_pop(log_amount), 0D)", rows="count(*)")
     ).first()
-    habits = materialize(_familiarity(rows, population.rows))
+    popularity = materialize(_popularity(rows, population.rows))
 
-    # The input partition is the only thing that tells identical rows apart.
-    payments = rows.selectExpr("*", f"struct({', '.join(_PLACE)}) AS place", "spark_partition_id() AS source")
-    joined = payments
-    for table, keys in ((_places(payments, habits), ["user_id", "place"]), (_holders(rows, habits), ["user_id"])):
-        joined = lookup(joined, table, keys, ["event_time", "source"], sample_from=payments)
+    slicing = Slicing.plan(known, ["user_id"], ["event_time"])
+    ordinary = known.where(f"NOT ({slicing.is_hot})") if slicing.cuts else known
+    by_holder = _with_habits(ordinary.repartition(partitions_for(known), "user_id"), zone)
+    modelled = [_model_by_windows(by_holder, popularity, sample_from=rows)]
+    if slicing.cuts:
+        modelled.append(_model_by_joins(rows.where(slicing.is_hot), popularity))
+    joined = stack(modelled)
 
     def surprise(habit: str) -> str:
-        familiarity = f"familiar_{habit}" if habit in _PLACE else f"familiar_{habit}[{habit}]"
-        return f"coalesce(typical_{habit} - {familiarity}, 0D)"
+        return f"coalesce(typical_{habit} - familiar_{habit}, 0D)"
 
     surprises = {
         "amount": _amount_surprise(population.mean, population.variance),
@@ -81,20 +91,68 @@ def score_card_anomalies(cards: DataFrame, odds: float = 10_000.0, zone: str = P
     )
 
 
-def _familiarity(rows: DataFrame, total_rows: int) -> DataFrame:
-    """Per holder, habit and value: the log of the value's other uses plus its share of the prior."""
-    each_habit = ", ".join(f"'{habit}', {habit}" for habit in _HABITS)
-    uses = reusable(
-        rows.selectExpr("user_id", f"stack({len(_HABITS)}, {each_habit}) AS (habit, value)")
-        .where("value IS NOT NULL")
-        .groupBy("user_id", "habit", "value")
-        .agg(*named(uses="count(*)"))
+def _with_habits(cards: DataFrame, zone: str) -> DataFrame:
+    return cards.selectExpr(
+        "*",
+        f"string({local_hour('event_time', zone)} div {HOURS_PER_DAYPART}) AS daypart",
+        "string(merchant_id) AS merchant",
+        f"signum(amount) * log1p(abs({finite('amount')})) AS log_amount",
     )
-    floor = f"IF(habit = 'merchant', {double(MIN_MERCHANT_POPULARITY)}, 0D)"
-    popularity = uses.groupBy("habit", "value").agg(*named(popularity=f"greatest(sum(uses) / {total_rows}, {floor})"))
-    return lookup(uses, popularity, ["habit", "value"], ["user_id"]).selectExpr(
-        "user_id", "habit", "value", "uses", f"ln(uses - 1 + {PRIOR_PAYMENTS} * popularity) AS familiarity"
+
+
+def _habit_values(rows: DataFrame) -> DataFrame:
+    each_habit = ", ".join(f"'{habit}', {habit}" for habit in _HABITS)
+    values = rows.selectExpr("user_id", f"stack({len(_HABITS)}, {each_habit}) AS (habit, value)")
+    return values.where("value IS NOT NULL")
+
+
+def _popularity(rows: DataFrame, total_rows: int) -> DataFrame:
+    """Each value's share of all payments. Merchants at or under the floor need no row."""
+    shares = _habit_values(rows).groupBy("habit", "value").agg(*named(popularity=f"count(*) / {total_rows}"))
+    return shares.where(f"habit <> 'merchant' OR popularity > {double(MIN_MERCHANT_POPULARITY)}")
+
+
+def _familiarity(uses: str) -> str:
+    """The log of a value's other uses by the holder plus its share of the prior."""
+    return f"ln({uses} - 1 + {PRIOR_PAYMENTS} * coalesce(popularity, {double(MIN_MERCHANT_POPULARITY)}))"
+
+
+def _model_by_windows(rows: DataFrame, popularity: DataFrame, sample_from: DataFrame) -> DataFrame:
+    """Give payments that are partitioned by holder their own and their holder's familiarities and sums."""
+    for habit in _HABITS:
+        alike = f"OVER (PARTITION BY user_id, {habit} ORDER BY {habit})"
+        rows = rows.selectExpr(
+            "*", f"count({habit}) {alike} AS uses_{habit}", f"row_number() {alike} = 1 AS first_{habit}"
+        )
+    summaries = dict(_AMOUNT_SUMS)
+    for habit in _HABITS:
+        shares = popularity.where(f"habit = '{habit}'").selectExpr(f"value AS {habit}", "popularity")
+        familiar = f"IF({habit} IS NULL, NULL, {_familiarity(f'uses_{habit}')}) AS familiar_{habit}"
+        if habit in _FEW_POPULAR_VALUES:
+            rows = rows.join(F.broadcast(shares), habit, "left")
+        else:
+            rows = lookup(rows, shares, [habit], ["user_id", "event_time"], sample_from=sample_from)
+        rows = rows.selectExpr("* EXCEPT (popularity)", familiar)
+        summaries[f"total_{habit}"] = f"sum(IF(first_{habit}, uses_{habit} * familiar_{habit}, NULL))"
+        summaries[f"known_{habit}"] = f"count({habit})"
+    summed = rows.selectExpr("*", *[f"{sql} OVER (PARTITION BY user_id) AS {name}" for name, sql in summaries.items()])
+    return summed.selectExpr("*", *[f"try_divide(total_{name}, known_{name}) AS typical_{name}" for name in _HABITS])
+
+
+def _model_by_joins(rows: DataFrame, popularity: DataFrame) -> DataFrame:
+    """``_model_by_windows`` for holders of any size, whose payments are spread over many tasks."""
+    uses = reusable(_habit_values(rows).groupBy("user_id", "habit", "value").agg(*named(uses="count(*)")))
+    habits = materialize(
+        lookup(uses, popularity, ["habit", "value"], ["user_id"]).selectExpr(
+            "user_id", "habit", "value", "uses", f"{_familiarity('uses')} AS familiarity"
+        )
     )
+    # The input partition is the only thing that tells identical rows apart.
+    payments = rows.selectExpr("*", f"struct({', '.join(_PLACE)}) AS place", "spark_partition_id() AS source")
+    joined = payments
+    for table, keys in ((_places(payments, habits), ["user_id", "place"]), (_holders(rows, habits), ["user_id"])):
+        joined = lookup(joined, table, keys, ["event_time", "source"], sample_from=payments)
+    return joined.selectExpr("* EXCEPT (familiar_daypart)", "familiar_daypart[daypart] AS familiar_daypart")
 
 
 def _places(payments: DataFrame, habits: DataFrame) -> DataFrame:
@@ -115,9 +173,7 @@ def _holders(rows: DataFrame, habits: DataFrame) -> DataFrame:
         summaries[f"typical_{habit}"] = f"sum(uses * familiarity) {only} / sum(uses) {only}"
         if habit not in _PLACE:
             summaries[f"familiar_{habit}"] = f"map_from_entries(collect_list(struct(value, familiarity)) {only})"
-    amounts = rows.groupBy("user_id").agg(
-        *named(amounts="count(log_amount)", log_sum="sum(log_amount)", log_squares="sum(log_amount * log_amount)")
-    )
+    amounts = rows.groupBy("user_id").agg(*named(**_AMOUNT_SUMS))
     return materialize(amounts.join(habits.groupBy("user_id").agg(*named(**summaries)), "user_id", "left"))
 
 

@@ -9,6 +9,10 @@ from transfer_risk.sources.scratch import materialize
 SMALL_BYTES_SETTING = "spark.transferRisk.smallBytes"
 DEFAULT_SMALL_BYTES = 5 << 20
 
+# Compressed input per partition; rows take about ten times as much in a task's memory.
+PARTITION_BYTES = 8 << 20
+MAX_PARTITIONS = 1 << 15
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are cheap to broadcast or to compute twice.
@@ -24,6 +28,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Enough shuffle partitions that a task's share of ``rows`` does not grow with them.
+
+    The session's setting is the least, and it also stands where the estimate is too large to be believed.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = estimated_bytes(rows) // PARTITION_BYTES
+    return needed if configured < needed <= MAX_PARTITIONS else configured
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read again and whose size is known: stored, unless small."""
     return rows if is_small(rows) or _is_stored(rows) else materialize(rows)
