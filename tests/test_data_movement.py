@@ -5,10 +5,13 @@ from datetime import timedelta
 from unittest.mock import patch
 
 from tests.support import AS_IF_LARGE, assert_same_rows, at, settings, table
+from transfer_risk.features.table import build_features
 from transfer_risk.graph.communities import account_communities
+from transfer_risk.maintenance.corrections import corrected_log
+from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.models.card_anomalies import score_card_anomalies
 from transfer_risk.sources.files import store
-from transfer_risk.sources.tables import CARD_TXNS, TRANSFERS
+from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
 
 
 @contextmanager
@@ -60,3 +63,16 @@ def test_only_the_habits_of_busy_card_holders_are_stored(spark, tmp_path):
         scored = score_card_anomalies(cards).toArrow()
     assert max(map(len, steps)) <= 100
     assert_same_rows(scored, score_card_anomalies(cards))
+
+
+def test_widespread_corrections_do_not_fetch_stored_features(spark, tmp_path):
+    log = transfers(spark, [("a", "b", 0), ("a", "c", 1), ("a", "d", 2), ("e", "c", 3), ("e", "f", 4), ("g", "h", 5)])
+    fixes = [(1, 1, None, True, *[None] * 6), (2, 5, None, False, None, minute(6), None, 2.0, "RUB", 1)]
+    corrections, cards = table(spark, TRANSFER_CORRECTIONS, fixes), table(spark, CARD_TXNS, [])
+    features = RestatableFeatures(spark, str(tmp_path))
+    features.create(log, cards)
+    with settings(spark, AS_IF_LARGE), patch.object(features.table, "read", side_effect=AssertionError):
+        features.restate(log, cards, corrections, "fixes")
+    assert_same_rows(features.read(), build_features(corrected_log(log, corrections), cards))
+    written = spark.read.parquet(f"{tmp_path}/{features.table.layers()[-1].folder}")
+    assert sorted(row.transfer_id for row in written.collect()) == [1, 2, 3, 5]

@@ -1,8 +1,8 @@
 """Profiles with one row per account, or per account and merchant type.
 
 Each covers exactly the rows that it is given; pass them through ``warmup_rows`` to freeze a profile
-at the end of the warm-up. All are partial aggregations, so a busy account is reduced inside each
-task before anything is shuffled.
+at the end of the warm-up. In all of them, a busy account is reduced inside each task before
+anything is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, RECIPIENT, SENDER,
 from transfer_risk.functions.aggregates import AMOUNT_STATISTICS, AMOUNT_SUM
 from transfer_risk.functions.calendar import in_warmup
 from transfer_risk.functions.values import named, with_finite_amount
+from transfer_risk.operators.sizes import is_small
+from transfer_risk.operators.slicing import Slicing
 from transfer_risk.settings import Periods
 
 # Totals per account, merchant and type, and the profile as aggregates of these.
@@ -31,6 +33,10 @@ CARD_PROFILE = {
     "trans_unique_merchant_types": "count(DISTINCT merchant_type)",
     "trans_success_rate": "try_divide(sum(successes), sum(outcomes))",
 }
+_COUNTED_AS_SETS = {
+    "trans_unique_merchants": "bigint(size(collect_set(merchant_id)))",
+    "trans_unique_merchant_types": "bigint(size(collect_set(merchant_type)))",
+}
 
 
 def warmup_rows(log: DataFrame, periods: Periods = Periods()) -> DataFrame:
@@ -46,11 +52,21 @@ def _per(log: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
 def card_profile(cards: DataFrame) -> DataFrame:
     """The six card measures that the model looks up for both parties of a transfer.
 
-    Two distinct counts make Spark triple their input, so that is first reduced to a row per merchant and type.
+    Two distinct counts make Spark triple their input and shuffle it twice more. So only holders too busy for
+    one task are counted in that way; the others are shuffled once and counted as sets.
     """
+
+    def profile(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+        per_merchant = rows.groupBy("user_id", "merchant_id", "merchant_type").agg(*named(**_PER_MERCHANT))
+        return per_merchant.groupBy("user_id").agg(*named(**measures))
+
     known = with_finite_amount(cards).where("user_id IS NOT NULL")
-    per_merchant = known.groupBy("user_id", "merchant_id", "merchant_type").agg(*named(**_PER_MERCHANT))
-    return per_merchant.groupBy("user_id").agg(*named(**CARD_PROFILE))
+    if is_small(known):
+        return profile(known, CARD_PROFILE)
+    slicing = Slicing.plan(known, ["user_id"], ["merchant_id"])
+    ordinary = known.where(f"NOT ({slicing.is_hot})") if slicing.cuts else known
+    profiles = profile(ordinary.repartition("user_id"), {**CARD_PROFILE, **_COUNTED_AS_SETS})
+    return profiles.union(profile(known.where(slicing.is_hot), CARD_PROFILE)) if slicing.cuts else profiles
 
 
 def card_amount_stats(cards: DataFrame) -> DataFrame:

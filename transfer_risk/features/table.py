@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,11 +77,14 @@ def build_features(transfers: DataFrame, cards: DataFrame, periods: Periods = Pe
     return finish_features(with_party_features(dated(log), cards, periods), periods, extras)
 
 
-def with_party_features(log: DataFrame, cards: DataFrame, periods: Periods) -> DataFrame:
+def with_party_features(
+    log: DataFrame, cards: DataFrame, periods: Periods, attached: Mapping[Role, DataFrame] | None = None
+) -> DataFrame:
     """Add the history and the frozen card profile of both parties to the ``dated`` transfers.
 
     The transfers are shuffled twice, once per role; each shuffle serves that role's history and its
     profile lookup. All six profile features are null for a party without card rows in the warm-up.
+    A role's ``attached`` table, with one row per account, is looked up in the same shuffle.
     """
     profile, slicings = concurrently(
         log.sparkSession,
@@ -91,7 +94,10 @@ def with_party_features(log: DataFrame, cards: DataFrame, periods: Periods) -> D
     rows, hot = log, hot_part(log, *slicings)
     for role, slicing in zip(ROLES, slicings):
         party = slicing.replicate(profile.toDF(role.account, *profile_features(role)))
-        rows = with_history(rows, hot, role, slicing).join(party, slicing.partition, "left").drop(SLICE)
+        rows = with_history(rows, hot, role, slicing).join(party, slicing.partition, "left")
+        if attached:
+            rows = rows.join(slicing.replicate(attached[role]), slicing.partition, "left")
+        rows = rows.drop(SLICE)
     return rows
 
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transfer_risk.functions.calendar import DAY, block_of
 from transfer_risk.functions.values import named
+from transfer_risk.operators.sizes import is_small
 from transfer_risk.sources.batch_tables import KeyedTable
+from transfer_risk.sources.scratch import materialize
 from transfer_risk.sources.tables import TRANSFER_COLUMNS, TRANSFER_CORRECTIONS
 
 # Nulls sort first in a struct, so an undated correction is the oldest.
 _RECENCY = "struct(corrected_at, correction_id)"
 
+# The 64-bit words of the bitmap in ``sift_uncorrected``: a few megabytes, however many corrections there are.
+SIEVE_WORDS = 1 << 18
+
 
 def as_uncorrected(transfers: DataFrame) -> DataFrame:
     """Transfers with the columns of a correction, so that one table can hold both."""
@@ -38,6 +44,21 @@ def corrected_log(transfers: DataFrame, winners: DataFrame) -> DataFrame:
     return transfers.join(winners, "transfer_id", "left_anti").selectExpr(*TRANSFER_COLUMNS).union(replacements)
 
 
+def sift_uncorrected(transfers: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the log, without a shuffle, into transfers that surely have no correction and those that may have one.
+
+    Each correction sets one bit of a broadcast bitmap, so only the second part needs to be joined exactly.
+    """
+    if is_small(transfers):
+        return transfers.limit(0), transfers
+    hashed = "xxhash64(bigint(transfer_id))"
+    word, bit = f"pmod({hashed}, {SIEVE_WORDS})", f"shiftleft(1L, int(shiftrightunsigned({hashed}, 58)))"
+    sieve = materialize(winners.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")))
+    marked = transfers.selectExpr("*", f"{word} AS _word").join(F.broadcast(sieve), "_word", "left")
+    is_set = F.expr(f"(coalesce(_bits, 0) & {bit}) <> 0")
+    return marked.where(~is_set).select(transfers.columns), materialize(marked.where(is_set).select(transfers.columns))
+
+
 def fraud_label_delay(transfers: DataFrame, corrections: DataFrame) -> DataFrame:
     """How many whole days after the transfer fraud came to light that the log had first missed.
 

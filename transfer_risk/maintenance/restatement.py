@@ -1,7 +1,9 @@
 """Updating a stored feature table after corrections, without rebuilding it.
 
 A correction changes its own row and the later history of its old and new sender and recipient. Each
-role's features are recomputed only for those accounts; the other role's are kept as stored.
+role's features are recomputed only for those accounts; the other role's are kept as stored. When
+corrections reach much of the log, fetching those costs more than computing them, so both roles are
+recomputed. Either way, only the rows that a correction reaches are written.
 """
 
 from __future__ import annotations
@@ -10,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfer_risk.features.history import dated
-from transfer_risk.features.roles import ROLES
+from transfer_risk.features.roles import EACH_PARTY, ROLES
 from transfer_risk.features.table import SCHEMA, build_features, finish_features, party_features, with_party_features
 from transfer_risk.functions.calendar import after_warmup
-from transfer_risk.maintenance.corrections import corrected_log, not_superseded, winning_corrections
+from transfer_risk.maintenance.corrections import corrected_log, not_superseded, sift_uncorrected, winning_corrections
 from transfer_risk.operators.joins import lookup, stack
-from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.sizes import is_small, reusable
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import KeyedTable, require_in_step
 from transfer_risk.sources.scratch import intermediates, materialize
 
+# Stored features are fetched up to this share of changed parties, which is estimated on so many transfers.
+MAX_SHARE_TO_FETCH = 0.25
+SHARE_SAMPLE_ROWS = 2000
+
+_IS_REACHED = "event_time >= least(sender_changed, recipient_changed)"
+
 
 class RestatableFeatures:
     """A stored feature table that can follow corrections of the transfer log."""
@@ -50,8 +58,27 @@ class RestatableFeatures:
         applied = self.applied.read_for(corrections, without=batch)
         winners = reusable(not_superseded(winning_corrections(corrections), applied, again=True))
         self.applied.upsert(winners, batch)
-        affected = materialize(_transfers_of_affected_accounts(transfers, winners))
-        is_reached = f"event_time >= least(sender_changed, recipient_changed) AND {after_warmup(self.periods)}"
+        uncorrected, suspects = sift_uncorrected(transfers, winners)
+        corrected = reusable(corrected_log(suspects, winners))
+        replaced = suspects.join(winners, "transfer_id", "left_semi")
+        old_and_new = stack([replaced, winners.where("is_void IS NOT TRUE")])
+        changes = reusable(old_and_new.select("user_id", "recipient_id", "event_time"))
+        recompute = self._recompute_both_roles if _are_widespread(changes, transfers) else self._recompute_changed_roles
+        restated = recompute(dated(uncorrected.select(corrected.columns).union(corrected)), cards, changes)
+        gone = winners.where(f"is_void OR ({after_warmup(self.periods)}) IS NOT TRUE").selectExpr("transfer_id")
+        self.table.upsert(stack([finish_features(restated, self.periods), gone]), batch, remove_where="split IS NULL")
+
+    def _recompute_both_roles(self, log: DataFrame, cards: DataFrame, changes: DataFrame) -> DataFrame:
+        since = {
+            role: changes.groupBy(role.account).agg(F.min("event_time").alias(f"{role.name}_changed")) for role in ROLES
+        }
+        rows = with_party_features(log, cards, self.periods, attached=since)
+        # No account shows whether a transfer between unknown parties was corrected.
+        return rows.where(f"{_IS_REACHED} OR (user_id IS NULL AND recipient_id IS NULL)")
+
+    def _recompute_changed_roles(self, log: DataFrame, cards: DataFrame, changes: DataFrame) -> DataFrame:
+        affected = materialize(_transfers_of_affected_accounts(log, changes))
+        is_reached = f"{_IS_REACHED} AND {after_warmup(self.periods)}"
 
         # An unaffected party's history is incomplete among these transfers, but its stored features still hold.
         one_sided = affected.where(is_reached).where("sender_changed IS NULL OR recipient_changed IS NULL")
@@ -61,23 +88,29 @@ class RestatableFeatures:
             for role in ROLES
             for name in party_features(role)
         }
-        restated = (
+        return (
             with_party_features(affected, cards, self.periods)
             .where(is_reached)
             .join(stored.selectExpr("transfer_id", f"struct({', '.join(merged)}) AS stored"), "transfer_id", "left")
             .withColumns(merged)
         )
-        gone = winners.where(f"is_void OR ({after_warmup(self.periods)}) IS NOT TRUE").selectExpr("transfer_id")
-        self.table.upsert(stack([finish_features(restated, self.periods), gone]), batch, remove_where="split IS NULL")
 
 
-def _transfers_of_affected_accounts(transfers: DataFrame, winners: DataFrame) -> DataFrame:
+def _are_widespread(changes: DataFrame, transfers: DataFrame) -> bool:
+    """Whether many transfers have a changed party. The sample only picks a plan; both give the same table."""
+    if is_small(transfers):
+        return False
+    sample = transfers.sample(fraction=SHARE_SAMPLE_ROWS / max(transfers.count(), SHARE_SAMPLE_ROWS), seed=0)
+    changed = changes.selectExpr(EACH_PARTY, "true AS changed").distinct()
+    parties = sample.selectExpr(EACH_PARTY).join(changed, ["party_role", "account_id"], "left")
+    return parties.selectExpr(f"count(changed) > {MAX_SHARE_TO_FETCH} * count(*)").first()[0]
+
+
+def _transfers_of_affected_accounts(corrected: DataFrame, changes: DataFrame) -> DataFrame:
     """The corrected transfers with a party whose history changed, and per role the time from which it did."""
-    old_and_new = stack([transfers.join(winners, "transfer_id", "left_semi"), winners.where("is_void IS NOT TRUE")])
-    changes = reusable(old_and_new.select("user_id", "recipient_id", "event_time"))
     # Wrapped in a struct, an unknown party can be joined on: its corrected transfers need new, null features.
     parties = {role: f"struct({role.account}) AS {role.name}" for role in ROLES}
-    rows = log = dated(corrected_log(transfers, winners)).selectExpr("*", *parties.values())
+    rows = log = corrected.selectExpr("*", *parties.values())
     for role, party in parties.items():
         since = changes.groupBy(F.expr(party)).agg(F.min("event_time").alias(f"{role.name}_changed"))
         rows = lookup(rows, since, [role.name], ["transfer_id"], sample_from=log)
