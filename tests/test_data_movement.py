@@ -4,14 +4,16 @@ from contextlib import contextmanager
 from datetime import timedelta
 from unittest.mock import patch
 
-from tests.support import AS_IF_LARGE, assert_same_rows, at, settings, table
+from tests.support import AS_IF_LARGE, assert_same_rows, at, physical_plan, settings, table
 from transfer_risk.features.table import build_features
 from transfer_risk.graph.communities import account_communities
 from transfer_risk.maintenance.corrections import corrected_log
 from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.models.card_anomalies import score_card_anomalies
+from transfer_risk.models.linear import LinearModel, Term
 from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
+from transfer_risk.streaming.accounts import TransferScorer
 
 
 @contextmanager
@@ -76,3 +78,14 @@ def test_widespread_corrections_do_not_fetch_stored_features(spark, tmp_path):
     assert_same_rows(features.read(), build_features(corrected_log(log, corrections), cards))
     written = spark.read.parquet(f"{tmp_path}/{features.table.layers()[-1].folder}")
     assert sorted(row.transfer_id for row in written.collect()) == [1, 2, 3, 5]
+
+
+def test_card_profiles_cost_the_scorer_no_further_shuffle_of_transfers(spark, tmp_path, as_if_large):
+    terms = tuple(Term(f"{party}_trans_trans_count", 0.0, 1.0, 1.0) for party in ("sender", "recipient"))
+    cards = table(spark, CARD_TXNS, [("a", at("01-05 10:00"), "k", 1, "Cafes", 1.0, "RUB", "RU", True)])
+    scorer = TransferScorer(spark, str(tmp_path), LinearModel(terms, 0.0), cards)
+    with patch.object(scorer.scores, "append", wraps=scorer.scores.append) as append:
+        scorer.apply(transfers(spark, [("a", "b", 0)]), "first")
+    plan = physical_plan(append.call_args.args[0])
+    assert "Exchange" not in plan[: plan.index("Window")]
+    assert_same_rows(scorer.result().select("transfer_id", "log_odds"), [(0, 1.0)])

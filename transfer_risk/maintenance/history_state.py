@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from transfer_risk.features.history import (
     past_totals,
     totals_to_features,
 )
-from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, EACH_PARTY, ROLES
+from transfer_risk.features.roles import BOTH_PARTIES_KNOWN, EACH_PARTY, ROLES, Role
 from transfer_risk.features.table import FEATURE_TYPES
 from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup, stack
@@ -68,8 +68,13 @@ class HistoryState:
         updated = stack(parts).groupBy(*ACCOUNT_KEYS).agg(*totals).where("touched AND account_id IS NOT NULL")
         self.accounts.upsert(updated, batch)
 
-    def with_history(self, transfers: DataFrame, batch: str, order: Sequence[str]) -> DataFrame:
-        """Give the dated ``transfers`` both roles' history: all other batches, then this one in ``order``."""
+    def with_history(
+        self, transfers: DataFrame, batch: str, order: Sequence[str], attached: Mapping[Role, DataFrame] | None = None
+    ) -> DataFrame:
+        """Give the dated ``transfers`` both roles' history: all other batches, then this one in ``order``.
+
+        A role's ``attached`` table, with one row per account, is looked up in the shuffle for that role's history.
+        """
         load = dated(transfers)
         known = self.pairs.read_for(load, without=batch).selectExpr("*", "true AS known")
         accounts = reusable(self.accounts.read_for(load.selectExpr(EACH_PARTY), without=batch))
@@ -86,9 +91,12 @@ class HistoryState:
                 running_in_slices(rows, hot, slicing, measures)
                 .join(slicing.replicate(carried), slicing.partition, "left")
                 .withColumns({name: F.expr(sql) for name, sql in _TOTALS_WITH_CARRIED.items()})
-                .drop(SLICE, "carried", f"{role.name}_stranger")
+                .drop("carried", f"{role.name}_stranger")
                 .transform(totals_to_features, role)
             )
+            if attached:
+                rows = rows.join(slicing.replicate(attached[role]), slicing.partition, "left")
+            rows = rows.drop(SLICE)
         return rows
 
 

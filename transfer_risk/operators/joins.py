@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_risk.operators.running import before, running
-from transfer_risk.operators.sizes import is_small, reusable
+from transfer_risk.operators.sizes import estimated_bytes, is_small, reusable
 from transfer_risk.operators.slicing import SLICE, Slicing
 
 
@@ -59,8 +59,13 @@ def _require_same_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[st
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the part of ``table`` that a join with ``rows`` needs, so that a large table is only scanned."""
-    return table if is_small(table) else table.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi")
+    """At least the part of ``table`` that a join with ``rows`` needs, so that a large table is only scanned.
+
+    If the rows outweigh the table, shuffling their keys would cost more than it saves.
+    """
+    if is_small(table) or estimated_bytes(rows) > estimated_bytes(table):
+        return table
+    return table.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi")
 
 
 def as_of_join(

@@ -9,7 +9,7 @@ from transfer_risk.features.roles import ROLES
 from transfer_risk.features.table import finish_features, profile_features
 from transfer_risk.maintenance.history_state import HistoryState
 from transfer_risk.models.linear import LinearModel
-from transfer_risk.operators.joins import lookup, narrowed
+from transfer_risk.operators.joins import narrowed
 from transfer_risk.session import concurrently, small_table
 from transfer_risk.settings import Periods
 from transfer_risk.sources.batch_tables import AppendTable
@@ -59,8 +59,10 @@ class TransferScorer(StreamingJob):
         self.scores = AppendTable(spark, f"{path}/scores", f"{counts}, log_odds double, score double, flagged int")
         self.last_ids = AppendTable(spark, f"{path}/last_ids", "transfer_id bigint")
 
-        profile = card_profile(warmup_rows(cards, periods))
-        self.profile = AppendTable(spark, f"{path}/card_profile", profile.schema.toDDL()).append(profile, "frozen")
+        profiles = AppendTable(spark, f"{path}/card_profile", card_profile(cards.limit(0)).schema.toDDL())
+        if not profiles.has("frozen"):
+            profiles.append(card_profile(warmup_rows(cards, periods)), "frozen")
+        self.profile = profiles.read()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         arrived, first_id, last_id = materialize_with(rows, "min(transfer_id)", "max(transfer_id)")
@@ -75,10 +77,11 @@ class TransferScorer(StreamingJob):
         )
 
     def _score(self, arrived: DataFrame, batch: str) -> None:
-        rows = self.state.with_history(arrived, batch, ARRIVAL_ORDER)
-        for role in ROLES:
-            profile = narrowed(self.profile.toDF(role.account, *profile_features(role)), arrived, [role.account])
-            rows = lookup(rows, profile, [role.account], ARRIVAL_ORDER, sample_from=arrived)
+        profiles = {
+            role: narrowed(self.profile.toDF(role.account, *profile_features(role)), arrived, [role.account])
+            for role in ROLES
+        }
+        rows = self.state.with_history(arrived, batch, ARRIVAL_ORDER, attached=profiles)
         self.scores.append(self.model.score(finish_features(rows, self.periods)), batch)
 
     def result(self) -> DataFrame:
