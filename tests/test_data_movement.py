@@ -14,6 +14,7 @@ from transfer_risk.models.linear import LinearModel, Term
 from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
 from transfer_risk.streaming.accounts import TransferScorer
+from transfer_risk.streaming.declines import DeclinesBeforeTransfer
 
 
 @contextmanager
@@ -89,3 +90,13 @@ def test_card_profiles_cost_the_scorer_no_further_shuffle_of_transfers(spark, tm
     plan = physical_plan(append.call_args.args[0])
     assert "Exchange" not in plan[: plan.index("Window")]
     assert_same_rows(scorer.result().select("transfer_id", "log_odds"), [(0, 1.0)])
+
+
+def test_transfers_far_from_any_decline_are_not_recounted(spark, tmp_path, as_if_large):
+    job = DeclinesBeforeTransfer(spark, str(tmp_path))
+    log = transfers(spark, [(f"sender{i}", "shop", 70) for i in range(200)])
+    cards = table(spark, CARD_TXNS, [("sender7", minute(10), "k", 1, "Cafes", 1.0, "RUB", "RU", False)])
+    with stored_steps() as steps:
+        job.apply(job.transform(log, cards), "first")
+    assert max(map(len, steps)) <= 2
+    assert_same_rows(job.result(), [(7, "sender7", 1, minute(10))])

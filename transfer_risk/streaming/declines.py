@@ -14,7 +14,7 @@ from transfer_risk.operators.joins import stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.trailing import trailing
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
-from transfer_risk.streaming.job import StreamingJob, touched_part
+from transfer_risk.streaming.job import StreamingJob, touched_part, with_surroundings
 
 # An event is a transfer, or all of an account's declines at one instant.
 _EVENTS = "user_id string, block bigint, event_time timestamp, transfer_id bigint, declines bigint"
@@ -43,11 +43,10 @@ class DeclinesBeforeTransfer(StreamingJob):
             batch,
         )
         # A new decline changes transfers up to the next block, and these look back into the block before.
-        changed, needed = (
-            new.selectExpr("user_id", f"explode(sequence(block - {back}, block + int(declines > 0))) AS block")
-            for back in (0, 1)
-        )
-        stored, spread_by = self.events.read(), ["event_time", "transfer_id"]
+        stored = with_surroundings(new, self.events.read(without=batch), "user_id", "block", reach=1)
+        changed = reusable(_changed_blocks(stored))
+        needed = changed.selectExpr("account_hash", "explode(array(block - 1, block)) AS block")
+        spread_by = ["event_time", "transfer_id"]
         transfers = reusable(touched_part(stored.where("declines = 0"), changed, spread_by))
         declines = reusable(touched_part(stored.where("declines > 0"), needed, spread_by))
         measures = {"decline_count": ("sum", "declines"), "last_decline_time": ("max", "event_time")}
@@ -57,3 +56,15 @@ class DeclinesBeforeTransfer(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+
+def _changed_blocks(events: DataFrame) -> DataFrame:
+    """The blocks with a transfer, and a decline in them or in the block before, where one of these is new."""
+    reached = "explode(sequence(block, block + int(declines > 0))) AS block"
+    return (
+        events.selectExpr("account_hash", reached, "declines", "is_new")
+        .groupBy("account_hash", "block")
+        .agg(*named(changed="any(declines = 0) AND any(declines > 0) AND any(is_new)"))
+        .where("changed")
+        .drop("changed")
+    )

@@ -6,9 +6,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transfer_risk.operators.joins import lookup
+from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import is_small
 from transfer_risk.sources.scratch import intermediates, materialize_with
 
@@ -63,3 +64,17 @@ def touched_part(stored: DataFrame, touched: DataFrame, spread_by: Sequence[str]
     _, block = touched.columns
     wanted, first, last = materialize_with(touched.distinct(), f"min({block})", f"max({block})")
     return lookup(stored.where(stored[block].between(first, last)), wanted, touched.columns, spread_by, "left_semi")
+
+
+def with_surroundings(new: DataFrame, earlier: DataFrame, account: str, block: str, reach: int) -> DataFrame:
+    """The ``new`` rows, marked ``is_new``, and at least the ``earlier`` ones of their accounts within ``reach`` blocks.
+
+    Each has an ``account_hash``, by which rows can be ruled out without shuffling their ids.
+    """
+    if not is_small(earlier):
+        first, last = new.selectExpr(f"min({block}) - {reach}", f"max({block}) + {reach}").first()
+        earlier = earlier.where(earlier[block].between(first, last))
+        if is_small(new):
+            earlier = earlier.join(F.broadcast(new.select(account)), account, "left_semi")
+    rows = stack([new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new")])
+    return rows.selectExpr("*", f"hash({account}) AS account_hash")
