@@ -15,6 +15,7 @@ from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
 from transfer_risk.streaming.accounts import TransferScorer
 from transfer_risk.streaming.declines import DeclinesBeforeTransfer
+from transfer_risk.streaming.fan_in import RecipientFanIn
 
 
 @contextmanager
@@ -100,3 +101,12 @@ def test_transfers_far_from_any_decline_are_not_recounted(spark, tmp_path, as_if
         job.apply(job.transform(log, cards), "first")
     assert max(map(len, steps)) <= 2
     assert_same_rows(job.result(), [(7, "sender7", 1, minute(10))])
+
+
+def test_lone_payments_are_not_spread_over_spans(spark, tmp_path, as_if_large):
+    job = RecipientFanIn(spark, str(tmp_path))
+    job.apply(transfers(spark, [(f"sender{i}", "mule", 0) for i in range(4)]), "first")
+    with stored_steps() as steps:
+        job.apply(transfers(spark, [("last", "mule", 59), *[("firm", f"payee{i}", 5) for i in range(200)]]), "second")
+    assert max(map(len, steps)) <= 7
+    assert_same_rows(job.result(), [("mule", minute(0), 5, 5, 5.0)])

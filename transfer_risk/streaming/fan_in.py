@@ -16,7 +16,7 @@ from transfer_risk.functions.calendar import MINUTE, block_of
 from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import stack
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
-from transfer_risk.streaming.job import StreamingJob, touched_part
+from transfer_risk.streaming.job import StreamingJob, crowded_part, touched_part, with_surroundings
 
 _PAYMENTS = "recipient_id string, step bigint, user_id string, transfers bigint, amount double"
 _SPANS = "recipient_id string, span_start timestamp, sender_count bigint, transfer_count bigint, amount_sum double"
@@ -39,9 +39,12 @@ class RecipientFanIn(StreamingJob):
             .agg(*named(transfers="count(*)", amount="sum(amount)")),
             batch,
         )
-        reach = self.steps - 1
+        reach, earlier = self.steps - 1, self.payments.read(without=batch)
+        # A payment with too few others around it lies in no span that could qualify.
+        surroundings = with_surroundings(new, earlier, "recipient_id", "step", reach)
+        new = crowded_part(surroundings, "step", reach, "1", self.min_senders, spread_by=["user_id"])
         nearby = new.selectExpr("recipient_id", f"explode(sequence(step - {reach}, step + {reach})) AS step")
-        old = touched_part(self.payments.read(without=batch), nearby, spread_by=["user_id"])
+        old = touched_part(earlier, nearby, spread_by=["user_id"])
         spans = (
             stack([new.selectExpr("*", "true AS is_new"), old])
             .selectExpr("*", f"explode(sequence(step - {reach}, step)) AS first_step")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import is_small
-from transfer_risk.sources.scratch import intermediates, materialize_with
+from transfer_risk.sources.scratch import intermediates, materialize, materialize_with
 
 
 class StreamingJob(ABC):
@@ -78,3 +79,23 @@ def with_surroundings(new: DataFrame, earlier: DataFrame, account: str, block: s
             earlier = earlier.join(F.broadcast(new.select(account)), account, "left_semi")
     rows = stack([new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new")])
     return rows.selectExpr("*", f"hash({account}) AS account_hash")
+
+
+def crowded_part(
+    surroundings: DataFrame, block: str, reach: int, weight: str, at_least: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """At least the new rows whose account's rows within ``reach`` blocks have a total ``weight`` of ``at_least``.
+
+    Accounts that share a hash only let more rows through. The calendar bounds the rows that a window sees.
+    """
+    new, keys = surroundings.where("is_new"), ["account_hash", block]
+    if not is_small(surroundings):
+        around = f"PARTITION BY account_hash ORDER BY {block} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+        crowded = (
+            surroundings.groupBy(*keys)
+            .agg(*named(weight=f"sum({weight})", has_new="any(is_new)"))
+            .selectExpr("*", f"sum(weight) OVER ({around}) AS nearby")
+            .where(f"has_new AND nearby >= {at_least}")
+        )
+        new = materialize(lookup(new, materialize(crowded.select(*keys)), keys, spread_by, "left_semi"))
+    return new.drop("is_new", "account_hash")
