@@ -7,6 +7,7 @@ from unittest.mock import patch
 from tests.support import AS_IF_LARGE, assert_same_rows, at, physical_plan, settings, table
 from transfer_risk.features.table import build_features
 from transfer_risk.graph.communities import account_communities
+from transfer_risk.graph.lookalikes import lookalike_accounts
 from transfer_risk.maintenance.corrections import corrected_log
 from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.models.card_anomalies import score_card_anomalies
@@ -110,3 +111,11 @@ def test_lone_payments_are_not_spread_over_spans(spark, tmp_path, as_if_large):
         job.apply(transfers(spark, [("last", "mule", 59), *[("firm", f"payee{i}", 5) for i in range(200)]]), "second")
     assert max(map(len, steps)) <= 7
     assert_same_rows(job.result(), [("mule", minute(0), 5, 5, 5.0)])
+
+
+def test_lookalikes_are_compared_by_number_and_returned_by_name(spark, as_if_large):
+    links = [(payer, f"shop{i}", 0) for payer in ("b", "a") for i in range(20)]
+    with stored_steps() as steps:
+        assert_same_rows(lookalike_accounts(transfers(spark, links)), [("a", "b", 20, 20, 20, 1.0, 0)])
+    # Ids are stored once per link and twice per account.
+    assert rows_with_text(steps) <= len(links) + 2 * 22

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from transfer_risk.functions.values import named
-from transfer_risk.graph.edges import with_both_ends
+from transfer_risk.graph.edges import numbered_links, with_both_ends
 from transfer_risk.operators.joins import lookup
 from transfer_risk.operators.running import before, running
+from transfer_risk.operators.sizes import reusable
 from transfer_risk.operators.slicing import Slicing
 from transfer_risk.sources.scratch import materialize
 
@@ -19,13 +20,13 @@ def lookalike_accounts(transfers: DataFrame, min_shared: int = 3, min_percent: i
     that leaves both enough later ones to reach the overlap (Xiao et al., PPJoin, 2008). That loses no pair,
     and a business that deals with everyone comes last in every order and proposes none.
     """
-    each_way = "stack(2, user_id, recipient_id, 0, recipient_id, user_id, is_fraud) AS (source, target, received)"
-    contacts = materialize(
-        transfers.where("user_id <> recipient_id")
-        .selectExpr(each_way)
-        .groupBy("source", "target")
-        .agg(*named(fraud="any(received <=> 1)"))
+    nodes, links = numbered_links(
+        transfers.where("user_id <> recipient_id"),
+        to_source="any(is_fraud <=> 1 AND recipient_id < user_id)",
+        to_target="any(is_fraud <=> 1 AND recipient_id > user_id)",
     )
+    each_way = "stack(2, source, target, to_source, target, source, to_target) AS (source, target, fraud)"
+    contacts = materialize(links.selectExpr(each_way))
     accounts = materialize(contacts.groupBy("source").agg(*named(has="struct(count(*) AS size, any(fraud) AS fraud)")))
     sized = materialize(
         with_both_ends(contacts, accounts)
@@ -55,19 +56,21 @@ def lookalike_accounts(transfers: DataFrame, min_shared: int = 3, min_percent: i
         .groupBy("source", "target")
         .agg(*named(shared="count(*)"))
         .where(f"shared >= {min_shared}")
-        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target", "shared")
     )
-    union = "(source_has.size + target_has.size - shared)"
+    described = accounts.join(nodes.toDF("account_id", "source"), "source")
+    described = reusable(described.selectExpr("source", "struct(account_id, has.size, has.fraud) AS has"))
+    union = "(a.size + b.size - shared)"
     return (
-        with_both_ends(pairs, accounts)
+        with_both_ends(pairs, described)
+        .selectExpr("least(source_has, target_has) AS a", "greatest(source_has, target_has) AS b", "shared")
         .where(f"100 * shared >= {min_percent} * {union}")
         .selectExpr(
-            "source AS account_a",
-            "target AS account_b",
-            "source_has.size AS contacts_a",
-            "target_has.size AS contacts_b",
+            "a.account_id AS account_a",
+            "b.account_id AS account_b",
+            "a.size AS contacts_a",
+            "b.size AS contacts_b",
             "shared AS shared_contacts",
             f"shared / {union} AS similarity",
-            "int(source_has.fraud) + int(target_has.fraud) AS fraud_recipients",
+            "int(a.fraud) + int(b.fraud) AS fraud_recipients",
         )
     )
