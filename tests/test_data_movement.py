@@ -7,6 +7,7 @@ from unittest.mock import patch
 from tests.support import AS_IF_LARGE, assert_same_rows, at, physical_plan, settings, table
 from transfer_risk.features.table import build_features
 from transfer_risk.graph.communities import account_communities
+from transfer_risk.graph.flows import circular_flows
 from transfer_risk.graph.lookalikes import lookalike_accounts
 from transfer_risk.maintenance.corrections import corrected_log
 from transfer_risk.maintenance.restatement import RestatableFeatures
@@ -119,3 +120,15 @@ def test_lookalikes_are_compared_by_number_and_returned_by_name(spark, as_if_lar
         assert_same_rows(lookalike_accounts(transfers(spark, links)), [("a", "b", 20, 20, 20, 1.0, 0)])
     # Ids are stored once per link and twice per account.
     assert rows_with_text(steps) <= len(links) + 2 * 22
+
+
+def test_only_transfers_on_triangles_are_stored_with_their_ids(spark, as_if_large):
+    accounts = spark.range(300_000).selectExpr("md5(string(id)) AS account", "hash(account) AS hash")
+    hashes = accounts.toArrow().to_pandas()
+    twin, other = hashes[hashes.duplicated("hash", keep=False)].sort_values("hash").account[:2]
+    circles = [("a", "b", 100), ("b", "c", 200), ("c", "a", 300), (twin, other, 1), (other, "c", 2), ("c", twin, 3)]
+    chain = [(f"n{i}", f"n{i + 1}", i) for i in range(300)]
+    with stored_steps() as steps:
+        found = circular_flows(transfers(spark, [*circles, *chain]))
+        assert_same_rows(found, [(0, 1, 2, "a", 12_000.0), (3, 4, 5, twin, 120.0)])
+    assert rows_with_text(steps) < len(chain)

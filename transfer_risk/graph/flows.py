@@ -9,7 +9,7 @@ from transfer_risk.functions.values import named
 from transfer_risk.graph.edges import with_both_ends
 from transfer_risk.operators.joins import as_of_join, lookup, stack
 from transfer_risk.operators.running import before, running
-from transfer_risk.operators.sizes import reusable
+from transfer_risk.operators.sizes import is_small, reusable
 from transfer_risk.operators.slicing import Slicing
 from transfer_risk.operators.trailing import trailing
 from transfer_risk.sources.scratch import materialize, materialize_with
@@ -69,7 +69,7 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
     the last third one that is in time, and so the range of second ones between them, each of which closes
     a circle. Only such ranges are expanded, so the cost follows the number of circles.
     """
-    moves = _moves(transfers, max_duration).selectExpr(
+    moves = _near_triangles(_moves(transfers, max_duration).drop("is_fraud")).selectExpr(
         "transfer_id",
         "user_id AS source",
         "recipient_id AS target",
@@ -126,6 +126,27 @@ def circular_flows(transfers: DataFrame, max_duration: int = DAY) -> DataFrame:
     )
 
 
+def _near_triangles(moves: DataFrame) -> DataFrame:
+    """At least the moves that lie on a triangle, found among short hashes of the accounts instead of their ids.
+
+    Accounts that share a hash only let more moves through. A triangle could shrink to a single hash, so a
+    move whose ends hash alike is always kept.
+    """
+    if is_small(moves):
+        return moves
+    hashed = moves.selectExpr("*", "hash(user_id) AS source", "hash(recipient_id) AS target")
+    links = (
+        hashed.selectExpr("explode(array(block - 1, block)) AS window", "source", "target", "block")
+        .groupBy(*_LINK)
+        .agg(*named(times="min(block - window)"))
+    )
+    # A circle starts in the first block of its window.
+    sides = "stack(5, window, a, b,  window, b, c,  window + 1, b, c,  window, c, a,  window + 1, c, a)"
+    used = _triangles(materialize(links)).where("ab = 0").selectExpr(f"{sides} AS (block, source, target)").distinct()
+    found = lookup(hashed.where("source <> target"), used, used.columns, ["transfer_id"], "left_semi")
+    return materialize(stack([found, hashed.where("source = target")]).select(*moves.columns))
+
+
 def _triangles(links: DataFrame) -> DataFrame:
     """The directed triangles ``a``, ``b``, ``c`` of each window, in all three rotations, with their links' times.
 
