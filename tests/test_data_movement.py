@@ -12,6 +12,7 @@ from transfer_risk.graph.lookalikes import lookalike_accounts
 from transfer_risk.maintenance.corrections import corrected_log
 from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.models.card_anomalies import score_card_anomalies
+from transfer_risk.models.experiments import compare_extended_features
 from transfer_risk.models.linear import LinearModel, Term
 from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
@@ -132,3 +133,12 @@ def test_only_transfers_on_triangles_are_stored_with_their_ids(spark, as_if_larg
         found = circular_flows(transfers(spark, [*circles, *chain]))
         assert_same_rows(found, [(0, 1, 2, "a", 12_000.0), (3, 4, 5, twin, 120.0)])
     assert rows_with_text(steps) < len(chain)
+
+
+def test_extended_features_are_stored_without_ids(spark, as_if_large):
+    features = transfers(spark, [("a", "b", 0)]).selectExpr("*", "'train' AS split")
+    behaviour = table(spark, "account_id string, sent_count bigint", [("a", 3), ("b", 4)])
+    with stored_steps() as steps, patch("transfer_risk.models.experiments.run_trials", return_value=[]):
+        compare_extended_features(features, behaviour)
+    assert steps[-1].column_names == ["split", "is_fraud", "amount", "sender_sent_count", "recipient_sent_count"]
+    assert_same_rows(steps[-1], [("train", 0, 1.0, 3, 4)])
