@@ -17,6 +17,7 @@ from transfer_risk.models.linear import LinearModel, Term
 from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
 from transfer_risk.streaming.accounts import TransferScorer
+from transfer_risk.streaming.bursts import SenderBursts
 from transfer_risk.streaming.declines import DeclinesBeforeTransfer
 from transfer_risk.streaming.fan_in import RecipientFanIn
 
@@ -142,3 +143,12 @@ def test_extended_features_are_stored_without_ids(spark, as_if_large):
         compare_extended_features(features, behaviour)
     assert steps[-1].column_names == ["split", "is_fraud", "amount", "sender_sent_count", "recipient_sent_count"]
     assert_same_rows(steps[-1], [("train", 0, 1.0, 3, 4)])
+
+
+def test_lone_transfers_do_not_look_for_bursts_to_join(spark, tmp_path, as_if_large):
+    job = SenderBursts(spark, str(tmp_path))
+    job.apply(transfers(spark, [("a", "b", 0), ("a", "b", 10)]), "first")
+    with stored_steps() as steps:
+        job.apply(transfers(spark, [("a", "c", 20), *[(f"sender{i}", "b", 5) for i in range(200)]]), "second")
+    assert max(map(len, steps)) <= 5
+    assert_same_rows(job.result(), [("a", minute(0), minute(20), 3, 2, 3.0)])

@@ -16,7 +16,7 @@ from transfer_risk.functions.values import named
 from transfer_risk.operators.joins import lookup, stack
 from transfer_risk.operators.sizes import reusable
 from transfer_risk.sources.batch_tables import AppendTable, KeyedTable
-from transfer_risk.streaming.job import StreamingJob, touched_part
+from transfer_risk.streaming.job import StreamingJob, crowded_part, touched_part, with_surroundings
 
 _CONTACTS = """user_id string, cell bigint, recipient_id string, first bigint, last bigint, transfers bigint,
                amount double"""
@@ -30,12 +30,17 @@ class SenderBursts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, max_gap: int = 10 * MINUTE, min_transfers: int = 3):
         super().__init__(spark, path)
         self.max_gap, self.min_transfers = max_gap, min_transfers
+        self.margin = max(min_transfers - 1, 1)
         self.contacts = AppendTable(spark, f"{path}/contacts", _CONTACTS)
         self.bursts = KeyedTable(spark, f"{path}/bursts", _BURSTS, ["user_id", "cell"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = self.contacts.append(self._contacts(rows), batch)
-        old = touched_part(self.contacts.read(without=batch), self._reach(new, batch), spread_by=["recipient_id"])
+        earlier = self.contacts.read(without=batch)
+        # A transfer with too few others around it lies in no burst, and so changes none.
+        surroundings = with_surroundings(new, earlier, "user_id", "cell", self.margin)
+        new = crowded_part(surroundings, "cell", self.margin, "transfers", self.min_transfers, ["recipient_id"])
+        old = touched_part(earlier, self._reach(new, batch), spread_by=["recipient_id"])
         contacts = stack([new.selectExpr("*", "true AS is_new"), reusable(old).selectExpr("*", "false AS is_new")])
         cells = self._cells_of_changed_bursts(contacts)
         bursts = (
@@ -72,7 +77,7 @@ class SenderBursts(StreamingJob):
 
         A run too short to be stored lies within a few cells of them; a stored burst knows its own extent.
         """
-        margin = max(self.min_transfers - 1, 1)
+        margin = self.margin
         nearby = new.selectExpr("user_id", f"explode(sequence(cell - {margin}, cell + {margin})) AS cell").distinct()
         active = new.groupBy("user_id").agg(*named(earliest=f"min(cell) - {margin}", latest=f"max(cell) + {margin}"))
         last_cell = block_of("unix_micros(burst_end)", self.max_gap)
