@@ -5,6 +5,7 @@ from datetime import timedelta
 from unittest.mock import patch
 
 from tests.support import AS_IF_LARGE, assert_same_rows, at, physical_plan, settings, table
+from transfer_risk.exploration.audit import audit_logs
 from transfer_risk.features.table import build_features
 from transfer_risk.graph.communities import account_communities
 from transfer_risk.graph.flows import circular_flows
@@ -14,6 +15,7 @@ from transfer_risk.maintenance.restatement import RestatableFeatures
 from transfer_risk.models.card_anomalies import score_card_anomalies
 from transfer_risk.models.experiments import compare_extended_features
 from transfer_risk.models.linear import LinearModel, Term
+from transfer_risk.operators.sizes import partitions_for
 from transfer_risk.sources.files import store
 from transfer_risk.sources.tables import CARD_TXNS, TRANSFER_CORRECTIONS, TRANSFERS
 from transfer_risk.streaming.accounts import TransferScorer
@@ -152,3 +154,14 @@ def test_lone_transfers_do_not_look_for_bursts_to_join(spark, tmp_path, as_if_la
         job.apply(transfers(spark, [("a", "c", 20), *[(f"sender{i}", "b", 5) for i in range(200)]]), "second")
     assert max(map(len, steps)) <= 5
     assert_same_rows(job.result(), [("a", minute(0), minute(20), 3, 2, 3.0)])
+
+
+def test_the_audit_groups_rows_only_in_partitions_of_bounded_size(spark, either_size):
+    amounts = [*[5.0] * 500, 0.0, -0.0, float("nan"), float("nan"), None, None, 7.0]
+    cards = table(spark, CARD_TXNS, [("a", minute(0), "k", 1, "", amount, "RUB", "RU", True) for amount in amounts])
+    audit = audit_logs(transfers(spark, [("a", "b", 0)]), cards)
+    above_first_scan = physical_plan(audit).partition("Scan")[0]
+    assert "Aggregate" not in above_first_scan.rpartition("Exchange")[2]
+    assert partitions_for(spark.range(1 << 31)) == 2 * partitions_for(spark.range(1 << 30))
+    repeats = audit.where("check_name = 'repeated'").drop("check_name")
+    assert_same_rows(repeats, [("transfers", 0, 1), ("cards", 502, 507)])

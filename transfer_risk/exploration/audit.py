@@ -8,6 +8,7 @@ from transfer_risk.functions.calendar import HOUR
 from transfer_risk.functions.values import LABELLED, finite, named
 from transfer_risk.operators.joins import stack
 from transfer_risk.operators.running import before, running
+from transfer_risk.operators.sizes import partitions_for
 from transfer_risk.operators.slicing import Slicing
 
 COMMON_CHECKS = {
@@ -41,18 +42,29 @@ def audit_logs(transfers: DataFrame, cards: DataFrame, allowed_delay: int = HOUR
 
 
 def _row_checks(log: DataFrame, log_name: str, checks: dict[str, str]) -> DataFrame:
-    """Run the checks on the distinct rows, weighted by their copies, so one scan also finds the repeats."""
+    """Run the checks on the distinct rows, weighted by their copies, so one shuffle also finds the repeats."""
     counts = {name: f"sum(IF({condition}, copies, 0))" for name, condition in checks.items()}
     counts["repeated"] = "sum(copies - 1)"
     findings = ", ".join(f"'{name}', coalesce({count}, 0)" for name, count in counts.items())
     return (
-        log.groupBy(*log.columns)
-        .agg(*named(copies="count(*)"))
+        _distinct_rows(log)
         .agg(*named(findings=f"map({findings})", total_rows="coalesce(sum(copies), 0)"))
         .selectExpr(f"'{log_name}' AS log_name", "explode(findings) AS (check_name, bad_rows)", "total_rows")
     )
 
 
+def _distinct_rows(log: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``.
+
+    Nearly all rows differ, so grouping them before the shuffle would only hold a whole input split in memory.
+    That is done just for rows with very many copies; the rest are grouped in partitions of bounded size.
+    """
+    hashed = log.selectExpr("*", "hash(*) AS row_hash")
+    folded = Slicing.plan(hashed, ["row_hash"], ["row_hash"]).fold_copies(hashed)
+    spread = folded.repartition(partitions_for(log), "row_hash")
+    return spread.groupBy(*hashed.columns).agg(*named(copies="sum(copies)"))
+
+
 def _late_arrivals(transfers: DataFrame, allowed_delay: int) -> DataFrame:
     """Transfers dated more than ``allowed_delay`` microseconds before one that had already arrived."""
     arrivals = transfers.selectExpr("transfer_id", "unix_micros(event_time) AS micros")
